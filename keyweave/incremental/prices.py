@@ -29,8 +29,12 @@ class PriceLoad:
         self.quarantine.merge(malformed_lines(parsed), batch_id)
 
     def read(self) -> DataFrame:
-        """``(file_name, accepted, rejected, first_date, last_date)``, counted from the stored rows."""
-        lines = self.prices.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
+        """``(file_name, accepted, rejected, first_date, last_date)``, counted from the stored rows.
+
+        A batch that has reached only the first of the two tables is left out until it is finished.
+        """
+        unfinished = min(set(self.prices.batch_ids()) - set(self.quarantine.batch_ids()), default=None)
+        lines = self.prices.read(before=unfinished).unionByName(self.quarantine.read(), allowMissingColumns=True)
         return lines.groupBy("file_name").agg(
             F.count("trade_date").alias("accepted"),
             F.count("status").alias("rejected"),

@@ -1,5 +1,6 @@
-"""Whole jobs that start from text files. The command line runs these.
+"""Whole jobs that take paths. The command line runs these.
 
-``pattern`` is a file, a folder or a glob. Malformed lines give no result row. They are stored in
-the table at ``quarantine`` if that is given, and with ``strict`` any one of them fails the job.
+In the jobs on text files, ``pattern`` is a file, a folder or a glob. Malformed lines give no result
+row. They are stored in the table at ``quarantine`` if that is given, and with ``strict`` any one of
+them fails the job.
 """

@@ -15,13 +15,19 @@ READERS = {
 
 
 def load(
-    spark: SparkSession, line_format: str, pattern: str, table: str, quarantine: str, strict: bool = False
+    spark: SparkSession, line_format: str, pattern: str, table: str, quarantine: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the valid lines into a typed table, and the others into a quarantine table.
 
-    Each table's content is replaced in one step, so running again leaves the same rows. Returns
-    every line with its ``status`` and its typed fields.
+    The quarantine is ``<table>/quarantine`` unless given. Each table's content is replaced in one
+    step, so running again leaves the same rows. Returns every line with its ``status`` and fields.
     """
+    quarantine = quarantine or f"{table}/quarantine"
     parsed = READERS[line_format](spark, pattern).drop("split")
     StoredTable(spark, table).replace(screen(parsed, quarantine, strict).drop("file_name", "line", "status"))
     return parsed.drop("file_name")
+
+
+def show(spark: SparkSession, table: str) -> DataFrame:
+    """Give the rows of a loaded table or a quarantine."""
+    return StoredTable(spark, table).read()

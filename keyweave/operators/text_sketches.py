@@ -39,6 +39,8 @@ def frequent_bigrams(lines: DataFrame, share: float = 0.001, error: float = 0.00
     return (
         pairs.groupBy("part")
         .agg(F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"), F.count("*").alias("n"))
+        # Combining no sketch at all is an error; grouped by a constant, empty input gives no row instead.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("total"))
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (pair, estimate)")
         .where(F.col("estimate") >= F.col("total") * (share - error))

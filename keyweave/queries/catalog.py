@@ -23,6 +23,11 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def defining_sql(query: Query) -> str | None:
+def defining_sql(function: Query) -> str | None:
     """The SQL that states a query's result, if SQL can."""
-    return getattr(sys.modules[query.__module__], f"{query.__name__.upper()}_SQL", None)
+    return getattr(sys.modules[function.__module__], f"{function.__name__.upper()}_SQL", None)
+
+
+def query(spark: SparkSession, name: str, tables: str) -> DataFrame:
+    """Run a ready-made query on a folder of input tables."""
+    return all_queries()[name](spark, tables)
