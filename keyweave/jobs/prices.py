@@ -17,8 +17,10 @@ def moving_average(
     order, so the order of the lines does not matter.
     """
     series.require_frame_size(size)
-    order = ["trade_date", "price", "split"]
+    valid = screen(read_series(spark, pattern), quarantine, strict)
     # Cutting a long series takes several looks at the rows, and the text should be parsed only once.
-    prices = materialize(screen(read_series(spark, pattern), quarantine, strict).select("company", *order), "prices")
-    means = series.moving_average(prices, ["company"], order, "price", size, pos="pos")
+    # Once stored, the serial number is stable. It lets even a run of identical lines be cut.
+    numbered = valid.selectExpr("company", "trade_date", "price", "monotonically_increasing_id() AS serial")
+    prices = materialize(numbered, "prices")
+    means = series.moving_average(prices, ["company"], ["trade_date", "price", "serial"], "price", size, pos="pos")
     return means.select("company", "pos", "trade_date", "price", "mean")

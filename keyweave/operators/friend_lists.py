@@ -15,21 +15,19 @@ def clean_lists(uploads: DataFrame) -> DataFrame:
 def other_friends(lists: DataFrame) -> DataFrame:
     """Replace each set ``friends`` by one row per member: ``friend`` and the ``rest`` of the set.
 
-    The output grows with the square of a list's length, so the members of a long list are dealt
-    out to many tasks first. Short lists are not shuffled.
+    The output grows with the square of a list's length, so the lists are dealt out to all tasks
+    first, and a long one to several, each of which takes a stretch of its members.
     """
     spark = lists.sparkSession
     step = TILE_ROWS.get(spark)
-    others = [name for name in lists.columns if name != "friends"]
-    short = lists.where(F.size("friends") <= step).select(*others, "friends", F.col("friends").alias("_members"))
-    long = (
-        lists.where(F.size("friends") > step)
+    return (
+        lists.where("size(friends) > 0")
         .selectExpr("*", f"explode(sequence(1, size(friends), {step})) AS _start")
         .repartition(SHUFFLE_PARTITIONS.get(spark))
-        .select(*others, "friends", F.slice("friends", "_start", step).alias("_members"))
+        .selectExpr("*", f"explode(slice(friends, _start, {step})) AS friend")
+        .withColumn("rest", F.expr("array_remove(friends, friend)"))
+        .drop("friends", "_start")
     )
-    members = short.union(long).select(*others, "friends", F.explode("_members").alias("friend"))
-    return members.select(*others, "friend", F.array_remove("friends", F.col("friend")).alias("rest"))
 
 
 def listed_with(lists: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def series_sort(
 
 def total_order_sort(df: DataFrame, order: Order, distinct: bool = False) -> DataFrame:
     """Number all rows as ``pos`` and lay them out so that the partitions, in turn, follow it."""
-    return secondary_sort(number_rows(df, [], order, distinct=distinct), [], ["pos"], split_groups=True)
+    return number_rows(df, [], order, distinct=distinct).sortWithinPartitions("pos")
 
 
 def first_n(df: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFrame:

@@ -40,9 +40,9 @@ def moving_aggregates(
     ``pos`` names a further column for the row's place in its series.
     """
     require_frame_size(size)
-    groups = SlicedGroups(df, keys, order, distinct)
+    groups = SlicedGroups(df, keys, order, distinct, history=size - 1)
     frame = groups.window.rowsBetween(1 - size, 0)
-    rows = groups.rows(history=size - 1).withColumns({name: value.over(frame) for name, value in aggregates.items()})
+    rows = groups.rows().withColumns({name: value.over(frame) for name, value in aggregates.items()})
     return groups.finish(rows, pos)
 
 
@@ -82,10 +82,8 @@ def median_before(
     It is null until there are that many.
     """
     require_frame_size(size)
-    groups = SlicedGroups(df, keys, order, distinct)
-    rows = groups.rows(history=size).withColumn(
-        "_earlier", F.collect_list(column).over(groups.window.rowsBetween(-size, -1))
-    )
+    groups = SlicedGroups(df, keys, order, distinct, history=size)
+    rows = groups.rows().withColumn("_earlier", F.collect_list(column).over(groups.window.rowsBetween(-size, -1)))
     median = F.when(F.size("_earlier") == size, F.get(F.sort_array("_earlier"), (size - 1) // 2))
     return groups.finish(rows.withColumn("median_before", median).drop("_earlier"))
 

@@ -1,30 +1,36 @@
 """Window functions over ordered groups, without ever giving one task a large group.
 
 A window sends each key to one task. Here a group that is too large is first cut into *slices*,
-consecutive stretches of its order, at cut points taken from a sample. The window then runs per
-slice. What a slice needs from those before it is small and travels separately: their row counts
-for numbering, and their last few rows for trailing frames. The sample only balances the load;
-every choice of cut points gives the same result.
+consecutive stretches of its order, and the window runs per slice. The cuts come from a sample:
+
+* For trailing frames, slices overlap. Each also borrows the rows back to a sampled row far enough
+  before it. Sampled rows are real rows, so a stretch that holds n of them holds at least n rows.
+* For numbering, each slice adds the sizes of the slices before it.
+
+The sample only balances the load; every sample gives the same result.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from keyweave.functions.ordering import Order, reversed_sort_columns, sort_columns, sort_keys, sorts_after
+from keyweave.functions.ordering import Order, comes_after_sql, position_sql, sort_columns, sort_keys
 from keyweave.plans.settings import HOT_GROUP_ROWS, SHUFFLE_PARTITIONS
 
-# Rises along a group that is cut, from some number above 0. It is 0 throughout every other group.
+# Rises along a group that is cut, and is -1 throughout every other group.
 SLICE = "_slice"
 BORROWED = "_borrowed"
 
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 20
-# Bounds the sample, the collected cut points and every per-slice table that is broadcast.
-MAX_SLICES = 65_536
+# A slice is at least this many times as large as what it borrows.
+OVERLAP_RATIO = 4
+# These bound the sample, the collected cuts and every per-slice table that is broadcast.
+MAX_SLICES = 32_000
+MAX_SAMPLE_ROWS = 20_000_000
 
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -35,49 +41,49 @@ _EXACT_JSON = {
 class SlicedGroups:
     """The rows of ``df``, grouped by ``keys`` and ordered by ``order``, ready for window functions.
 
-    Take ``rows()``, add columns over ``window``, and hand the result to ``finish``. Without keys,
-    all rows form one group. Rows that tie in ``order`` stay in one slice, so end it with a column
-    that tells rows apart. With ``distinct``, repeated rows count once.
+    Take ``rows()``, add columns over ``window`` that look back ``history`` rows at most, and hand
+    the result to ``finish``. Without keys, all rows form one group. Rows that tie in ``order`` stay
+    in one slice, so end it with a column that tells rows apart. With ``distinct``, rows that still
+    tie are taken to be copies and count once.
 
     Creating the object runs a small job that measures the groups, and one that samples them if
-    any is too large. If none is, the plan is a plain window.
+    any is too large. If none is, the plan is a plain window. ``df`` must give the same rows each
+    time it is read.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: Order, distinct: bool = False):
+    def __init__(self, df: DataFrame, keys: Sequence[str], order: Order, distinct: bool = False, history: int = 0):
         self.keys = list(keys)
-        self._order = order
         self._distinct = distinct
-        cuts = _cut_points(df, self.keys, order)
-        self.is_cut = bool(cuts)
-        # Copies normally meet, and go, in the window's own shuffle. A cut point that was drawn twice
-        # shows more copies of one row than fit a slice, and those must go before they meet.
-        if distinct and len(set(cuts)) < len(cuts):
+        cuts = _sampled_cuts(df, self.keys, order, history)
+        # Copies normally meet, and go, in the window's own shuffle. If those of one row alone would
+        # fill a slice, they must go before they meet.
+        if distinct and any(cut.is_crowded for cut in cuts):
             df = df.distinct()
-        self._rows = df.withColumn(SLICE, _slice_number(df, self.keys, order, cuts)) if cuts else df
-        self.partition = [*self.keys, SLICE] if cuts else self.keys
+        marks = [mark for cut in cuts if cut.has_room for mark in (cut.overlap_after, cut.last)]
+        self.is_cut = bool(marks)
+        self._slices = len(marks) // 2 + 1
+        self._rows = _in_slices(df, self.keys, order, marks) if marks else df.withColumn(BORROWED, F.lit(False))
+        self.partition = [*self.keys, SLICE] if marks else self.keys
         self.window: WindowSpec = Window.partitionBy(*self.partition).orderBy(*sort_columns(order))
 
-    def rows(self, history: int = 0) -> DataFrame:
-        """All rows, with each slice led by borrowed copies of the ``history`` rows before it."""
-        rows = self._rows.withColumn(BORROWED, F.lit(False))
-        if self.is_cut and history:
-            rows = rows.unionByName(self._borrowed_rows(history))
-        return self._gather(rows)
+    def rows(self) -> DataFrame:
+        """All rows, and the borrowed ones that lead each slice. Without keys, partitions follow the order."""
+        return self._gather(self._rows)
 
     def cut_rows(self) -> DataFrame:
         """Only the rows of the groups that are cut, for making one summary per slice."""
-        return self._gather(self._rows.where(F.col(SLICE) > 0))
+        return self._gather(self._rows.where(f"{SLICE} >= 0 AND NOT {BORROWED}"))
 
     def with_slice_values(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
         """Add a table with one row per slice to ``rows``; groups that are not cut get nulls."""
-        names = [name for name in per_slice.columns if name not in self.partition]
         # Structs are equal even if they hold nulls, and a null key is a group like any other.
-        where = F.struct(*self.partition).alias("_where")
-        return rows.select("*", where).join(F.broadcast(per_slice.select(where, *names)), "_where", "left").drop("_where")
+        where = F.struct(*self.partition)
+        values = F.broadcast(per_slice.withColumn("_where", where).drop(*self.partition))
+        return rows.withColumn("_where", where).join(values, "_where", "left").drop("_where")
 
     def finish(self, rows: DataFrame, pos: str | None = None) -> DataFrame:
         """Drop the borrowed rows and helper columns. ``pos`` names a column of places from 1."""
-        rows = rows.where(~F.col(BORROWED))
+        rows = rows.where(f"NOT {BORROWED}")
         if pos:
             rows = rows.withColumn(pos, F.row_number().over(self.window).cast("bigint"))
         if pos and self.is_cut:
@@ -88,79 +94,90 @@ class SlicedGroups:
         return rows.drop(SLICE, BORROWED, "_offset")
 
     def _gather(self, rows: DataFrame) -> DataFrame:
+        if self.is_cut and not self.keys:
+            rows = rows.repartitionById(self._slices, SLICE)
         if not self._distinct:
             return rows
-        return (rows.repartition(*self.partition) if self.partition else rows).distinct()
-
-    def _borrowed_rows(self, history: int) -> DataFrame:
-        """The last rows of each slice, copied to the later slices whose frames reach back to them."""
-        from_end = Window.partitionBy(*self.partition).orderBy(*reversed_sort_columns(self._order))
-        rank = F.dense_rank() if self._distinct else F.row_number()
-        # Spark applies a limit on a rank within each input partition too, so few rows are shuffled.
-        tails = self._rows.where(F.col(SLICE) > 0).withColumn("_rank", rank.over(from_end))
-        tails = tails.where(F.col("_rank") <= history).drop("_rank")
-        if self._distinct:
-            tails = tails.distinct()
-        # A slice can be shorter than the frame, so a row may be needed more than one slice ahead.
-        group = Window.partitionBy(*self.keys).orderBy(*sort_columns(self._order))
-        last_slice = F.max(SLICE).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        return (
-            tails.withColumn("_reach", F.coalesce(F.lead(SLICE, history).over(group), last_slice))
-            .where(F.col("_reach") > F.col(SLICE))
-            .withColumn(SLICE, F.explode(F.sequence(F.col(SLICE) + 1, "_reach")))
-            .withColumn(BORROWED, F.lit(True))
-            .drop("_reach")
-        )
+        is_first_copy = F.rank().over(self.window) == F.row_number().over(self.window)
+        return rows.withColumn("_is_first_copy", is_first_copy).where("_is_first_copy").drop("_is_first_copy")
+
 
+def _with_mark(df: DataFrame, keys: list[str], order: Order) -> DataFrame:
+    """Add ``_mark``: the row's group, and its position among all rows."""
+    group = position_sql(keys) if keys else "0"
+    return df.selectExpr("*", f"struct({group} AS group, {position_sql([*keys, *order])} AS position) AS _mark")
 
-def _cut_points(df: DataFrame, keys: list[str], order: Order) -> list[str]:
-    """The last row of each slice as JSON, in order: about ``MAX_SLICES`` at most, often none."""
+
+def _sampled_cuts(df: DataFrame, keys: list[str], order: Order, history: int) -> list[Row]:
+    """The places at which to cut, in order: about ``MAX_SLICES`` at most, and often none.
+
+    ``last`` marks a slice's last row and ``overlap_after`` the last one that is not lent on, both as
+    JSON. A cut ``has_room`` unless it follows the one before too closely to lend enough rows.
+    """
     spark = df.sparkSession
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    total, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
-    if not total:
-        return []
-    slices = min(SLICES_PER_PARTITION * SHUFFLE_PARTITIONS.get(spark), MAX_SLICES)
-    slice_rows = math.ceil(total / slices)
+    sizes = df.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
+    total, largest = sizes.selectExpr("nvl(sum(_rows), 0)", "nvl(max(_rows), 0)").first()
+    step = SAMPLES_PER_SLICE + OVERLAP_RATIO * history
+    slices, least_rows = SHUFFLE_PARTITIONS.get(spark), step
     if keys:
-        slice_rows = max(slice_rows, HOT_GROUP_ROWS.get(spark))
+        # These slices are hashed to partitions along with other groups, and smaller ones even out better.
+        slices, least_rows = slices * SLICES_PER_PARTITION, max(step, HOT_GROUP_ROWS.get(spark))
+    slice_rows = max(math.ceil(total / min(slices, MAX_SLICES, MAX_SAMPLE_ROWS / step)), least_rows)
     if largest <= slice_rows:
         return []
 
-    step = min(SAMPLES_PER_SLICE, slice_rows)
     columns = [key.name for key in sort_keys([*keys, *order])]
     sample = df.select(*columns).sample(step / slice_rows, seed=0).repartition(1)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*sort_columns(order)))
-    cuts = (
-        sample.withColumn("_place", place)
-        .where(F.col("_place") % step == 0)
+    points = _with_mark(sample.groupBy(*columns).agg(F.expr("count(*) AS _copies")), keys, order)
+    # The rare value that JSON cannot hold exactly, such as broken UTF-8, would not mark a real row.
+    is_exact = F.from_json("_json", points.schema["_mark"].dataType, _EXACT_JSON) == F.col("_mark")
+    group = Window.partitionBy(*keys).orderBy(*sort_columns(order))
+    return (
+        points.withColumn("_json", F.to_json("_mark", _EXACT_JSON))
+        .where(is_exact)
+        .withColumns(
+            {
+                "_place": F.row_number().over(group),
+                "_seen": F.sum("_copies").over(group),
+                "_earlier": F.lag("_json", history).over(group),
+            }
+        )
+        .where(f"_seen % {step} < _copies")
+        .withColumn("_room", F.col("_place") - F.lag("_place", 1, 1).over(group))
         .sortWithinPartitions(*sort_columns([*keys, *order]))
-        .select(F.to_json(F.struct(*columns), _EXACT_JSON))
+        .selectExpr(
+            "_earlier AS overlap_after",
+            "_json AS last",
+            f"_room >= {history} AS has_room",
+            f"_copies >= {step} AS is_crowded",
+        )
+        .collect()
     )
-    return [cut for (cut,) in cuts.collect()]
-
 
-def _slice_number(df: DataFrame, keys: list[str], order: Order, cut_points: list[str]) -> Column:
-    """A row's slice, found by binary search among the cut points."""
-    full_order = sort_keys([*keys, *order])
-    distinct_points = list(dict.fromkeys(cut_points))
-    schema = ArrayType(df.select(*[key.name for key in full_order]).schema)
-    cuts = F.from_json(F.lit(f"[{','.join(distinct_points)}]"), schema, _EXACT_JSON)
-    strides = F.lit([2**power for power in reversed(range(len(distinct_points).bit_length()))])
 
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        is_passed = (further <= len(distinct_points)) & sorts_after(F.get(cuts, further - 1), full_order)
-        return F.when(is_passed, further).otherwise(passed)
+def _in_slices(df: DataFrame, keys: list[str], order: Order, marks: list[str]) -> DataFrame:
+    """Put each row in its slice, and in the next one too if it lies in an overlap.
 
-    def cuts_own_group(cut: Column) -> Column:
-        same = cut.isNotNull()
-        for key in keys:
-            same &= F.col(key).eqNullSafe(cut[key])
-        return same
-
-    def number(passed: Column) -> Column:
-        is_cut = cuts_own_group(F.get(cuts, passed - 1)) | cuts_own_group(F.get(cuts, passed))
-        return F.when(is_cut, passed + 1).otherwise(0)
-
-    return F.aggregate(strides, F.lit(0), advance, number)
+    A binary search counts the marks before the row. They alternate between the start of an overlap
+    and the end of a slice, so half the count is the slice, and an odd count means an overlap.
+    """
+    rows = _with_mark(df, keys, order)
+    mark_type = rows.schema["_mark"].dataType.toNullable()
+    levels = range(len(marks).bit_length())[::-1]
+
+    def constant(some_marks: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(some_marks)}]"), ArrayType(mark_type), _EXACT_JSON)
+
+    # The search is unrolled, so that it is compiled. Each level gets only the marks that it can meet.
+    probes = {f"_level{level}": constant(marks[2**level - 1 :: 2 ** (level + 1)]) for level in levels}
+    rows = rows.withColumns({"_mark": F.col("_mark").cast(mark_type), f"_passed{len(levels)}": F.lit(0), **probes})
+    for level in levels:
+        passed = f"_passed{level + 1}"
+        is_later = comes_after_sql("_mark.position", f"get(_level{level}, {passed}).position", [*keys, *order])
+        rows = rows.selectExpr("*", f"2 * {passed} + if({is_later}, 1, 0) AS _passed{level}")
+
+    # The last level holds one mark per cut. A group is cut if it has the cut before a row or the one after.
+    own = "shiftright(_passed0, 1)"
+    is_cut = f"_mark.group = get(_level0, {own} - 1).group OR _mark.group = get(_level0, {own}).group"
+    homes = f"array((if({is_cut}, {own}, -1), false), ({own} + 1, true))"
+    return rows.select(*df.columns, F.expr(f"inline(slice({homes}, 1, 1 + _passed0 % 2)) AS ({SLICE}, {BORROWED})"))

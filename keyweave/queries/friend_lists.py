@@ -14,13 +14,13 @@ listed AS (SELECT *, unnest(friends) AS friend FROM lists),
 others AS (SELECT handle, friend, list_filter(friends, lambda x: x <> friend) AS rest FROM listed)"""
 
 
-def _lists(spark: SparkSession, sf_dir: str, spread: bool = False) -> DataFrame:
-    return friend_lists.clean_lists(read_table(spark, sf_dir, "friend_lists", spread))
+def _lists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return friend_lists.clean_lists(read_table(spark, sf_dir, "friend_lists"))
 
 
 def other_friends(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each friend on a list, the rest of that list."""
-    return friend_lists.other_friends(_lists(spark, sf_dir, spread=True))
+    return friend_lists.other_friends(_lists(spark, sf_dir))
 
 
 OTHER_FRIENDS_SQL = f"WITH {LISTS_CTE} SELECT * FROM others"

@@ -35,8 +35,8 @@ def half_on_one_key(spark, configure):
 
 
 def test_a_hot_series_is_spread(half_on_one_key):
-    groups = SlicedGroups(half_on_one_key, ["key"], ["id"])
-    assert largest_task_share(groups.finish(groups.rows(history=1), "pos")) < 0.25
+    groups = SlicedGroups(half_on_one_key, ["key"], ["id"], history=1)
+    assert largest_task_share(groups.finish(groups.rows(), "pos")) < 0.25
 
 
 def test_copies_of_one_row_go_before_they_meet(half_on_one_key):
