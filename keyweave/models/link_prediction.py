@@ -51,10 +51,13 @@ def _open_pairs(dated: DataFrame, moment: Column) -> DataFrame:
 
 def _fit(examples: DataFrame) -> Column:
     """The learned score, as an expression over the columns of ``_open_pairs``."""
-    examples = materialize(examples.selectExpr(f"array({', '.join(FEATURES)}) AS x", "linked"), "examples")
-    if min(examples.selectExpr("count_if(linked)", "count_if(NOT linked)").first()) < MIN_EXAMPLES:
+    # Examples that agree to one decimal are counted together, so the fit does not grow with the network.
+    cell = F.array(*[F.round(F.expr(feature), 1) for feature in FEATURES]).alias("cell")
+    cells = materialize(examples.groupBy(cell, "linked").count(), "examples")
+    outcomes = dict(cells.groupBy("linked").sum("count").collect())
+    if min(outcomes.get(True, 0), outcomes.get(False, 0)) < MIN_EXAMPLES:
         return F.expr("n / (n + 1)")
-    training = examples.select(array_to_vector(F.col("x")).alias("features"), F.expr("double(linked) AS label"))
-    model = LogisticRegression(regParam=1e-6, maxIter=50).fit(training)
+    training = cells.withColumns({"features": array_to_vector(F.col("cell")), "label": F.expr("double(linked)")})
+    model = LogisticRegression(weightCol="count", regParam=1e-6, maxIter=50).fit(training)
     terms = [float(weight) * F.expr(feature) for weight, feature in zip(model.coefficients, FEATURES)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -1,16 +1,14 @@
 """PageRank: the share of its time that a long random walk spends at each node.
 
 The expected visits x of walks started once at every node satisfy x = 1 + M x, where M holds the
-damped move probabilities; the scores are x divided by its sum. Repeating x <- 1 + M x would take
-well over a hundred passes over the links. Instead each cycle moves the remaining error a few
-steps, and corrects x by the combination of those steps that leaves the least error (restarted
-GMRES). That takes about a third of the passes.
+damped move probabilities, and the scores are x divided by its sum. Repeating x <- 1 + M x
+converges, but the error inside closed groups of nodes fades only by the damping factor per step.
+The step x <- (1 + M x - r x) / (1 - r) has the same limit and cost, and wipes out the error that
+fades at the rate r. A few such steps per pass halve the work (after Kamvar et al., 2003).
 """
 
-from collections.abc import Sequence
-from itertools import combinations_with_replacement
+import math
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,79 +16,44 @@ from keyweave.operators.keyed import with_share
 from keyweave.plans.scratch import LoopState, materialize
 from keyweave.plans.skew import lookup
 
-STEPS_PER_CYCLE = 12
+STEPS_PER_PASS = 12
+# The slowest rates, as multiples of the damping factor. Negative ones belong to error that swings to and fro.
+SLOW_RATES = (1.0, -1.0, 0.85, -0.85)
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``(id, score)`` for every node of ``links`` ``(id, target, n)``. The scores sum to 1.
 
     With probability ``damping`` the walk follows a link, chosen in proportion to ``n``; otherwise,
-    and from a node without links, it jumps to any node. The job ends once one more step would
-    change no score by more than ``tolerance`` times itself.
+    and from a node without links, it jumps to any node. The job ends once a plain step changes no
+    score by more than ``tolerance`` times itself.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError(f"need 0 <= damping < 1 and tolerance > 0, not {damping} and {tolerance}")
     moves = with_share(links, ["id"]).select("id", "target", (F.col("freq") * damping).alias("chance"))
     nodes = links.selectExpr("explode(array(id, target)) AS id").distinct()
-    # A route without a chance leads from a node to itself and carries its earlier columns along.
+    # A route without a chance leads from a node to itself and carries its own visits along.
     routes = materialize(moves.union(nodes.selectExpr("id", "id", "double(NULL)")), "routes")
 
     state = LoopState("visits")
-    solution = routes.where("chance IS NULL").selectExpr("id", "0D AS visits", "1D AS error0")
+    visits = routes.where("chance IS NULL").selectExpr("id", "1D AS visits")
+    rates, earlier_change = [damping * rate for rate in SLOW_RATES], math.inf
     while True:
-        for step in range(1, STEPS_PER_CYCLE + 1):
-            solution = _move_error(routes, solution, step)
-        solution, largest_change = _correct(state.save(solution))
-        if largest_change <= tolerance:
-            visits = solution.selectExpr("id", "visits + error0 AS visits")
+        for rate in rates + [0.0] * (STEPS_PER_PASS - len(rates)):
+            visits = _step(routes, visits, rate)
+        visits = state.save(visits)
+        change, largest = visits.selectExpr("sum(abs(change))", "max(abs(change) / greatest(visits, 1))").first()
+        if (largest or 0) <= tolerance:
             return visits.select("id", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))
-
-
-def _move_error(routes: DataFrame, solution: DataFrame, step: int) -> DataFrame:
-    """Add the column ``error<step>``: M times the one before it."""
-    carried = [f"max(if(chance IS NULL, {name}, NULL)) AS {name}" for name in solution.columns[1:]]
-    moved = f"coalesce(sum(chance * error{step - 1}), 0) AS error{step}"
-    return lookup(routes, solution, "id").groupBy(F.expr("target AS id")).agg(*map(F.expr, [*carried, moved]))
-
-
-def _correct(steps: DataFrame) -> tuple[DataFrame, float]:
-    """The next solution, and the largest relative change that is still outstanding.
-
-    Taking every step once is the plain iteration, which always converges. It is used in any cycle
-    in which the fitted weights do no better.
-    """
-    options = [_combination(_best_weights(steps)), _combination([1.0] * STEPS_PER_CYCLE)]
-    measures = steps.selectExpr(
-        *[f"(sum(abs({error})), max(abs({error}) / greatest({visits}, 1)))" for visits, error in options]
-    ).first()
-    (_, largest_change), (visits, error) = min(zip(measures, options), key=lambda option: option[0][0] or 0.0)
-    return steps.selectExpr("id", f"{visits} AS visits", f"{error} AS error0"), largest_change or 0.0
-
-
-def _removed_by(step: int) -> str:
-    """The error that goes away if ``error<step>`` is added to the visits."""
-    return f"(error{step} - error{step + 1})"
-
-
-def _combination(weights: Sequence[float]) -> tuple[str, str]:
-    """Expressions for the visits and the error after adding each step with its weight."""
-    visits = " + ".join(["visits", *[f"({weight}D) * error{step}" for step, weight in enumerate(weights)]])
-    error = " - ".join(["error0", *[f"({weight}D) * {_removed_by(step)}" for step, weight in enumerate(weights)]])
-    return visits, error
-
-
-def _best_weights(steps: DataFrame) -> list[float]:
-    """Least-squares weights. Spark sums the products; only a matrix of fixed size is solved here."""
-    terms = ["error0", *map(_removed_by, range(STEPS_PER_CYCLE))]
-    # Errors count relative to a node's size, or the few largest nodes would decide alone.
-    scale = f"sqrt(greatest({_combination([1.0] * STEPS_PER_CYCLE)[0]}, 1))"
-    scaled = steps.selectExpr(*[f"{term} / {scale} AS t{index}" for index, term in enumerate(terms)])
-    cells = list(combinations_with_replacement(range(len(terms)), 2))
-    products = np.zeros((len(terms), len(terms)))
-    for (row, column), total in zip(cells, scaled.selectExpr(*[f"sum(t{i} * t{j})" for i, j in cells]).first()):
-        products[row, column] = products[column, row] = total or 0.0
-
-    lengths = np.sqrt(np.diag(products)[1:])
-    lengths[lengths == 0] = 1
-    weights = np.linalg.lstsq(products[1:, 1:] / np.outer(lengths, lengths), products[0, 1:] / lengths)[0]
-    return (weights / lengths).tolist()
+        # On one-way rings the shortcut backfires. Give it up once it does worse than plain steps must.
+        if change > earlier_change * damping**STEPS_PER_PASS:
+            rates = []
+        earlier_change = change
+
+
+def _step(routes: DataFrame, visits: DataFrame, rate: float) -> DataFrame:
+    arriving = lookup(routes, visits.select("id", "visits"), "id").groupBy(F.expr("target AS id"))
+    return arriving.agg(
+        F.expr(f"(1 + sum(nvl(chance, {-rate}D) * visits)) / {1 - rate}D AS visits"),
+        F.expr("1 + sum(nvl(chance, -1D) * visits) AS change"),
+    )

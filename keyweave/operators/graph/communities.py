@@ -1,5 +1,7 @@
 """Communities by label propagation."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,47 +11,58 @@ from keyweave.plans.scratch import LoopState, materialize
 from keyweave.plans.skew import lookup
 
 STEPS_PER_PASS = 5
-# Votes are whole numbers, so that their sums do not depend on the order of addition.
-FULL_VOTE = 2**30
+# A label has flooded the network if it holds more than this share of all friendship ends.
+FLOOD_SHARE = 0.25
+# What a user's vote is worth. Votes are whole numbers, so their sums do not depend on the order of addition.
+EQUAL_VOTE = "1L"
+SPLIT_VOTE = f"1 + {2**30} div degree"
+
+
+class Grouping(NamedTuple):
+    """Labels ``(id, label)``, and how well they divide a network."""
+
+    labels: DataFrame
+    modularity: float
+    largest_share: float
 
 
 def communities(pairs: DataFrame, steps: int = 10) -> DataFrame:
     """``(id, community)``: connected groups of close friends, each named after its smallest id.
 
     All users start with a label of their own and, ``steps`` times, take the label with the most
-    votes among themselves and their friends. With one vote each, a hub's label can flood the
-    network. So a second ballot, in which users split their vote among their friends, runs in the
-    same passes, and the outcome with the higher modularity is kept. Nothing is random.
+    votes among themselves and their friends, the smallest on a tie. If a hub's label floods the
+    network, the vote is repeated with users splitting their vote among their friends, and the
+    outcome with the higher modularity is kept. Nothing is random.
     """
     links = materialize(with_self_links(both_directions(pairs)), "links")
     pairs = links.where("id < friend").toDF(*PAIR)
-    ballots = f"array(('equal' AS ballot, 1L AS vote), ('split' AS ballot, 1 + {FULL_VOTE} div degree AS vote))"
-    labels = degrees(links).selectExpr("id", "id AS label", f"inline({ballots})")
-    state = LoopState("labels")
-    for step in range(1, steps + 1):
-        labels = _vote(links, labels)
-        if step % STEPS_PER_PASS == 0 or step == steps:
-            labels = state.save(labels)
-
-    outcomes = [labels.where(F.col("ballot") == ballot).select("id", "label") for ballot in ("equal", "split")]
-    best = max(outcomes, key=lambda outcome: modularity(pairs, outcome))
+    best = measure(pairs, _propagate(links, EQUAL_VOTE, steps))
+    if best.largest_share > FLOOD_SHARE:
+        best = max(best, measure(pairs, _propagate(links, SPLIT_VOTE, steps)), key=lambda option: option.modularity)
     # A label can end up on groups that do not touch. Parting them never lowers the modularity.
-    inside = with_both_ends(pairs, best).where("label_a = label_b").select(*PAIR)
-    return best.join(connected_components(inside), "id", "left").selectExpr("id", "nvl(component, id) AS community")
+    parts = connected_components(with_both_ends(pairs, best.labels).where("label_a = label_b").select(*PAIR))
+    return best.labels.join(parts, "id", "left").selectExpr("id", "nvl(component, id) AS community")
 
 
-def modularity(pairs: DataFrame, labels: DataFrame) -> float:
-    """The share of friendships inside the groups ``(id, label)``, less the share that chance would put there."""
-    ends = with_both_ends(pairs, labels).selectExpr("explode(array(label_a, label_b)) AS label", "label_a = label_b AS inside")
-    groups = ends.groupBy("label").agg(F.expr("double(count(*)) AS ends"), F.expr("count_if(inside) AS inside"))
-    return groups.selectExpr("sum(inside) / sum(ends) - sum(ends * ends) / pow(sum(ends), 2)").first()[0] or 0.0
+def measure(pairs: DataFrame, labels: DataFrame) -> Grouping:
+    """Modularity is the share of friendships inside the groups, less the share that chance would put there."""
+    ends = with_both_ends(pairs, labels).selectExpr("explode(array(label_a, label_b)) AS label", "label_a = label_b AS same")
+    groups = ends.groupBy("label").agg(F.expr("double(count(*)) AS ends"), F.expr("count_if(same) AS inside"))
+    modularity = "sum(inside) / sum(ends) - sum(ends * ends) / pow(sum(ends), 2)"
+    return Grouping(labels, *groups.selectExpr(f"nvl({modularity}, 0)", "nvl(max(ends) / sum(ends), 0)").first())
 
 
-def _vote(links: DataFrame, labels: DataFrame) -> DataFrame:
-    tallies = (
-        lookup(links, labels, "id")
-        .groupBy("ballot", "friend", "label")
-        .agg(F.expr("sum(vote) AS votes"), F.expr("max(if(id = friend, vote, NULL)) AS own_vote"))
-    )
-    winner = F.expr("min((-votes AS shortfall, label)).label AS label")
-    return tallies.groupBy("ballot", F.expr("friend AS id")).agg(winner, F.expr("max(own_vote) AS vote"))
+def _propagate(links: DataFrame, vote: str, steps: int) -> DataFrame:
+    state = LoopState("labels")
+    labels = degrees(links).selectExpr("id", "id AS label", f"{vote} AS vote")
+    for step in range(1, steps + 1):
+        tallies = (
+            lookup(links, labels, "id")
+            .groupBy("friend", "label")
+            .agg(F.expr("sum(vote) AS votes"), F.expr("max(if(id = friend, vote, NULL)) AS own_vote"))
+        )
+        winner = F.expr("min((-votes AS shortfall, label)).label AS label")
+        labels = tallies.groupBy(F.expr("friend AS id")).agg(winner, F.expr("max(own_vote) AS vote"))
+        if step % STEPS_PER_PASS == 0 or step == steps:
+            labels = state.save(labels)
+    return labels.select("id", "label")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keyweave.functions.sets import collect_sorted, set_size
 from keyweave.operators.graph.edges import ARC, PAIR, both_directions, friendships
 from keyweave.operators.keyed import count_by_key
-from keyweave.plans.skew import lookup, tiled_join
+from keyweave.plans.skew import lookup, tiled_pairs
 
 SUGGESTION = ["id", "candidate"]
 
@@ -21,8 +21,7 @@ def paths(arcs: DataFrame) -> DataFrame:
 
     Further columns of ``arcs`` are kept, and should describe the user in the middle.
     """
-    first = arcs.withColumnsRenamed({"id": "via", "friend": "a"})
-    return tiled_join(first, arcs.selectExpr("id AS via", "friend AS b"), "via").where("a < b")
+    return tiled_pairs(arcs.withColumnRenamed("id", "via"), "via", "friend")
 
 
 def between_strangers(found: DataFrame, pairs: DataFrame) -> DataFrame:

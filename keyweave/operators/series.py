@@ -6,6 +6,7 @@ affects only the frames that hold it. With ``distinct``, repeated rows count onc
 spread over many tasks (see ``plans.slicing``).
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,10 @@ from pyspark.sql import functions as F
 from keyweave.functions.ordering import Order
 from keyweave.plans.slicing import SLICE, SlicedGroups
 
+STATISTICS = {"n": F.count, "total": F.sum, "mean": F.avg, "low": F.min, "high": F.max}
+
+# Spark goes through a whole frame for every row. Wider frames than this are assembled from parts.
+_MAX_PLAIN_FRAME = 16
 # Each pass of the exponential average joins this many stretches of rows into one.
 _STRETCHES_PER_PASS = 10
 # Offsets into a window are 32-bit, and no slice is longer.
@@ -46,6 +51,46 @@ def moving_aggregates(
     return groups.finish(rows, pos)
 
 
+def moving_statistics(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    column: str,
+    names: Sequence[str],
+    size: int,
+    pos: str | None = None,
+    distinct: bool = False,
+) -> DataFrame:
+    """Add the named ``STATISTICS`` of the last ``size`` values, at a cost per row of about ``sqrt(size)``.
+
+    Each row summarises a short stretch that ends at it, and a wide frame is tiled with such
+    stretches. Nothing is ever subtracted, so a value that has left the frame leaves no trace.
+    """
+    if size <= _MAX_PLAIN_FRAME:
+        return moving_aggregates(df, keys, order, {name: STATISTICS[name](column) for name in names}, size, pos, distinct)
+    groups = SlicedGroups(df, keys, order, distinct, history=size - 1)
+
+    def summary(length: int) -> Column:
+        frame = groups.window.rowsBetween(1 - length, 0)
+        return F.struct(*[STATISTICS[name](column).over(frame).alias(name) for name in ("n", "total", "low", "high")])
+
+    stretch = math.isqrt(size)
+    newest = size % stretch or stretch
+    older = {f"_part{offset}": F.lag("_stretch", offset).over(groups.window) for offset in range(newest, size, stretch)}
+    rows = groups.rows().withColumns({"_part0": summary(newest), "_stretch": summary(stretch)}).withColumns(older)
+
+    parts = ["_part0", *older]
+    n, total = (" + ".join(f"nvl({part}.{name}, 0)" for part in parts) for name in ("n", "total"))
+    assembled = {
+        "n": n,
+        "total": f"if({n} > 0, {total}, NULL)",
+        "mean": f"try_divide({total}, {n})",
+        "low": f"least({', '.join(f'{part}.low' for part in parts)})",
+        "high": f"greatest({', '.join(f'{part}.high' for part in parts)})",
+    }
+    return groups.finish(rows.withColumns({name: F.expr(assembled[name]) for name in names}).drop("_stretch", *parts), pos)
+
+
 def moving_average(
     df: DataFrame,
     keys: Sequence[str],
@@ -56,22 +101,21 @@ def moving_average(
     distinct: bool = False,
 ) -> DataFrame:
     """Add ``mean``, the average of the last ``size`` values."""
-    return moving_aggregates(df, keys, order, {"mean": F.avg(column)}, size, pos, distinct)
+    return moving_statistics(df, keys, order, column, ["mean"], size, pos, distinct)
 
 
 def moving_sum_count(
     df: DataFrame, keys: Sequence[str], order: Order, column: str, size: int = 2, distinct: bool = False
 ) -> DataFrame:
     """Add ``total`` and ``n``: the sum and number of the non-null values among the last ``size``."""
-    return moving_aggregates(df, keys, order, {"total": F.sum(column), "n": F.count(column)}, size, distinct=distinct)
+    return moving_statistics(df, keys, order, column, ["total", "n"], size, distinct=distinct)
 
 
 def moving_range(
     df: DataFrame, keys: Sequence[str], order: Order, column: str, size: int, distinct: bool = False
 ) -> DataFrame:
     """Add ``n``, ``mean``, ``low`` and ``high`` of the last ``size`` values."""
-    aggregates = {"n": F.count(column), "mean": F.avg(column), "low": F.min(column), "high": F.max(column)}
-    return moving_aggregates(df, keys, order, aggregates, size, distinct=distinct)
+    return moving_statistics(df, keys, order, column, ["n", "mean", "low", "high"], size, distinct=distinct)
 
 
 def median_before(

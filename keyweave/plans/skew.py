@@ -26,16 +26,22 @@ def _piece_of_row(df: DataFrame, pieces: Column) -> Column:
     return F.pmod(F.xxhash64(*df.columns), pieces).cast("int")
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """The same rows, passed through a one-row generator that the planner cannot see through.
+
+    It forgets how they are partitioned, and pushes no later filter into their computation.
+    """
+    return df.selectExpr("inline(array(struct(*)))")
+
+
 def lookup(df: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with hot keys to a table, in a shape whose skew adaptive execution can split.
 
     Spark splits an oversized join partition only if both sides come straight from a shuffle. A
     table that was just grouped by the join key would be joined in place instead, leaving the hot
-    key in one task. Passing it through a one-row generator makes the planner forget that
-    grouping. The table is still broadcast if Spark finds it small enough.
+    key in one task. The table is still broadcast if Spark finds it small enough.
     """
-    ungrouped = table.selectExpr("inline(array(struct(*)))")
-    return df.join(ungrouped, on if isinstance(on, str) else list(on), how)
+    return df.join(fence(table), on if isinstance(on, str) else list(on), how)
 
 
 def with_group_total(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
@@ -51,6 +57,33 @@ def with_group_total(df: DataFrame, keys: Sequence[str], column: str, name: str)
     return marked.select(*df.columns, F.coalesce("_total", F.sum(column).over(piece)).alias(name))
 
 
+def tiled_pairs(df: DataFrame, key: str, member: str) -> DataFrame:
+    """Every two distinct members of a key, as ``a < b``, cut into tiles as in ``tiled_join``.
+
+    Only for results that consist of all these pairs. Other columns must depend on the key alone.
+    """
+    spark = df.sparkSession
+    tile_rows = TILE_ROWS.get(spark)
+    kept = [name for name in df.columns if name != member]
+    hot = _hottest(df.groupBy(key).agg(F.expr("count(*) AS _rows")), [key], F.col("_rows"), tile_rows)
+    pieces = _pieces("_rows", tile_rows)
+    tiles = (
+        df.join(hot, key, "left")
+        .withColumns({"_own": _piece_of_row(df, pieces), "_pieces": pieces})
+        .selectExpr("*", "explode(sequence(0, _pieces - 1)) AS _other")
+        .selectExpr(*df.columns, "_own", "least(_own, _other) AS _first", "greatest(_own, _other) AS _second")
+        .repartition(SHUFFLE_PARTITIONS.get(spark), key, "_first", "_second")
+        .groupBy(*kept, "_first", "_second")
+        .agg(*[F.expr(f"collect_list(if(_own = {side}, {member}, NULL)) AS {side}s") for side in ("_first", "_second")])
+    )
+    return (
+        tiles.selectExpr("*", "explode(_firsts) AS _x")
+        .selectExpr("*", "explode(_seconds) AS _y")
+        .where("_first != _second OR _x < _y")
+        .selectExpr(*kept, "least(_x, _y) AS a", "greatest(_x, _y) AS b")
+    )
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 

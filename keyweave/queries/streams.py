@@ -20,7 +20,7 @@ def _replay_into(spark: SparkSession, result: StoredResult, batches: list[DataFr
 
 def stream_price_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load a stream of price lines into a typed table and a quarantine, and report on each file."""
-    batches = by_file(read_table(spark, sf_dir, "price_lines"))
+    batches = by_file(read_table(spark, sf_dir, "price_lines", spread=True))
     return _replay_into(spark, PriceLoad(spark, scratch_path(spark, "price-load")), batches)
 
 
@@ -56,7 +56,7 @@ SELECT 'youngest_distinct', row_number() OVER (ORDER BY age)::INT AS pos, * FROM
 
 def stream_relative_frequency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep next-word probabilities current while lines of text keep arriving."""
-    batches = by_arrival(read_table(spark, sf_dir, "text_lines"), "line_id")
+    batches = by_arrival(read_table(spark, sf_dir, "text_lines", spread=True), "line_id")
     return _replay_into(spark, BigramCounts(spark, scratch_path(spark, "bigram-counts")), batches)
 
 
@@ -65,7 +65,7 @@ STREAM_RELATIVE_FREQUENCY_SQL = f"WITH {WORD_PAIRS_CTE} SELECT *, n / sum(n) OVE
 
 def stream_trending_bigrams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep, for each day of a text stream, the ten word pairs that rose most since the day before."""
-    batches = by_arrival(read_table(spark, sf_dir, "text_lines"), "line_id")
+    batches = by_arrival(read_table(spark, sf_dir, "text_lines", spread=True), "line_id")
     return _replay_into(spark, TrendingBigrams(spark, scratch_path(spark, "trending-bigrams")), batches)
 
 

@@ -7,7 +7,8 @@ class Folder:
     """A folder on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -17,9 +18,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the entries directly inside, sorted; none if the folder is missing."""
-        if not self.exists():
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        if not entries:
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # Fetched as one text, "{path,path}", a long listing costs one call to the JVM instead of one per entry.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
     def size(self) -> int:
         """The bytes in all files at or below this path."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from keyweave.functions.dates import midnight_millis
 from keyweave.functions.parsing import parse_date, parse_double, parse_int, parse_long
 from keyweave.functions.sets import as_set
+from keyweave.plans.skew import fence
 from keyweave.sources.lines import read_lines
 
 OK = "ok"
@@ -96,6 +97,6 @@ def _with_status(lines: DataFrame, parsed: DataFrame, faults: dict[str, Column])
     status = F.coalesce(*[F.when(applies, fault) for fault, applies in faults.items()], F.lit(OK))
     fields = [name for name in parsed.columns if name not in lines.columns and not name.startswith("_")]
     is_ok = F.col("status") == OK
-    return parsed.withColumn("status", status).select(
-        *lines.columns, "status", *[F.when(is_ok, F.col(name)).alias(name) for name in fields]
-    )
+    # A filter on the status that was pushed further down would parse each line several times over.
+    checked = fence(parsed.select(*lines.columns, status.alias("status"), *fields))
+    return checked.withColumns({name: F.when(is_ok, F.col(name)) for name in fields})

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from keyweave.sources.filesystem import Folder
+
 
 def watch_folder(
     spark: SparkSession, inbox: str, schema: StructType | str, files_per_batch: int | None = None
@@ -22,5 +24,5 @@ def replay(batches: Sequence[DataFrame], inbox: str) -> DataFrame:
     spark, schema = batches[0].sparkSession, batches[0].schema
     for batch in batches:
         batch.write.mode("append").parquet(inbox)
-    files = len(spark.read.schema(schema).parquet(inbox).inputFiles())
+    files = sum(name.endswith(".parquet") for name in Folder(spark, inbox).names())
     return watch_folder(spark, inbox, schema, math.ceil(files / len(batches)))

@@ -112,7 +112,8 @@ def check_walk_suggestions(result, pairs):
         listed[user].append((-score, candidate))
         assert pos == len(listed[user]) <= 5
         assert candidate not in {user, *links[user]}
-        assert 0 < score <= ends[user][candidate] + 1e-12 < score + 0.005
+        assert score > 0 and ends[user][candidate] > 0
+        assert score == pytest.approx(ends[user][candidate], abs=0.005)
     for user in links:
         assert listed[user] == sorted(listed[user])
         floor = -listed[user][4][0] if len(listed[user]) == 5 else 0

@@ -80,7 +80,7 @@ def test_a_loop_keeps_only_its_newest_state(spark):
     assert len(list(Path(spark.conf.get(CHECKPOINT_DIR)).glob("*/counter-*"))) == 1
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://host:443"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match=CHECKPOINT_DIR):
