@@ -113,8 +113,8 @@ class MovingMeans:
         The rest of the history is scanned, but never shuffled or rewritten.
         """
         place = F.struct(*TIME_ORDER)
-        spans = self._spans.save(arrived.groupBy("company").agg(F.min(place).alias("first"), F.max(place).alias("last")))
-        stored = lookup(self._table.read_uncombined().select(*QUOTE_COLUMNS), spans, "company")
+        spans = arrived.groupBy("company").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        stored = lookup(self._table.read_uncombined().select(*QUOTE_COLUMNS), self._spans.save(spans), "company")
         within = stored.where(place.between(F.col("first"), F.col("last")))
         backwards = [descending(name) for name in TIME_ORDER]
         before = first_n_values(stored.where(place < F.col("first")), ["company"], backwards, self._size - 1)

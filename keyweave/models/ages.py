@@ -18,7 +18,7 @@ PRIOR_WEIGHTS = (0.0, 0.25, 1.0, 4.0)
 
 def plausible_ages(people: DataFrame) -> DataFrame:
     """``(person_id, age)`` once per person, with an impossible age as null."""
-    return people.select("person_id", F.when(F.col("age").between(MIN_AGE, MAX_AGE), F.col("age")).alias("age")).distinct()
+    return people.selectExpr("person_id", f"if(age BETWEEN {MIN_AGE} AND {MAX_AGE}, age, NULL) AS age").distinct()
 
 
 def estimate_ages(pairs: DataFrame, known: DataFrame) -> DataFrame:

@@ -46,8 +46,12 @@ def communities(pairs: DataFrame, steps: int = 10) -> DataFrame:
 
 def measure(pairs: DataFrame, labels: DataFrame) -> Grouping:
     """Modularity is the share of friendships inside the groups, less the share that chance would put there."""
-    ends = with_both_ends(pairs, labels).selectExpr("explode(array(label_a, label_b)) AS label", "label_a = label_b AS same")
-    groups = ends.groupBy("label").agg(F.expr("double(count(*)) AS ends"), F.expr("count_if(same) AS inside"))
+    groups = (
+        with_both_ends(pairs, labels)
+        .withColumn("label", F.expr("explode(array(label_a, label_b))"))
+        .groupBy("label")
+        .agg(F.expr("double(count(*)) AS ends"), F.expr("count_if(label_a = label_b) AS inside"))
+    )
     modularity = "sum(inside) / sum(ends) - sum(ends * ends) / pow(sum(ends), 2)"
     return Grouping(labels, *groups.selectExpr(f"nvl({modularity}, 0)", "nvl(max(ends) / sum(ends), 0)").first())
 

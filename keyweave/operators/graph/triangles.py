@@ -96,9 +96,11 @@ def clustering_coefficient(pairs: DataFrame) -> DataFrame:
     """``(id, degree, triangles, coefficient)``: the share of a user's pairs of friends who are friends."""
     ends = pairs.selectExpr("explode(array(a, b)) AS id", "false AS is_corner")
     corners = triangles(pairs).selectExpr("explode(array(x, y, z)) AS id", "true AS is_corner")
-    counts = ends.union(corners).groupBy("id")
-    return counts.agg(F.expr("count_if(NOT is_corner) AS degree"), F.expr("count_if(is_corner) AS triangles")).selectExpr(
-        "*", "2 * triangles / greatest(double(degree) * (degree - 1), 1) AS coefficient"
+    return (
+        ends.union(corners)
+        .groupBy("id")
+        .agg(F.expr("count_if(NOT is_corner) AS degree"), F.expr("count_if(is_corner) AS triangles"))
+        .selectExpr("*", "2 * triangles / greatest(double(degree) * (degree - 1), 1) AS coefficient")
     )
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyweave.functions.ordering import Order, descending, sort_columns
-from keyweave.plans.slicing import SlicedGroups
+from keyweave.plans.slicing import SLICE, SlicedGroups
 
 # Up to this rank Spark trims each group before the shuffle (its windowGroupLimitThreshold).
 MAX_TRIMMED_RANK = 1000
+# The sorted rows of a large group travel to its writer in runs of this many.
+RUN_ROWS = 1000
 
 
 def require_count(n: int) -> None:
@@ -40,26 +42,55 @@ def number_rows(
 
 
 def secondary_sort(
-    df: DataFrame, keys: Sequence[str], order: Order, partitions: int | None = None, split_groups: bool = False
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    partitions: int | None = None,
+    pos: str | None = None,
+    distinct: bool = False,
+    split_groups: bool = False,
 ) -> DataFrame:
     """Lay the rows out for writing: every partition is ordered by ``keys``, then ``order``.
 
-    By default each group lies in one partition, and so in one file, which a single task has to
-    write. With ``split_groups`` the partitions are evenly sized ranges instead, and a large group
-    runs on through consecutive files. Use that where a group is too large for one file.
+    By default each group lies in one partition, and so in one file. With ``split_groups`` the
+    partitions are evenly sized ranges instead, and a large group runs on through consecutive
+    files; use that where a group is too large for one file. ``pos`` names a column of places.
     """
-    require_partitions(partitions)
-    full_order = sort_columns([*keys, *order])
-    count = [] if partitions is None else [partitions]
-    spread = df.repartitionByRange(*count, *full_order) if split_groups else df.repartition(*count, *keys)
-    return spread.sortWithinPartitions(*full_order)
+    return lay_out(SlicedGroups(df, keys, order, distinct), partitions, pos, split_groups)
 
 
-def series_sort(
-    df: DataFrame, key: str, order: Order, distinct: bool = False, split_groups: bool = False
+def lay_out(
+    groups: SlicedGroups, partitions: int | None = None, pos: str | None = None, split_groups: bool = False
 ) -> DataFrame:
+    """``secondary_sort`` for groups that are measured already.
+
+    A file has one writer, so a group that must lie in one file ends in one task. That task does
+    not sort it, though: a large group is sorted by many tasks and arrives packed in finished runs,
+    which only have to be lined up and unpacked.
+    """
+    require_partitions(partitions)
+    count = [] if partitions is None else [partitions]
+    full_order = sort_columns([*groups.keys, *groups.order])
+    if split_groups or not groups.is_cut:
+        rows = groups.finish(groups.rows(), pos)
+        dealt = rows.repartitionByRange(*count, *full_order) if split_groups else rows.repartition(*count, *groups.keys)
+        return dealt.sortWithinPartitions(*full_order)
+
+    placed = groups.rows().withColumns({"_from": F.col(SLICE), "_place": F.row_number().over(groups.window)})
+    rows = groups.finish(placed, pos)
+    payload = F.struct(*[name for name in rows.columns if name not in ("_from", "_place")]).alias("row")
+    return (
+        rows.groupBy(*groups.keys, "_from", F.expr(f"_place div {RUN_ROWS} AS _run"))
+        .agg(F.sort_array(F.collect_list(F.struct("_place", payload))).alias("_packed"))
+        .repartition(*count, *groups.keys)
+        .sortWithinPartitions(*sort_columns([*groups.keys, "_from", "_run"]))
+        .select(F.inline("_packed.row"))
+    )
+
+
+def series_sort(df: DataFrame, key: str, order: Order, distinct: bool = False, split_groups: bool = False) -> DataFrame:
     """Number each key's rows as ``pos`` and lay them out with each history together, in order."""
-    return secondary_sort(number_rows(df, [key], order, distinct=distinct), [key], ["pos"], split_groups=split_groups)
+    return secondary_sort(df, [key], order, pos="pos", distinct=distinct, split_groups=split_groups)
 
 
 def total_order_sort(df: DataFrame, order: Order, distinct: bool = False) -> DataFrame:

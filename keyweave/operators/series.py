@@ -67,7 +67,8 @@ def moving_statistics(
     stretches. Nothing is ever subtracted, so a value that has left the frame leaves no trace.
     """
     if size <= _MAX_PLAIN_FRAME:
-        return moving_aggregates(df, keys, order, {name: STATISTICS[name](column) for name in names}, size, pos, distinct)
+        aggregates = {name: STATISTICS[name](column) for name in names}
+        return moving_aggregates(df, keys, order, aggregates, size, pos, distinct)
     groups = SlicedGroups(df, keys, order, distinct, history=size - 1)
 
     def summary(length: int) -> Column:
@@ -88,7 +89,8 @@ def moving_statistics(
         "low": f"least({', '.join(f'{part}.low' for part in parts)})",
         "high": f"greatest({', '.join(f'{part}.high' for part in parts)})",
     }
-    return groups.finish(rows.withColumns({name: F.expr(assembled[name]) for name in names}).drop("_stretch", *parts), pos)
+    rows = rows.withColumns({name: F.expr(assembled[name]) for name in names})
+    return groups.finish(rows.drop("_stretch", *parts), pos)
 
 
 def moving_average(

@@ -53,6 +53,7 @@ class SlicedGroups:
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Order, distinct: bool = False, history: int = 0):
         self.keys = list(keys)
+        self.order = order
         self._distinct = distinct
         cuts = _sampled_cuts(df, self.keys, order, history)
         # Copies normally meet, and go, in the window's own shuffle. If those of one row alone would

@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyweave.functions.ordering import descending
 from keyweave.jobs import friends, people, prices, text
 from keyweave.jobs.loads import load
-from keyweave.operators import ranking
 from keyweave.plans.scratch import scratch_path
 from keyweave.queries.inputs import NETWORK_CTE, PRICE_LINES_CTE, WORD_PAIRS_CTE
 from keyweave.sources import lines
@@ -70,11 +68,9 @@ READ_LINES_SQL = "SELECT line FROM text_lines WHERE line IS NOT NULL"
 
 
 def write_text(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Export the person records as sorted lines ``(sex,name,age)``, and return what the files hold."""
+    """Export the person records as lines ``(sex,name,age)``, and return what the files hold."""
     output = scratch_path(spark, "people-export")
-    records = read_table(spark, sf_dir, "people")
-    laid_out = ranking.secondary_sort(records, ["sex"], [descending("age"), "name", "person_id"], split_groups=True)
-    lines.write_text(laid_out, output, people.OUTPUT_FIELDS)
+    lines.write_text(read_table(spark, sf_dir, "people"), output, people.OUTPUT_FIELDS)
     return lines.read_lines(spark, output).select("line")
 
 

@@ -48,7 +48,8 @@ SELECT handle, list_sort(list_distinct(flatten(list(coalesce(friends, []))))) AS
 def merge_multimaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each listed user: who lists them, and who else is on that user's lists."""
     merged = keyed.merge_multimaps(friend_lists.listed_with(_lists(spark, sf_dir)), ["friend"], "others")
-    return merged.selectExpr("friend", "transform(map_entries(others), e -> (e.key AS via, e.value AS members)) AS merged")
+    entries = "CAST(map_entries(others) AS array<struct<via: string, members: array<string>>>)"
+    return merged.selectExpr("friend", f"{entries} AS merged")
 
 
 MERGE_MULTIMAPS_SQL = f"""WITH {LISTS_CTE},

@@ -38,7 +38,8 @@ def write_lines(df: DataFrame, path: str, line: Column | str = "line") -> None:
 
 def tuple_text(columns: Sequence[str]) -> Column:
     """The columns as ``(v1,v2,...)``, with ``null`` for a missing value."""
-    return F.format_string(f"({','.join(['%s'] * len(columns))})", *[F.col(name).cast("string") for name in columns])
+    values = [F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in columns]
+    return F.concat(F.lit("("), F.concat_ws(",", *values), F.lit(")"))
 
 
 def write_text(df: DataFrame, path: str, columns: Sequence[str]) -> None:

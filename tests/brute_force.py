@@ -22,7 +22,8 @@ def network_of(pairs: Iterable[tuple]) -> Network:
 def varied_pairs(seed: int = 0, chain: int = 16) -> list[tuple[int, int]]:
     """Dense circles, two hubs, a chain hanging off them, a ring and a lone pair, under shuffled ids."""
     rng = random.Random(seed)
-    links = [pair for first in range(0, 48, 8) for pair in combinations(range(first, first + 8), 2) if rng.random() < 0.6]
+    circles = [range(first, first + 8) for first in range(0, 48, 8)]
+    links = [pair for circle in circles for pair in combinations(circle, 2) if rng.random() < 0.6]
     links += [(hub, user) for hub in (48, 49) for user in rng.sample(range(48), 22)]
     links += [(50 + place, 50 + (place + 1) % 6) for place in range(6)] + [(56, 57)]
     links += [(0, 58)] + [(user, user + 1) for user in range(58, 57 + chain)]

@@ -14,11 +14,10 @@ from keyweave.sources.tables import SCHEMAS
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with arrays as lists, structs as tuples and timestamps as naive UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return [tuple(map(_plain, row)) for row in zip(*[column.to_pylist() for column in table.columns])]
+    return [tuple(map(_plain, row)) for row in zip(*[column.to_pylist() for column in _as_table(result).columns])]
 
 
-def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple], rel: float = 1e-9) -> None:
+def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | Iterable[tuple], rel: float = 1e-9) -> None:
     """Fail unless both hold the same rows, in any order."""
     got = sorted(rows_of(actual), key=_sort_key)
     wanted = sorted(rows_of(expected) if isinstance(expected, DataFrame) else expected, key=_sort_key)
@@ -38,11 +37,15 @@ def run_sql(tables: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(actual: DataFrame, tables: str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, tables: str, sql: str) -> None:
     """Fail unless the result has the columns and rows that the SQL gives."""
-    expected = run_sql(tables, sql)
-    assert actual.columns == expected.column_names
-    assert_rows(actual, rows_of(expected))
+    got, expected = _as_table(actual), run_sql(tables, sql)
+    assert got.column_names == expected.column_names
+    assert_rows(got, rows_of(expected))
+
+
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
 
 
 def _plain(value):

@@ -15,10 +15,9 @@ def spark(tmp_path_factory):
         "keyweave tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            # Tiny inputs never repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.driver.memory": "6g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.codegen.useIdInClassName": "false",
             "spark.log.level": "OFF",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -51,10 +50,15 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture(scope="session")
+def hot_key_settings():
+    """Thresholds so low that tiny inputs take the paths made for hot keys."""
+    return {HOT_GROUP_ROWS.key: 3, TILE_ROWS.key: 3, HUB_DEGREE.key: 5}
+
+
 @pytest.fixture
-def every_key_hot(configure):
-    """Lower all thresholds, so that tiny inputs take the paths made for hot keys."""
-    configure({HOT_GROUP_ROWS.key: 3, TILE_ROWS.key: 3, HUB_DEGREE.key: 5})
+def every_key_hot(configure, hot_key_settings):
+    configure(hot_key_settings)
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import date, datetime, timedelta, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow as pa
@@ -69,8 +69,10 @@ def _moment(rng: random.Random, days: int) -> datetime | None:
 
 
 def _people_lines(rng: random.Random) -> list[str]:
-    odd = ["", ",,,", "name,age,sex", "Bo,3", "Bo,3,", "Bo,3,,", "Bo,3,,x", ",3,F", "Bo;3;F", '"Bo, Jr",3,M', "Bo,3,F,x"]
-    ages = ["", " 5", "5 ", "+5", "-1", "-0", "007", "3.5", "1e2", "2147483647", "2147483648", "-2147483648", "٣", "5\x85"]
+    odd = ["", ",,,", "name,age,sex", "Bo,3", "Bo,3,", "Bo,3,,", "Bo,3,,x", ",3,F"]
+    odd += ["Bo;3;F", '"Bo, Jr",3,M', "Bo,3,F,x"]
+    ages = ["", " 5", "5 ", "+5", "-1", "-0", "007", "3.5", "1e2"]
+    ages += ["2147483647", "2147483648", "-2147483648", "\N{ARABIC-INDIC DIGIT THREE}", "5\x85"]
     plain = [f"{rng.choice(NAMES)},{rng.randrange(14)},{rng.choice(['F', 'F', 'M', 'f', 'F '])}" for _ in range(90)]
     return [*odd, "\N{BYTE ORDER MARK}Bo,4,M", *[f"Cy,{age},F" for age in ages], *plain]
 
@@ -78,7 +80,8 @@ def _people_lines(rng: random.Random) -> list[str]:
 def _price_lines(rng: random.Random) -> list[str]:
     odd = ["", "A", "A,2024-01-02", "A,,", ",2024-01-02,1", "company,date,price", " A,2024-01-02,1", "A,2024-01-02,1,x"]
     dates = ["2024-02-29", "2023-02-29", "2024-1-02", "2024-01-02 ", "2024-01-02T10", "0000-01-01", "1500-03-01"]
-    prices = ["NaN", " NaN ", "nan", "-NaN", "Infinity", "-.5", "3.", "+1.2e3", ".", "1e", "1d", "0x1", "\t1", "$1", "0"]
+    prices = ["NaN", " NaN ", "nan", "-NaN", "Infinity", "-.5", "3.", "+1.2e3"]
+    prices += [".", "1e", "1d", "0x1", "\t1", "$1", "0"]
     plain = [f"{rng.choice('AAABb')},2024-01-{rng.randint(1, 9):02},{rng.randint(1, 30) / 4}" for _ in range(90)]
     return [*odd, *[f"A,{day},1" for day in dates], *[f"A,2024-01-05,{price}" for price in prices], *plain]
 
@@ -96,7 +99,8 @@ def _friend_lines(rng: random.Random) -> list[str]:
 
 
 def _sentence(rng: random.Random) -> str | None:
-    words = ["the", "the", "the", "The", "*", "!", "a\N{NO-BREAK SPACE}b", "é", "e\N{COMBINING ACUTE ACCENT}", *NAMES[-3:]]
+    words = ["the", "the", "the", "The", "*", "!", "a\N{NO-BREAK SPACE}b"]
+    words += ["é", "e\N{COMBINING ACUTE ACCENT}", *NAMES[-3:]]
     gaps = [" ", " ", "  ", "\t", "\x0b", "\x0c"]
     line = "".join(rng.choice(words) + rng.choice(gaps) for _ in range(rng.choice([0, 1, 2, 3, 8, 20])))
     return rng.choice([line, line.strip(), line.strip(), f" {line}", None])
@@ -113,13 +117,14 @@ def _person(rng: random.Random, person_id: int) -> tuple:
 
 
 def _quote(rng: random.Random, quote_id: int) -> tuple:
-    day = date(2024, 1, 1) + timedelta(days=rng.choice([7, rng.randrange(50), rng.randrange(50), rng.randrange(90, 110)]))
+    days = rng.choice([7, rng.randrange(50), rng.randrange(50), rng.randrange(90, 110)])
+    midnight = datetime(2024, 1, 1, tzinfo=timezone.utc) + timedelta(days=days)
     odd_price = rng.choice([None, math.nan, math.inf, -math.inf, 0.0, -3.0, 1e4])
-    received = datetime(day.year, day.month, day.day, tzinfo=timezone.utc) + timedelta(hours=rng.choice([1, 13, 23, 24, 900]))
+    received = midnight + timedelta(hours=rng.choice([1, 13, 23, 24, 900]))
     return (
         quote_id,
         rng.choice(["HOT"] * 8 + ["B", "B", "B", "b", "", None, f"rare{quote_id}"]),
-        day if rng.random() < 0.95 else None,
+        midnight.date() if rng.random() < 0.95 else None,
         rng.randint(80, 160) / 8 if rng.random() < 0.85 else odd_price,
         received,
     )

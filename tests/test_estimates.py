@@ -20,7 +20,8 @@ def tables(request):
 
 def test_next_word_variety(spark, tables):
     sql = f"WITH {WORD_PAIRS_CTE} SELECT w1, count(*), count(DISTINCT w2) FROM pairs GROUP BY w1"
-    exact, estimated = sorted(rows_of(run_sql(tables, sql))), sorted(rows_of(text.approx_next_word_variety(spark, tables)))
+    exact = sorted(rows_of(run_sql(tables, sql)))
+    estimated = sorted(rows_of(text.approx_next_word_variety(spark, tables)))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     for (_, n, variety), (_, _, truth) in zip(estimated, exact):
         assert 1 <= variety <= n

@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from keyweave.jobs import friends, loads, people, prices, text
+from keyweave.plans.settings import HOT_GROUP_ROWS
 from keyweave.sources import lines
 from keyweave.sources.quarantine import MalformedInputError
 from tests.compare import assert_rows, rows_of
@@ -104,6 +105,15 @@ def test_secondary_sort_can_spread_a_group_over_consecutive_files(spark, text_fi
     assert max(map(len, written)) < 150
 
 
+def test_a_large_group_is_sorted_in_slices_and_still_lies_in_one_file(spark, text_files, tmp_path, configure):
+    configure({HOT_GROUP_ROWS.key: 2_500})
+    ages = [age * 7 % 10_000 for age in range(10_000)]
+    pattern = text_files("".join(f"p,{age},F\n" for age in ages), "q,1,A\nq,1,M\nq,2,M")
+    people.secondary_sort(spark, pattern, str(tmp_path / "out"), files=1)
+    women = [f"(F,p,{age})" for age in sorted(ages, reverse=True)]
+    assert written_files(tmp_path / "out") == [["(A,q,1)", *women, "(M,q,2)", "(M,q,1)"]]
+
+
 def test_secondary_sort_refuses_an_existing_folder(spark, text_files, tmp_path):
     (tmp_path / "out").mkdir()
     with pytest.raises(FileExistsError):
@@ -119,7 +129,8 @@ def test_a_stopped_secondary_sort_is_not_marked_complete(spark, text_files, tmp_
 
 
 def test_top_n_allows_repeated_ages(spark, text_files):
-    assert_rows(people.top_n(spark, text_files(*PEOPLE), 3), [(1, "p3", 71, "F"), (2, "p5", 71, "M"), (3, "p8", 52, "M")])
+    result = people.top_n(spark, text_files(*PEOPLE), 3)
+    assert_rows(result, [(1, "p3", 71, "F"), (2, "p5", 71, "M"), (3, "p8", 52, "M")])
 
 
 @pytest.mark.parametrize(("n", "names"), [(0, ""), (3, "p2 p6 p1"), (10, "p2 p6 p1 p8 p3"), (5000, "p2 p6 p1 p8 p3")])
@@ -233,7 +244,8 @@ def test_loading_again_leaves_the_same_rows(spark, text_files, tmp_path):
     for _ in range(2):
         assert loads.load(spark, "people", pattern, table).count() == 4
         assert_rows(loads.show(spark, table), [("p1", 34, "F")] * 2)
-        assert_rows(loads.show(spark, f"{table}/quarantine").drop("file_name"), [("", "short_line"), ("p2,x,F", "bad_age")])
+        rejected = loads.show(spark, f"{table}/quarantine")
+        assert_rows(rejected.drop("file_name"), [("", "short_line"), ("p2,x,F", "bad_age")])
 
 
 def test_a_strict_load_that_fails_leaves_the_table_as_it_was(spark, text_files, tmp_path):

@@ -38,7 +38,8 @@ def test_components_of_odd_rows(spark, odd_tables, odd_pairs):
 
 
 def test_separation_reaches_the_end_of_a_chain_and_keeps_islands(spark):
-    assert_rows(degrees_of_separation(pairs_frame(spark, VARIED)), brute_force.separation(brute_force.network_of(VARIED)))
+    expected = brute_force.separation(brute_force.network_of(VARIED))
+    assert_rows(degrees_of_separation(pairs_frame(spark, VARIED)), expected)
 
 
 def test_separation_of_odd_rows(spark, odd_tables, odd_pairs):

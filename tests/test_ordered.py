@@ -42,7 +42,8 @@ def files_in_name_order(result):
 def test_frames_reach_back_over_any_number_of_slices(spark, every_key_hot, size):
     rows = made_up_series()
     frames = [(row, history[-size:]) for row, history in with_history(rows)]
-    result = series.moving_range(spark.createDataFrame(rows + rows[::3], SCHEMA), ["key"], ["t"], "value", size, distinct=True)
+    with_copies = spark.createDataFrame(rows + rows[::3], SCHEMA)
+    result = series.moving_range(with_copies, ["key"], ["t"], "value", size, distinct=True)
     assert_rows(result, [(*row, len(frame), sum(frame) / len(frame), min(frame), max(frame)) for row, frame in frames])
 
 

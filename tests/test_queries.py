@@ -1,4 +1,10 @@
-"""Every ready-made query against the SQL that states its result."""
+"""Every ready-made query against the SQL that states its result.
+
+On tables this small a query keeps about one core busy, so the selected cases are started together
+in a few threads, and each test waits for its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,16 +15,34 @@ QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if defining_sql(query)]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_sample_tables(spark, sample_tables, name):
-    assert_matches_sql(QUERIES[name](spark, sample_tables), sample_tables, defining_sql(QUERIES[name]))
+@pytest.fixture(scope="module")
+def results(request, spark, hot_key_settings):
+    """The future result of each selected ``(tables, name)``. The odd tables run with every key hot."""
+
+    def run(name: str, folder: str, settings: dict):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return QUERIES[name](session, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (tables, name): pool.submit(
+            run, name, request.getfixturevalue(tables), hot_key_settings if tables == "odd_tables" else {}
+        )
+        for tables, name in ((case["tables"], case["name"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_odd_rows_with_hot_keys(spark, odd_tables, every_key_hot, name):
-    assert_matches_sql(QUERIES[name](spark, odd_tables), odd_tables, defining_sql(QUERIES[name]))
+@pytest.mark.parametrize("tables", ["sample_tables", "odd_tables"])
+def test_matches_sql(request, results, tables, name):
+    assert_matches_sql(results[tables, name].result(), request.getfixturevalue(tables), defining_sql(QUERIES[name]))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty_tables, name):
-    assert_rows(QUERIES[name](spark, empty_tables), [(0, 0, 0.0)] if name == "approx_triangle_count" else [])
+@pytest.mark.parametrize("tables", ["empty_tables"])
+def test_runs_without_rows(results, tables, name):
+    assert_rows(results[tables, name].result(), [(0, 0, 0.0)] if name == "approx_triangle_count" else [])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyweave.operators.graph import ranked_suggestions
+from keyweave.operators.graph.edges import friendships
 from keyweave.operators.graph.similarity import similar_users
 from keyweave.operators.graph.triangles import common_friends, upward_lists
 from keyweave.plans import skew
@@ -113,7 +114,7 @@ def test_skipping_overlapping_hubs_changes_no_ranking(spark, configure, rank):
     rng = random.Random(3)
     links = [(hub, user) for hub in (7, 90, 91, 150) for user in rng.sample(range(200), 40 + hub // 3)]
     links += [rng.sample(range(200), 2) for _ in range(120)]
-    pairs = spark.createDataFrame(sorted({tuple(sorted(link)) for link in links if link[0] != link[1]}), "a long, b long")
+    pairs = friendships(spark.createDataFrame(links, "user_id bigint, friend_id bigint"))
     expected = rows_of(rank(pairs))
     for hub_degree in (20, 1):
         configure({HUB_DEGREE.key: hub_degree})

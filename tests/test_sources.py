@@ -16,7 +16,7 @@ COUNTS = "word string, n bigint"
 
 
 def test_lines_survive_writing_and_reading(spark, tmp_path):
-    values = ["\N{BYTE ORDER MARK}first", "\N{BYTE ORDER MARK}second", "", " x\t", '"a,b"', "\x85\N{LINE SEPARATOR}", ""]
+    values = ["\N{BYTE ORDER MARK}one", "\N{BYTE ORDER MARK}two", "", " x\t", '"a,b"', "\x85\N{LINE SEPARATOR}", ""]
     rows = spark.createDataFrame([(value,) for value in values], "line string").coalesce(1)
     write_lines(rows, str(tmp_path / "out"))
     assert_rows(read_lines(spark, str(tmp_path / "out")).select("line"), rows)

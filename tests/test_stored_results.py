@@ -117,7 +117,8 @@ def test_a_replay_comes_in_several_batches(spark, odd_tables, tmp_path):
             return self
 
     people = read_table(spark, odd_tables, "people")
-    sizes = catch_up(replay(by_arrival(people, "person_id"), str(tmp_path / "in")), BatchSizes(), str(tmp_path / "state"))
+    stream = replay(by_arrival(people, "person_id"), str(tmp_path / "in"))
+    sizes = catch_up(stream, BatchSizes(), str(tmp_path / "state"))
     assert len(sizes) == 3
     assert sum(sizes.values()) == people.count()
     assert not any(batch_id.startswith("None") for batch_id in sizes)
