@@ -114,9 +114,13 @@ class MovingMeans:
         """
         place = F.struct(*TIME_ORDER)
         spans = arrived.groupBy("company").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        stored = lookup(self._table.read_uncombined().select(*QUOTE_COLUMNS), self._spans.save(spans), "company")
-        within = stored.where(place.between(F.col("first"), F.col("last")))
+        spans = self._spans.save(spans)
+        stored = lookup(self._table.read_uncombined().select(*QUOTE_COLUMNS), spans, "company")
+        # This bound reaches the scan, which then skips the files of all earlier dates.
+        recent = stored.where(F.col("trade_date") >= spans.agg(F.min("first.trade_date")).scalar())
+
         backwards = [descending(name) for name in TIME_ORDER]
         before = first_n_values(stored.where(place < F.col("first")), ["company"], backwards, self._size - 1)
-        after = first_n_values(stored.where(place > F.col("last")), ["company"], TIME_ORDER, self._size - 1)
-        return within.select(*QUOTE_COLUMNS).union(before.select(*QUOTE_COLUMNS)).union(after.select(*QUOTE_COLUMNS))
+        within = recent.where(place.between(F.col("first"), F.col("last")))
+        after = first_n_values(recent.where(place > F.col("last")), ["company"], TIME_ORDER, self._size - 1)
+        return before.select(*QUOTE_COLUMNS).union(within.select(*QUOTE_COLUMNS)).union(after.select(*QUOTE_COLUMNS))

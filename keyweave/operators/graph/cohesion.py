@@ -1,8 +1,11 @@
 """The dense parts of a network: cores of users and trusses of friendships. Both run until nothing changes."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyweave.operators.graph.chains import PASSES_BEFORE_SHORTCUTS, chain_ends
 from keyweave.operators.graph.edges import PAIR, both_directions, degrees, with_self_links
 from keyweave.operators.graph.triangles import triangle_sides, triangles
 from keyweave.operators.keyed import count_by_key
@@ -33,12 +36,21 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
     users = degrees(links.where("id != friend"))
     state = LoopState("cores")
     cores = users.selectExpr("id", "degree AS core", "0L AS announced", "array((0L AS level, 0L AS n)) AS tally")
-    while True:
+    ends = None
+    for passes in count(1):
         for _ in range(STEPS_PER_PASS):
             cores = _lower_cores(links, cores)
         cores = state.save(cores)
-        if cores.where("core != announced").isEmpty():
-            return users.join(cores.selectExpr("id", "int(core) AS core"), "id")
+        lowest_news = cores.where("core != announced").agg(F.min("core")).first()[0]
+        if lowest_news is None:
+            break
+        # Values that still fall to 1 by now are creeping along a chain. If either end has 1, all of it has.
+        if lowest_news == 1 and passes >= PASSES_BEFORE_SHORTCUTS:
+            ends = chain_ends(links.where("id != friend")) if ends is None else ends
+            loose = lookup(ends, cores.where("core = 1").selectExpr("id AS far"), "far", "left_semi")
+            capped = cores.join(loose.selectExpr("id", "1L AS cap").distinct(), "id", "left")
+            cores = capped.withColumn("core", F.least("core", "cap")).drop("cap")
+    return users.join(cores.selectExpr("id", "int(core) AS core"), "id")
 
 
 def _lower_cores(links: DataFrame, cores: DataFrame) -> DataFrame:

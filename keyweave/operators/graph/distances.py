@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyweave.operators.graph.chains import PASSES_BEFORE_SHORTCUTS, chain_ends
 from keyweave.operators.graph.edges import both_directions, degrees, with_self_links
 from keyweave.plans.scratch import LoopState, materialize
 from keyweave.plans.skew import lookup
@@ -16,38 +17,50 @@ def degrees_of_separation(pairs: DataFrame) -> DataFrame:
     """``(id, hops, via)``: each user's distance from the best-connected user, however far.
 
     ``via`` is the smallest friend who is one step closer. Both are null for users out of reach.
-    After each pass the links to settled users are dropped, so the long thin fringe of a network is
-    searched without its dense middle.
     """
     links = materialize(with_self_links(both_directions(pairs)), "links")
     source = degrees(links).orderBy(F.desc("degree"), "id").limit(1)
+    reached = _search(links.selectExpr("*", "int(id != friend) AS length", "id AS last"), source)
+    return links.where("id = friend").select("id").join(reached, "id", "left")
+
+
+def _search(links: DataFrame, source: DataFrame) -> DataFrame:
+    """``(id, hops, via)`` for all who can be reached over links that arrive from ``last`` after ``length`` steps.
+
+    After each pass the links of settled users are dropped, so the thin fringe of a network is
+    searched without its dense middle.
+    """
     reached = source.selectExpr("id", "0 AS hops", "nullif(id, id) AS via", "true AS is_frontier")
-    state, open_links, settled = LoopState("open-links"), links, []
+    state, settled = LoopState("open-links"), []
     while True:
         for _ in range(STEPS_PER_PASS):
-            reached = _advance(open_links, reached)
+            reached = _advance(links, reached)
         saved = materialize(reached, "reached")
-        settled.append(saved.where("NOT is_frontier"))
-        reached = saved.where("is_frontier")
-        if reached.isEmpty():
-            break
-        open_links = state.save(lookup(open_links, settled[-1].selectExpr("id AS friend"), "friend", "left_anti"))
-    users = links.where("id = friend").select("id")
-    return users.join(reduce(DataFrame.union, settled), "id", "left").drop("is_frontier")
+        horizon = saved.where("is_frontier").agg(F.min("hops")).first()[0]
+        if horizon is None:
+            return reduce(DataFrame.union, settled, saved).drop("is_frontier")
+        settled.append(saved.where(f"hops < {horizon}"))
+        reached = saved.where(f"hops >= {horizon}")
+        for end in ("friend", "id"):
+            links = lookup(links, settled[-1].selectExpr(f"id AS {end}"), end, "left_anti")
+        links = state.save(links)
+        if len(settled) == PASSES_BEFORE_SHORTCUTS:
+            links = links.unionByName(_shortcuts(links, reached))
 
 
 def _advance(links: DataFrame, reached: DataFrame) -> DataFrame:
-    """Keep everyone reached so far, and make the frontier's unreached friends the next frontier."""
+    """Let the frontier make its offers. Whoever gets closer than before is the next frontier."""
     offers = lookup(links, reached, "id").where("id = friend OR is_frontier")
     heard = offers.groupBy("friend").agg(
-        F.expr("max(if(id = friend, hops, NULL)) AS own_hops"),
-        F.expr("max(if(id = friend, via, NULL)) AS own_via"),
-        F.expr("min(hops) + 1 AS offered_hops"),
-        F.expr("min(id) AS offered_via"),
-    )
-    return heard.selectExpr(
-        "friend AS id",
-        "coalesce(own_hops, offered_hops) AS hops",
-        "if(own_hops IS NULL, offered_via, own_via) AS via",
-        "own_hops IS NULL AS is_frontier",
+        F.expr("min((hops + length AS hops, if(id = friend, via, last) AS via)) AS best"),
+        F.expr("max(if(id = friend, hops, NULL)) AS before"),
     )
+    return heard.selectExpr("friend AS id", "best.*", "NOT best.hops <=> before AS is_frontier")
+
+
+def _shortcuts(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Links from both ends of each chain to all users on it."""
+    # Three more links to themselves make sure that the users on the frontier count as ends.
+    loops = frontier.selectExpr("id", "explode(array(id, id, id)) AS friend")
+    ends = chain_ends(links.where("id != friend").select("id", "friend").union(loops))
+    return ends.selectExpr("far AS id", "id AS friend", "length", "toward AS last")

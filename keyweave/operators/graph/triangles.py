@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keyweave.functions.sets import collect_sorted, set_size
 from keyweave.operators.graph.edges import PAIR, both_directions, degrees, with_both_ends
-from keyweave.plans.skew import lookup, tiled_join
+from keyweave.plans.skew import fence, lookup, tiled_join
 
 
 def upward_lists(pairs: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def common_friends_directed(arcs: DataFrame) -> DataFrame:
     )
     mutual = pairs.where("sides = 2").select(*PAIR)
     one_sided = pairs.where("sides = 1").select("id", *PAIR)
-    lists = lookup(arcs, one_sided.select("id").distinct(), "id", "left_semi").groupBy("id")
+    lists = fence(lookup(arcs, one_sided.select("id").distinct(), "id", "left_semi")).groupBy("id")
     rests = tiled_join(one_sided, lists.agg(collect_sorted("friend").alias("listed")), "id").selectExpr(
         *PAIR, "size(listed) - 1L AS n", "array_remove(listed, if(id = a, b, a)) AS common"
     )

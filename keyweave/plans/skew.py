@@ -39,7 +39,8 @@ def lookup(df: DataFrame, table: DataFrame, on: str | Sequence[str], how: str =
 
     Spark splits an oversized join partition only if both sides come straight from a shuffle. A
     table that was just grouped by the join key would be joined in place instead, leaving the hot
-    key in one task. The table is still broadcast if Spark finds it small enough.
+    key in one task. The table is still broadcast if Spark finds it small enough. For the same
+    reason, ``fence`` the result before grouping it by the join key.
     """
     return df.join(fence(table), on if isinstance(on, str) else list(on), how)
 
@@ -65,7 +66,8 @@ def tiled_pairs(df: DataFrame, key: str, member: str) -> DataFrame:
     spark = df.sparkSession
     tile_rows = TILE_ROWS.get(spark)
     kept = [name for name in df.columns if name != member]
-    hot = _hottest(df.groupBy(key).agg(F.expr("count(*) AS _rows")), [key], F.col("_rows"), tile_rows)
+    sizes = fence(df.select(key)).groupBy(key).agg(F.expr("count(*) AS _rows"))
+    hot = _hottest(sizes, [key], F.col("_rows"), tile_rows)
     pieces = _pieces("_rows", tile_rows)
     tiles = (
         df.join(hot, key, "left")

@@ -1,7 +1,9 @@
 """Whole-network computations against plain versions of them."""
 
+import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, islice, pairwise
+from unittest.mock import patch
 
 import pytest
 
@@ -11,6 +13,7 @@ from keyweave.operators.graph.communities import communities
 from keyweave.operators.graph.components import connected_components
 from keyweave.operators.graph.distances import degrees_of_separation
 from keyweave.operators.graph.walks import random_walk_suggestions
+from keyweave.plans.scratch import LoopState
 from keyweave.queries import friends, network, text
 from keyweave.queries.inputs import friend_pairs
 from tests import brute_force
@@ -42,6 +45,25 @@ def test_separation_reaches_the_end_of_a_chain_and_keeps_islands(spark):
     assert_rows(degrees_of_separation(pairs_frame(spark, VARIED)), expected)
 
 
+def stringy_pairs():
+    """Chains of up to 3,000 users between a few knots: forks, detours, a loop, dead ends and a ring."""
+    stretches = [(0, 1, 30), (0, 2, 400), (1, 2, 90), (1, 2, 91), (2, 2, 200), (2, 3, 3000), (3, 4, 70), (3, 5, 500)]
+    stretches += [(0, 6, 19), (6, 7, 300), (6, 8, 300), (9, 9, 100), *[(0, leaf, 0) for leaf in range(10, 16)]]
+    unused = iter(random.Random(0).sample(range(100, 6000), 5900))
+    routes = [[start, *islice(unused, between), end] for start, end, between in stretches]
+    return [tuple(sorted(pair)) for route in routes for pair in pairwise(route)]
+
+
+@pytest.mark.parametrize(
+    ("job", "plain"), [(degrees_of_separation, brute_force.separation), (core_numbers, brute_force.cores)]
+)
+def test_long_chains_are_crossed_in_few_passes(spark, job, plain):
+    pairs = stringy_pairs()
+    with patch.object(LoopState, "save", autospec=True, side_effect=LoopState.save) as save:
+        assert_rows(job(pairs_frame(spark, pairs)), plain(brute_force.network_of(pairs)))
+    assert save.call_count < 25
+
+
 def test_separation_of_odd_rows(spark, odd_tables, odd_pairs):
     expected = brute_force.separation(brute_force.network_of(odd_pairs))
     assert_rows(network.degrees_of_separation(spark, odd_tables), expected)
