@@ -4,6 +4,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 import keyweave
@@ -49,9 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
         add_file_job(job).add_argument("-n", type=int, help="how many to report (default 10)")
     add_file_job(prices.moving_average).add_argument("--size", type=int, help="prices per mean (default 2)")
     add_file_job(text.relative_frequency, screened=False)
-    for job in (friends.common_friends, friends.suggest_friends):
+    for job in (friends.common_friends, friends.suggest_friends, friends.suggestions_by_user):
         add_file_job(job).add_argument("--directed", action="store_true", help="do not mirror one-sided listings")
-    add_file_job(friends.suggestions_by_user)
 
     command = add_file_job(loads.load)
     command.add_argument("table", help="the folder of the typed table")
@@ -80,11 +80,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     job, save, rows = options.pop("job"), options.pop("save"), options.pop("rows")
     try:
         result = job(spark or build_session(f"keyweave {job.__name__}"), **options)
-    except (ValueError, FileExistsError, FileNotFoundError) as refusal:
+        if save:
+            result.write.parquet(save)
+        elif rows:
+            result.show(rows, truncate=False)
+    except (ValueError, FileExistsError, FileNotFoundError, AnalysisException) as refusal:
         print(f"keyweave: {refusal}", file=sys.stderr)
         return 1
-    if save:
-        result.write.parquet(save)
-    elif rows:
-        result.show(rows, truncate=False)
     return 0

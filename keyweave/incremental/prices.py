@@ -1,14 +1,11 @@
 """Stored results over price lines and quotes, which may arrive late or more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyweave.functions.ordering import descending
 from keyweave.operators.prices import DAY, QUOTE_COLUMNS, TIME_ORDER, finite_quotes, positive_quotes
-from keyweave.operators.ranking import first_n_values
 from keyweave.operators.series import moving_aggregates, moving_average, require_frame_size
 from keyweave.plans.scratch import LoopState
-from keyweave.plans.skew import lookup
 from keyweave.sources.formats import parse_series
 from keyweave.sources.quarantine import malformed_lines, quarantine_table, valid_lines
 from keyweave.sources.stored_table import StoredTable, newest_wins
@@ -76,7 +73,7 @@ class MovingMeans:
         self._size = size
         schema = "quote_id bigint, company string, trade_date date, price double, mean double"
         self._table = StoredTable(spark, path, schema, newest_wins(QUOTE_COLUMNS))
-        self._spans, self._stretches = LoopState("spans"), LoopState("stretches")
+        self._near_days, self._stretches = LoopState("near-days"), LoopState("stretches")
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         """Insert the means of a batch's new quotes, and revise those of the quotes that follow them."""
@@ -101,26 +98,24 @@ class MovingMeans:
         return compared.select("quote_id", "company", "old_mean", "new_mean")
 
     def _affected_means(self, arrived: DataFrame) -> DataFrame:
-        known = self._stored_around(arrived).withColumn("is_new", F.lit(False))
-        quotes = known.union(arrived.withColumn("is_new", F.lit(True)))
+        known = self._stored_near(arrived).withColumn("is_new", F.lit(False))
+        quotes = known.unionByName(arrived.withColumn("is_new", F.lit(True)))
         stretches = self._stretches.save(quotes.groupBy(*QUOTE_COLUMNS).agg(F.every("is_new").alias("is_new")))
         aggregates = {"mean": F.avg("price"), "is_affected": F.max("is_new")}
         return moving_aggregates(stretches, ["company"], TIME_ORDER, aggregates, self._size).where("is_affected")
 
-    def _stored_around(self, arrived: DataFrame) -> DataFrame:
-        """The stored quotes between a company's first and last arrival, and one frame's worth on either side.
+    def _stored_near(self, arrived: DataFrame) -> DataFrame:
+        """The stored quotes of the days with an arrival, and of enough days either side to fill a frame.
 
-        The rest of the history is scanned, but never shuffled or rewritten.
+        The rest of the history is scanned, but its quotes are never shuffled or rewritten.
         """
-        place = F.struct(*TIME_ORDER)
-        spans = arrived.groupBy("company").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        spans = self._spans.save(spans)
-        stored = lookup(self._table.read_uncombined().select(*QUOTE_COLUMNS), spans, "company")
-        # This bound reaches the scan, which then skips the files of all earlier dates.
-        recent = stored.where(F.col("trade_date") >= spans.agg(F.min("first.trade_date")).scalar())
-
-        backwards = [descending(name) for name in TIME_ORDER]
-        before = first_n_values(stored.where(place < F.col("first")), ["company"], backwards, self._size - 1)
-        within = recent.where(place.between(F.col("first"), F.col("last")))
-        after = first_n_values(recent.where(place > F.col("last")), ["company"], TIME_ORDER, self._size - 1)
-        return before.select(*QUOTE_COLUMNS).union(within.select(*QUOTE_COLUMNS)).union(after.select(*QUOTE_COLUMNS))
+        stored = self._table.read_uncombined().select(*QUOTE_COLUMNS)
+        days = stored.selectExpr(*DAY, "false AS has_arrival").union(arrived.selectExpr(*DAY, "true"))
+        reach = Window.partitionBy("company").orderBy("trade_date").rowsBetween(1 - self._size, self._size - 1)
+        near = (
+            days.groupBy(*DAY)
+            .agg(F.max("has_arrival").alias("has_arrival"))
+            .withColumn("is_near", F.max("has_arrival").over(reach))
+            .where("is_near")
+        )
+        return stored.join(self._near_days.save(near.select(*DAY)), DAY, "left_semi")

@@ -30,19 +30,18 @@ def suggest_friends(
     Returns ``(id, candidate, n, mutual)``. With ``directed``, a one-sided listing is not mirrored.
     """
     records = _records(screen(read_adjacency_int(spark, pattern), quarantine, strict))
-    if directed:
-        return suggestions.suggest_friends_directed(listings(records))
-    return suggestions.suggest_friends(friendships(records))
+    return suggestions.suggest_from_records(records, directed)
 
 
 def suggestions_by_user(
-    spark: SparkSession, pattern: str, quarantine: str | None = None, strict: bool = False
+    spark: SparkSession, pattern: str, directed: bool = False, quarantine: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Give one record per user with all their suggestions, from lines ``id f1,f2,...``.
 
     Returns ``(id, suggestions)``, also for users with nobody to suggest.
     """
-    return suggestions.suggestions_by_user(_records(screen(read_adjacency_int(spark, pattern), quarantine, strict)))
+    records = _records(screen(read_adjacency_int(spark, pattern), quarantine, strict))
+    return suggestions.suggestions_by_user(records, directed)
 
 
 def _records(lists: DataFrame) -> DataFrame:

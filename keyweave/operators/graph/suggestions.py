@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyweave.functions.sets import collect_sorted, set_size
-from keyweave.operators.graph.edges import ARC, PAIR, both_directions, friendships
+from keyweave.operators.graph.edges import ARC, PAIR, both_directions, friendships, listings
 from keyweave.operators.keyed import count_by_key
 from keyweave.plans.skew import lookup, tiled_pairs
 
@@ -49,10 +49,15 @@ def suggest_friends_directed(arcs: DataFrame) -> DataFrame:
     return _with_mutual(paths(arcs)).join(arcs.select(*ARC).toDF(*SUGGESTION), SUGGESTION, "left_anti")
 
 
-def suggestions_by_user(records: DataFrame) -> DataFrame:
+def suggest_from_records(records: DataFrame, directed: bool = False) -> DataFrame:
+    """The suggestions for raw friend records. With ``directed``, a one-sided listing is not mirrored."""
+    return suggest_friends_directed(listings(records)) if directed else suggest_friends(friendships(records))
+
+
+def suggestions_by_user(records: DataFrame, directed: bool = False) -> DataFrame:
     """``(id, suggestions)`` for everyone named in the records: their candidates with the mutual friends."""
     users = records.selectExpr("explode(array(user_id, friend_id)) AS id").dropna().distinct()
-    entries = suggest_friends(friendships(records)).select("id", F.struct("candidate", "mutual").alias("entry"))
+    entries = suggest_from_records(records, directed).select("id", F.struct("candidate", "mutual").alias("entry"))
     everyone = entries.unionByName(users, allowMissingColumns=True)
     return everyone.groupBy("id").agg(collect_sorted("entry").alias("suggestions"))
 

@@ -6,7 +6,7 @@ ties must be repeatable.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyweave.functions.ordering import Order, descending, sort_columns
@@ -108,17 +108,8 @@ def first_n(df: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFra
         return number_rows(df, keys, order).where(F.col("pos") <= n).withColumn("pos", F.col("pos").cast("int"))
     if not keys:
         df = df.orderBy(*sort_columns(order)).limit(n)
-    return _ranked_up_to(df, keys, order, F.row_number(), n)
-
-
-def first_n_values(df: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFrame:
-    """All rows that hold one of each group's first ``n`` distinct values of ``order``. Ties share a ``pos``."""
-    require_count(n)
-    return _ranked_up_to(df, keys, order, F.dense_rank(), n)
-
-
-def _ranked_up_to(df: DataFrame, keys: Sequence[str], order: Order, rank: Column, n: int) -> DataFrame:
-    return df.withColumn("pos", rank.over(Window.partitionBy(*keys).orderBy(*sort_columns(order)))).where(f"pos <= {n}")
+    group = Window.partitionBy(*keys).orderBy(*sort_columns(order))
+    return df.withColumn("pos", F.row_number().over(group)).where(F.col("pos") <= n)
 
 
 def distinct_by(df: DataFrame, keys: Sequence[str], tiebreak: Order) -> DataFrame:

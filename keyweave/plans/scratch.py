@@ -6,11 +6,10 @@ and the planner knows its real size when it chooses a join.
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyweave.sources.filesystem import Folder
+from keyweave.sources.filesystem import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -28,14 +27,18 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file://{os.path.realpath(tempfile.gettempdir())}"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder. What is written there lasts until the application ends."""
+def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     shared = shared_folder(spark)
     if shared not in _run_folders:
-        run_folder = f"{shared}/keyweave-{uuid.uuid4().hex}"
-        Folder(spark, run_folder).create_until_exit()
-        _run_folders[shared] = run_folder
-    return f"{_run_folders[shared]}/{label}-{uuid.uuid4().hex[:12]}"
+        run_folder = OwnFolder(spark, shared, "keyweave")
+        run_folder.remove_at_exit()
+        _run_folders[shared] = run_folder.path
+    return OwnFolder(spark, _run_folders[shared], label)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder. What is written there lasts until the application ends."""
+    return _new_folder(spark, label).path
 
 
 def _write_and_read(df: DataFrame, path: str) -> DataFrame:
@@ -53,14 +56,13 @@ class LoopState:
 
     def __init__(self, label: str):
         self._label = label
-        self._path: str | None = None
+        self._folder: OwnFolder | None = None
 
     def save(self, df: DataFrame) -> DataFrame:
         """Materialize the next version. The one before it can no longer be read afterwards."""
-        spark = df.sparkSession
-        path = scratch_path(spark, self._label)
-        saved = _write_and_read(df, path)
-        if self._path:
-            Folder(spark, self._path).remove()
-        self._path = path
+        folder = _new_folder(df.sparkSession, self._label)
+        saved = _write_and_read(df, folder.path)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
         return saved

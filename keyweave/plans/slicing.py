@@ -10,10 +10,9 @@ consecutive stretches of its order, and the window runs per slice. The cuts come
 The sample only balances the load; every sample gives the same result.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -44,18 +43,26 @@ class SlicedGroups:
     Take ``rows()``, add columns over ``window`` that look back ``history`` rows at most, and hand
     the result to ``finish``. Without keys, all rows form one group. Rows that tie in ``order`` stay
     in one slice, so end it with a column that tells rows apart. With ``distinct``, rows that still
-    tie are taken to be copies and count once.
+    tie are taken to be copies and count once. Slices are planned to hold at least ``least_rows``.
 
     Creating the object runs a small job that measures the groups, and one that samples them if
     any is too large. If none is, the plan is a plain window. ``df`` must give the same rows each
     time it is read.
     """
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: Order, distinct: bool = False, history: int = 0):
+    def __init__(
+        self,
+        df: DataFrame,
+        keys: Sequence[str],
+        order: Order,
+        distinct: bool = False,
+        history: int = 0,
+        least_rows: int = 0,
+    ):
         self.keys = list(keys)
         self.order = order
         self._distinct = distinct
-        cuts = _sampled_cuts(df, self.keys, order, history)
+        cuts = _sampled_cuts(df, self.keys, order, history, least_rows)
         # Copies normally meet, and go, in the window's own shuffle. If those of one row alone would
         # fill a slice, they must go before they meet.
         if distinct and any(cut.is_crowded for cut in cuts):
@@ -95,8 +102,8 @@ class SlicedGroups:
         return rows.drop(SLICE, BORROWED, "_offset")
 
     def _gather(self, rows: DataFrame) -> DataFrame:
-        if self.is_cut and not self.keys:
-            rows = rows.repartitionById(self._slices, SLICE)
+        if not self.keys:
+            rows = rows.repartitionById(self._slices, SLICE if self.is_cut else F.lit(0))
         if not self._distinct:
             return rows
         is_first_copy = F.rank().over(self.window) == F.row_number().over(self.window)
@@ -109,21 +116,28 @@ def _with_mark(df: DataFrame, keys: list[str], order: Order) -> DataFrame:
     return df.selectExpr("*", f"struct({group} AS group, {position_sql([*keys, *order])} AS position) AS _mark")
 
 
-def _sampled_cuts(df: DataFrame, keys: list[str], order: Order, history: int) -> list[Row]:
+def _slice_rows(spark: SparkSession, total: int, has_keys: bool) -> float:
+    """The size of slice that balances the load."""
+    partitions, worth_splitting = SHUFFLE_PARTITIONS.get(spark), HOT_GROUP_ROWS.get(spark)
+    if has_keys:
+        # These slices are hashed to partitions along with other groups, and smaller ones even out better.
+        partitions *= SLICES_PER_PARTITION
+    else:
+        # No other group can keep the cores busy.
+        worth_splitting = min(worth_splitting, total / spark.sparkContext.defaultParallelism)
+    return max(total / min(partitions, MAX_SLICES), worth_splitting)
+
+
+def _sampled_cuts(df: DataFrame, keys: list[str], order: Order, history: int, least_rows: int) -> list[Row]:
     """The places at which to cut, in order: about ``MAX_SLICES`` at most, and often none.
 
     ``last`` marks a slice's last row and ``overlap_after`` the last one that is not lent on, both as
     JSON. A cut ``has_room`` unless it follows the one before too closely to lend enough rows.
     """
-    spark = df.sparkSession
     sizes = df.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
     total, largest = sizes.selectExpr("nvl(sum(_rows), 0)", "nvl(max(_rows), 0)").first()
     step = SAMPLES_PER_SLICE + OVERLAP_RATIO * history
-    slices, least_rows = SHUFFLE_PARTITIONS.get(spark), step
-    if keys:
-        # These slices are hashed to partitions along with other groups, and smaller ones even out better.
-        slices, least_rows = slices * SLICES_PER_PARTITION, max(step, HOT_GROUP_ROWS.get(spark))
-    slice_rows = max(math.ceil(total / min(slices, MAX_SLICES, MAX_SAMPLE_ROWS / step)), least_rows)
+    slice_rows = max(_slice_rows(df.sparkSession, total, bool(keys)), step, total * step / MAX_SAMPLE_ROWS, least_rows)
     if largest <= slice_rows:
         return []
 

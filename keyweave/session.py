@@ -5,15 +5,25 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Loops join the same links again and again; a hash join spares sorting them each time.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Many steps here multiply their input, so even a small shuffle is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Let the identical steps of a loop share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
 def build_session(name: str = "keyweave", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Master, memory and partition counts are left to spark-submit."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    """Get or create a session. Whatever ``settings`` or spark-submit set takes precedence over the defaults."""
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -1,5 +1,7 @@
 """The few folder operations that the DataFrame API lacks, on any Hadoop file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -34,13 +36,19 @@ class Folder:
         """Create an empty file inside, in one step. Fails if the name is taken."""
         self._files.create(self._path_class(self._path, name), False).close()
 
+
+class OwnFolder(Folder):
+    """A folder under a name that this run makes up. It is the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+
     def remove(self) -> None:
-        """Delete the folder. Only for scratch folders that this run made."""
+        """Delete the folder with all that this run wrote into it."""
         self._files.delete(self._path, True)
 
-    def create_until_exit(self) -> None:
-        """Create the folder, which must be new, and delete it when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
+    def remove_at_exit(self) -> None:
+        """Create the folder now, and delete it when the application ends."""
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)

@@ -189,6 +189,7 @@ def test_one_sided_lists_are_mirrored_unless_directed(spark, text_files):
     pattern = text_files("1 2\n1 3\n3 2")
     assert_rows(friends.suggest_friends(spark, pattern), [])
     assert_rows(friends.suggest_friends(spark, pattern, directed=True), [(2, 3, 1, [1])])
+    assert_rows(friends.suggestions_by_user(spark, pattern, directed=True), [(1, []), (2, [(3, [1])]), (3, [])])
 
 
 def test_suggest_friends(spark, text_files):
