@@ -13,6 +13,8 @@ from keyweave.plans.scratch import LoopState, materialize
 from keyweave.plans.skew import lookup
 
 STEPS_PER_PASS = 6
+# Spark can broadcast this many dropped friendships. Once there are more, the triangles are rewritten without them.
+MAX_DROPPED_PAIRS = 500_000
 
 # The largest h such that at least h friends have a level of h or more, from a tally sorted downwards.
 _H_INDEX = """
@@ -78,14 +80,20 @@ def close_knit_friendships(pairs: DataFrame, min_common: int = 2) -> DataFrame:
     """
     if min_common < 1:
         raise ValueError(f"min_common must be at least 1, not {min_common}")
-    state = LoopState("triangles")
+    triangle_state, dropped_state = LoopState("triangles"), LoopState("dropped-pairs")
     ordered = triangles(pairs).selectExpr("sort_array(array(x, y, z)) AS ids")
-    standing = state.save(ordered.selectExpr("ids[0] AS x", "ids[1] AS y", "ids[2] AS z"))
-    before, left = None, standing.count()
-    while left != before:
-        weak = count_by_key(triangle_sides(standing), PAIR).where(F.col("n") < min_common).select(*PAIR)
+    stored = standing = triangle_state.save(ordered.selectExpr("ids[0] AS x", "ids[1] AS y", "ids[2] AS z"))
+    dropped, known = None, 0
+    while True:
+        support = count_by_key(triangle_sides(standing), PAIR)
+        weak = support.where(F.col("n") < min_common).select(*PAIR)
+        dropped = dropped_state.save(weak.union(dropped) if known else weak)
+        before, known = known, dropped.count()
+        if known == before:
+            return support
+        standing = stored
         for side in (["x", "y"], ["x", "z"], ["y", "z"]):
-            standing = lookup(standing, weak.toDF(*side), side, "left_anti")
-        standing = state.save(standing.select("x", "y", "z"))
-        before, left = left, standing.count()
-    return count_by_key(triangle_sides(standing), PAIR)
+            standing = standing.join(dropped.toDF(*side), side, "left_anti")
+        if known > MAX_DROPPED_PAIRS:
+            stored = standing = triangle_state.save(standing)
+            known = 0

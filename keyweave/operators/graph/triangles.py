@@ -106,6 +106,7 @@ def clustering_coefficient(pairs: DataFrame) -> DataFrame:
 
 def mutual_friends_when_linked(dated: DataFrame) -> DataFrame:
     """``(a, b, linked_at, n_before, n_now)``: the friends a pair shared before it was linked, and now."""
+    # Each triangle gets the times of its sides as xy, xz and yz. It counts as "before" for a side that came last.
     timed = triangles(dated)
     for p, q in ("xy", "xz", "yz"):
         side = timed.withColumns({"a": F.least(p, q), "b": F.greatest(p, q)})

@@ -97,7 +97,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     tile_rows, partitions = TILE_ROWS.get(spark), SHUFFLE_PARTITIONS.get(spark)
     sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
     sizes = sides.groupBy(key).agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
-    hot = _hottest(sizes, [key], F.expr("double(_left) * _right"), tile_rows**2)
+    hot = _hottest(sizes.where(f"greatest(_left, _right) > {tile_rows}"), [key], F.expr("double(_left) * _right"), 0)
 
     def to_tiles(df: DataFrame, own: str, other: str) -> DataFrame:
         """Send each row to the tiles that pair its own piece with every piece of the other side."""

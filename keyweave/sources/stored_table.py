@@ -3,7 +3,8 @@
 Every batch is written to a new folder under ``data/`` and then published by creating one empty
 file under ``commits/``. A stopped batch has no such file, so readers keep seeing the table as it
 was. Rows for the same key are combined when the table is read, which makes the cost of a batch
-depend on the batch and not on the table. Every few batches they are compacted into one folder.
+depend on the batch and not on the table. Once the batches have grown large enough to be worth a
+rewrite of the table, they are compacted into one folder.
 
 There must be one writer at a time. Nothing is ever deleted: ``unused_folders`` tells a retention
 job what it may remove.
@@ -25,7 +26,10 @@ Transform = Callable[[DataFrame], DataFrame]
 
 # Stored with every row: the number of the commit that wrote it.
 VERSION = "_version"
+# After every so many batches, the table is compacted if they add this share to its size, or are too many to list.
 COMPACT_AFTER = 16
+COMPACT_AT_SHARE = 0.25
+MAX_LIVE_BATCHES = 1000
 
 
 class _Commit(NamedTuple):
@@ -90,9 +94,12 @@ class StoredTable:
 
         ``narrow`` picks whole keys early, so that only those are combined.
         """
-        rows = self._scan(self._live_commits(before))
-        for step in filter(None, (narrow, self._combine)):
-            rows = step(rows)
+        commits = self._live_commits(before)
+        rows = self._scan(commits)
+        if narrow:
+            rows = narrow(rows)
+        if self._combine and not all(commit.is_snapshot for commit in commits):
+            rows = self._combine(rows)
         return rows.select(*self._schema.names) if self._schema else rows.drop(VERSION)
 
     def read_uncombined(self, before: str | None = None) -> DataFrame:
@@ -110,7 +117,7 @@ class StoredTable:
         if self.has_batch(batch_id):
             return
         self._commit(rows, batch_id, is_snapshot=False)
-        if self._combine and len(self._live_commits()) > COMPACT_AFTER:
+        if self._combine and self._needs_compaction():
             self.compact()
 
     def replace(self, rows: DataFrame, batch_id: str = "") -> None:
@@ -136,15 +143,25 @@ class StoredTable:
         start = max((place for place, commit in enumerate(commits) if commit.is_snapshot), default=0)
         return commits[start:]
 
+    def _needs_compaction(self) -> bool:
+        base, *later = self._live_commits()
+        if not later or len(later) % COMPACT_AFTER:
+            return False
+        base_bytes, *later_bytes = [Folder(self._spark, self._data_path(commit)).size() for commit in (base, *later)]
+        return sum(later_bytes) >= COMPACT_AT_SHARE * base_bytes or len(later) >= MAX_LIVE_BATCHES
+
+    def _data_path(self, commit: _Commit) -> str:
+        return f"{self._path}/data/{commit.folder}"
+
     def _commit(self, rows: DataFrame, batch_id: str, is_snapshot: bool) -> None:
         commit = _Commit(len(self._commits()), is_snapshot, uuid.uuid4().hex, batch_id)
         columns = self._schema.names if self._schema else rows.columns
         stamped = rows.select(*columns, F.lit(commit.version).cast("bigint").alias(VERSION))
-        stamped.write.parquet(f"{self._path}/data/{commit.folder}")
+        stamped.write.parquet(self._data_path(commit))
         self._log.mark(commit.name)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        folders = [f"{self._path}/data/{commit.folder}" for commit in commits]
+        folders = [self._data_path(commit) for commit in commits]
         if not self._schema:
             if not folders:
                 raise FileNotFoundError(f"there is no stored table at {self._path}")

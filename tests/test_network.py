@@ -8,6 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from keyweave.operators.centrality import page_rank
+from keyweave.operators.graph import cohesion, walks
 from keyweave.operators.graph.cohesion import close_knit_friendships, core_numbers
 from keyweave.operators.graph.communities import communities
 from keyweave.operators.graph.components import connected_components
@@ -87,6 +88,11 @@ def test_close_knit_friendships_match_peeling(spark, min_common):
     assert_rows(close_knit_friendships(pairs_frame(spark, VARIED), min_common), brute_force.truss(VARIED, min_common))
 
 
+def test_close_knit_friendships_with_triangles_rewritten_on_the_way(spark, monkeypatch):
+    monkeypatch.setattr(cohesion, "MAX_DROPPED_PAIRS", 10)
+    assert_rows(close_knit_friendships(pairs_frame(spark, VARIED)), brute_force.truss(VARIED, 2))
+
+
 def test_close_knit_friendships_of_odd_rows(spark, odd_tables, odd_pairs):
     assert_rows(network.close_knit_friendships(spark, odd_tables), brute_force.truss(odd_pairs, 2))
 
@@ -144,7 +150,8 @@ def check_walk_suggestions(result, pairs):
         assert all(ends[user][other] < floor + 0.005 for other in omitted)
 
 
-def test_walk_suggestions_are_within_their_error(spark):
+def test_walk_suggestions_are_within_their_error_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(walks, "MAX_BROADCAST_ROUTES", 0)
     check_walk_suggestions(random_walk_suggestions(pairs_frame(spark, VARIED)), VARIED)
 
 

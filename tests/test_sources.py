@@ -43,6 +43,16 @@ def test_a_batch_counts_once_even_after_compaction(spark, tmp_path, monkeypatch)
     assert len(table.unused_folders()) == 3
 
 
+def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMPACT_AFTER", 1)
+    table = StoredTable(spark, str(tmp_path), COUNTS, counts_add_up(["word"]))
+    words = spark.range(50_000).selectExpr("string(id) AS word", "id AS n")
+    table.merge(words, "large")
+    table.merge(words.where("n = 7"), "small")
+    assert not table.unused_folders()
+    assert_rows(table.read(lambda rows: rows.where("word = '7'")), [("7", 14)])
+
+
 def test_an_upsert_keeps_the_newest_row_and_the_past(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), COUNTS, newest_wins(["word"]))
     table.merge(spark.createDataFrame([("a", 1), ("b", 2)], COUNTS), "first")
