@@ -85,15 +85,14 @@ def close_knit_friendships(pairs: DataFrame, min_common: int = 2) -> DataFrame:
     stored = standing = triangle_state.save(ordered.selectExpr("ids[0] AS x", "ids[1] AS y", "ids[2] AS z"))
     dropped, known = None, 0
     while True:
-        support = count_by_key(triangle_sides(standing), PAIR)
-        weak = support.where(F.col("n") < min_common).select(*PAIR)
+        weak = count_by_key(triangle_sides(standing), PAIR).where(F.col("n") < min_common).select(*PAIR)
         dropped = dropped_state.save(weak.union(dropped) if known else weak)
-        before, known = known, dropped.count()
-        if known == before:
-            return support
         standing = stored
         for side in (["x", "y"], ["x", "z"], ["y", "z"]):
             standing = standing.join(dropped.toDF(*side), side, "left_anti")
+        before, known = known, dropped.count()
+        if known == before:
+            return count_by_key(triangle_sides(standing), PAIR)
         if known > MAX_DROPPED_PAIRS:
             stored = standing = triangle_state.save(standing)
             known = 0
