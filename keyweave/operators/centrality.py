@@ -9,7 +9,7 @@ fades at the rate r. A few such steps per pass halve the work (after Kamvar et a
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyweave.operators.keyed import with_share
@@ -39,9 +39,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     visits = routes.where("chance IS NULL").selectExpr("id", "1D AS visits")
     rates, earlier_change = [damping * rate for rate in SLOW_RATES], math.inf
     while True:
-        for rate in rates + [0.0] * (STEPS_PER_PASS - len(rates)):
+        for rate in rates + [0.0] * (STEPS_PER_PASS - len(rates) - 1):
             visits = _step(routes, visits, rate)
-        visits = state.save(visits)
+        visits = state.save(_step(routes, visits, 0.0, F.expr("1 + sum(nvl(chance, -1D) * visits) AS change")))
         change, largest = visits.selectExpr("sum(abs(change))", "max(abs(change) / greatest(visits, 1))").first()
         if (largest or 0) <= tolerance:
             return visits.select("id", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))
@@ -51,9 +51,6 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         earlier_change = change
 
 
-def _step(routes: DataFrame, visits: DataFrame, rate: float) -> DataFrame:
-    arriving = lookup(routes, visits.select("id", "visits"), "id").groupBy(F.expr("target AS id"))
-    return arriving.agg(
-        F.expr(f"(1 + sum(nvl(chance, {-rate}D) * visits)) / {1 - rate}D AS visits"),
-        F.expr("1 + sum(nvl(chance, -1D) * visits) AS change"),
-    )
+def _step(routes: DataFrame, visits: DataFrame, rate: float, *further: Column) -> DataFrame:
+    arriving = lookup(routes, visits, "id").groupBy(F.expr("target AS id"))
+    return arriving.agg(F.expr(f"(1 + sum(nvl(chance, {-rate}D) * visits)) / {1 - rate}D AS visits"), *further)

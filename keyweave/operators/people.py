@@ -13,7 +13,7 @@ OLDEST_FIRST = [descending("age"), *TIEBREAK]
 
 def oldest_by_sex(people: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` oldest persons of each sex, numbered as ``pos``."""
-    return first_n(people.dropna(subset=["sex", "age"]).distinct(), ["sex"], OLDEST_FIRST, n)
+    return first_n(people.dropna(subset=["sex", "age"]), ["sex"], OLDEST_FIRST, n, distinct=True)
 
 
 def age_distribution(people: DataFrame) -> DataFrame:
@@ -28,6 +28,6 @@ def age_distribution(people: DataFrame) -> DataFrame:
 def age_boards(people: DataFrame, n: int = 10) -> DataFrame:
     """Two boards of ``n`` places: ``oldest``, and ``youngest_distinct`` with one person per age."""
     aged = people.dropna(subset=["age"])
-    oldest = top_n(aged.distinct(), "age", TIEBREAK, n).withColumn("board", F.lit("oldest"))
+    oldest = top_n(aged, "age", TIEBREAK, n, distinct=True).withColumn("board", F.lit("oldest"))
     youngest = bottom_n_distinct(aged, "age", TIEBREAK, n).withColumn("board", F.lit("youngest_distinct"))
     return oldest.unionByName(youngest).select("board", "pos", *people.columns)

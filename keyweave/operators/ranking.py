@@ -98,12 +98,18 @@ def total_order_sort(df: DataFrame, order: Order, distinct: bool = False) -> Dat
     return number_rows(df, [], order, distinct=distinct).sortWithinPartitions("pos")
 
 
-def first_n(df: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFrame:
+def first_n(df: DataFrame, keys: Sequence[str], order: Order, n: int, distinct: bool = False) -> DataFrame:
     """The first ``n`` rows of each group, or of all rows if there are no keys, numbered as ``pos``.
 
     Each input partition passes on only its own first ``n`` per group, so a hot group costs little.
+    With ``distinct``, repeated rows count once.
     """
     require_count(n)
+    if distinct:
+        # Ranked within each input partition first, few rows are left to compare, and copies never pile up in a task.
+        nearby = Window.partitionBy(*keys, "_part").orderBy(*sort_columns(order))
+        ranked = df.withColumn("_part", F.spark_partition_id()).withColumn("_rank", F.dense_rank().over(nearby))
+        df = ranked.where(F.col("_rank") <= n).drop("_part", "_rank").distinct()
     if n > MAX_TRIMMED_RANK:
         return number_rows(df, keys, order).where(F.col("pos") <= n).withColumn("pos", F.col("pos").cast("int"))
     if not keys:
@@ -117,9 +123,9 @@ def distinct_by(df: DataFrame, keys: Sequence[str], tiebreak: Order) -> DataFram
     return first_n(df, keys, tiebreak, 1).drop("pos")
 
 
-def top_n(df: DataFrame, column: str, tiebreak: Order, n: int = 10) -> DataFrame:
+def top_n(df: DataFrame, column: str, tiebreak: Order, n: int = 10, distinct: bool = False) -> DataFrame:
     """The ``n`` rows with the largest values, numbered as ``pos``. Equal values each take a place."""
-    return first_n(df, [], [descending(column), *tiebreak], n)
+    return first_n(df, [], [descending(column), *tiebreak], n, distinct)
 
 
 def bottom_n_distinct(df: DataFrame, column: str, tiebreak: Order, n: int = 10) -> DataFrame:

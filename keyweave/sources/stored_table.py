@@ -130,7 +130,7 @@ class StoredTable:
         self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
-        """Data folders that are superseded or were never published. Ask while no batch is running."""
+        """Data folders that are superseded or were never published. Ask only after a batch has finished."""
         live = {commit.folder for commit in self._live_commits()}
         data = f"{self._path}/data"
         return [f"{data}/{name}" for name in Folder(self._spark, data).names() if name not in live]

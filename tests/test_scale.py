@@ -134,6 +134,7 @@ def test_top_n_needs_no_shuffle(spark, sample_tables):
     assert "Exchange" not in plan
 
 
-def test_groups_are_trimmed_before_they_are_shuffled(spark, sample_tables):
-    plan = final_plan(people.distinct_by(spark, sample_tables))
+@pytest.mark.parametrize("query", [people.distinct_by, people.top_n_per_group])
+def test_groups_are_trimmed_before_they_are_shuffled(spark, sample_tables, query):
+    plan = final_plan(query(spark, sample_tables))
     assert plan.rindex("WindowGroupLimit") > plan.rindex("Exchange")
