@@ -23,7 +23,7 @@ def load(
     step, so running again leaves the same rows. Returns every line with its ``status`` and fields.
     """
     quarantine = quarantine or f"{table}/quarantine"
-    parsed = READERS[line_format](spark, pattern).drop("split")
+    parsed = READERS[line_format](spark, pattern)
     StoredTable(spark, table).replace(screen(parsed, quarantine, strict).drop("file_name", "line", "status"))
     return parsed.drop("file_name")
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyweave.functions.ordering import descending
 from keyweave.operators import ranking
+from keyweave.plans.scratch import materialize_with_serial
 from keyweave.plans.slicing import SlicedGroups
 from keyweave.sources.filesystem import Folder
 from keyweave.sources.formats import read_people
@@ -31,8 +32,9 @@ def secondary_sort(
     ranking.require_partitions(files)
     if Folder(spark, output).exists():
         raise FileExistsError(f"the output folder {output} exists already")
-    people = screen(read_people(spark, pattern), quarantine, strict).select(*OUTPUT_FIELDS, "split")
-    groups = SlicedGroups(people, ["sex"], [descending("age"), "name", "split"])
+    valid = screen(read_people(spark, pattern), quarantine, strict)
+    people = materialize_with_serial(valid.select(*OUTPUT_FIELDS), "people")
+    groups = SlicedGroups(people, ["sex"], [descending("age"), "name", "serial"])
     write_text(ranking.lay_out(groups, files, split_groups=split_groups), output, OUTPUT_FIELDS)
     placed = groups.finish(groups.rows(), "pos")
     return placed.select("sex", "pos", "name", "age", tuple_text(OUTPUT_FIELDS).alias("out_line"))

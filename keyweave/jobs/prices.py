@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keyweave.operators import series
-from keyweave.plans.scratch import materialize
+from keyweave.plans.scratch import materialize_with_serial
 from keyweave.sources.formats import read_series
 from keyweave.sources.quarantine import screen
 
@@ -18,9 +18,6 @@ def moving_average(
     """
     series.require_frame_size(size)
     valid = screen(read_series(spark, pattern), quarantine, strict)
-    # Cutting a long series takes several looks at the rows, and the text should be parsed only once.
-    # Once stored, the serial number is stable. It lets even a run of identical lines be cut.
-    numbered = valid.selectExpr("company", "trade_date", "price", "monotonically_increasing_id() AS serial")
-    prices = materialize(numbered, "prices")
+    prices = materialize_with_serial(valid.select("company", "trade_date", "price"), "prices")
     means = series.moving_average(prices, ["company"], ["trade_date", "price", "serial"], "price", size, pos="pos")
     return means.select("company", "pos", "trade_date", "price", "mean")

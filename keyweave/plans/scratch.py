@@ -8,6 +8,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyweave.sources.filesystem import OwnFolder
 
@@ -51,6 +52,11 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return _write_and_read(df, scratch_path(df.sparkSession, label))
 
 
+def materialize_with_serial(df: DataFrame, label: str) -> DataFrame:
+    """Materialize ``df`` with a column ``serial`` that tells identical rows apart, the same way on every read."""
+    return materialize(df.withColumn("serial", F.monotonically_increasing_id()), label)
+
+
 class LoopState:
     """The state of an iterative job. Only the newest version takes up space."""
 

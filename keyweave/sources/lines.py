@@ -11,16 +11,8 @@ _PARTITION_STRIDE = 2**33
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """Read a file, folder or glob as ``(file_name, split, line)``, empty lines included.
-
-    ``split`` identifies the stretch of a file that a line was read from. It breaks ties between
-    identical lines, so that even a great many copies can be sorted in parallel.
-    """
-    return spark.read.text(pattern).selectExpr(
-        "_metadata.file_path AS file_name",
-        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
-        "value AS line",
-    )
+    """Read a file, folder or glob as ``(file_name, line)``, empty lines included."""
+    return spark.read.text(pattern).selectExpr("_metadata.file_path AS file_name", "value AS line")
 
 
 def write_lines(df: DataFrame, path: str, line: Column | str = "line") -> None:

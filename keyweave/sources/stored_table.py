@@ -158,6 +158,8 @@ class StoredTable:
         columns = self._schema.names if self._schema else rows.columns
         stamped = rows.select(*columns, F.lit(commit.version).cast("bigint").alias(VERSION))
         stamped.write.parquet(self._data_path(commit))
+        if len(self._commits()) != commit.version:
+            raise FileExistsError(f"another job wrote to {self._path} meanwhile; offer the batch again")
         self._log.mark(commit.name)
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:

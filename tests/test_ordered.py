@@ -62,6 +62,21 @@ def test_nan_and_null_affect_only_their_own_frames(spark, values, means):
     assert_rows(series.moving_average(rows, ["key"], ["t"], "value").select("t", "mean"), enumerate(means))
 
 
+def test_wide_frames_treat_null_and_nan_as_a_plain_window_does(spark, every_key_hot):
+    value = "CASE WHEN id BETWEEN 50 AND 99 OR id % 7 = 0 THEN NULL WHEN id = 150 THEN double('NaN') ELSE id END"
+    rows = spark.range(400).selectExpr("id", f"{value} AS value")
+    frame = Window.orderBy("id").rowsBetween(-24, 0)
+    plain = rows.withColumns({name: statistic("value").over(frame) for name, statistic in series.STATISTICS.items()})
+    assert_rows(series.moving_statistics(rows, [], ["id"], "value", list(series.STATISTICS), 25), plain)
+
+
+def test_frames_are_right_among_deliberately_broken_text(spark, every_key_hot):
+    # Made up for the test: every other name ends in a byte that is not valid UTF-8.
+    rows = spark.range(500).selectExpr("id", "concat(lpad(id, 3, '0'), if(id % 2 = 0, string(X'FF'), '')) AS name")
+    means = series.moving_average(rows, [], ["name"], "id").drop("name")
+    assert_rows(means, [(row, max(row - 0.5, 0.0)) for row in range(500)])
+
+
 def test_means_of_one_day_add_up(spark):
     rows = spark.createDataFrame([("k", 1, 10.0), ("k", 2, 20.0), ("k", 2, 40.0)], SCHEMA)
     means = series.moving_average(rows, ["key"], ["t", "value"], "value")

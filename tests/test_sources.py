@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from keyweave.plans.scratch import CHECKPOINT_DIR, LoopState, materialize, shared_folder
 from keyweave.sources import stored_table
@@ -71,6 +72,20 @@ def test_a_stopped_batch_stays_invisible(spark, tmp_path):
     assert not table.has_batch("second")
 
 
+def test_a_batch_overtaken_by_another_writer_is_refused(spark, tmp_path, monkeypatch):
+    table, rows = StoredTable(spark, str(tmp_path), COUNTS), spark.createDataFrame([("a", 1)], COUNTS)
+
+    def write_after_a_rival(writer, path):
+        monkeypatch.undo()
+        StoredTable(spark, str(tmp_path), COUNTS).merge(rows, "monday")
+        writer.parquet(path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_a_rival)
+    with pytest.raises(FileExistsError):
+        table.merge(rows, "monday")
+    assert_rows(table.read(), [("a", 1)])
+
+
 def test_a_missing_table_of_unknown_schema_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()
