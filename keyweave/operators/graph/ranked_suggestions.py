@@ -40,6 +40,14 @@ def weighted_suggestions(pairs: DataFrame, n: int = 5) -> DataFrame:
     return best.select("id", "pos", "candidate", "score")
 
 
+def hit_rates(ranked: DataFrame, later: DataFrame) -> DataFrame:
+    """``(pos, suggested, accepted, hit_rate)``: how many suggestions at each place are among the ``later`` pairs."""
+    came_true = both_directions(later, *SUGGESTION).withColumn("is_hit", F.lit(True))
+    places = ranked.join(came_true, SUGGESTION, "left").groupBy("pos")
+    counts = places.agg(F.count("*").alias("suggested"), F.count("is_hit").alias("accepted"))
+    return counts.withColumn("hit_rate", F.expr("accepted / suggested"))
+
+
 def _best_candidates(pairs: DataFrame, weigh: Callable[[Column], Column], n: int) -> DataFrame:
     """Rank by the summed weight of the shared friends. ``weigh`` turns a degree into a positive weight."""
     pairs = materialize(pairs, "pairs")

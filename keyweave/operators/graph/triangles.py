@@ -62,6 +62,11 @@ def common_friends(pairs: DataFrame) -> DataFrame:
     return collect_common(pairs, triangle_sides(triangles(pairs)))
 
 
+def common_friends_of(wanted: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(a, b, n, common)`` for any ``wanted`` pairs, whether or not they are friends in ``pairs``."""
+    return collect_common(wanted, shared_friends(wanted, both_directions(pairs)))
+
+
 def common_friend_counts(pairs: DataFrame) -> DataFrame:
     """``(a, b, n)``: how many friends each pair of friends shares."""
     return with_unshared(pairs, triangle_sides(triangles(pairs))).groupBy(*PAIR).agg(F.count("via").alias("n"))

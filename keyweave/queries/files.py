@@ -7,6 +7,8 @@ from keyweave.jobs.loads import load
 from keyweave.plans.scratch import scratch_path
 from keyweave.queries.inputs import NETWORK_CTE, PRICE_LINES_CTE, WORD_PAIRS_CTE
 from keyweave.sources import lines
+from keyweave.sources.formats import parse_series
+from keyweave.sources.quarantine import fault_report
 from keyweave.sources.tables import read_table
 
 PEOPLE_LINES_CTE = r"""
@@ -96,6 +98,17 @@ READ_SERIES_SQL = f"""WITH {PRICE_LINES_CTE}
 SELECT line, status, company, trade_date, epoch_ms(trade_date::TIMESTAMP) AS epoch_ms, price FROM parsed"""
 
 
+def price_file_faults(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is wrong in each price file and how often, with an example to send back to its supplier."""
+    return fault_report(parse_series(read_table(spark, sf_dir, "price_lines", spread=True)))
+
+
+PRICE_FILE_FAULTS_SQL = f"""WITH {PRICE_LINES_CTE}
+SELECT file_name, status, count(*) AS n, n / any_value(lines) AS share, min(line) AS example
+FROM parsed JOIN (SELECT file_name, count(*) AS lines FROM price_lines GROUP BY ALL) USING (file_name)
+WHERE status <> 'ok' GROUP BY file_name, status"""
+
+
 def read_adjacency_str(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the friend lists with text ids into a table of sets, and account for every line."""
     return _load(spark, sf_dir, "graph_lines", "adjacency_str")

@@ -17,11 +17,20 @@ from keyweave.sources.tables import read_table
 # Link prediction knows the friendships made before this moment.
 PREDICTION_CUTOFF = datetime(2024, 6, 1, tzinfo=timezone.utc)
 
+ADDED_CTE = """
+added AS (
+    SELECT DISTINCT least(user_id, friend_id) AS a, greatest(user_id, friend_id) AS b
+    FROM friend_changes WHERE user_id <> friend_id AND change_kind = 'add')"""
+
 
 def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "friend_edges")
 
 
+def _added(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return edges.friendships(read_table(spark, sf_dir, "friend_changes").where("change_kind = 'add'"))
+
+
 def undirected_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per friendship, showing which are recorded by one side only."""
     return edges.undirected_pairs(_records(spark, sf_dir))
@@ -55,6 +64,16 @@ SELECT a, b, len(common) AS n, common
 FROM (SELECT a, b, list_sort(list_intersect(rests[1], rests[-1])) AS common FROM sides)"""
 
 
+def common_friends_on_request(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The friends already shared by each pair that ``friend_changes`` adds, to show beside the request."""
+    return triangles.common_friends_of(_added(spark, sf_dir), friend_pairs(spark, sf_dir))
+
+
+COMMON_FRIENDS_ON_REQUEST_SQL = f"""WITH {FRIEND_EDGES_CTE}, {ADDED_CTE}
+SELECT a, b, coalesce(n, 0) AS n, coalesce(mutual, []) AS common
+FROM added LEFT JOIN shared ON id = a AND candidate = b"""
+
+
 def suggest_friends_directed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Suggestions from the lists as recorded: people whom the same user lists."""
     return suggestions.suggest_friends_directed(edges.listings(_records(spark, sf_dir)))
@@ -77,6 +96,17 @@ SELECT id, row_number() OVER (PARTITION BY id ORDER BY n DESC, candidate)::INT A
 FROM suggested QUALIFY pos <= 5"""
 
 
+def suggestion_hit_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each of the five places, the share of top suggestions that ``friend_changes`` went on to add."""
+    return ranked_suggestions.hit_rates(top_suggestions(spark, sf_dir), _added(spark, sf_dir))
+
+
+SUGGESTION_HIT_RATE_SQL = f"""WITH {ADDED_CTE}
+SELECT pos, count(*) AS suggested, count(a) AS accepted, accepted / suggested AS hit_rate
+FROM ({TOP_SUGGESTIONS_SQL}) LEFT JOIN added ON a = least(id, candidate) AND b = greatest(id, candidate)
+GROUP BY pos"""
+
+
 def weighted_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five suggestions per user, where a mutual friend counts for less the more friends they have."""
     return ranked_suggestions.weighted_suggestions(friend_pairs(spark, sf_dir))

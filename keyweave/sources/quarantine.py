@@ -1,6 +1,6 @@
 """What happens to lines that do not parse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyweave.sources.formats import OK
@@ -26,6 +26,15 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != OK).select("file_name", "line", "status")
 
 
+def fault_report(parsed: DataFrame) -> DataFrame:
+    """``(file_name, status, n, share, example)``: each file's faults, with their share of its lines."""
+    example = F.min(F.when(F.col("status") != OK, F.col("line"))).alias("example")
+    counts = parsed.groupBy("file_name", "status").agg(F.count("*").alias("n"), example)
+    # The window sees one row per status, however long a file is.
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("file_name"))
+    return counts.select("file_name", "status", "n", share.alias("share"), "example").where(F.col("status") != OK)
+
+
 def screen(parsed: DataFrame, quarantine: str | None = None, strict: bool = False) -> DataFrame:
     """Set the malformed lines aside and return the valid ones.
 
