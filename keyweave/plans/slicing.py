@@ -10,7 +10,7 @@ consecutive stretches of its order, and the window runs per slice. The cuts come
 The sample only balances the load; every sample gives the same result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -36,6 +36,18 @@ _EXACT_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+Sampler = Callable[[DataFrame, float], DataFrame]
+
+
+def sample_rows(df: DataFrame, fraction: float) -> DataFrame:
+    """A sample that weighs every copy of a row, and so shows where copies pile up."""
+    return df.sample(fraction, seed=0)
+
+
+def sample_values(df: DataFrame, fraction: float) -> DataFrame:
+    """A sample of distinct rows that is the same however they are laid out."""
+    return df.where(F.shiftrightunsigned(F.xxhash64(*df.columns), 11) < fraction * 2**53)
+
 
 class SlicedGroups:
     """The rows of ``df``, grouped by ``keys`` and ordered by ``order``, ready for window functions.
@@ -58,11 +70,12 @@ class SlicedGroups:
         distinct: bool = False,
         history: int = 0,
         least_rows: int = 0,
+        sampler: Sampler = sample_rows,
     ):
         self.keys = list(keys)
         self.order = order
         self._distinct = distinct
-        cuts = _sampled_cuts(df, self.keys, order, history, least_rows)
+        cuts = _sampled_cuts(df, self.keys, order, history, least_rows, sampler)
         # Copies normally meet, and go, in the window's own shuffle. If those of one row alone would
         # fill a slice, they must go before they meet.
         if distinct and any(cut.is_crowded for cut in cuts):
@@ -128,7 +141,9 @@ def _slice_rows(spark: SparkSession, total: int, has_keys: bool) -> float:
     return max(total / min(partitions, MAX_SLICES), worth_splitting)
 
 
-def _sampled_cuts(df: DataFrame, keys: list[str], order: Order, history: int, least_rows: int) -> list[Row]:
+def _sampled_cuts(
+    df: DataFrame, keys: list[str], order: Order, history: int, least_rows: int, sampler: Sampler
+) -> list[Row]:
     """The places at which to cut, in order: about ``MAX_SLICES`` at most, and often none.
 
     ``last`` marks a slice's last row and ``overlap_after`` the last one that is not lent on, both as
@@ -142,7 +157,8 @@ def _sampled_cuts(df: DataFrame, keys: list[str], order: Order, history: int, le
         return []
 
     columns = [key.name for key in sort_keys([*keys, *order])]
-    sample = df.select(*columns).sample(step / slice_rows, seed=0).repartition(1)
+    # One task orders the sample, which has about MAX_SAMPLE_ROWS rows at most.
+    sample = sampler(df.select(*columns), step / slice_rows).repartition(1)
     points = _with_mark(sample.groupBy(*columns).agg(F.expr("count(*) AS _copies")), keys, order)
     # The rare value that JSON cannot hold exactly, such as broken UTF-8, would not mark a real row.
     is_exact = F.from_json("_json", points.schema["_mark"].dataType, _EXACT_JSON) == F.col("_mark")
