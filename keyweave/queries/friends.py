@@ -9,7 +9,6 @@ from keyweave.incremental.friends import Friendships, Suggestions
 from keyweave.models import embeddings
 from keyweave.models.link_prediction import predict_links
 from keyweave.operators.graph import edges, ranked_suggestions, similarity, suggestions, triangles, walks
-from keyweave.operators.vectors import nearest_neighbours
 from keyweave.plans.scratch import scratch_path
 from keyweave.queries.inputs import CHANGED_NETWORK_CTE, FRIEND_EDGES_CTE, friend_pairs
 from keyweave.sources.tables import read_table
@@ -127,10 +126,7 @@ def random_walk_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def user_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn a vector for every user from the network, and suggest the five nearest non-friends."""
-    pairs = friend_pairs(spark, sf_dir)
-    known = edges.both_directions(pairs, "id", "neighbour")
-    nearest = nearest_neighbours(embeddings.user_vectors(pairs), n=5, excluded=known)
-    return nearest.withColumnRenamed("neighbour", "candidate")
+    return embeddings.nearest_strangers(friend_pairs(spark, sf_dir))
 
 
 def friend_link_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:
