@@ -1,4 +1,6 @@
-"""Conversions between dates and instants in UTC, whatever the session's time zone."""
+"""Dates, and conversions between them and instants in UTC, whatever the session's time zone."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,3 +18,9 @@ def utc_date(instant: Column | str) -> Column:
 def midnight_millis(date: Column | str) -> Column:
     """A date's midnight in UTC, in milliseconds since 1970."""
     return F.unix_date(date).cast("bigint") * MILLIS_PER_DAY
+
+
+def is_on_days(date: str, days: Iterable[int]) -> Column:
+    """Whether a date is one of ``days``, counted from 1970. As a list of constants it reaches the scan."""
+    dates = ", ".join(f"date_from_unix_date({day})" for day in sorted(set(days)))
+    return F.expr(f"{date} IN ({dates})" if dates else "false")

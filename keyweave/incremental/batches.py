@@ -1,4 +1,4 @@
-"""Cutting an archived table back into the batches in which it arrived. Every row is in exactly one."""
+"""Cutting an archived table back into the batches in which it arrived, and finding what a batch covers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,3 +26,8 @@ def by_file(lines: DataFrame, count: int = DEFAULT_BATCHES) -> list[DataFrame]:
     name = F.col("file_name")
     batch = F.when(name == first, 0).when(name == last, count - 1).otherwise(F.pmod(F.xxhash64(name), F.lit(count)))
     return [lines.where(batch == number) for number in range(count)]
+
+
+def days_in(batch: DataFrame, date: str) -> list[int]:
+    """The days, counted from 1970, that occur in a date column. The calendar bounds their number."""
+    return batch.agg(F.collect_set(F.unix_date(date))).first()[0]

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyweave.functions.dates import is_on_days
+from keyweave.incremental.batches import days_in
 from keyweave.operators.prices import DAY, QUOTE_COLUMNS, TIME_ORDER, finite_quotes, positive_quotes
 from keyweave.operators.series import moving_aggregates, moving_average, require_frame_size
 from keyweave.plans.scratch import LoopState
@@ -66,56 +68,61 @@ def _last_quote_of_day(quotes: DataFrame) -> DataFrame:
 
 
 class MovingMeans:
-    """Every quote's moving average over ``size`` quotes, revised whenever one is inserted before it."""
+    """Every quote's moving average over ``size`` quotes, revised whenever one is inserted before it.
+
+    A small index holds the days on which each company has quotes. From it a batch learns which days
+    border on its own, even across a gap of months, and reads the stored quotes of those days only.
+    """
 
     def __init__(self, spark: SparkSession, path: str, size: int = 2):
         require_frame_size(size)
         self._size = size
         schema = "quote_id bigint, company string, trade_date date, price double, mean double"
-        self._table = StoredTable(spark, path, schema, newest_wins(QUOTE_COLUMNS))
+        self._means = StoredTable(spark, f"{path}/means", schema, newest_wins(QUOTE_COLUMNS), sort_by=["trade_date"])
+        self._days = StoredTable(spark, f"{path}/days", "company string, trade_date date", DataFrame.distinct)
         self._near_days, self._stretches = LoopState("near-days"), LoopState("stretches")
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         """Insert the means of a batch's new quotes, and revise those of the quotes that follow them."""
-        if self._table.has_batch(batch_id):
+        if self._means.has_batch(batch_id):
             return
         arrived = finite_quotes(batch)
-        if self._table.batch_ids():
-            means = self._affected_means(arrived)
+        self._days.merge(arrived.select(*DAY).distinct(), batch_id)
+        if self._means.batch_ids():
+            means = self._affected_means(arrived, self._stored_near(batch_id))
         else:
             means = moving_average(arrived, ["company"], TIME_ORDER, "price", self._size, distinct=True)
-        self._table.merge(means, batch_id)
+        self._means.merge(means, batch_id)
 
     def read(self) -> DataFrame:
         """``(quote_id, company, trade_date, mean)``."""
-        return self._table.read().drop("price")
+        return self._means.read().drop("price")
 
     def revisions(self, batch_id: str) -> DataFrame:
         """``(quote_id, company, old_mean, new_mean)`` for the rows that a batch inserted or revised."""
-        written = self._table.read_batch(batch_id).selectExpr("quote_id", "company", "mean AS new_mean")
-        earlier = self._table.read(lambda rows: rows.join(written, "quote_id", "left_semi"), before=batch_id)
+        written = self._means.read_batch(batch_id).withColumnRenamed("mean", "new_mean")
+        is_near = is_on_days("trade_date", days_in(written, "trade_date"))
+        earlier = self._means.read(lambda rows: rows.where(is_near).join(written, "quote_id", "left_semi"), batch_id)
         compared = written.join(earlier.selectExpr("quote_id", "mean AS old_mean"), "quote_id", "left")
         return compared.select("quote_id", "company", "old_mean", "new_mean")
 
-    def _affected_means(self, arrived: DataFrame) -> DataFrame:
-        known = self._stored_near(arrived).withColumn("is_new", F.lit(False))
-        quotes = known.unionByName(arrived.withColumn("is_new", F.lit(True)))
+    def _affected_means(self, arrived: DataFrame, known: DataFrame) -> DataFrame:
+        quotes = known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
         stretches = self._stretches.save(quotes.groupBy(*QUOTE_COLUMNS).agg(F.every("is_new").alias("is_new")))
         aggregates = {"mean": F.avg("price"), "is_affected": F.max("is_new")}
         return moving_aggregates(stretches, ["company"], TIME_ORDER, aggregates, self._size).where("is_affected")
 
-    def _stored_near(self, arrived: DataFrame) -> DataFrame:
-        """The stored quotes of the days with an arrival, and of enough days either side to fill a frame.
-
-        The rest of the history is scanned, but its quotes are never shuffled or rewritten.
-        """
-        stored = self._table.read_uncombined().select(*QUOTE_COLUMNS)
-        days = stored.selectExpr(*DAY, "false AS has_arrival").union(arrived.selectExpr(*DAY, "true"))
+    def _stored_near(self, batch_id: str) -> DataFrame:
+        """The stored quotes of the days with an arrival, and of enough days either side to fill a frame."""
+        earlier = self._days.read_uncombined(before=batch_id).withColumn("has_arrival", F.lit(False))
+        days = earlier.union(self._days.read_batch(batch_id).withColumn("has_arrival", F.lit(True)))
         reach = Window.partitionBy("company").orderBy("trade_date").rowsBetween(1 - self._size, self._size - 1)
-        near = (
+        near = self._near_days.save(
             days.groupBy(*DAY)
-            .agg(F.max("has_arrival").alias("has_arrival"))
+            .agg(F.max("has_arrival").alias("has_arrival"), F.expr("any(NOT has_arrival) AS is_stored"))
             .withColumn("is_near", F.max("has_arrival").over(reach))
-            .where("is_near")
+            .where("is_near AND is_stored")
+            .select(*DAY)
         )
-        return stored.join(self._near_days.save(near.select(*DAY)), DAY, "left_semi")
+        stored = self._means.read_uncombined().where(is_on_days("trade_date", days_in(near, "trade_date")))
+        return stored.join(near, DAY, "left_semi").select(*QUOTE_COLUMNS)

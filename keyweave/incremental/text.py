@@ -1,12 +1,12 @@
 """Stored results over lines of text."""
 
 import uuid
-from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyweave.functions.dates import utc_date
+from keyweave.functions.dates import is_on_days, utc_date
+from keyweave.incremental.batches import days_in
 from keyweave.operators.keyed import with_share
 from keyweave.operators.text import PAIR, bigram_counts, rising_bigrams
 from keyweave.sources.stored_table import StoredTable, counts_add_up
@@ -51,7 +51,8 @@ class TrendingBigrams:
     def __init__(self, spark: SparkSession, path: str, n: int = 10):
         self._n = n
         counts = "written_date date, w1 string, w2 string, n bigint"
-        self._counts = StoredTable(spark, f"{path}/counts", counts, counts_add_up(["written_date", *PAIR]))
+        add_up = counts_add_up(["written_date", *PAIR])
+        self._counts = StoredTable(spark, f"{path}/counts", counts, add_up, sort_by=["written_date"])
         boards = "written_date date, pos int, w1 string, w2 string, n bigint, rise bigint"
         self._boards = StoredTable(spark, f"{path}/boards", boards)
 
@@ -62,18 +63,12 @@ class TrendingBigrams:
         dated = batch.where("written_at IS NOT NULL").withColumn("written_date", utc_date("written_at"))
         self._counts.merge(bigram_counts(dated, by=["written_date"]), batch_id)
 
-        # The calendar bounds this set. As a literal it lets the scan skip all other days.
-        days = self._counts.read_batch(batch_id).agg(F.collect_set(F.unix_date("written_date"))).first()[0]
-        is_revised = _on_days(day + ahead for day in days for ahead in (0, 1))
-        is_needed = _on_days(day + ahead for day in days for ahead in (-1, 0, 1))
+        days = days_in(self._counts.read_batch(batch_id), "written_date")
+        is_revised = is_on_days("written_date", (day + ahead for day in days for ahead in (0, 1)))
+        is_needed = is_on_days("written_date", (day + ahead for day in days for ahead in (-1, 0, 1)))
         revised = rising_bigrams(self._counts.read_uncombined().where(is_needed), self._n).where(is_revised)
         self._boards.replace(self._boards.read().where(~is_revised).unionByName(revised), batch_id)
 
     def read(self) -> DataFrame:
         """``(written_date, pos, w1, w2, n, rise)``."""
         return self._boards.read()
-
-
-def _on_days(days: Iterable[int]) -> Column:
-    dates = ", ".join(f"date_from_unix_date({day})" for day in sorted(set(days)))
-    return F.expr(f"written_date IN ({dates})" if dates else "false")

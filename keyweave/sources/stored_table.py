@@ -69,16 +69,23 @@ class StoredTable:
 
     ``combine`` reduces the rows of several batches to the current ones, and must give the same
     result if some of them were combined before. Without it, batches are simply appended.
-    ``schema`` is needed only to read a table that has had no batch.
+    ``schema`` is needed only to read a table that has had no batch. Each file is ordered by
+    ``sort_by``, so that a filter on those columns skips the row groups and pages it does not need.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str | None = None, combine: Transform | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        combine: Transform | None = None,
+        sort_by: Sequence[str] = (),
     ):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._combine = combine
+        self._sort_by = sort_by
         self._log = Folder(spark, f"{path}/commits")
 
     def batch_ids(self) -> list[str]:
@@ -157,6 +164,8 @@ class StoredTable:
         commit = _Commit(len(self._commits()), is_snapshot, uuid.uuid4().hex, batch_id)
         columns = self._schema.names if self._schema else rows.columns
         stamped = rows.select(*columns, F.lit(commit.version).cast("bigint").alias(VERSION))
+        if self._sort_by:
+            stamped = stamped.sortWithinPartitions(*self._sort_by)
         stamped.write.parquet(self._data_path(commit))
         if len(self._commits()) != commit.version:
             raise FileExistsError(f"another job wrote to {self._path} meanwhile; offer the batch again")

@@ -26,7 +26,7 @@ FRESH_SUGGESTIONS_SQL = friends.SUGGESTIONS_REFRESH_SQL.rpartition("SELECT id,")
 KINDS = {
     "price_load": (streams.STREAM_PRICE_LOAD_SQL, 2),
     "daily_closes": (prices.DAILY_CLOSE_UPSERT_SQL, 1),
-    "moving_means": (streams.STREAM_MOVING_AVERAGE_SQL, 1),
+    "moving_means": (streams.STREAM_MOVING_AVERAGE_SQL, 2),
     "age_boards": (streams.STREAM_TOP_N_SQL, 1),
     "bigram_counts": (streams.STREAM_RELATIVE_FREQUENCY_SQL, 1),
     "trending_bigrams": (streams.STREAM_TRENDING_BIGRAMS_SQL, 2),
