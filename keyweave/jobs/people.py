@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyweave.functions.ordering import descending
 from keyweave.operators import ranking
-from keyweave.plans.scratch import materialize_with_serial
 from keyweave.plans.slicing import SlicedGroups
 from keyweave.sources.filesystem import Folder
 from keyweave.sources.formats import read_people
 from keyweave.sources.lines import tuple_text, write_text
-from keyweave.sources.quarantine import screen
+from keyweave.sources.quarantine import screen, screen_to_scratch
 
 OUTPUT_FIELDS = ["sex", "name", "age"]
 
@@ -32,8 +31,7 @@ def secondary_sort(
     ranking.require_partitions(files)
     if Folder(spark, output).exists():
         raise FileExistsError(f"the output folder {output} exists already")
-    valid = screen(read_people(spark, pattern), quarantine, strict)
-    people = materialize_with_serial(valid.select(*OUTPUT_FIELDS), "people")
+    people = screen_to_scratch(read_people(spark, pattern), quarantine, strict)
     groups = SlicedGroups(people, ["sex"], [descending("age"), "name", "serial"])
     write_text(ranking.lay_out(groups, files, split_groups=split_groups), output, OUTPUT_FIELDS)
     placed = groups.finish(groups.rows(), "pos")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keyweave.operators import series
-from keyweave.plans.scratch import materialize_with_serial
 from keyweave.sources.formats import read_series
-from keyweave.sources.quarantine import screen
+from keyweave.sources.quarantine import screen_to_scratch
 
 
 def moving_average(
@@ -17,7 +16,6 @@ def moving_average(
     order, so the order of the lines does not matter.
     """
     series.require_frame_size(size)
-    valid = screen(read_series(spark, pattern), quarantine, strict)
-    prices = materialize_with_serial(valid.select("company", "trade_date", "price"), "prices")
+    prices = screen_to_scratch(read_series(spark, pattern).drop("epoch_ms"), quarantine, strict)
     means = series.moving_average(prices, ["company"], ["trade_date", "price", "serial"], "price", size, pos="pos")
     return means.select("company", "pos", "trade_date", "price", "mean")

@@ -22,7 +22,7 @@ SLOW_RATES = (1.0, -1.0, 0.85, -0.85)
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """``(id, score)`` for every node of ``links`` ``(id, target, n)``. The scores sum to 1.
+    """``(id, score)`` for every node of ``links`` ``(id, target, n)`` with ``n`` above 0. The scores sum to 1.
 
     With probability ``damping`` the walk follows a link, chosen in proportion to ``n``; otherwise,
     and from a node without links, it jumps to any node. The job ends once a plain step changes no
@@ -30,6 +30,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError(f"need 0 <= damping < 1 and tolerance > 0, not {damping} and {tolerance}")
+    # As every branch below then needs ``n``, they all share the shuffle that produced the links.
+    links = links.where("n > 0")
     moves = with_share(links, ["id"]).select("id", "target", (F.col("freq") * damping).alias("chance"))
     nodes = links.selectExpr("explode(array(id, target)) AS id").distinct()
     # A route without a chance leads from a node to itself and carries its own visits along.

@@ -157,30 +157,29 @@ def _sampled_cuts(
         return []
 
     columns = [key.name for key in sort_keys([*keys, *order])]
-    # One task orders the sample, which has about MAX_SAMPLE_ROWS rows at most.
-    sample = sampler(df.select(*columns), step / slice_rows).repartition(1)
-    points = _with_mark(sample.groupBy(*columns).agg(F.expr("count(*) AS _copies")), keys, order)
+    sample = _with_mark(sampler(df.select(*columns), step / slice_rows), keys, order)
     # The rare value that JSON cannot hold exactly, such as broken UTF-8, would not mark a real row.
-    is_exact = F.from_json("_json", points.schema["_mark"].dataType, _EXACT_JSON) == F.col("_mark")
+    read_back = F.from_json(F.to_json("_mark", _EXACT_JSON), sample.schema["_mark"].dataType, _EXACT_JSON)
+    # One task orders the sample, which has about MAX_SAMPLE_ROWS rows at most. It gets the bare columns.
+    gathered = sample.where(read_back == F.col("_mark")).select(*columns).repartition(1)
+    points = _with_mark(gathered.groupBy(*columns).agg(F.expr("count(*) AS _copies")), keys, order)
     group = Window.partitionBy(*keys).orderBy(*sort_columns(order))
     return (
-        points.withColumn("_json", F.to_json("_mark", _EXACT_JSON))
-        .where(is_exact)
-        .withColumns(
+        points.withColumns(
             {
                 "_place": F.row_number().over(group),
                 "_seen": F.sum("_copies").over(group),
-                "_earlier": F.lag("_json", history).over(group),
+                "_earlier": F.lag("_mark", history).over(group),
             }
         )
         .where(f"_seen % {step} < _copies")
         .withColumn("_room", F.col("_place") - F.lag("_place", 1, 1).over(group))
         .sortWithinPartitions(*sort_columns([*keys, *order]))
-        .selectExpr(
-            "_earlier AS overlap_after",
-            "_json AS last",
-            f"_room >= {history} AS has_room",
-            f"_copies >= {step} AS is_crowded",
+        .select(
+            F.to_json("_earlier", _EXACT_JSON).alias("overlap_after"),
+            F.to_json("_mark", _EXACT_JSON).alias("last"),
+            F.expr(f"_room >= {history} AS has_room"),
+            F.expr(f"_copies >= {step} AS is_crowded"),
         )
         .collect()
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyweave.plans.scratch import materialize_with_serial
 from keyweave.sources.formats import OK
 from keyweave.sources.stored_table import StoredTable
 
@@ -49,3 +50,13 @@ def screen(parsed: DataFrame, quarantine: str | None = None, strict: bool = Fals
     if strict and (example := rejected.first()):
         raise MalformedInputError(f"{example.status} in {example.file_name}: {example.line!r:.200}")
     return valid_lines(parsed)
+
+
+def screen_to_scratch(parsed: DataFrame, quarantine: str | None = None, strict: bool = False) -> DataFrame:
+    """``screen`` for a job that reads the valid rows more than once. It returns their fields and a ``serial``.
+
+    The text is read and parsed a single time, into a scratch table that keeps only malformed lines as text.
+    """
+    evidence = {name: F.when(F.col("status") != OK, F.col(name)) for name in ("file_name", "line")}
+    stored = materialize_with_serial(parsed.withColumns(evidence), "parsed-lines")
+    return screen(stored, quarantine, strict).drop("status", *evidence)
