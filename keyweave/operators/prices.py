@@ -4,7 +4,7 @@ Whatever works on days first reduces the quotes to one row per company and date.
 bounds every window, however busy a company is.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from keyweave.functions.ordering import descending
@@ -20,6 +20,7 @@ CROSSING_MARGIN = 1.000000001
 # A line is fitted only to this many samples or more, whose largest input exceeds the smallest by this factor.
 MIN_FORECAST_SAMPLES = 10
 MIN_FORECAST_SPREAD = 1.001
+_IS_SOUND_FIT = f"n >= {MIN_FORECAST_SAMPLES} AND high > low * {MIN_FORECAST_SPREAD}D"
 
 
 def dated_quotes(prices: DataFrame, *keep: str) -> DataFrame:
@@ -110,9 +111,7 @@ def top_movers(closes: DataFrame, n: int = 10) -> DataFrame:
 
 def fill_market_days(closes: DataFrame) -> DataFrame:
     """Carry each close over the days, up to the company's next close, on which only others traded."""
-    # One row per date: the calendar bounds both this window and the broadcasts.
-    dates = closes.select("trade_date").distinct()
-    calendar = F.broadcast(dates.withColumn("day", F.row_number().over(Window.orderBy("trade_date"))))
+    calendar = _market_days(closes)
     last_day = F.coalesce(F.lead("day").over(_history()) - 1, "day")
     return (
         closes.join(calendar, "trade_date")
@@ -123,25 +122,73 @@ def fill_market_days(closes: DataFrame) -> DataFrame:
     )
 
 
+def trading_gaps(closes: DataFrame, min_days: int = 5) -> DataFrame:
+    """``(company, last_date, next_date, missed_days, ratio)`` wherever ``min_days`` market days lack a close.
+
+    ``ratio`` is the close after the gap divided by the close before it.
+    """
+    history = _history()
+    steps = closes.join(_market_days(closes), "trade_date").select(
+        "company",
+        F.col("trade_date").alias("last_date"),
+        F.lead("trade_date").over(history).alias("next_date"),
+        (F.lead("day").over(history) - F.col("day") - 1).alias("missed_days"),
+        (F.lead("close_price").over(history) / F.col("close_price")).alias("ratio"),
+    )
+    return steps.where(F.col("missed_days") >= min_days)
+
+
 def forecast(closes: DataFrame) -> DataFrame:
     """Fit each company's close to the mean of the two closes before it, and predict the next one."""
-    history = _history()
-    samples = closes.withColumn("mean", (F.col("close_price") + F.lag("close_price").over(history)) / 2)
-    fits = (
-        samples.withColumn("x", F.lag("mean").over(history))
-        .groupBy("company")
-        .agg(
-            F.count("x").alias("n"),
-            F.regr_slope("close_price", "x").alias("slope"),
-            F.regr_intercept("close_price", "x").alias("intercept"),
-            F.max_by("mean", "trade_date").alias("latest_mean"),
-            (F.max("x") > F.min("x") * MIN_FORECAST_SPREAD).alias("varies"),
-        )
+    line = [part.alias(name) for name, part in _fitted_line().items()]
+    fits = _forecast_samples(closes).groupBy("company").agg(*line, F.max_by("mean", "trade_date").alias("x"))
+    return fits.where(_IS_SOUND_FIT).selectExpr(
+        "company", "n", "slope", "intercept", "intercept + slope * x AS forecast"
+    )
+
+
+def forecast_backtest(closes: DataFrame) -> DataFrame:
+    """``(company, n, forecast_error, naive_error)``: how ``forecast`` would have done on each of ``n`` past days.
+
+    Every close is predicted by a line fitted to the closes before it only. The errors are the mean
+    absolute ones of that prediction, and of simply repeating the previous close.
+    """
+    past = _history().rowsBetween(Window.unboundedPreceding, -1)
+    line = {name: part.over(past) for name, part in _fitted_line().items()}
+    predicted = _forecast_samples(closes).withColumns(line).where(_IS_SOUND_FIT)
+    return predicted.groupBy("company").agg(
+        F.count("*").alias("n"),
+        F.expr("avg(abs(intercept + slope * x - close_price)) AS forecast_error"),
+        F.expr("avg(abs(previous - close_price)) AS naive_error"),
     )
-    return fits.where(F.col("varies") & (F.col("n") >= MIN_FORECAST_SAMPLES)).selectExpr(
-        "company", "n", "slope", "intercept", "intercept + slope * latest_mean AS forecast"
+
+
+def _forecast_samples(closes: DataFrame) -> DataFrame:
+    """Add the ``previous`` close, the ``mean`` of it and this one, and that mean a close earlier as ``x``."""
+    return (
+        closes.withColumn("previous", F.lag("close_price").over(_history()))
+        .withColumn("mean", F.expr("(close_price + previous) / 2"))
+        .withColumn("x", F.lag("mean").over(_history()))
     )
 
 
+def _fitted_line() -> dict[str, Column]:
+    return {
+        "n": F.count("x"),
+        "slope": F.regr_slope("close_price", "x"),
+        "intercept": F.regr_intercept("close_price", "x"),
+        "low": F.min("x"),
+        "high": F.max("x"),
+    }
+
+
+def _market_days(closes: DataFrame) -> DataFrame:
+    """``(trade_date, day)``: the dates on which any company has a close, numbered in order."""
+    # Asking for the price too lets this branch share the shuffle that made the closes, and spares a second scan.
+    dates = closes.groupBy("trade_date").agg(F.count("close_price").alias("n")).where("n > 0").drop("n")
+    # One row per date: the calendar bounds both this window and the broadcast.
+    return F.broadcast(dates.withColumn("day", F.row_number().over(Window.orderBy("trade_date"))))
+
+
 def _history() -> WindowSpec:
     return Window.partitionBy("company").orderBy("trade_date")

@@ -7,7 +7,7 @@ through its distinct neighbours, and even those are split if there are many.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyweave.functions.ordering import descending
@@ -90,6 +90,19 @@ def top_next_words(counts: DataFrame, n: int = 10) -> DataFrame:
     return best.join(totals, "w1").selectExpr("w1", "pos", "w2", "n", "n / total AS freq")
 
 
+def completion_hit_rates(completions: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(pos, hits, hit_rate, hit_rate_up_to)``: how much of a text each place of a completion table foresees.
+
+    ``completions`` comes from ``top_next_words``, and ``counts`` are the pair counts of another text.
+    """
+    places = completions.select(*PAIR, "pos").join(counts, PAIR, "left").groupBy("pos")
+    hits = places.agg(F.expr("nvl(sum(n), 0) AS hits"))
+    total = counts.agg(F.sum("n")).scalar()
+    # The window sees one row per place.
+    so_far = F.sum("hits").over(Window.orderBy("pos"))
+    return hits.withColumns({"hit_rate": F.col("hits") / total, "hit_rate_up_to": so_far / total})
+
+
 def rising_bigrams(daily_counts: DataFrame, n: int = 10) -> DataFrame:
     """``(written_date, pos, w1, w2, n, rise)``: each day's ``n`` pairs that gained most on the day before.
 

@@ -184,6 +184,21 @@ SELECT g.company, g.trade_date, c.trade_date AS close_date, close_price
 FROM grid g ASOF JOIN closes c ON c.company = g.company AND g.trade_date >= c.trade_date"""
 
 
+def trading_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The runs of five market days or more without a close, across which a company's moving averages go stale."""
+    return prices.trading_gaps(_closes(spark, sf_dir))
+
+
+TRADING_GAPS_SQL = f"""WITH {QUOTES_CTE},
+steps AS (
+    SELECT company, trade_date AS last_date, lead(trade_date) OVER w AS next_date,
+           lead(close_price) OVER w / close_price AS ratio
+    FROM closes WINDOW w AS (PARTITION BY company ORDER BY trade_date))
+SELECT company, last_date, next_date, count(*)::INT AS missed_days, ratio
+FROM steps JOIN (SELECT DISTINCT trade_date FROM closes) ON trade_date > last_date AND trade_date < next_date
+GROUP BY ALL HAVING count(*) >= 5"""
+
+
 def top_daily_movers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each date's ten companies whose close gained most over their previous close."""
     return prices.top_movers(_closes(spark, sf_dir))
@@ -239,3 +254,20 @@ samples AS (
 SELECT company, count(x) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
        intercept + slope * arg_max(next_x, trade_date) AS forecast
 FROM samples GROUP BY company HAVING n >= 10 AND max(x) > 1.001 * min(x)"""
+
+
+def price_forecast_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each company's error had every past close been forecast in turn, beside that of repeating the last close."""
+    return prices.forecast_backtest(_closes(spark, sf_dir))
+
+
+PRICE_FORECAST_BACKTEST_SQL = f"""WITH {QUOTES_CTE},
+samples AS (
+    SELECT company, trade_date, close_price AS y, lag(y) OVER w AS previous, (previous + lag(y, 2) OVER w) / 2 AS x
+    FROM closes WINDOW w AS (PARTITION BY company ORDER BY trade_date)),
+predicted AS (
+    SELECT s.company, s.trade_date, s.y, s.previous, regr_intercept(p.y, p.x) + regr_slope(p.y, p.x) * s.x AS forecast
+    FROM samples s JOIN samples p ON p.company = s.company AND p.trade_date < s.trade_date
+    GROUP BY s.company, s.trade_date, s.y, s.previous, s.x HAVING count(p.x) >= 10 AND max(p.x) > min(p.x) * 1.001)
+SELECT company, count(*) AS n, avg(abs(forecast - y)) AS forecast_error, avg(abs(previous - y)) AS naive_error
+FROM predicted GROUP BY company"""

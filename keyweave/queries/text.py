@@ -14,7 +14,7 @@ from keyweave.plans.scratch import scratch_path
 from keyweave.queries.inputs import WORD_PAIRS_CTE, WORDS_OF_LINE
 from keyweave.sources.tables import read_table
 
-# One line in this many is kept from the next-word model, to be scored by it.
+# One line in this many is kept from whatever predicts next words, to be scored by it.
 HELD_OUT_EVERY = 10
 
 
@@ -26,6 +26,12 @@ def _counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return text.bigram_counts(_lines(spark, sf_dir))
 
 
+def _training_and_held_out_counts(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    lines = _lines(spark, sf_dir)
+    is_held_out = F.col("line_id") % HELD_OUT_EVERY == 0
+    return text.bigram_counts(lines.where(~is_held_out)), text.bigram_counts(lines.where(is_held_out))
+
+
 def bigrams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every pair of adjacent words, with the line and the place it comes from."""
     return text.bigrams(_lines(spark, sf_dir), keep=["line_id"])
@@ -73,6 +79,23 @@ SELECT w1, row_number() OVER (PARTITION BY w1 ORDER BY n DESC, w2)::INT AS pos,
 FROM counts QUALIFY pos <= 10"""
 
 
+def completion_hit_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each place of a completion table made from nine lines in ten, the share of the tenth that it foresees."""
+    training, held_out = _training_and_held_out_counts(spark, sf_dir)
+    return text.completion_hit_rates(text.top_next_words(training), held_out)
+
+
+COMPLETION_HIT_RATE_SQL = f"""WITH {WORD_PAIRS_CTE},
+offered AS (
+    SELECT w1, w2, row_number() OVER (PARTITION BY w1 ORDER BY count(*) DESC, w2)::INT AS pos
+    FROM pairs WHERE line_id % 10 <> 0 GROUP BY w1, w2),
+held_out AS (SELECT line_id, w1, w2 FROM pairs WHERE line_id % 10 = 0),
+places AS (SELECT pos, count(line_id) AS hits FROM offered LEFT JOIN held_out USING (w1, w2) GROUP BY pos)
+SELECT *, hits / (SELECT nullif(count(*), 0) FROM held_out) AS hit_rate,
+       sum(hits) OVER (ORDER BY pos) / (SELECT nullif(count(*), 0) FROM held_out) AS hit_rate_up_to
+FROM places WHERE pos <= 10"""
+
+
 def neighbour_frequency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The relative frequency of each word's neighbours, up to two places before or after it."""
     return text.neighbour_frequency(_lines(spark, sf_dir))
@@ -140,10 +163,8 @@ def approx_frequent_bigrams(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def next_word_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit a smoothed next-word model to nine lines in ten, and score the pairs of the tenth."""
-    lines = _lines(spark, sf_dir)
-    is_held_out = F.col("line_id") % HELD_OUT_EVERY == 0
-    model = NextWordModel(text.bigram_counts(lines.where(~is_held_out)))
-    return model.score(text.bigram_counts(lines.where(is_held_out)))
+    training, held_out = _training_and_held_out_counts(spark, sf_dir)
+    return NextWordModel(training).score(held_out)
 
 
 NEXT_WORD_MODEL_SQL = f"""WITH {WORD_PAIRS_CTE},
