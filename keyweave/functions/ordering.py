@@ -1,8 +1,7 @@
 """Sort orders that can both sort rows and compare two of them. Nulls always come last."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,32 +34,10 @@ def sort_columns(order: Order) -> list[Column]:
     return [(F.desc_nulls_last if key.descending else F.asc_nulls_last)(key.name) for key in sort_keys(order)]
 
 
-def position_sql(order: Order) -> str:
-    """A struct that stands for the row's place in the order, to be compared with ``comes_after_sql``.
-
-    Spark compares structs field by field, ascending and with nulls first. So each run of columns
-    with the same direction becomes one struct, in which a flag before each value moves nulls last.
-    """
-    runs = []
-    for is_descending, keys in _runs(order):
-        flag = "isnotnull" if is_descending else "isnull"
-        runs.append(_numbered_struct([part for key in keys for part in (f"{flag}(`{key.name}`)", f"`{key.name}`")]))
-    return _numbered_struct(runs)
-
-
-def comes_after_sql(mine: str, other: str, order: Order) -> str:
-    """Whether one position lies strictly after another."""
-    after = ""
-    for number, (is_descending, _) in reversed(list(enumerate(_runs(order)))):
-        my_run, other_run = f"{mine}.f{number}", f"{other}.f{number}"
-        on_tie = f" OR ({my_run} = {other_run} AND ({after}))" if after else ""
-        after = f"{my_run} {'<' if is_descending else '>'} {other_run}{on_tie}"
-    return after
-
-
-def _runs(order: Order) -> list[tuple[bool, list[SortKey]]]:
-    return [(direction, list(keys)) for direction, keys in groupby(sort_keys(order), lambda key: key.descending)]
-
-
-def _numbered_struct(fields: Sequence[str]) -> str:
-    return f"struct({', '.join(f'{field} AS f{number}' for number, field in enumerate(fields))})"
+def comes_after_sql(order: Order, other: Callable[[str], str]) -> str:
+    """Whether a row lies strictly after another, whose value in a named column ``other`` gives as SQL."""
+    cases = []
+    for key in sort_keys(order):
+        mine, theirs, beyond = f"`{key.name}`", other(key.name), "<" if key.descending else ">"
+        cases.append(f"WHEN NOT {mine} <=> {theirs} THEN coalesce({mine} {beyond} {theirs}, {mine} IS NULL)")
+    return f"CASE {' '.join(cases)} ELSE false END"

@@ -11,13 +11,15 @@ The sample only balances the load; every sample gives the same result.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from keyweave.functions.ordering import Order, comes_after_sql, position_sql, sort_columns, sort_keys
+from keyweave.functions.ordering import Order, comes_after_sql, sort_columns, sort_keys
 from keyweave.plans.settings import HOT_GROUP_ROWS, SHUFFLE_PARTITIONS
+from keyweave.plans.skew import fence
 
 # Rises along a group that is cut, and is -1 throughout every other group.
 SLICE = "_slice"
@@ -30,6 +32,8 @@ OVERLAP_RATIO = 4
 # These bound the sample, the collected cuts and every per-slice table that is broadcast.
 MAX_SLICES = 32_000
 MAX_SAMPLE_ROWS = 20_000_000
+# The JVM never compiles a method of over 8,000 bytes. This many generated comparisons fill about half of one.
+COMPARISONS_PER_METHOD = 20
 
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -123,12 +127,6 @@ class SlicedGroups:
         return rows.withColumn("_is_first_copy", is_first_copy).where("_is_first_copy").drop("_is_first_copy")
 
 
-def _with_mark(df: DataFrame, keys: list[str], order: Order) -> DataFrame:
-    """Add ``_mark``: the row's group, and its position among all rows."""
-    group = position_sql(keys) if keys else "0"
-    return df.selectExpr("*", f"struct({group} AS group, {position_sql([*keys, *order])} AS position) AS _mark")
-
-
 def _slice_rows(spark: SparkSession, total: int, has_keys: bool) -> float:
     """The size of slice that balances the load."""
     partitions, worth_splitting = SHUFFLE_PARTITIONS.get(spark), HOT_GROUP_ROWS.get(spark)
@@ -157,19 +155,18 @@ def _sampled_cuts(
         return []
 
     columns = [key.name for key in sort_keys([*keys, *order])]
-    sample = _with_mark(sampler(df.select(*columns), step / slice_rows), keys, order)
+    sample, mark = sampler(df.select(*columns), step / slice_rows), F.struct(*columns)
     # The rare value that JSON cannot hold exactly, such as broken UTF-8, would not mark a real row.
-    read_back = F.from_json(F.to_json("_mark", _EXACT_JSON), sample.schema["_mark"].dataType, _EXACT_JSON)
-    # One task orders the sample, which has about MAX_SAMPLE_ROWS rows at most. It gets the bare columns.
-    gathered = sample.where(read_back == F.col("_mark")).select(*columns).repartition(1)
-    points = _with_mark(gathered.groupBy(*columns).agg(F.expr("count(*) AS _copies")), keys, order)
+    read_back = F.from_json(F.to_json(mark, _EXACT_JSON), sample.schema, _EXACT_JSON)
+    # One task orders the sample, which has about MAX_SAMPLE_ROWS rows at most.
+    points = sample.where(read_back == mark).repartition(1).groupBy(*columns).agg(F.expr("count(*) AS _copies"))
     group = Window.partitionBy(*keys).orderBy(*sort_columns(order))
     return (
         points.withColumns(
             {
                 "_place": F.row_number().over(group),
                 "_seen": F.sum("_copies").over(group),
-                "_earlier": F.lag("_mark", history).over(group),
+                "_earlier": F.lag(mark, history).over(group),
             }
         )
         .where(f"_seen % {step} < _copies")
@@ -177,7 +174,7 @@ def _sampled_cuts(
         .sortWithinPartitions(*sort_columns([*keys, *order]))
         .select(
             F.to_json("_earlier", _EXACT_JSON).alias("overlap_after"),
-            F.to_json("_mark", _EXACT_JSON).alias("last"),
+            F.to_json(mark, _EXACT_JSON).alias("last"),
             F.expr(f"_room >= {history} AS has_room"),
             F.expr(f"_copies >= {step} AS is_crowded"),
         )
@@ -191,23 +188,31 @@ def _in_slices(df: DataFrame, keys: list[str], order: Order, marks: list[str]) -
     A binary search counts the marks before the row. They alternate between the start of an overlap
     and the end of a slice, so half the count is the slice, and an odd count means an overlap.
     """
-    rows = _with_mark(df, keys, order)
-    mark_type = rows.schema["_mark"].dataType.toNullable()
-    levels = range(len(marks).bit_length())[::-1]
-
-    def constant(some_marks: list[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(some_marks)}]"), ArrayType(mark_type), _EXACT_JSON)
+    full_order = sort_keys([*keys, *order])
+    marks_type = ArrayType(df.select(*[key.name for key in full_order]).schema.toNullable())
+    levels_per_method = max(COMPARISONS_PER_METHOD // len(full_order), 1)
 
     # The search is unrolled, so that it is compiled. Each level gets only the marks that it can meet.
-    probes = {f"_level{level}": constant(marks[2**level - 1 :: 2 ** (level + 1)]) for level in levels}
-    rows = rows.withColumns({"_mark": F.col("_mark").cast(mark_type), f"_passed{len(levels)}": F.lit(0), **probes})
-    for level in levels:
-        passed = f"_passed{level + 1}"
-        is_later = comes_after_sql("_mark.position", f"get(_level{level}, {passed}).position", [*keys, *order])
-        rows = rows.selectExpr("*", f"2 * {passed} + if({is_later}, 1, 0) AS _passed{level}")
+    rows = df.withColumn("_passed", F.lit(0))
+    for done, level in enumerate(reversed(range(len(marks).bit_length()))):
+        if done and done % levels_per_method == 0:
+            rows = fence(rows.drop("_marks"))
+        reachable = F.lit(f"[{','.join(marks[2**level - 1 :: 2 ** (level + 1)])}]")
+        is_later = comes_after_sql(full_order, partial(_mark_value, "_passed"))
+        rows = rows.withColumn("_marks", F.from_json(reachable, marks_type, _EXACT_JSON))
+        rows = rows.withColumn("_passed", F.expr(f"2 * _passed + int({is_later})"))
+
+    def is_in_group_of(cut: str) -> str:
+        same_keys = [f"`{key}` <=> {_mark_value(cut, key)}" for key in keys]
+        return " AND ".join([f"{cut} BETWEEN 0 AND {len(marks) // 2 - 1}", *same_keys])
 
     # The last level holds one mark per cut. A group is cut if it has the cut before a row or the one after.
-    own = "shiftright(_passed0, 1)"
-    is_cut = f"_mark.group = get(_level0, {own} - 1).group OR _mark.group = get(_level0, {own}).group"
+    own = "shiftright(_passed, 1)"
+    is_cut = f"({is_in_group_of(f'{own} - 1')}) OR ({is_in_group_of(own)})"
     homes = f"array((if({is_cut}, {own}, -1), false), ({own} + 1, true))"
-    return rows.select(*df.columns, F.expr(f"inline(slice({homes}, 1, 1 + _passed0 % 2)) AS ({SLICE}, {BORROWED})"))
+    return rows.select(*df.columns, F.expr(f"inline(slice({homes}, 1, 1 + _passed % 2)) AS ({SLICE}, {BORROWED})"))
+
+
+def _mark_value(index: str, column: str) -> str:
+    """A mark's value in one column. Beyond the last mark all are null, and no row comes after that."""
+    return f"get(_marks.`{column}`, {index})"

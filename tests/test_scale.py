@@ -1,11 +1,13 @@
 """Hot keys are really spread over tasks, and plans keep the shapes that large inputs depend on."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyweave.functions.ordering import descending
 from keyweave.operators.graph import ranked_suggestions
 from keyweave.operators.graph.edges import friendships
 from keyweave.operators.graph.similarity import similar_users
@@ -40,6 +42,18 @@ def test_a_hot_series_is_spread(half_on_one_key):
     assert largest_task_share(groups.finish(groups.rows(), "pos")) < 0.25
 
 
+def test_the_search_among_thousands_of_slices_stays_short_enough_to_compile(half_on_one_key, configure, capsys):
+    configure({"spark.sql.shuffle.partitions": 20_000, "spark.sql.adaptive.enabled": False, HOT_GROUP_ROWS.key: 1})
+    people = half_on_one_key.selectExpr("string(key) AS sex", "id % 90 AS age", "string(id % 7) AS name", "id")
+    groups = SlicedGroups(people, ["sex"], [descending("age"), "name", "id"])
+    groups.rows().explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out))) < 8000
+
+    configure({"spark.sql.shuffle.partitions": 8})
+    expected = people.selectExpr("*", "row_number() OVER (PARTITION BY sex ORDER BY age DESC, name, id)")
+    assert_rows(groups.finish(groups.rows(), "pos"), expected)
+
+
 def test_copies_of_one_row_go_before_they_meet(half_on_one_key):
     copies = half_on_one_key.selectExpr("key", "if(key = -1, 0, id) AS id")
     plan = final_plan(SlicedGroups(copies, ["key"], ["id"], distinct=True).rows())
@@ -128,6 +142,11 @@ def test_a_moving_window_takes_one_shuffle_and_reads_only_its_columns(spark, sam
     assert "received_at" not in plan
 
 
+@pytest.mark.parametrize("query", [prices.daily_close_filled, prices.trading_gaps])
+def test_the_market_calendar_costs_no_second_scan(spark, sample_tables, query):
+    assert final_plan(query(spark, sample_tables)).count("FileScan") == 1
+
+
 def test_top_n_needs_no_shuffle(spark, sample_tables):
     plan = final_plan(files.top_n(spark, sample_tables))
     assert "TakeOrderedAndProject" in plan
