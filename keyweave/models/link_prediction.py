@@ -11,7 +11,6 @@ from keyweave.functions.dates import MICROS_PER_DAY, utc_date
 from keyweave.operators.graph.edges import PAIR, both_directions, degrees, with_both_ends
 from keyweave.operators.graph.suggestions import paths
 from keyweave.plans.scratch import materialize
-from keyweave.plans.skew import lookup
 
 # How many friends a pair shares, how much of those friends' attention it gets, and how busy the two are.
 FEATURES = ["ln(n)", "ln(attention)", "ln(degree_a) + ln(degree_b)"]
@@ -39,14 +38,9 @@ def predict_links(dated: DataFrame, cutoff: datetime) -> DataFrame:
 def _open_pairs(dated: DataFrame, moment: Column) -> DataFrame:
     """The suggestions at ``moment``, with what was known about them and whether they were ``linked`` later."""
     arcs = both_directions(dated.where(F.col("linked_at") < moment).select(*PAIR))
-    users = degrees(arcs)
-    shared = (
-        paths(lookup(arcs, users, "id", "left"))
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("n"), F.sum(1 / F.col("degree")).alias("attention"))
-    )
+    shared = paths(arcs).groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum(1 / F.col("degree")).alias("attention"))
     still_open = shared.join(dated, PAIR, "left").where(F.isnull("linked_at") | (F.col("linked_at") >= moment))
-    return with_both_ends(still_open, users).withColumn("linked", F.isnotnull("linked_at"))
+    return with_both_ends(still_open, degrees(arcs)).withColumn("linked", F.isnotnull("linked_at"))
 
 
 def _fit(examples: DataFrame) -> Column:

@@ -26,7 +26,8 @@ class NextWordModel:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``prob``, the probability of ``w2`` after ``w1``, to each row of ``pairs``."""
-        seen = self.counts.select(*PAIR, F.col("n").alias("_seen"))
+        # As every branch below then needs ``n``, they all share the shuffle that produced the counts.
+        seen = self.counts.where("n > 0").select(*PAIR, F.col("n").alias("_seen"))
         contexts = seen.groupBy("w1").agg(F.sum("_seen").alias("_uses"), F.count("_seen").alias("_followers"))
         continuations = seen.groupBy("w2").agg(F.count("_seen").alias("_leaders"))
         # One is added for each known next word, and once more for all unknown ones together.

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyweave.functions.sets import as_set
+from keyweave.operators.graph.edges import PAIR, both_directions
+from keyweave.operators.keyed import invert_multimap
 from keyweave.plans.settings import SHUFFLE_PARTITIONS, TILE_ROWS
 
 
@@ -33,3 +35,13 @@ def other_friends(lists: DataFrame) -> DataFrame:
 def listed_with(lists: DataFrame) -> DataFrame:
     """``(friend, others)``: for each member of a list, a map from its handle to its other members."""
     return other_friends(lists.distinct()).select("friend", F.create_map("handle", "rest").alias("others"))
+
+
+def listed_together(lists: DataFrame) -> DataFrame:
+    """``(friend, candidate, vias)``: the maps of ``listed_with`` inverted, so the handles that list both users.
+
+    The result is symmetric, so only the entries for a list's later members are inverted, and then mirrored.
+    """
+    later = "map(handle, filter(rest, other -> other > friend)) AS later"
+    maps = other_friends(lists.distinct()).selectExpr("friend", later)
+    return both_directions(invert_multimap(maps, ["friend"], "later").toDF(*PAIR, "vias"), "friend", "candidate")

@@ -30,13 +30,13 @@ SCORE_DECIMALS = 6
 
 def top_suggestions(pairs: DataFrame, n: int = 5) -> DataFrame:
     """``(id, pos, candidate, n, mutual)``: the non-friends with whom each user shares the most friends."""
-    best = _best_candidates(pairs, lambda degree: F.lit(1).cast("bigint"), n)
+    best = _best_candidates(pairs, lambda degree: F.lit(1).cast("bigint"), n, names_mutual=True)
     return best.selectExpr("id", "pos", "candidate", "score AS n", "mutual")
 
 
 def weighted_suggestions(pairs: DataFrame, n: int = 5) -> DataFrame:
     """``(id, pos, candidate, score)``, where a shared friend with d friends counts 1 / ln(d) (Adamic-Adar)."""
-    best = _best_candidates(pairs, lambda degree: F.try_divide(F.lit(1.0), F.ln(degree)), n)
+    best = _best_candidates(pairs, lambda degree: F.try_divide(F.lit(1.0), F.ln(degree)), n, names_mutual=False)
     return best.select("id", "pos", "candidate", "score")
 
 
@@ -48,30 +48,29 @@ def hit_rates(ranked: DataFrame, later: DataFrame) -> DataFrame:
     return counts.withColumn("hit_rate", F.expr("accepted / suggested"))
 
 
-def _best_candidates(pairs: DataFrame, weigh: Callable[[Column], Column], n: int) -> DataFrame:
+def _best_candidates(pairs: DataFrame, weigh: Callable[[Column], Column], n: int, names_mutual: bool) -> DataFrame:
     """Rank by the summed weight of the shared friends. ``weigh`` turns a degree into a positive weight."""
     pairs = materialize(pairs, "pairs")
     arcs = both_directions(pairs)
-    users = degrees(arcs)
-    popular = users.where(F.col("degree") > HUB_DEGREE.get(pairs.sparkSession))
+    popular = degrees(arcs).where(F.col("degree") > HUB_DEGREE.get(pairs.sparkSession))
     hubs = dict(popular.orderBy(F.desc("degree"), "id").take(MAX_HUBS))
 
-    weights = users.where(~F.col("id").isin(list(hubs))).select("id", weigh(F.col("degree")).alias("weight"))
-    found = paths(lookup(arcs, weights, "id"))
+    found = paths(arcs.where(~F.col("id").isin(list(hubs)))).withColumn("weight", weigh(F.col("degree")))
     if hubs:
         masks = materialize(_hub_masks(arcs, list(hubs)), "hub-masks")
         found = found.unionByName(_circle_fronts(masks, len(hubs), n), allowMissingColumns=True)
-    scored = (
-        between_strangers(found, pairs)
-        .groupBy(*PAIR)
-        .agg(F.coalesce(F.sum("weight"), F.lit(0)).alias("score"), collect_sorted("via").alias("mutual"))
-    )
+    # Lists of mutual friends are made for strangers only. Bare scores are summed first, before the shuffle.
+    scored = _tally(between_strangers(found, pairs)) if names_mutual else between_strangers(_tally(found), pairs)
     if hubs:
         scored = _add_shared_hubs(with_both_ends(scored, masks.select("id", "mask")), hubs, weigh)
     candidates = both_directions(scored.withColumn("level", F.round("score", SCORE_DECIMALS)), *SUGGESTION)
     return first_n(candidates, ["id"], [descending("level"), "candidate"], n)
 
 
+def _tally(found: DataFrame) -> DataFrame:
+    return found.groupBy(*PAIR).agg(F.expr("nvl(sum(weight), 0) AS score"), collect_sorted("via").alias("mutual"))
+
+
 def _hub_masks(arcs: DataFrame, hubs: list) -> DataFrame:
     """``(id, mask, degree)`` for each friend of a hub. Bit i stands for ``hubs[i]``."""
     placed = arcs.withColumn("place", F.array_position(F.lit(hubs), F.col("friend")).cast("int"))

@@ -17,11 +17,8 @@ SUGGESTION = ["id", "candidate"]
 
 
 def paths(arcs: DataFrame) -> DataFrame:
-    """``(via, a, b)`` with ``a < b`` for every two users whom ``via`` lists.
-
-    Further columns of ``arcs`` are kept, and should describe the user in the middle.
-    """
-    return tiled_pairs(arcs.withColumnRenamed("id", "via"), "via", "friend")
+    """``(via, degree, a, b)`` with ``a < b`` for every two of the ``degree`` users whom ``via`` lists."""
+    return tiled_pairs(arcs, "id", "friend").toDF("via", "degree", *PAIR)
 
 
 def between_strangers(found: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -31,12 +28,12 @@ def between_strangers(found: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def two_hop(pairs: DataFrame) -> DataFrame:
     """``(id, candidate, via)``: every two-step path, whether or not its ends are friends."""
-    return both_directions(paths(both_directions(pairs)), *SUGGESTION)
+    return both_directions(paths(both_directions(pairs)).drop("degree"), *SUGGESTION)
 
 
 def suggestion_counts(pairs: DataFrame) -> DataFrame:
     """``(a, b, n)``: the users who are not friends but share ``n`` friends, each pair once."""
-    return count_by_key(between_strangers(paths(both_directions(pairs)), pairs), PAIR)
+    return between_strangers(count_by_key(paths(both_directions(pairs)), PAIR), pairs)
 
 
 def suggest_friends(pairs: DataFrame) -> DataFrame:

@@ -14,9 +14,16 @@ def upward_lists(pairs: DataFrame) -> DataFrame:
     Every friendship is on exactly one list. With m friendships no list is longer than
     sqrt(2 * m), and a hub's is nearly empty.
     """
-    ranked = with_both_ends(pairs.select(*PAIR), degrees(both_directions(pairs)))
-    upward = ranked.selectExpr("if(degree_a <= degree_b, a, b) AS id", "if(degree_a <= degree_b, b, a) AS friend")
-    return upward.groupBy("id").agg(F.collect_list("friend").alias("above"))
+    upward = _pointing_up(pairs.select(*PAIR), both_directions(pairs))
+    return upward.groupBy("id").agg(F.collect_list("other").alias("above"))
+
+
+def _pointing_up(pairs: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Each pair as ``id``, who has fewer friends in ``arcs``, and ``other``. Further columns are kept."""
+    further = [name for name in pairs.columns if name not in PAIR]
+    return with_both_ends(pairs, degrees(arcs)).selectExpr(
+        "if(degree_a <= degree_b, a, b) AS id", "if(degree_a <= degree_b, b, a) AS other", *further
+    )
 
 
 def triangles(pairs: DataFrame) -> DataFrame:
@@ -39,9 +46,7 @@ def shared_friends(pairs: DataFrame, arcs: DataFrame) -> DataFrame:
     Only the shorter of a pair's two lists is walked. Use this for a selection of pairs, and
     ``triangles`` for all friendships.
     """
-    ranked = with_both_ends(pairs.select(*PAIR), degrees(arcs))
-    probes = ranked.selectExpr("if(degree_a <= degree_b, a, b) AS id", "if(degree_a <= degree_b, b, a) AS other")
-    candidates = lookup(probes, arcs, "id")
+    candidates = lookup(_pointing_up(pairs.select(*PAIR), arcs), arcs, "id")
     confirmed = lookup(candidates, arcs.selectExpr("id AS other", "friend"), ["other", "friend"], "left_semi")
     return confirmed.selectExpr("least(id, other) AS a", "greatest(id, other) AS b", "friend AS via")
 
@@ -67,11 +72,6 @@ def common_friends_of(wanted: DataFrame, pairs: DataFrame) -> DataFrame:
     return collect_common(wanted, shared_friends(wanted, both_directions(pairs)))
 
 
-def common_friend_counts(pairs: DataFrame) -> DataFrame:
-    """``(a, b, n)``: how many friends each pair of friends shares."""
-    return with_unshared(pairs, triangle_sides(triangles(pairs))).groupBy(*PAIR).agg(F.count("via").alias("n"))
-
-
 def common_friends_directed(arcs: DataFrame) -> DataFrame:
     """``(a, b, n, common)`` from the lists as recorded.
 
@@ -92,8 +92,11 @@ def common_friends_directed(arcs: DataFrame) -> DataFrame:
 
 def friendship_strength(pairs: DataFrame) -> DataFrame:
     """``(a, b, n_both, n_either, strength)``: how far the circles of two friends overlap, from 0 to 1."""
-    counted = with_both_ends(common_friend_counts(pairs), degrees(both_directions(pairs)))
-    overlap = counted.selectExpr(*PAIR, "n AS n_both", "degree_a + degree_b - 2 - n AS n_either")
+    # The search for triangles makes the same join, so the degrees cost no further shuffle.
+    sized = with_both_ends(pairs, degrees(both_directions(pairs)))
+    grouped = with_unshared(sized, triangle_sides(triangles(pairs))).groupBy(*PAIR)
+    counted = grouped.agg(F.count("via").alias("n_both"), F.expr("max(degree_a + degree_b) AS degrees"))
+    overlap = counted.selectExpr(*PAIR, "n_both", "degrees - 2 - n_both AS n_either")
     return overlap.selectExpr("*", "n_both / greatest(n_either, 1) AS strength")
 
 
@@ -111,11 +114,8 @@ def clustering_coefficient(pairs: DataFrame) -> DataFrame:
 
 def mutual_friends_when_linked(dated: DataFrame) -> DataFrame:
     """``(a, b, linked_at, n_before, n_now)``: the friends a pair shared before it was linked, and now."""
-    # Each triangle gets the times of its sides as xy, xz and yz. It counts as "before" for a side that came last.
-    timed = triangles(dated)
-    for p, q in ("xy", "xz", "yz"):
-        side = timed.withColumns({"a": F.least(p, q), "b": F.greatest(p, q)})
-        timed = lookup(side, dated.withColumnRenamed("linked_at", p + q), PAIR, "left").drop(*PAIR)
+    # A triangle counts as "before" for the side that came last.
+    timed = _timed_triangles(dated)
     sides = [
         f"(least({p}, {q}) AS a, greatest({p}, {q}) AS b, {p}{q} > greatest({others}) AS came_last)"
         for (p, q), others in {"xy": "xz, yz", "xz": "xy, yz", "yz": "xy, xz"}.items()
@@ -126,3 +126,17 @@ def mutual_friends_when_linked(dated: DataFrame) -> DataFrame:
         F.count_if("came_last").alias("n_before"),
         F.count("came_last").alias("n_now"),
     )
+
+
+def _timed_triangles(dated: DataFrame) -> DataFrame:
+    """``triangles`` with the times of their sides as ``xy``, ``xz`` and ``yz``.
+
+    The times travel beside the upward lists, so the triangles, which far outnumber the pairs, are never joined.
+    """
+    upward = _pointing_up(dated, both_directions(dated))
+    lists = upward.groupBy("id").agg(F.collect_list(F.struct("other", "linked_at")).alias("above"))
+    steps = lists.selectExpr("id AS x", "above AS above_x", "inline_outer(above) AS (y, xy)")
+    closing = lookup(steps, lists.toDF("y", "above_y"), "y", "left")
+    found = closing.selectExpr("*", "explode(array_intersect(above_x.other, above_y.other)) AS z")
+    to_z = [f"above_{end}[array_position(above_{end}.other, z) - 1].linked_at AS {end}z" for end in ("x", "y")]
+    return found.selectExpr("x", "y", "z", "xy", *to_z)

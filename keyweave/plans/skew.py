@@ -29,7 +29,8 @@ def _piece_of_row(df: DataFrame, pieces: Column) -> Column:
 def fence(df: DataFrame) -> DataFrame:
     """The same rows, passed through a one-row generator that the planner cannot see through.
 
-    It forgets how they are partitioned, and pushes no later filter into their computation.
+    It forgets how they are partitioned, and pushes no later filter into their computation. The
+    generated code goes on in a new method.
     """
     return df.selectExpr("inline(array(struct(*)))")
 
@@ -59,30 +60,29 @@ def with_group_total(df: DataFrame, keys: Sequence[str], column: str, name: str)
 
 
 def tiled_pairs(df: DataFrame, key: str, member: str) -> DataFrame:
-    """Every two distinct members of a key, as ``a < b``, cut into tiles as in ``tiled_join``.
+    """``(key, members, a, b)``: every two of a key's ``members`` as ``a < b``, cut into tiles as in ``tiled_join``.
 
-    Only for results that consist of all these pairs. Other columns must depend on the key alone.
+    Only for results that consist of all these pairs. The rows of ``df`` must be distinct.
     """
     spark = df.sparkSession
     tile_rows = TILE_ROWS.get(spark)
-    kept = [name for name in df.columns if name != member]
-    sizes = fence(df.select(key)).groupBy(key).agg(F.expr("count(*) AS _rows"))
+    sizes = df.groupBy(key).agg(F.expr("count(*) AS _rows"))
     hot = _hottest(sizes, [key], F.col("_rows"), tile_rows)
     pieces = _pieces("_rows", tile_rows)
     tiles = (
         df.join(hot, key, "left")
         .withColumns({"_own": _piece_of_row(df, pieces), "_pieces": pieces})
         .selectExpr("*", "explode(sequence(0, _pieces - 1)) AS _other")
-        .selectExpr(*df.columns, "_own", "least(_own, _other) AS _first", "greatest(_own, _other) AS _second")
+        .selectExpr(key, member, "_rows", "_own", "least(_own, _other) AS _first", "greatest(_own, _other) AS _second")
         .repartition(SHUFFLE_PARTITIONS.get(spark), key, "_first", "_second")
-        .groupBy(*kept, "_first", "_second")
+        .groupBy(key, "_rows", "_first", "_second")
         .agg(*[F.expr(f"collect_list(if(_own = {side}, {member}, NULL)) AS {side}s") for side in ("_first", "_second")])
     )
     return (
-        tiles.selectExpr("*", "explode(_firsts) AS _x")
+        tiles.selectExpr("*", "nvl(_rows, size(_firsts)) AS members", "explode(_firsts) AS _x")
         .selectExpr("*", "explode(_seconds) AS _y")
         .where("_first != _second OR _x < _y")
-        .selectExpr(*kept, "least(_x, _y) AS a", "greatest(_x, _y) AS b")
+        .selectExpr(key, "members", "least(_x, _y) AS a", "greatest(_x, _y) AS b")
     )
 
 

@@ -60,8 +60,7 @@ SELECT friend, list(struct_pack(via, members) ORDER BY via) AS merged FROM unite
 
 def invert_multimap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every two users who stand on a list together, the handles of all such lists."""
-    inverted = keyed.invert_multimap(friend_lists.listed_with(_lists(spark, sf_dir)), ["friend"], "others")
-    return inverted.toDF("friend", "candidate", "vias")
+    return friend_lists.listed_together(_lists(spark, sf_dir))
 
 
 INVERT_MULTIMAP_SQL = f"""WITH {LISTS_CTE}
