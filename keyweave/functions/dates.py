@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 MILLIS_PER_DAY = 86_400_000
 MICROS_PER_DAY = MILLIS_PER_DAY * 1000
+MAX_LISTED_DAYS = 500
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -20,7 +21,12 @@ def midnight_millis(date: Column | str) -> Column:
     return F.unix_date(date).cast("bigint") * MILLIS_PER_DAY
 
 
-def is_on_days(date: str, days: Iterable[int]) -> Column:
-    """Whether a date is one of ``days``, counted from 1970. As a list of constants it reaches the scan."""
-    dates = ", ".join(f"date_from_unix_date({day})" for day in sorted(set(days)))
-    return F.expr(f"{date} IN ({dates})" if dates else "false")
+def covers_days(date: str, days: Iterable[int]) -> Column:
+    """A filter on a date column that passes ``days``, counted from 1970, or their whole span if they are many.
+
+    It is made of constants, so it reaches the scan.
+    """
+    dates = [f"date_from_unix_date({day})" for day in sorted(set(days))]
+    if len(dates) > MAX_LISTED_DAYS:
+        return F.expr(f"{date} BETWEEN {dates[0]} AND {dates[-1]}")
+    return F.expr(f"{date} IN ({', '.join(dates)})" if dates else "false")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyweave.functions.dates import is_on_days
+from keyweave.functions.dates import covers_days
 from keyweave.incremental.batches import days_in
 from keyweave.operators.prices import DAY, QUOTE_COLUMNS, TIME_ORDER, finite_quotes, positive_quotes
 from keyweave.operators.series import moving_aggregates, moving_average, require_frame_size
@@ -79,7 +79,7 @@ class MovingMeans:
         self._size = size
         schema = "quote_id bigint, company string, trade_date date, price double, mean double"
         self._means = StoredTable(spark, f"{path}/means", schema, newest_wins(QUOTE_COLUMNS), sort_by=["trade_date"])
-        self._days = StoredTable(spark, f"{path}/days", "company string, trade_date date", DataFrame.distinct)
+        self._days = StoredTable(spark, f"{path}/days", "company string, trade_date date", _distinct_days)
         self._near_days, self._stretches = LoopState("near-days"), LoopState("stretches")
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
@@ -87,7 +87,7 @@ class MovingMeans:
         if self._means.has_batch(batch_id):
             return
         arrived = finite_quotes(batch)
-        self._days.merge(arrived.select(*DAY).distinct(), batch_id)
+        self._days.merge(_distinct_days(arrived), batch_id)
         if self._means.batch_ids():
             means = self._affected_means(arrived, self._stored_near(batch_id))
         else:
@@ -101,7 +101,7 @@ class MovingMeans:
     def revisions(self, batch_id: str) -> DataFrame:
         """``(quote_id, company, old_mean, new_mean)`` for the rows that a batch inserted or revised."""
         written = self._means.read_batch(batch_id).withColumnRenamed("mean", "new_mean")
-        is_near = is_on_days("trade_date", days_in(written, "trade_date"))
+        is_near = covers_days("trade_date", days_in(written, "trade_date"))
         earlier = self._means.read(lambda rows: rows.where(is_near).join(written, "quote_id", "left_semi"), batch_id)
         compared = written.join(earlier.selectExpr("quote_id", "mean AS old_mean"), "quote_id", "left")
         return compared.select("quote_id", "company", "old_mean", "new_mean")
@@ -124,5 +124,9 @@ class MovingMeans:
             .where("is_near AND is_stored")
             .select(*DAY)
         )
-        stored = self._means.read_uncombined().where(is_on_days("trade_date", days_in(near, "trade_date")))
+        stored = self._means.read_uncombined().where(covers_days("trade_date", days_in(near, "trade_date")))
         return stored.join(near, DAY, "left_semi").select(*QUOTE_COLUMNS)
+
+
+def _distinct_days(rows: DataFrame) -> DataFrame:
+    return rows.select(*DAY).distinct()

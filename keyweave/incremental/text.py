@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyweave.functions.dates import is_on_days, utc_date
+from keyweave.functions.dates import covers_days, utc_date
 from keyweave.incremental.batches import days_in
 from keyweave.operators.keyed import with_share
 from keyweave.operators.text import PAIR, bigram_counts, rising_bigrams
@@ -64,8 +64,8 @@ class TrendingBigrams:
         self._counts.merge(bigram_counts(dated, by=["written_date"]), batch_id)
 
         days = days_in(self._counts.read_batch(batch_id), "written_date")
-        is_revised = is_on_days("written_date", (day + ahead for day in days for ahead in (0, 1)))
-        is_needed = is_on_days("written_date", (day + ahead for day in days for ahead in (-1, 0, 1)))
+        is_revised = covers_days("written_date", (day + ahead for day in days for ahead in (0, 1)))
+        is_needed = covers_days("written_date", (day + ahead for day in days for ahead in (-1, 0, 1)))
         revised = rising_bigrams(self._counts.read_uncombined().where(is_needed), self._n).where(is_revised)
         self._boards.replace(self._boards.read().where(~is_revised).unionByName(revised), batch_id)
 

@@ -1,11 +1,13 @@
 """Stored results under the worst treatment: rows in random order, repeated batches, and stops half-way."""
 
 import random
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from keyweave.functions import dates
 from keyweave.incremental.batches import by_arrival, by_file
 from keyweave.incremental.prices import MovingMeans
 from keyweave.incremental.text import BigramCounts
@@ -95,6 +97,26 @@ def test_wider_moving_means_are_revised_too(spark, odd_tables, tmp_path):
     assert_rows(means.read(), afresh.drop("price"))
 
 
+def test_a_batch_reads_only_the_stored_days_that_border_on_it(spark, tmp_path):
+    def quotes(company: str, days: list[int]):
+        rows = spark.createDataFrame([(company, float(day)) for day in days], "company string, price double")
+        return rows.selectExpr("*", "xxhash64(*) AS quote_id", "date_from_unix_date(int(price)) AS trade_date")
+
+    means = MovingMeans(spark, str(tmp_path))
+    means.apply(quotes("steady", list(range(400))).union(quotes("halted", [9, 10, 300, 301])), "history")
+    with patch("keyweave.incremental.prices.covers_days", wraps=dates.covers_days) as scan_filter:
+        means.apply(quotes("steady", [400]).union(quotes("halted", [100])), "news")
+    assert sorted(scan_filter.call_args.args[1]) == [10, 300, 399]
+    revised = [("steady", None, 399.5), ("halted", None, 55.0), ("halted", 155.0, 200.0)]
+    assert_rows(means.revisions("news").drop("quote_id"), revised)
+
+
+def test_a_batch_with_too_many_days_to_list_revises_their_whole_span(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(dates, "MAX_LISTED_DAYS", 1)
+    result = streams.stream_trending_bigrams(spark, odd_tables)
+    assert_matches_sql(result, odd_tables, streams.STREAM_TRENDING_BIGRAMS_SQL)
+
+
 def test_batches_hold_every_row_once_and_follow_the_arrival(spark, odd_tables):
     records = read_table(spark, odd_tables, "friend_edges")
     batches = [rows_of(batch) for batch in by_arrival(records, "made_at")]
