@@ -43,13 +43,13 @@ def test_a_hot_series_is_spread(half_on_one_key):
 
 
 def test_the_search_among_thousands_of_slices_stays_short_enough_to_compile(half_on_one_key, configure, capsys):
-    configure({"spark.sql.shuffle.partitions": 20_000, "spark.sql.adaptive.enabled": False, HOT_GROUP_ROWS.key: 1})
+    configure({"spark.sql.shuffle.partitions": 20_000, HOT_GROUP_ROWS.key: 1})
     people = half_on_one_key.selectExpr("string(key) AS sex", "id % 90 AS age", "string(id % 7) AS name", "id")
     groups = SlicedGroups(people, ["sex"], [descending("age"), "name", "id"])
+    configure({"spark.sql.shuffle.partitions": 8, "spark.sql.adaptive.enabled": False})
     groups.rows().explain("codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out))) < 8000
 
-    configure({"spark.sql.shuffle.partitions": 8})
     expected = people.selectExpr("*", "row_number() OVER (PARTITION BY sex ORDER BY age DESC, name, id)")
     assert_rows(groups.finish(groups.rows(), "pos"), expected)
 
