@@ -42,9 +42,11 @@ def test_a_hot_series_is_spread(half_on_one_key):
     assert largest_task_share(groups.finish(groups.rows(), "pos")) < 0.25
 
 
-def test_the_search_among_thousands_of_slices_stays_short_enough_to_compile(half_on_one_key, configure, capsys):
+def test_the_search_among_thousands_of_slices_stays_short_enough_to_compile(spark, configure, capsys):
     configure({"spark.sql.shuffle.partitions": 20_000, HOT_GROUP_ROWS.key: 1})
-    people = half_on_one_key.selectExpr("string(key) AS sex", "id % 90 AS age", "string(id % 7) AS name", "id")
+    people = spark.range(40_000).selectExpr(
+        "string(if(id % 2 = 0, -1, id % 1000)) AS sex", "id % 90 AS age", "string(id % 7) AS name", "id"
+    )
     groups = SlicedGroups(people, ["sex"], [descending("age"), "name", "id"])
     configure({"spark.sql.shuffle.partitions": 8, "spark.sql.adaptive.enabled": False})
     groups.rows().explain("codegen")
