@@ -4,9 +4,9 @@ All orders put nulls last. End an order with a column that tells rows apart if t
 ties must be repeatable.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyweave.functions.ordering import Order, descending, sort_columns
@@ -41,6 +41,15 @@ def number_rows(
     return groups.finish(groups.rows(), pos)
 
 
+def running_totals(df: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add, under its name, each amount's sum from the start of the row's group through the row.
+
+    Large groups are summed by many tasks. No amount may be null.
+    """
+    groups = SlicedGroups(df, keys, order)
+    return groups.finish(groups.with_running_totals(groups.rows(), amounts))
+
+
 def secondary_sort(
     df: DataFrame,
     keys: Sequence[str],

@@ -11,6 +11,9 @@ from keyweave.plans.settings import HOT_GROUP_ROWS, SHUFFLE_PARTITIONS, TILE_ROW
 # other key is processed whole; being smaller than all of these, it is a tiny share of the work.
 MAX_HOT_KEYS = 100_000
 
+# Together with the key, these name a tile: the two pieces of the key's rows that meet in it.
+TILE = ["_first", "_second"]
+
 
 def _hottest(groups: DataFrame, keys: Sequence[str], load: Column, above: int) -> DataFrame:
     return F.broadcast(groups.where(load > above).orderBy(load.desc(), *keys).limit(MAX_HOT_KEYS))
@@ -46,6 +49,22 @@ def lookup(df: DataFrame, table: DataFrame, on: str | Sequence[str], how: str =
     return df.join(fence(table), on if isinstance(on, str) else list(on), how)
 
 
+def salted_lookup(df: DataFrame, table: DataFrame, key: str, rows: str) -> DataFrame:
+    """Left-join to a table of one narrow row per key, whose column ``rows`` counts the key's rows in ``df``.
+
+    The table rows of hot keys are broadcast, which frees the rows that have those keys, or none, to
+    scatter over all tasks. ``table`` is read twice.
+    """
+    values = F.struct(*[name for name in table.columns if name != key])
+    entries = table.select(key, values.alias("_hot"))
+    hot = _hottest(entries, [key], F.col("_hot")[rows], HOT_GROUP_ROWS.get(df.sparkSession))
+    salt = F.when(F.isnull("_hot") & F.isnotnull(key), F.xxhash64(key)).otherwise(F.xxhash64(*df.columns))
+    salted = df.join(hot, key, "left").withColumn("_salt", salt)
+    cold = table.select(key, F.xxhash64(key).alias("_salt"), values.alias("_cold"))
+    joined = salted.join(cold, [key, "_salt"], "left")
+    return joined.withColumn("_found", F.coalesce("_hot", "_cold")).select(*df.columns, "_found.*")
+
+
 def with_group_total(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Add the sum of ``column`` over each row's group. Keys must not be null.
 
@@ -59,24 +78,33 @@ def with_group_total(df: DataFrame, keys: Sequence[str], column: str, name: str)
     return marked.select(*df.columns, F.coalesce("_total", F.sum(column).over(piece)).alias(name))
 
 
-def tiled_pairs(df: DataFrame, key: str, member: str) -> DataFrame:
-    """``(key, members, a, b)``: every two of a key's ``members`` as ``a < b``, cut into tiles as in ``tiled_join``.
+def deal_into_tiles(df: DataFrame, key: str, tile_rows: int) -> DataFrame:
+    """Copy and partition the rows so that every two of a key meet in a ``TILE`` of bounded size.
 
-    Only for results that consist of all these pairs. The rows of ``df`` must be distinct.
+    A key with more than ``tile_rows`` rows is cut into pieces, and each two pieces form a tile.
+    ``_own`` is a row's piece, and ``_rows`` its key's size if the key is cut.
     """
-    spark = df.sparkSession
-    tile_rows = TILE_ROWS.get(spark)
     sizes = df.groupBy(key).agg(F.expr("count(*) AS _rows"))
     hot = _hottest(sizes, [key], F.col("_rows"), tile_rows)
     pieces = _pieces("_rows", tile_rows)
-    tiles = (
+    return (
         df.join(hot, key, "left")
         .withColumns({"_own": _piece_of_row(df, pieces), "_pieces": pieces})
         .selectExpr("*", "explode(sequence(0, _pieces - 1)) AS _other")
-        .selectExpr(key, member, "_rows", "_own", "least(_own, _other) AS _first", "greatest(_own, _other) AS _second")
-        .repartition(SHUFFLE_PARTITIONS.get(spark), key, "_first", "_second")
-        .groupBy(key, "_rows", "_first", "_second")
-        .agg(*[F.expr(f"collect_list(if(_own = {side}, {member}, NULL)) AS {side}s") for side in ("_first", "_second")])
+        .selectExpr(*df.columns, "_rows", "_own", "least(_own, _other) AS _first", "greatest(_own, _other) AS _second")
+        .repartition(SHUFFLE_PARTITIONS.get(df.sparkSession), key, *TILE)
+    )
+
+
+def tiled_pairs(df: DataFrame, key: str, member: str) -> DataFrame:
+    """``(key, members, a, b)``: every two of a key's ``members`` as ``a < b``, cut into tiles as in ``tiled_join``.
+
+    Only for results that consist of all these pairs. The rows of ``df`` must be distinct.
+    """
+    tiles = (
+        deal_into_tiles(df, key, TILE_ROWS.get(df.sparkSession))
+        .groupBy(key, "_rows", *TILE)
+        .agg(*[F.expr(f"collect_list(if(_own = {side}, {member}, NULL)) AS {side}s") for side in TILE])
     )
     return (
         tiles.selectExpr("*", "nvl(_rows, size(_firsts)) AS members", "explode(_firsts) AS _x")
@@ -86,31 +114,36 @@ def tiled_pairs(df: DataFrame, key: str, member: str) -> DataFrame:
     )
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner join in which a key may have many rows on both sides.
+def deal_sides_into_tiles(left: DataFrame, right: DataFrame, key: str, tile_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Copy and partition both sides so that each left row meets each right row of its key in exactly one ``TILE``.
 
-    A key with 30,000 rows a side is a small input, so no skew handling notices it, yet it yields
-    a billion rows. Its product is cut into tiles of bounded size that go to different tasks. The
-    partition count is fixed, because merging partitions by their input size would undo that.
+    The partition count is fixed, because merging partitions by their input size would undo the tiling.
     """
-    spark = left.sparkSession
-    tile_rows, partitions = TILE_ROWS.get(spark), SHUFFLE_PARTITIONS.get(spark)
+    partitions = SHUFFLE_PARTITIONS.get(left.sparkSession)
     sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
     sizes = sides.groupBy(key).agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
     hot = _hottest(sizes.where(f"greatest(_left, _right) > {tile_rows}"), [key], F.expr("double(_left) * _right"), 0)
 
-    def to_tiles(df: DataFrame, own: str, other: str) -> DataFrame:
+    def to_tiles(df: DataFrame, own_rows: str, other_rows: str, own: str, other: str) -> DataFrame:
         """Send each row to the tiles that pair its own piece with every piece of the other side."""
         return (
             df.join(hot, key, "left")
             .select(
                 *df.columns,
-                _piece_of_row(df, _pieces(own, tile_rows)).alias(f"{own}_piece"),
-                F.explode(F.sequence(F.lit(0), _pieces(other, tile_rows) - 1)).alias(f"{other}_piece"),
+                _piece_of_row(df, _pieces(own_rows, tile_rows)).alias(own),
+                F.explode(F.sequence(F.lit(0), _pieces(other_rows, tile_rows) - 1)).alias(other),
             )
-            .repartition(partitions, *tile)
+            .repartition(partitions, key, *TILE)
         )
 
-    tile = [key, "_left_piece", "_right_piece"]
-    joined = to_tiles(left, "_left", "_right").hint("merge").join(to_tiles(right, "_right", "_left"), tile)
-    return joined.drop(*tile[1:])
+    return to_tiles(left, "_left", "_right", *TILE), to_tiles(right, "_right", "_left", *reversed(TILE))
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner join in which a key may have many rows on both sides.
+
+    A key with 30,000 rows a side is a small input, so no skew handling notices it, yet it yields
+    a billion rows. Its product is cut into tiles of bounded size that go to different tasks.
+    """
+    left, right = deal_sides_into_tiles(left, right, key, TILE_ROWS.get(left.sparkSession))
+    return left.hint("merge").join(right, [key, *TILE]).drop(*TILE)

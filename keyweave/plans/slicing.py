@@ -10,10 +10,10 @@ consecutive stretches of its order, and the window runs per slice. The cuts come
 The sample only balances the load; every sample gives the same result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -110,13 +110,20 @@ class SlicedGroups:
         """Drop the borrowed rows and helper columns. ``pos`` names a column of places from 1."""
         rows = rows.where(f"NOT {BORROWED}")
         if pos:
-            rows = rows.withColumn(pos, F.row_number().over(self.window).cast("bigint"))
-        if pos and self.is_cut:
-            earlier = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-            sizes = self.cut_rows().groupBy(*self.partition).agg(F.count("*").alias("_rows"))
-            offsets = sizes.select(*self.partition, F.sum("_rows").over(earlier).alias("_offset"))
-            rows = self.with_slice_values(rows, offsets).withColumn(pos, F.col(pos) + F.coalesce("_offset", F.lit(0)))
-        return rows.drop(SLICE, BORROWED, "_offset")
+            rows = self.with_running_totals(rows, {pos: F.lit(1)})
+        return rows.drop(SLICE, BORROWED)
+
+    def with_running_totals(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+        """Add each amount's sum from the start of the group through the row. No row may be borrowed."""
+        so_far = self.window.rowsBetween(Window.unboundedPreceding, 0)
+        rows = rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        if not self.is_cut:
+            return rows
+        earlier = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        sums = self.cut_rows().groupBy(*self.partition).agg(*[F.sum(a).alias(name) for name, a in amounts.items()])
+        before = F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts]).alias("_before")
+        totals = {name: F.col(name) + F.coalesce(F.col("_before")[name], F.lit(0)) for name in amounts}
+        return self.with_slice_values(rows, sums.select(*self.partition, before)).withColumns(totals).drop("_before")
 
     def _gather(self, rows: DataFrame) -> DataFrame:
         if not self.keys:

@@ -14,6 +14,10 @@ class Folder:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its file system, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._files.exists(self._path)
