@@ -12,7 +12,9 @@ MAX_LISTED_DAYS = 500
 
 def utc_date(instant: Column | str) -> Column:
     """The date in UTC on which a timestamp falls."""
-    days = F.floor(F.unix_micros(instant) / MICROS_PER_DAY)
+    # Divided as a double, the last microseconds of a far-off day would round up to the next.
+    micros, day = F.unix_micros(instant), F.lit(MICROS_PER_DAY)
+    days = F.call_function("div", micros - F.pmod(micros, day), day)
     return F.date_from_unix_date(days.cast("int"))
 
 
