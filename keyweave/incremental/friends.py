@@ -1,10 +1,12 @@
 """Stored results over a friend network that keeps changing."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyweave.functions.sets import collect_distinct, collect_sorted, set_size
-from keyweave.operators.graph.edges import ARC, PAIR, both_directions, friendships, with_pair
+from keyweave.operators.graph.edges import ARC, PAIR, both_directions, friendships, usable_changes
 from keyweave.operators.graph.suggestions import SUGGESTION, suggestion_counts
 from keyweave.operators.graph.triangles import shared_friends, triangle_sides, with_unshared
 from keyweave.plans.scratch import LoopState
@@ -18,37 +20,38 @@ class Friendships:
     """The friendships left by changes ``(change_id, user_id, friend_id, change_kind, changed_at)``.
 
     A pair's last change by time decides, whenever it arrives. A removal stays in the table as a
-    marker, so that an older addition that comes late cannot undo it.
+    marker, so that an older addition that comes late cannot undo it. Each pair is stored from both
+    sides and bucketed by user, so a batch reads only the buckets of the users whom it names.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "a bigint, b bigint, changed_at timestamp, change_id bigint, are_friends boolean"
-        self._table = StoredTable(spark, path, schema, _last_change_of_pair)
+        schema = "id bigint, friend bigint, changed_at timestamp, change_id bigint, are_friends boolean"
+        self._table = StoredTable(spark, path, schema, partial(_last_change, keys=ARC), bucket_by="id")
 
     def start(self, records: DataFrame) -> None:
         """Store the friendships ``(user_id, friend_id)`` that precede all changes."""
         unchanged = ["CAST(NULL AS timestamp) AS changed_at", "bigint(NULL) AS change_id", "true AS are_friends"]
-        self._table.merge(friendships(records).selectExpr(*PAIR, *unchanged), START)
+        self._table.merge(both_directions(friendships(records)).selectExpr(*ARC, *unchanged), START)
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         """Merge a batch of changes. Those without a pair, a time or a kind ``add`` or ``remove`` are ignored."""
-        changes = with_pair(batch).where("changed_at IS NOT NULL AND change_kind IN ('add', 'remove')")
-        self._table.merge(_last_change_of_pair(changes.selectExpr("*", "change_kind = 'add' AS are_friends")), batch_id)
+        changes = usable_changes(batch).selectExpr("*", "change_kind = 'add' AS are_friends")
+        self._table.merge(both_directions(_last_change(changes, PAIR)), batch_id)
 
     def read(self) -> DataFrame:
         """``(a, b, change_id)``: the present friendships, with the deciding change if there was one."""
-        return self._table.read().where("are_friends").select(*PAIR, "change_id")
+        present = self._table.read(lambda arcs: arcs.where("id < friend")).where("are_friends")
+        return present.selectExpr("id AS a", "friend AS b", "change_id")
 
     def at_start(self) -> DataFrame:
         """The pairs that were stored by ``start``."""
-        return self._table.read_batch(START).select(*PAIR)
+        return self._table.read_batch(START).where("id < friend").select(*ARC).toDF(*PAIR)
 
     def arcs_around(self, batch_id: str) -> DataFrame:
         """``(id, friend, was, now)``: all friends, before or after a batch, of the users whom it names."""
         changes = self._table.read_batch(batch_id)
-        earlier = both_directions(self._table.read_uncombined(before=batch_id))
-        rows = _of_users_in(earlier, changes).withColumn("is_earlier", F.lit(True))
-        rows = rows.unionByName(both_directions(changes), allowMissingColumns=True)
+        earlier = _of_users_in(self._table.read_uncombined(before=batch_id, among=changes), changes)
+        rows = earlier.withColumn("is_earlier", F.lit(True)).unionByName(changes, allowMissingColumns=True)
         was = F.coalesce(F.max(F.when(F.col("is_earlier"), _change()))["are_friends"], F.lit(False))
         now = F.max(_change())["are_friends"]
         return rows.groupBy(*ARC).agg(was.alias("was"), now.alias("now")).where("was OR now")
@@ -59,12 +62,12 @@ def _change() -> Column:
     return F.struct("changed_at", "change_id", "are_friends")
 
 
-def _last_change_of_pair(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*PAIR).agg(F.max(_change()).alias("last")).select(*PAIR, "last.*")
+def _last_change(changes: DataFrame, keys: list[str]) -> DataFrame:
+    return changes.groupBy(*keys).agg(F.max(_change()).alias("last")).select(*keys, "last.*")
 
 
-def _of_users_in(arcs: DataFrame, pairs: DataFrame) -> DataFrame:
-    return lookup(arcs, pairs.selectExpr("explode(array(a, b)) AS id").distinct(), "id", "left_semi")
+def _of_users_in(arcs: DataFrame, named: DataFrame) -> DataFrame:
+    return lookup(arcs, named.select("id").distinct(), "id", "left_semi")
 
 
 class FriendSets:
@@ -100,21 +103,22 @@ class CommonFriends:
     """The common friends of every pair of friends, in a network that only grows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._pairs = StoredTable(spark, f"{path}/pairs", "a bigint, b bigint")
+        self._arcs = StoredTable(spark, f"{path}/arcs", "id bigint, friend bigint", bucket_by="id")
         self._common = StoredTable(spark, f"{path}/common", "a bigint, b bigint, common array<bigint>", _all_gains)
-        self._nearby = LoopState("nearby-arcs")
+        self._offered, self._nearby = LoopState("offered-arcs"), LoopState("nearby-arcs")
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         """Add friend records. Each triangle that they close gives its three pairs a common friend."""
         if self._common.has_batch(batch_id):
             return
-        offered = friendships(batch)
-        known = self._pairs.read().join(offered, PAIR, "left_semi")
-        self._pairs.merge(offered.join(known, PAIR, "left_anti"), batch_id)
-
-        new = self._pairs.read_batch(batch_id)
-        nearby = self._nearby.save(_of_users_in(both_directions(self._pairs.read()), new))
-        sides = triangle_sides(shared_friends(new, nearby).toDF("x", "y", "z"))
+        offered = self._offered.save(both_directions(friendships(batch)))
+        known = _of_users_in(self._arcs.read(before=batch_id, among=offered), offered)
+        rows = known.withColumn("is_new", F.lit(False)).union(offered.withColumn("is_new", F.lit(True)))
+        nearby = self._nearby.save(rows.groupBy(*ARC).agg(F.every("is_new").alias("is_new")))
+        self._arcs.merge(nearby.where("is_new"), batch_id)
+
+        new = nearby.where("is_new AND id < friend").select(*ARC).toDF(*PAIR)
+        sides = triangle_sides(shared_friends(new, nearby.select(*ARC)).toDF("x", "y", "z"))
         gains = with_unshared(new, sides).groupBy(*PAIR).agg(collect_distinct("via").alias("common"))
         self._common.merge(gains, batch_id)
 
@@ -131,13 +135,14 @@ def _all_gains(rows: DataFrame) -> DataFrame:
 class Suggestions:
     """The number of friends shared by every two users who are not friends.
 
-    A batch costs as much as the two-step paths that it opens or closes; the others are not listed again.
+    A batch costs as much as the two-step paths that it opens or closes; the others are not listed
+    again, and only the buckets that hold the ends of those paths are read.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._friendships = Friendships(spark, f"{path}/friendships")
         schema = "a bigint, b bigint, n bigint, previous_n bigint"
-        self._counts = StoredTable(spark, f"{path}/counts", schema, _newest_counts)
+        self._counts = StoredTable(spark, f"{path}/counts", schema, _newest_counts, bucket_by="a")
         self._nearby, self._shifts = LoopState("nearby-arcs"), LoopState("shifts")
 
     def start(self, records: DataFrame) -> None:
@@ -151,7 +156,7 @@ class Suggestions:
             return
         self._friendships.apply(batch, batch_id)
         shifts = self._shifts.save(_count_shifts(self._nearby.save(self._friendships.arcs_around(batch_id))))
-        stored = self._counts.read(lambda rows: rows.join(shifts, PAIR, "left_semi"))
+        stored = self._counts.read(lambda rows: rows.join(shifts, PAIR, "left_semi"), among=shifts)
         revised = shifts.join(stored.selectExpr(*PAIR, "n AS stored"), PAIR, "left").selectExpr(
             *PAIR, "if(are_friends, 0, nvl(stored, 0) + shift) AS n", "nvl(stored, 0) AS previous_n"
         )

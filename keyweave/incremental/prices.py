@@ -20,26 +20,40 @@ class PriceLoad:
         schema = "file_name string, company string, trade_date date, price double"
         self.prices = StoredTable(spark, f"{path}/prices", schema)
         self.quarantine = quarantine_table(spark, f"{path}/quarantine")
+        totals = "file_name string, accepted bigint, rejected bigint, first_date date, last_date date"
+        self._totals = StoredTable(spark, f"{path}/totals", totals, _totals_by_file)
+        self._parsed = LoopState("parsed-lines")
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
-        """Load a batch of lines."""
-        parsed = parse_series(batch)
+        """Load a batch of lines, and add what was stored of it to the totals of its files."""
+        if self._totals.has_batch(batch_id):
+            return
+        parsed = self._parsed.save(parse_series(batch))
         self.prices.merge(valid_lines(parsed), batch_id)
         self.quarantine.merge(malformed_lines(parsed), batch_id)
 
-    def read(self) -> DataFrame:
-        """``(file_name, accepted, rejected, first_date, last_date)``, counted from the stored rows.
-
-        A batch that has reached only the first of the two tables is left out until it is finished.
-        """
-        unfinished = min(set(self.prices.batch_ids()) - set(self.quarantine.batch_ids()), default=None)
-        lines = self.prices.read(before=unfinished).unionByName(self.quarantine.read(), allowMissingColumns=True)
-        return lines.groupBy("file_name").agg(
-            F.count("trade_date").alias("accepted"),
-            F.count("status").alias("rejected"),
-            F.min("trade_date").alias("first_date"),
-            F.max("trade_date").alias("last_date"),
+        accepted, rejected = (table.read_batch(batch_id) for table in (self.prices, self.quarantine))
+        lines = accepted.unionByName(rejected, allowMissingColumns=True).selectExpr(
+            "file_name",
+            "bigint(status IS NULL) AS accepted",
+            "bigint(status IS NOT NULL) AS rejected",
+            "trade_date AS first_date",
+            "trade_date AS last_date",
         )
+        self._totals.merge(_totals_by_file(lines), batch_id)
+
+    def read(self) -> DataFrame:
+        """``(file_name, accepted, rejected, first_date, last_date)`` over the finished batches. No line is read."""
+        return self._totals.read()
+
+
+def _totals_by_file(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("file_name").agg(
+        F.sum("accepted").alias("accepted"),
+        F.sum("rejected").alias("rejected"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
 
 
 class DailyCloses:
@@ -88,7 +102,7 @@ class MovingMeans:
             return
         arrived = finite_quotes(batch)
         self._days.merge(_distinct_days(arrived), batch_id)
-        if self._means.batch_ids():
+        if self._means.last_batch_id():
             means = self._affected_means(arrived, self._stored_near(batch_id))
         else:
             means = moving_average(arrived, ["company"], TIME_ORDER, "price", self._size, distinct=True)
@@ -114,8 +128,9 @@ class MovingMeans:
 
     def _stored_near(self, batch_id: str) -> DataFrame:
         """The stored quotes of the days with an arrival, and of enough days either side to fill a frame."""
-        earlier = self._days.read_uncombined(before=batch_id).withColumn("has_arrival", F.lit(False))
-        days = earlier.union(self._days.read_batch(batch_id).withColumn("has_arrival", F.lit(True)))
+        arrivals = self._days.read_batch(batch_id)
+        earlier = self._days.read_uncombined(before=batch_id).join(arrivals, "company", "left_semi")
+        days = earlier.withColumn("has_arrival", F.lit(False)).union(arrivals.withColumn("has_arrival", F.lit(True)))
         reach = Window.partitionBy("company").orderBy("trade_date").rowsBetween(1 - self._size, self._size - 1)
         near = self._near_days.save(
             days.groupBy(*DAY)

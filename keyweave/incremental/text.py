@@ -17,7 +17,7 @@ class BigramCounts:
 
     def __init__(self, spark: SparkSession, path: str):
         self._counts = StoredTable(spark, f"{path}/counts", "w1 string, w2 string, n bigint", counts_add_up(PAIR))
-        self._files = StoredTable(spark, f"{path}/files", "file_name string, batch_id string")
+        self._files = StoredTable(spark, f"{path}/files", "file_name string")
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         """Add the pairs in a batch of lines."""
@@ -26,14 +26,17 @@ class BigramCounts:
     def add_files(self, lines: DataFrame) -> None:
         """Add whole files ``(file_name, line)``. A file counts once, in whatever batches it is offered.
 
-        The files are noted first, under a new batch id. A note holds only once the counts have
-        that batch too, so the files of a stopped attempt can be offered again.
+        The files are noted first, under a new batch id. If the counts never get that batch, the
+        next call takes the note back, so the files of a stopped attempt can be offered again.
         """
+        last = self._files.last_batch_id()
+        if last and not self._counts.has_batch(last):
+            self._files.replace(self._files.read(before=last))
+        unseen = lines.select("file_name").distinct().join(self._files.read(), "file_name", "left_anti")
+        if last and unseen.isEmpty():
+            return
         batch_id = uuid.uuid4().hex
-        stopped = set(self._files.batch_ids()) - set(self._counts.batch_ids())
-        counted = self._files.read().where(~F.col("batch_id").isin(stopped))
-        unseen = lines.select("file_name").distinct().join(counted, "file_name", "left_anti")
-        self._files.merge(unseen.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        self._files.merge(unseen, batch_id)
         self.apply(lines.join(self._files.read_batch(batch_id), "file_name", "left_semi"), batch_id)
 
     def counts(self) -> DataFrame:

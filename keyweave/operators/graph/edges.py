@@ -21,6 +21,11 @@ def with_pair(records: DataFrame) -> DataFrame:
     return linking.selectExpr("least(user_id, friend_id) AS a", "greatest(user_id, friend_id) AS b", "*")
 
 
+def usable_changes(changes: DataFrame) -> DataFrame:
+    """The friendship changes that have a pair ``a``, ``b``, a time, and the kind ``add`` or ``remove``."""
+    return with_pair(changes).where("changed_at IS NOT NULL AND change_kind IN ('add', 'remove')")
+
+
 def friendships(records: DataFrame) -> DataFrame:
     """The pairs in which either user lists the other."""
     return with_pair(records).select(*PAIR).distinct()

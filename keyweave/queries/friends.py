@@ -19,7 +19,7 @@ PREDICTION_CUTOFF = datetime(2024, 6, 1, tzinfo=timezone.utc)
 ADDED_CTE = """
 added AS (
     SELECT DISTINCT least(user_id, friend_id) AS a, greatest(user_id, friend_id) AS b
-    FROM friend_changes WHERE user_id <> friend_id AND change_kind = 'add')"""
+    FROM friend_changes WHERE user_id <> friend_id AND changed_at IS NOT NULL AND change_kind = 'add')"""
 
 
 def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,7 +27,8 @@ def _records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _added(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return edges.friendships(read_table(spark, sf_dir, "friend_changes").where("change_kind = 'add'"))
+    changes = edges.usable_changes(read_table(spark, sf_dir, "friend_changes"))
+    return changes.where("change_kind = 'add'").select(*edges.PAIR).distinct()
 
 
 def undirected_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:

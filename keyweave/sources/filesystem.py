@@ -1,6 +1,7 @@
 """The few folder operations that the DataFrame API lacks, on any Hadoop file system."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -36,9 +37,34 @@ class Folder:
         """The bytes in all files at or below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def mark(self, name: str) -> None:
-        """Create an empty file inside, in one step. Fails if the name is taken."""
-        self._files.create(self._path_class(self._path, name), False).close()
+    def has(self, name: str) -> bool:
+        """Whether anything of this name lies inside."""
+        return self._files.exists(self._path_class(self._path, name))
+
+    def read(self, name: str) -> str | None:
+        """The text of a small file inside, or ``None`` if there is none."""
+        if not self.has(name):
+            return None
+        with closing(self._files.open(self._path_class(self._path, name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write(self, name: str, text: str) -> None:
+        """Create or overwrite a small file inside."""
+        with closing(self._files.create(self._path_class(self._path, name), True)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def mark(self, name: str, text: str = "") -> None:
+        """Make a small file appear inside, whole and in one step. Fails if the name is taken."""
+        draft = f".draft-{uuid.uuid4().hex}"
+        self.write(draft, text)
+        if self.has(name) or not self._files.rename(*[self._path_class(self._path, end) for end in (draft, name)]):
+            raise FileExistsError(f"{self.uri()}/{name} exists already")
+
+
+def require_new(spark: SparkSession, output: str) -> None:
+    """Refuse an output folder that exists, before any work is done for it."""
+    if Folder(spark, output).exists():
+        raise FileExistsError(f"the output folder {output} exists already")
 
 
 class OwnFolder(Folder):

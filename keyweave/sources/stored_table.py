@@ -1,52 +1,51 @@
 """A Parquet table that takes batches atomically and at most once.
 
-Every batch is written to a new folder under ``data/`` and then published by creating one empty
-file under ``commits/``. A stopped batch has no such file, so readers keep seeing the table as it
-was. Rows for the same key are combined when the table is read, which makes the cost of a batch
-depend on the batch and not on the table. Once the batches have grown large enough to be worth a
-rewrite of the table, they are compacted into one folder.
+Every batch is written to a new folder under ``data/`` and then published by one small numbered file
+under ``log/``, which names all folders that make up the table. A stopped batch has no such file, so
+readers keep seeing the table as it was. A file under ``batches/`` points from a batch's id to its
+commit. Nothing is ever listed, so a long history does not slow a batch down.
+
+Rows for the same key are combined when the table is read, which makes the cost of a batch depend
+on the batch and not on the table. Folders are compacted in tiers of size, so only few are live.
 
 There must be one writer at a time. Nothing is ever deleted: ``unused_folders`` tells a retention
 job what it may remove.
 """
 
+import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from itertools import takewhile
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from keyweave.sources.filesystem import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# Stored with every row: the number of the commit that wrote it.
-VERSION = "_version"
-# After every so many batches, the table is compacted if they add this share to its size, or are too many to list.
+# Stored with every row: the number of the commit that wrote it, and in a bucketed table its bucket.
+VERSION, BUCKET = "_version", "_bucket"
+BUCKETS = 4096
+# A scan skips whole pages, so those of a bucketed table are kept small.
+BUCKETED_PAGE_ROWS = 2000
+# Once more folders than this are live, one is rewritten with all later ones if they add this share to its size.
+# Each folder that stays is thus over four times as large as the next.
 COMPACT_AFTER = 16
 COMPACT_AT_SHARE = 0.25
-MAX_LIVE_BATCHES = 1000
 
 
 class _Commit(NamedTuple):
     version: int
-    is_snapshot: bool
-    folder: str
+    # The newest batch that the table holds. If the commit added it, its rows are in the last folder.
     batch_id: str
+    folders: list[str]
 
-    @classmethod
-    def from_name(cls, name: str) -> "_Commit":
-        version, kind, folder, batch_id = name.split(".", 3)
-        return cls(int(version), kind == "snapshot", folder, unquote(batch_id))
 
-    @property
-    def name(self) -> str:
-        kind = "snapshot" if self.is_snapshot else "changes"
-        return f"{self.version:010d}.{kind}.{self.folder}.{quote(self.batch_id, safe='')}"
+_NO_COMMIT = _Commit(-1, "", [])
 
 
 def newest_wins(keys: Sequence[str]) -> Transform:
@@ -71,6 +70,7 @@ class StoredTable:
     result if some of them were combined before. Without it, batches are simply appended.
     ``schema`` is needed only to read a table that has had no batch. Each file is ordered by
     ``sort_by``, so that a filter on those columns skips the row groups and pages it does not need.
+    With ``bucket_by`` it is first ordered by a hash of that column, for reading ``among`` a few values.
     """
 
     def __init__(
@@ -80,57 +80,63 @@ class StoredTable:
         schema: StructType | str | None = None,
         combine: Transform | None = None,
         sort_by: Sequence[str] = (),
+        bucket_by: str | None = None,
     ):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._combine = combine
-        self._sort_by = sort_by
-        self._log = Folder(spark, f"{path}/commits")
+        self._sort_by = [BUCKET, *sort_by] if bucket_by else sort_by
+        self._bucket_by = bucket_by
+        self._log, self._pointers = Folder(spark, f"{path}/log"), Folder(spark, f"{path}/batches")
+        self._last_seen = _NO_COMMIT
 
     def batch_ids(self) -> list[str]:
-        """The ids of all batches in the table, oldest first."""
-        return [commit.batch_id for commit in self._commits() if commit.batch_id]
+        """The ids of all batches in the table, oldest first. This reads the whole log."""
+        ids = (self._commit_at(version).batch_id for version in range(self._latest().version + 1))
+        return list(dict.fromkeys(filter(None, ids)))
+
+    def last_batch_id(self) -> str:
+        """The id of the newest batch; empty if there is none."""
+        return self._latest().batch_id
 
     def has_batch(self, batch_id: str) -> bool:
         """Whether that batch is in the table."""
-        return batch_id in self.batch_ids()
+        return self._commit_of(batch_id) is not _NO_COMMIT
 
-    def read(self, narrow: Transform | None = None, before: str | None = None) -> DataFrame:
+    def read(
+        self, narrow: Transform | None = None, before: str | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a batch.
 
-        ``narrow`` picks whole keys early, so that only those are combined.
+        ``narrow`` picks whole keys early, so that only those are combined. With ``among``, only the
+        buckets of its ``bucket_by`` values are read.
         """
-        commits = self._live_commits(before)
-        rows = self._scan(commits)
-        if narrow:
-            rows = narrow(rows)
-        if self._combine and not all(commit.is_snapshot for commit in commits):
-            rows = self._combine(rows)
+        rows = self._scan(self._folders(before), among)
+        for step in filter(None, (narrow, self._combine)):
+            rows = step(rows)
         return rows.select(*self._schema.names) if self._schema else rows.drop(VERSION)
 
-    def read_uncombined(self, before: str | None = None) -> DataFrame:
+    def read_uncombined(self, before: str | None = None, among: DataFrame | None = None) -> DataFrame:
         """The stored rows without a shuffle, possibly with several rows for the same key."""
-        return self._scan(self._live_commits(before)).drop(VERSION)
+        return self._scan(self._folders(before), among).drop(VERSION)
 
     def read_batch(self, batch_id: str) -> DataFrame:
         """The rows that one batch brought."""
-        return self._scan([commit for commit in self._commits() if commit.batch_id == batch_id]).drop(VERSION)
+        return self._scan(self._commit_of(batch_id).folders[-1:]).drop(VERSION)
 
     def merge(self, rows: DataFrame, batch_id: str) -> None:
         """Merge a batch of rows in, unless the table has that batch already."""
         if not batch_id:
             raise ValueError("a batch needs an id")
-        if self.has_batch(batch_id):
-            return
-        self._commit(rows, batch_id, is_snapshot=False)
-        if self._combine and self._needs_compaction():
-            self.compact()
+        if not self.has_batch(batch_id):
+            self._commit(rows, batch_id, kept=self._folders())
+            self._compact_tiers()
 
     def replace(self, rows: DataFrame, batch_id: str = "") -> None:
         """Make ``rows`` the whole content, unless the table has that batch already."""
         if not self.has_batch(batch_id):
-            self._commit(rows, batch_id, is_snapshot=True)
+            self._commit(rows, batch_id, kept=[])
 
     def compact(self) -> None:
         """Rewrite the current rows into one folder."""
@@ -138,46 +144,88 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Data folders that are superseded or were never published. Ask only after a batch has finished."""
-        live = {commit.folder for commit in self._live_commits()}
-        data = f"{self._path}/data"
-        return [f"{data}/{name}" for name in Folder(self._spark, data).names() if name not in live]
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit.from_name(name) for name in self._log.names()]
-
-    def _live_commits(self, before: str | None = None) -> list[_Commit]:
-        commits = list(takewhile(lambda commit: commit.batch_id != before, self._commits()))
-        start = max((place for place, commit in enumerate(commits) if commit.is_snapshot), default=0)
-        return commits[start:]
-
-    def _needs_compaction(self) -> bool:
-        base, *later = self._live_commits()
-        if not later or len(later) % COMPACT_AFTER:
-            return False
-        base_bytes, *later_bytes = [Folder(self._spark, self._data_path(commit)).size() for commit in (base, *later)]
-        return sum(later_bytes) >= COMPACT_AT_SHARE * base_bytes or len(later) >= MAX_LIVE_BATCHES
-
-    def _data_path(self, commit: _Commit) -> str:
-        return f"{self._path}/data/{commit.folder}"
-
-    def _commit(self, rows: DataFrame, batch_id: str, is_snapshot: bool) -> None:
-        commit = _Commit(len(self._commits()), is_snapshot, uuid.uuid4().hex, batch_id)
-        columns = self._schema.names if self._schema else rows.columns
-        stamped = rows.select(*columns, F.lit(commit.version).cast("bigint").alias(VERSION))
-        if self._sort_by:
-            stamped = stamped.sortWithinPartitions(*self._sort_by)
-        stamped.write.parquet(self._data_path(commit))
-        if len(self._commits()) != commit.version:
-            raise FileExistsError(f"another job wrote to {self._path} meanwhile; offer the batch again")
-        self._log.mark(commit.name)
+        names = set(Folder(self._spark, f"{self._path}/data").names()) - set(self._folders())
+        return sorted(map(self._data_path, names))
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        folders = [self._data_path(commit) for commit in commits]
-        if not self._schema:
+    def _compact_tiers(self) -> None:
+        folders = self._folders()
+        if len(folders) <= COMPACT_AFTER:
+            return
+        sizes = [Folder(self._spark, self._data_path(folder)).size() for folder in folders]
+        outgrown = [place for place, size in enumerate(sizes) if sum(sizes[place + 1 :]) >= COMPACT_AT_SHARE * size]
+        if outgrown[:1] == [0]:
+            self.compact()
+        elif outgrown:
+            # These rows stay uncombined, because some may delete what an older folder holds.
+            self._commit(self._scan(folders[outgrown[0] :]), "", kept=folders[: outgrown[0]])
+
+    def _latest(self) -> _Commit:
+        """Commits are numbered without gaps, so doubling and halving the step finds the last."""
+        known, reach = self._last_seen.version, 1
+        while self._log.has(str(known + reach)):
+            reach *= 2
+        if reach > 1:
+            newer = bisect_left(range(1, reach), True, key=lambda ahead: not self._log.has(str(known + ahead)))
+            self._last_seen = self._commit_at(known + newer)
+        return self._last_seen
+
+    def _commit_at(self, version: int) -> _Commit:
+        if version == self._last_seen.version:
+            return self._last_seen
+        entry = self._log.read(str(version))
+        return _Commit(**json.loads(entry)) if entry else _NO_COMMIT
+
+    def _commit_of(self, batch_id: str) -> _Commit:
+        """A pointer is written before its commit, and counts only if that commit turned out to be the batch's."""
+        version = batch_id and self._pointers.read(_pointer_name(batch_id))
+        commit = self._commit_at(int(version)) if version else _NO_COMMIT
+        return commit if commit.batch_id == batch_id else _NO_COMMIT
+
+    def _folders(self, before: str | None = None) -> list[str]:
+        commit = self._commit_of(before or "")
+        return (self._latest() if commit is _NO_COMMIT else self._commit_at(commit.version - 1)).folders
+
+    def _data_path(self, folder: str) -> str:
+        return f"{self._path}/data/{folder}"
+
+    def _commit(self, rows: DataFrame, batch_id: str, kept: list[str]) -> None:
+        last, folder = self._latest(), uuid.uuid4().hex
+        commit = _Commit(last.version + 1, batch_id or last.batch_id, [*kept, folder])
+        version = F.col(VERSION) if VERSION in rows.columns else F.lit(commit.version).cast("bigint").alias(VERSION)
+        bucket = [self._bucket().alias(BUCKET)] if self._bucket_by else []
+        stamped = rows.select(*(self._schema.names if self._schema else rows.drop(VERSION).columns), version, *bucket)
+        writer = (stamped.sortWithinPartitions(*self._sort_by) if self._sort_by else stamped).write
+        if self._bucket_by:
+            writer = writer.option("parquet.page.row.count.limit", BUCKETED_PAGE_ROWS)
+        writer.parquet(self._data_path(folder))
+
+        if self._latest() != last:
+            raise FileExistsError(f"another job wrote to {self._path} meanwhile; offer the batch again")
+        if batch_id:
+            self._pointers.write(_pointer_name(batch_id), str(commit.version))
+        self._log.mark(str(commit.version), json.dumps(commit._asdict()))
+        self._last_seen = commit
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._bucket_by), F.lit(BUCKETS)).cast("int")
+
+    def _scan(self, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+        reader = self._spark.read
+        if self._schema:
+            fields = [*self._schema, StructField(VERSION, LongType())]
             if not folders:
-                raise FileNotFoundError(f"there is no stored table at {self._path}")
-            return self._spark.read.parquet(*folders)
-        schema = StructType([*self._schema, StructField(VERSION, LongType())])
-        if not folders:
-            return self._spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-        return self._spark.read.schema(schema).parquet(*folders)
+                nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+                return self._spark.range(0).select(*nulls).limit(0)
+            reader = reader.schema(StructType([*fields, StructField(BUCKET, IntegerType())]))
+        elif not folders:
+            raise FileNotFoundError(f"there is no stored table at {self._path}")
+        rows = reader.parquet(*map(self._data_path, folders))
+        if among is not None:
+            buckets = among.agg(F.collect_set(self._bucket())).first()[0]
+            # The filter is made of constants, so it reaches the scan.
+            rows = rows.where(f"{BUCKET} IN ({', '.join(map(str, sorted(buckets)))})" if buckets else "false")
+        return rows.drop(BUCKET)
+
+
+def _pointer_name(batch_id: str) -> str:
+    return f"id-{quote(batch_id, safe='')}"

@@ -16,10 +16,10 @@ def stop_before_commit(number: int):
     """Let the ``number``-th commit from now write its data, but fail before it is published."""
     mark, commits = Folder.mark, count(1)
 
-    def mark_or_stop(folder: Folder, name: str) -> None:
+    def mark_or_stop(folder: Folder, name: str, text: str) -> None:
         if next(commits) == number:
             raise Stopped
-        mark(folder, name)
+        mark(folder, name, text)
 
     with patch.object(Folder, "mark", mark_or_stop):
         yield

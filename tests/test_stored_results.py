@@ -20,13 +20,14 @@ from keyweave.sources.tables import read_table
 from keyweave.streaming.feeds import replay
 from keyweave.streaming.upkeep import catch_up
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.measure import rows_through, written_frames
 from tests.stops import Stopped, stop_before_commit
 
 FRESH_SUGGESTIONS_SQL = friends.SUGGESTIONS_REFRESH_SQL.rpartition("SELECT id,")[0] + "SELECT * FROM afresh"
 
 # For each kind of stored result: the SQL for its content, and the number of commits that a batch makes.
 KINDS = {
-    "price_load": (streams.STREAM_PRICE_LOAD_SQL, 2),
+    "price_load": (streams.STREAM_PRICE_LOAD_SQL, 3),
     "daily_closes": (prices.DAILY_CLOSE_UPSERT_SQL, 1),
     "moving_means": (streams.STREAM_MOVING_AVERAGE_SQL, 2),
     "age_boards": (streams.STREAM_TOP_N_SQL, 1),
@@ -111,6 +112,20 @@ def test_a_batch_reads_only_the_stored_days_that_border_on_it(spark, tmp_path):
     assert_rows(means.revisions("news").drop("quote_id"), revised)
 
 
+@pytest.mark.parametrize("kind", ["friend_sets", "common_friends", "suggestions"])
+def test_one_new_friendship_reads_a_small_share_of_a_large_store(spark, tmp_path, kind):
+    users, result = 400_000, stores.KINDS[kind].open(spark, str(tmp_path))
+    row = spark.range(users).selectExpr("id AS user_id", "id + 1 AS friend_id")
+    if kind in stores.STARTED_KINDS:
+        result.start(row)
+    else:
+        result.apply(row, "history")
+    change = ["5L AS user_id", "7L AS friend_id", "id AS change_id", "'add' AS change_kind", "now() AS changed_at"]
+    with written_frames() as steps:
+        result.apply(spark.range(1).selectExpr(*change), "news")
+    assert 0 < sum(rows_through(step, "Scan") for step in steps) < 0.1 * 2 * users
+
+
 def test_a_batch_with_too_many_days_to_list_revises_their_whole_span(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(dates, "MAX_LISTED_DAYS", 1)
     result = streams.stream_trending_bigrams(spark, odd_tables)
