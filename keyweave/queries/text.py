@@ -9,7 +9,7 @@ from keyweave.models import embeddings
 from keyweave.models.next_word import NextWordModel
 from keyweave.operators import text, text_sketches
 from keyweave.operators.centrality import page_rank
-from keyweave.operators.vectors import nearest_neighbours
+from keyweave.operators.similar_vectors import nearest_neighbours
 from keyweave.plans.scratch import scratch_path
 from keyweave.queries.inputs import WORD_PAIRS_CTE, WORDS_OF_LINE
 from keyweave.sources.tables import read_table
