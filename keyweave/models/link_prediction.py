@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyweave.functions.dates import MICROS_PER_DAY, utc_date
-from keyweave.operators.graph.edges import PAIR, both_directions, degrees, with_both_ends
-from keyweave.operators.graph.suggestions import paths
+from keyweave.operators.graph.edges import PAIR, both_directions, with_both_ends
 from keyweave.plans.scratch import materialize
+from keyweave.plans.skew import lookup, tiled_pairs
 
 # How many friends a pair shares, how much of those friends' attention it gets, and how busy the two are.
 FEATURES = ["ln(n)", "ln(attention)", "ln(degree_a) + ln(degree_b)"]
 # The share of the known friendships, oldest first, from which the model learns to predict the rest.
 EARLY_SHARE = 0.8
-# With fewer examples of either outcome, pairs are scored by their number of shared friends alone.
-MIN_EXAMPLES = 20
+# The prior is that the odds of a link rise with the shared friends. It weighs as much as this many examples.
+PRIOR_EXAMPLES = 20
+# A feature gets a weight only as far as the evidence for it exceeds this many standard errors.
+EVIDENCE = 3
 
 
 def predict_links(dated: DataFrame, cutoff: datetime) -> DataFrame:
@@ -28,30 +30,55 @@ def predict_links(dated: DataFrame, cutoff: datetime) -> DataFrame:
     then were linked by the cutoff. ``linked`` tells what happened afterwards, for evaluation.
     """
     dated = materialize(dated, "friendships")
-    past = dated.where(F.col("linked_at") < F.lit(cutoff))
+    is_past = F.col("linked_at") < F.lit(cutoff)
     # Taken over whole days, the exact percentile needs only one counter per day.
-    early_days = past.agg(F.percentile(F.unix_date(utc_date("linked_at")), EARLY_SHARE)).first()[0] or 0
-    examples = _open_pairs(past, F.timestamp_micros(F.lit(int(early_days * MICROS_PER_DAY))))
-    return _open_pairs(dated, F.lit(cutoff)).select(*PAIR, "n", "linked", _fit(examples).alias("score"))
+    early_days = dated.where(is_past).agg(F.percentile(F.unix_date(utc_date("linked_at")), EARLY_SHARE)).first()[0] or 0
+    is_early = F.col("linked_at") < F.timestamp_micros(F.lit(int(early_days * MICROS_PER_DAY)))
 
+    described = _describe_pairs(dated.where(is_past).select(*PAIR, is_early.alias("is_early")))
+    pairs = materialize(described.join(dated, PAIR, "left").where(~is_early.eqNullSafe(True)), "open-pairs")
+    was_linked = is_past.eqNullSafe(True)
+    score = _fit(pairs.where("early.n > 0").select("early.*", was_linked.alias("linked")))
+    still_open = pairs.where(~was_linked).select(*PAIR, "late.*", F.isnotnull("linked_at").alias("linked"))
+    return still_open.select(*PAIR, "n", "linked", score.alias("score"))
 
-def _open_pairs(dated: DataFrame, moment: Column) -> DataFrame:
-    """The suggestions at ``moment``, with what was known about them and whether they were ``linked`` later."""
-    arcs = both_directions(dated.where(F.col("linked_at") < moment).select(*PAIR))
-    shared = paths(arcs).groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum(1 / F.col("degree")).alias("attention"))
-    still_open = shared.join(dated, PAIR, "left").where(F.isnull("linked_at") | (F.col("linked_at") >= moment))
-    return with_both_ends(still_open, degrees(arcs)).withColumn("linked", F.isnotnull("linked_at"))
+
+def _describe_pairs(past: DataFrame) -> DataFrame:
+    """``(a, b, early, late)``: what the features are made of, at both moments, from one listing of the paths."""
+    arcs = both_directions(past)
+    users = arcs.groupBy("id").agg(F.count("*").alias("degree"), F.count_if("is_early").alias("early"))
+    # A step that was there early carries the degree that the user in the middle had then.
+    steps = lookup(arcs, users, "id").selectExpr("id", "(friend, if(is_early, early, NULL) AS early) AS step")
+    found = tiled_pairs(steps, "id", "step").selectExpr(
+        "a.friend AS a", "b.friend AS b", "members", "nvl2(b.early, a.early, NULL) AS early_members"
+    )
+    shared = found.groupBy(*PAIR).agg(
+        *[F.expr(f"(count({d}) AS n, sum(1 / {d}) AS attention) AS by_{d}") for d in ("members", "early_members")]
+    )
+    return with_both_ends(shared, users).selectExpr(
+        *PAIR,
+        "struct(by_early_members.*, early_a AS degree_a, early_b AS degree_b) AS early",
+        "struct(by_members.*, degree_a, degree_b) AS late",
+    )
 
 
 def _fit(examples: DataFrame) -> Column:
-    """The learned score, as an expression over the columns of ``_open_pairs``."""
+    """The learned score, as an expression over the columns that ``FEATURES`` use.
+
+    The same model is fitted to any number of examples. The lasso keeps weights at zero where
+    evidence is thin, and the prior fades as examples of both outcomes add up.
+    """
     # Examples that agree to one decimal are counted together, so the fit does not grow with the network.
     cell = F.array(*[F.round(F.expr(feature), 1) for feature in FEATURES]).alias("cell")
-    cells = materialize(examples.groupBy(cell, "linked").count(), "examples")
-    outcomes = dict(cells.groupBy("linked").sum("count").collect())
-    if min(outcomes.get(True, 0), outcomes.get(False, 0)) < MIN_EXAMPLES:
-        return F.expr("n / (n + 1)")
+    # One typical pair is imagined with each outcome, so that neither is ever missing.
+    imagined = examples.sparkSession.range(2, numPartitions=1).selectExpr("array(0D, -2D, 4D)", "id = 1", "1L")
+    cells = materialize(examples.groupBy(cell, "linked").count().union(imagined), "examples")
+    hits, total = cells.selectExpr("sum(if(linked, count, 0))", "sum(count)").first()
+    information = hits * (1 - hits / total)
+
     training = cells.withColumns({"features": array_to_vector(F.col("cell")), "label": F.expr("double(linked)")})
-    model = LogisticRegression(weightCol="count", regParam=1e-6, maxIter=50).fit(training)
+    penalty = EVIDENCE * information**0.5 / total
+    model = LogisticRegression(weightCol="count", regParam=penalty, elasticNetParam=1, maxIter=50).fit(training)
     terms = [float(weight) * F.expr(feature) for weight, feature in zip(model.coefficients, FEATURES)]
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    prior = PRIOR_EXAMPLES / (PRIOR_EXAMPLES + information) * F.ln("n")
+    return 1 / (1 + F.exp(-sum(terms, prior + model.intercept)))
