@@ -1,6 +1,6 @@
 """Whole jobs that take paths. The command line runs these.
 
 In the jobs on text files, ``pattern`` is a file, a folder or a glob. Malformed lines give no result
-row. They are stored in the table at ``quarantine`` if that is given, and with ``strict`` any one of
-them fails the job.
+row. They are stored in the table at ``quarantine``, or else counted in a warning, and with ``strict``
+any one of them fails the job. Every job reads and parses its text once.
 """

@@ -6,7 +6,7 @@ from keyweave.operators.graph import suggestions, triangles
 from keyweave.operators.graph.edges import friendships, listings, records_from_lists
 from keyweave.plans.scratch import materialize
 from keyweave.sources.formats import read_adjacency_int, read_adjacency_str
-from keyweave.sources.quarantine import screen
+from keyweave.sources.quarantine import screen_to_scratch
 
 
 def common_friends(
@@ -16,10 +16,11 @@ def common_friends(
 
     Returns ``(a, b, n, common)``. With ``directed``, a one-sided listing is not mirrored.
     """
-    records = _records(screen(read_adjacency_str(spark, pattern), quarantine, strict))
+    records = records_from_lists(screen_to_scratch(read_adjacency_str(spark, pattern), quarantine, strict))
+    # Stored, the distinct pairs are found once for all their uses, and Spark knows their size.
     if directed:
-        return triangles.common_friends_directed(listings(records))
-    return triangles.common_friends(friendships(records))
+        return triangles.common_friends_directed(materialize(listings(records), "arcs"))
+    return triangles.common_friends(materialize(friendships(records), "pairs"))
 
 
 def suggest_friends(
@@ -29,7 +30,7 @@ def suggest_friends(
 
     Returns ``(id, candidate, n, mutual)``. With ``directed``, a one-sided listing is not mirrored.
     """
-    records = _records(screen(read_adjacency_int(spark, pattern), quarantine, strict))
+    records = records_from_lists(screen_to_scratch(read_adjacency_int(spark, pattern), quarantine, strict))
     return suggestions.suggest_from_records(records, directed)
 
 
@@ -40,10 +41,5 @@ def suggestions_by_user(
 
     Returns ``(id, suggestions)``, also for users with nobody to suggest.
     """
-    records = _records(screen(read_adjacency_int(spark, pattern), quarantine, strict))
+    records = records_from_lists(screen_to_scratch(read_adjacency_int(spark, pattern), quarantine, strict))
     return suggestions.suggestions_by_user(records, directed)
-
-
-def _records(lists: DataFrame) -> DataFrame:
-    """The graph operators read their input in several places, and the text should be parsed only once."""
-    return materialize(records_from_lists(lists), "friend-records")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyweave.plans.scratch import materialize
 from keyweave.sources import formats
 from keyweave.sources.quarantine import screen
 from keyweave.sources.stored_table import StoredTable
@@ -20,10 +21,11 @@ def load(
     """Load the valid lines into a typed table, and the others into a quarantine table.
 
     The quarantine is ``<table>/quarantine`` unless given. Each table's content is replaced in one
-    step, so running again leaves the same rows. Returns every line with its ``status`` and fields.
+    step, so running again leaves the same rows. Returns every line with its ``status`` and fields,
+    as it was loaded, even if the files change afterwards.
     """
     quarantine = quarantine or f"{table}/quarantine"
-    parsed = READERS[line_format](spark, pattern)
+    parsed = materialize(READERS[line_format](spark, pattern), "parsed-lines")
     StoredTable(spark, table).replace(screen(parsed, quarantine, strict).drop("file_name", "line", "status"))
     return parsed.drop("file_name")
 

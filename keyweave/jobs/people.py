@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyweave.functions.ordering import descending
 from keyweave.operators import ranking
-from keyweave.plans.slicing import SlicedGroups
-from keyweave.sources.filesystem import Folder
+from keyweave.plans.scratch import materialize
+from keyweave.sources.filesystem import require_new
 from keyweave.sources.formats import read_people
 from keyweave.sources.lines import tuple_text, write_text
-from keyweave.sources.quarantine import screen, screen_to_scratch
+from keyweave.sources.quarantine import screen_to_scratch
 
 OUTPUT_FIELDS = ["sex", "name", "age"]
 
@@ -29,13 +29,12 @@ def secondary_sort(
     Returns ``(sex, pos, name, age, out_line)``, with each person's place within their sex.
     """
     ranking.require_partitions(files)
-    if Folder(spark, output).exists():
-        raise FileExistsError(f"the output folder {output} exists already")
+    require_new(spark, output)
     people = screen_to_scratch(read_people(spark, pattern), quarantine, strict)
-    groups = SlicedGroups(people, ["sex"], [descending("age"), "name", "serial"])
-    write_text(ranking.lay_out(groups, files, split_groups=split_groups), output, OUTPUT_FIELDS)
-    placed = groups.finish(groups.rows(), "pos")
-    return placed.select("sex", "pos", "name", "age", tuple_text(OUTPUT_FIELDS).alias("out_line"))
+    numbered = ranking.number_rows(people, ["sex"], [descending("age"), "name", "serial"])
+    placed = materialize(numbered.select("sex", "pos", "name", "age"), "placed-people")
+    write_text(ranking.lay_out_numbered(placed, ["sex"], "pos", files, split_groups), output, OUTPUT_FIELDS)
+    return placed.withColumn("out_line", tuple_text(OUTPUT_FIELDS))
 
 
 def top_n(
@@ -43,7 +42,7 @@ def top_n(
 ) -> DataFrame:
     """Report the ``n`` oldest people as ``(pos, name, age, sex)``; equal ages each take a place."""
     ranking.require_count(n)
-    people = screen(read_people(spark, pattern), quarantine, strict)
+    people = screen_to_scratch(read_people(spark, pattern), quarantine, strict)
     return ranking.top_n(people, "age", ["name", "sex"], n).select("pos", "name", "age", "sex")
 
 
@@ -52,5 +51,5 @@ def bottom_n_distinct(
 ) -> DataFrame:
     """Report one person for each of the ``n`` smallest ages as ``(pos, age, name, sex)``."""
     ranking.require_count(n)
-    people = screen(read_people(spark, pattern), quarantine, strict)
+    people = screen_to_scratch(read_people(spark, pattern), quarantine, strict)
     return ranking.bottom_n_distinct(people, "age", ["name", "sex"], n).select("pos", "age", "name", "sex")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyweave.functions.ordering import Order, descending, sort_columns
-from keyweave.plans.slicing import SLICE, SlicedGroups
+from keyweave.plans.slicing import SlicedGroups
 
 # Up to this rank Spark trims each group before the shuffle (its windowGroupLimitThreshold).
 MAX_TRIMMED_RANK = 1000
@@ -65,36 +65,38 @@ def secondary_sort(
     partitions are evenly sized ranges instead, and a large group runs on through consecutive
     files; use that where a group is too large for one file. ``pos`` names a column of places.
     """
-    return lay_out(SlicedGroups(df, keys, order, distinct), partitions, pos, split_groups)
+    require_partitions(partitions)
+    groups = SlicedGroups(df, keys, order, distinct)
+    if groups.is_cut and not split_groups:
+        numbered = groups.finish(groups.rows(), pos or "_pos")
+        return lay_out_numbered(numbered, keys, pos or "_pos", partitions).drop("_pos")
+    return _deal_and_sort(groups.finish(groups.rows(), pos), keys, order, partitions, split_groups)
 
 
-def lay_out(
-    groups: SlicedGroups, partitions: int | None = None, pos: str | None = None, split_groups: bool = False
+def lay_out_numbered(
+    df: DataFrame, keys: Sequence[str], pos: str, partitions: int | None = None, split_groups: bool = False
 ) -> DataFrame:
-    """``secondary_sort`` for groups that are measured already.
+    """``secondary_sort`` for rows that have their places within their groups already.
 
     A file has one writer, so a group that must lie in one file ends in one task. That task does
-    not sort it, though: a large group is sorted by many tasks and arrives packed in finished runs,
-    which only have to be lined up and unpacked.
+    not sort it, though: the rows arrive packed in finished runs, which only have to be lined up
+    and unpacked.
     """
     require_partitions(partitions)
+    if split_groups:
+        return _deal_and_sort(df, keys, [pos], partitions, split_groups)
+    packed = F.sort_array(F.collect_list(F.struct(pos, F.struct(*df.columns).alias("row"))))
+    runs = df.groupBy(*keys, F.expr(f"`{pos}` div {RUN_ROWS} AS _run")).agg(packed.alias("_packed"))
+    return _deal_and_sort(runs, keys, ["_run"], partitions, split_groups).select(F.inline("_packed.row"))
+
+
+def _deal_and_sort(
+    df: DataFrame, keys: Sequence[str], order: Order, partitions: int | None, split_groups: bool
+) -> DataFrame:
     count = [] if partitions is None else [partitions]
-    full_order = sort_columns([*groups.keys, *groups.order])
-    if split_groups or not groups.is_cut:
-        rows = groups.finish(groups.rows(), pos)
-        dealt = rows.repartitionByRange(*count, *full_order) if split_groups else rows.repartition(*count, *groups.keys)
-        return dealt.sortWithinPartitions(*full_order)
-
-    placed = groups.rows().withColumns({"_from": F.col(SLICE), "_place": F.row_number().over(groups.window)})
-    rows = groups.finish(placed, pos)
-    payload = F.struct(*[name for name in rows.columns if name not in ("_from", "_place")]).alias("row")
-    return (
-        rows.groupBy(*groups.keys, "_from", F.expr(f"_place div {RUN_ROWS} AS _run"))
-        .agg(F.sort_array(F.collect_list(F.struct("_place", payload))).alias("_packed"))
-        .repartition(*count, *groups.keys)
-        .sortWithinPartitions(*sort_columns([*groups.keys, "_from", "_run"]))
-        .select(F.inline("_packed.row"))
-    )
+    full_order = sort_columns([*keys, *order])
+    dealt = df.repartitionByRange(*count, *full_order) if split_groups else df.repartition(*count, *keys)
+    return dealt.sortWithinPartitions(*full_order)
 
 
 def series_sort(df: DataFrame, key: str, order: Order, distinct: bool = False, split_groups: bool = False) -> DataFrame:

@@ -70,15 +70,15 @@ READ_LINES_SQL = "SELECT line FROM text_lines WHERE line IS NOT NULL"
 
 
 def write_text(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Export the person records as lines ``(sex,name,age)``, and return what the files hold."""
+    """Export each person once as a line ``(sex,name,age)``, and return what the files hold."""
     output = scratch_path(spark, "people-export")
-    lines.write_text(read_table(spark, sf_dir, "people"), output, people.OUTPUT_FIELDS)
+    lines.write_text(read_table(spark, sf_dir, "people").distinct(), output, people.OUTPUT_FIELDS, _quarantine(spark))
     return lines.read_lines(spark, output).select("line")
 
 
-WRITE_TEXT_SQL = """
+WRITE_TEXT_SQL = r"""
 SELECT format('({},{},{})', coalesce(sex, 'null'), coalesce(name, 'null'), coalesce(age::TEXT, 'null')) AS line
-FROM people"""
+FROM (SELECT DISTINCT * FROM people) WHERE NOT regexp_matches(line, '[\r\n]')"""
 
 
 def read_people(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -15,16 +15,23 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.text(pattern).selectExpr("_metadata.file_path AS file_name", "value AS line")
 
 
-def write_lines(df: DataFrame, path: str, line: Column | str = "line") -> None:
-    """Write one file per partition to a new folder, keeping the order of the rows.
+def has_line_break(text: Column) -> Column:
+    """Whether a text would be read back as more than one line."""
+    return text.contains("\n") | text.contains("\r")
 
-    Reading the files gives the same lines, except that a null becomes an empty line and a line
-    break inside a value, which no line can hold, becomes a space.
+
+def write_lines(df: DataFrame, path: str) -> None:
+    """Write the column ``line`` to a new folder, one file per partition, keeping the order of the rows.
+
+    Reading the files gives the same lines, except that a null becomes an empty line. A value with
+    a line break, which no line can hold, fails the job.
     """
-    lines = df.select(F.regexp_replace(line, r"[\r\n]", " ").alias("line"))
+    line = F.col("line")
+    refusal = F.raise_error(F.concat(F.lit("no line can hold "), F.left(line, F.lit(200))))
+    lines = df.select(F.when(has_line_break(line), refusal).otherwise(line).alias("line"))
     # A reader strips one byte order mark from the start of a file, so a real one is doubled there.
     starts_file = F.monotonically_increasing_id() % _PARTITION_STRIDE == 0
-    prefix = F.when(starts_file & F.col("line").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+    prefix = F.when(starts_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
     lines.select(F.concat(prefix, "line")).write.option("maxRecordsPerFile", 0).text(path)
 
 
@@ -34,6 +41,13 @@ def tuple_text(columns: Sequence[str]) -> Column:
     return F.concat(F.lit("("), F.concat_ws(",", *values), F.lit(")"))
 
 
-def write_text(df: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Write each row as a line ``(v1,v2,...)``: one file per partition, in row order."""
-    write_lines(df, path, tuple_text(columns))
+def write_text(df: DataFrame, path: str, columns: Sequence[str], quarantine: str | None = None) -> None:
+    """Write each row as a line ``(v1,v2,...)``: one file per partition, in row order.
+
+    Rows with a line break go, unchanged, to a new Parquet folder ``quarantine``, or else fail the job.
+    """
+    line = tuple_text(columns)
+    if quarantine:
+        df.where(has_line_break(line)).write.parquet(quarantine)
+        df = df.where(~has_line_break(line))
+    write_lines(df.select(line.alias("line")), path)

@@ -1,5 +1,7 @@
 """What happens to lines that do not parse."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from keyweave.plans.scratch import materialize_with_serial
 from keyweave.sources.formats import OK
 from keyweave.sources.stored_table import StoredTable
 
+_log = logging.getLogger(__name__)
+
 
 class MalformedInputError(ValueError):
     """A strict job met a line that it cannot parse."""
@@ -37,23 +41,27 @@ def fault_report(parsed: DataFrame) -> DataFrame:
 
 
 def screen(parsed: DataFrame, quarantine: str | None = None, strict: bool = False) -> DataFrame:
-    """Set the malformed lines aside and return the valid ones.
+    """Set the malformed lines aside and return the valid ones. ``parsed`` is read for each, so store it first.
 
-    The malformed lines become the content of the table at ``quarantine``, if that is given. With
-    ``strict``, any such line then raises ``MalformedInputError``.
+    The malformed lines become the content of the table at ``quarantine``. Without one, a warning
+    gives their number and an example. With ``strict``, any such line raises ``MalformedInputError``.
     """
     rejected = malformed_lines(parsed)
     if quarantine:
-        table = quarantine_table(parsed.sparkSession, quarantine)
-        table.replace(rejected)
-        rejected = table.read() if strict else rejected
-    if strict and (example := rejected.first()):
-        raise MalformedInputError(f"{example.status} in {example.file_name}: {example.line!r:.200}")
+        quarantine_table(parsed.sparkSession, quarantine).replace(rejected)
+    if strict or not quarantine:
+        count, example = rejected.agg(F.count("*"), F.min(F.struct(*rejected.columns))).first()
+        if count:
+            file_name, line, status = example
+            complaint = f"{count} malformed lines, such as {status} in {file_name}: {line!r:.200}"
+            if strict:
+                raise MalformedInputError(complaint)
+            _log.warning("skipping %s; name a quarantine to keep them", complaint)
     return valid_lines(parsed)
 
 
 def screen_to_scratch(parsed: DataFrame, quarantine: str | None = None, strict: bool = False) -> DataFrame:
-    """``screen`` for a job that reads the valid rows more than once. It returns their fields and a ``serial``.
+    """``screen`` for lines that come straight from a parser. It returns the fields of the valid ones and a ``serial``.
 
     The text is read and parsed a single time, into a scratch table that keeps only malformed lines as text.
     """

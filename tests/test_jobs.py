@@ -8,11 +8,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from keyweave.cli import main
 from keyweave.jobs import friends, loads, people, prices, text
 from keyweave.plans.settings import HOT_GROUP_ROWS
 from keyweave.sources import lines
 from keyweave.sources.quarantine import MalformedInputError
 from tests.compare import assert_rows, rows_of
+from tests.measure import plan_text, written_frames
 
 PEOPLE = ("p1,34,F\np2,19,M\np3,71,F\n", "p4,19,F\np5,71,M\n", "p6,25,M\np7,34,F\np8,52,M")
 
@@ -255,3 +257,29 @@ def test_a_strict_load_that_fails_leaves_the_table_as_it_was(spark, text_files,
     with pytest.raises(MalformedInputError):
         loads.load(spark, "adjacency_int", text_files("5 6\n1 x"), table, strict=True)
     assert_rows(loads.show(spark, table), [(1, [2, 3]), (9, [])])
+
+
+@pytest.mark.parametrize(
+    "command",
+    ["top-n {}", "bottom-n-distinct {}", "moving-average {}", "common-friends {}", "suggestions-by-user {}"]
+    + ["secondary-sort {} {}/sorted", "load {} {}/table --format people"],
+)
+def test_a_job_reads_its_text_once(spark, text_files, tmp_path, command):
+    arguments = command.format(text_files("Ann,3,F\n1 2"), tmp_path).split()
+    with written_frames() as frames:
+        assert main([*arguments, "--quarantine", f"{tmp_path}/rejected", "--save", f"{tmp_path}/result"], spark) == 0
+    plans = "".join(map(plan_text, frames))
+    assert plans.count("FileScan text") == 1
+    assert arguments[0] != "secondary-sort" or plans.count("Window [") == 1
+
+
+def test_the_result_of_a_load_survives_a_change_to_its_input(spark, tmp_path):
+    (tmp_path / "people.txt").write_text("Ann,3,F")
+    result = loads.load(spark, "people", str(tmp_path / "people.txt"), str(tmp_path / "table"))
+    (tmp_path / "people.txt").write_text("Bob,4,M")
+    assert_rows(result, [("Ann,3,F", "ok", "Ann", 3, "F")])
+
+
+def test_without_a_quarantine_rejected_lines_are_counted_in_a_warning(spark, text_files, caplog):
+    people.top_n(spark, text_files("Ann,3,F\nBob,old,M\nCy"))
+    assert "2 malformed lines" in caplog.text and "Bob,old,M" in caplog.text

@@ -2,12 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from keyweave.plans.scratch import CHECKPOINT_DIR, LoopState, materialize, shared_folder
 from keyweave.sources import stored_table
+from keyweave.sources.filesystem import Folder
 from keyweave.sources.lines import read_lines, write_lines, write_text
 from keyweave.sources.stored_table import StoredTable, counts_add_up, newest_wins
 from tests.compare import assert_rows
@@ -27,9 +29,13 @@ def test_any_line_ending_is_read(spark, text_files):
     assert_rows(read_lines(spark, text_files("a\r\nb\rc\n\nd")).select("line"), [("a",), ("b",), ("c",), ("",), ("d",)])
 
 
-def test_a_row_is_always_written_as_one_line(spark, tmp_path):
-    write_text(spark.createDataFrame([("a\nb", None)], "name string, age int"), str(tmp_path / "out"), ["age", "name"])
-    assert_rows(read_lines(spark, str(tmp_path / "out")).select("line"), [("(null,a b)",)])
+def test_a_value_that_no_line_can_hold_is_set_aside_or_refused(spark, tmp_path):
+    rows = spark.createDataFrame([("a\nb", 1), ("c", None)], "name string, age int")
+    write_text(rows, str(tmp_path / "out"), ["age", "name"], quarantine=str(tmp_path / "aside"))
+    assert_rows(read_lines(spark, str(tmp_path / "out")).select("line"), [("(null,c)",)])
+    assert_rows(spark.read.parquet(str(tmp_path / "aside")), [("a\nb", 1)])
+    with pytest.raises(Exception, match="no line can hold"):
+        write_text(rows, str(tmp_path / "refused"), ["age", "name"])
 
 
 def test_a_batch_counts_once_even_after_compaction(spark, tmp_path, monkeypatch):
@@ -54,6 +60,32 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch
     assert_rows(table.read(lambda rows: rows.where("word = '7'")), [("7", 14)])
 
 
+def test_a_hundred_appends_leave_few_folders_and_need_no_listing(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    table.merge(spark.range(100, 200_000), "large")
+    for number in range(99):
+        table.merge(spark.range(number, number + 1, numPartitions=1), str(number))
+
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    with patch.object(Folder, "names", None), patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as has:
+        table.merge(spark.range(99, 100), "99")
+        table.merge(spark.range(5), "3")
+    assert has.call_count < 40
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= stored_table.COMPACT_AFTER
+    assert_rows(table.read().selectExpr("count(*)", "count(DISTINCT id)"), [(200_000, 200_000)])
+    assert_rows(table.read_batch("3"), [(3,)])
+
+
+def test_merging_small_batches_keeps_their_order_and_their_deletions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMPACT_AFTER", 2)
+    table = StoredTable(spark, str(tmp_path), COUNTS, lambda rows: newest_wins(["word"])(rows).where("n > 0"))
+    table.merge(spark.range(1, 50_000).selectExpr("string(id) AS word", "id AS n"), "large")
+    table.merge(spark.createDataFrame([("1", 0), ("2", 5)], COUNTS), "first")
+    table.merge(spark.createDataFrame([("2", 6)], COUNTS), "second")
+    assert len(table.unused_folders()) == 2
+    assert_rows(table.read().where("word IN ('1', '2', '3')"), [("2", 6), ("3", 3)])
+
+
 def test_an_upsert_keeps_the_newest_row_and_the_past(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), COUNTS, newest_wins(["word"]))
     table.merge(spark.createDataFrame([("a", 1), ("b", 2)], COUNTS), "first")
@@ -69,6 +101,7 @@ def test_a_stopped_batch_stays_invisible(spark, tmp_path):
     with stop_before_commit(1), pytest.raises(Stopped):
         table.merge(spark.createDataFrame([("b", 1)], COUNTS), "second")
     assert_rows(table.read(), [("a", 1)])
+    table.merge(spark.createDataFrame([("c", 1)], COUNTS), "third")
     assert not table.has_batch("second")
 
 
