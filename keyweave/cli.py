@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 import keyweave
-from keyweave.jobs import friends, loads, people, prices, stores, text
+from keyweave.jobs import exports, friends, loads, people, prices, stores, text
 from keyweave.queries import catalog
 from keyweave.session import build_session
 
@@ -24,7 +24,7 @@ def build_parser() -> argparse.ArgumentParser:
             job.__name__.replace("_", "-"), help=summary, description=summary, argument_default=argparse.SUPPRESS
         )
         command.set_defaults(job=job)
-        command.add_argument("--save", metavar="FOLDER", default=None, help="write the result to a new Parquet folder")
+        command.add_argument("--save", metavar="FOLDER", default=None, help="write the rows, unordered, to a new folder")
         command.add_argument("--rows", type=int, default=20, help="without --save, print this many rows (default 20)")
         return command
 
@@ -53,6 +53,14 @@ def build_parser() -> argparse.ArgumentParser:
     for job in (friends.common_friends, friends.suggest_friends, friends.suggestions_by_user):
         add_file_job(job).add_argument("--directed", action="store_true", help="do not mirror one-sided listings")
 
+    command = add_job(exports.total_order_sort)
+    command.add_argument("people", help="a Parquet file, folder or glob")
+    command.add_argument("output", help="a new folder for the sorted files")
+    command = add_job(exports.series_sort)
+    command.add_argument("quotes", help="a Parquet file, folder or glob")
+    command.add_argument("output", help="a new folder for the sorted files")
+    command.add_argument("--split-groups", action="store_true", help="let a large history run over consecutive files")
+
     command = add_file_job(loads.load)
     command.add_argument("table", help="the folder of the typed table")
     command.add_argument("--format", dest="line_format", choices=list(loads.READERS), required=True)
@@ -62,6 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
     command = add_store_job(stores.apply, list(stores.KINDS))
     command.add_argument("batch", help="a Parquet file, folder or glob")
     command.add_argument("--batch-id", required=True, help="a name that no other batch of this result has")
+    command = add_job(stores.count_files)
+    command.add_argument("store", help="the folder of the stored pair counts")
+    command.add_argument("batch", help="a Parquet file, folder or glob of text lines with their file names")
     command = add_store_job(stores.stream, list(stores.KINDS))
     command.add_argument("inbox", help="the folder in which Parquet files arrive")
     command.add_argument("--every", metavar="INTERVAL", help="keep running, for example every '5 minutes'")

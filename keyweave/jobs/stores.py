@@ -50,6 +50,13 @@ def apply(spark: SparkSession, kind: str, store: str, batch: str, batch_id: str)
     return result.read()
 
 
+def count_files(spark: SparkSession, store: str, batch: str) -> DataFrame:
+    """Add whole text files to stored ``bigram_counts``. A file that was counted before is skipped."""
+    result = BigramCounts(spark, store)
+    result.add_files(spark.read.schema(SCHEMAS["text_lines"]).parquet(batch))
+    return result.read()
+
+
 def stream(
     spark: SparkSession, kind: str, store: str, inbox: str, every: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyweave.jobs import exports
 from keyweave.operators import people, ranking
 from keyweave.plans.scratch import scratch_path
-from keyweave.sources.tables import read_table, write_in_order
+from keyweave.sources.tables import read_table, table_path
 
 
 def distinct_by(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -20,8 +21,7 @@ QUALIFY row_number() OVER (PARTITION BY age ORDER BY name NULLS LAST, person_id)
 
 def total_order_sort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all people, oldest first, to files that follow each other by name, with their overall place."""
-    laid_out = ranking.total_order_sort(read_table(spark, sf_dir, "people"), people.OLDEST_FIRST, distinct=True)
-    return write_in_order(laid_out, scratch_path(spark, "people-by-age"))
+    return exports.total_order_sort(spark, table_path(sf_dir, "people"), scratch_path(spark, "people-by-age"))
 
 
 TOTAL_ORDER_SORT_SQL = """

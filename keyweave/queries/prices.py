@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from keyweave.functions.dates import utc_date
 from keyweave.incremental.batches import by_arrival
 from keyweave.incremental.prices import DailyCloses, MovingMeans
+from keyweave.jobs import exports
 from keyweave.operators import keyed, prices, ranking, series
-from keyweave.operators.prices import DAY, QUOTE_COLUMNS, TIME_ORDER
+from keyweave.operators.prices import DAY, TIME_ORDER
 from keyweave.plans.scratch import scratch_path
 from keyweave.queries.inputs import QUOTES_CTE
-from keyweave.sources.tables import read_table, write_in_order
+from keyweave.sources.tables import read_table, table_path
 
 
 def _finite(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -27,9 +28,7 @@ def _closes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def series_sort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the quotes so that each company's history lies in one file, in time order."""
-    quotes = read_table(spark, sf_dir, "prices").select(*QUOTE_COLUMNS).where("company IS NOT NULL")
-    laid_out = ranking.series_sort(quotes, "company", TIME_ORDER, distinct=True)
-    return write_in_order(laid_out, scratch_path(spark, "price-histories"))
+    return exports.series_sort(spark, table_path(sf_dir, "prices"), scratch_path(spark, "price-histories"))
 
 
 SERIES_SORT_SQL = """

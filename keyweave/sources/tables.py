@@ -22,13 +22,18 @@ SCHEMAS = {
 SMALL_TABLE_BYTES_PER_CORE = 32 * 2**20
 
 
+def table_path(tables: str, name: str) -> str:
+    """Where one table of the folder ``tables`` lies."""
+    return f"{tables}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables: str, name: str, spread: bool = False) -> DataFrame:
     """Read one table from the folder ``tables``.
 
     Set ``spread`` ahead of costly work per row, such as splitting text: it deals a small table out
     to all cores. A large one has enough splits already and is not shuffled.
     """
-    path = f"{tables}/{name}.parquet"
+    path = table_path(tables, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     cores = max(spark.sparkContext.defaultParallelism, 2)
     if spread and Folder(spark, path).size() < cores * SMALL_TABLE_BYTES_PER_CORE:

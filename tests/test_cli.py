@@ -2,10 +2,12 @@
 
 import inspect
 
+import pyarrow.parquet as pq
 import pytest
 
 from keyweave.cli import build_parser, main
-from tests.compare import assert_rows
+from keyweave.queries.text import BIGRAM_COUNTS_SQL
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
 @pytest.mark.parametrize(
@@ -21,6 +23,9 @@ from tests.compare import assert_rows
         "suggestions-by-user in",
         "load in table --format series",
         "show table",
+        "total-order-sort in out",
+        "series-sort in out --split-groups",
+        "count-files store in",
         "start friend_sets store edges",
         "apply daily_closes store in --batch-id 1",
         "stream age_boards store in --every 1m --files-per-batch 2",
@@ -49,3 +54,37 @@ def test_a_result_is_saved(spark, text_files, tmp_path):
 def test_a_refusal_is_explained(spark, text_files, capsys):
     assert main(["moving-average", text_files("A,2013-02-30,1"), "--strict"], spark) == 1
     assert "bad_date" in capsys.readouterr().err
+
+
+def export(spark, job: str, table: str, tmp_path) -> list:
+    """Run a sorting job on files of very uneven size, and read the files that it leaves in name order."""
+    rows, (source, output) = pq.read_table(table), (tmp_path / name for name in ("in", "out"))
+    source.mkdir()
+    for number, part in enumerate([rows[:7], rows[7:400], rows[400:]]):
+        pq.write_table(part, source / f"{number}.parquet")
+    assert main([job, str(source), str(output), "--rows", "0"], spark) == 0
+    files = [pq.read_table(file) for file in sorted(output.glob("*.parquet"))]
+    assert len(files) > 1
+    return files
+
+
+def test_the_kept_files_of_a_total_order_follow_each_other(spark, sample_tables, tmp_path):
+    files = export(spark, "total-order-sort", f"{sample_tables}/people.parquet", tmp_path)
+    rows = [row for file in files for row in rows_of(file.select(["pos", "age"]))]
+    assert [pos for pos, _ in rows] == list(range(1, len(rows) + 1))
+    assert rows == sorted(rows, key=lambda row: (row[1] is None, -(row[1] or 0)))
+
+
+def test_each_kept_file_of_histories_is_in_order(spark, sample_tables, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    files = export(spark, "series-sort", f"{sample_tables}/prices.parquet", tmp_path)
+    places = [rows_of(file.select(["company", "pos"])) for file in files]
+    assert all(rows == sorted(rows) for rows in places)
+    companies = [company for rows in places for company in dict(rows)]
+    assert len(companies) == len(set(companies))
+
+
+def test_files_that_are_offered_twice_count_once(spark, odd_tables, tmp_path):
+    command = ["count-files", str(tmp_path / "store"), f"{odd_tables}/text_lines.parquet"]
+    assert main([*command, "--rows", "0"], spark) == main([*command, "--save", str(tmp_path / "out")], spark) == 0
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")).drop("freq"), odd_tables, BIGRAM_COUNTS_SQL)
