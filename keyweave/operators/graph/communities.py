@@ -1,6 +1,6 @@
 """Communities by label propagation."""
 
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,49 +11,35 @@ from keyweave.plans.scratch import LoopState, materialize
 from keyweave.plans.skew import lookup
 
 STEPS_PER_PASS = 5
-# A label has flooded the network if it holds more than this share of all friendship ends.
-FLOOD_SHARE = 0.25
 # What a user's vote is worth. Votes are whole numbers, so their sums do not depend on the order of addition.
-EQUAL_VOTE = "1L"
-SPLIT_VOTE = f"1 + {2**30} div degree"
-
-
-class Grouping(NamedTuple):
-    """Labels ``(id, label)``, and how well they divide a network."""
-
-    labels: DataFrame
-    modularity: float
-    largest_share: float
+VOTES = ["1L", f"1 + {2**30} div degree"]
 
 
 def communities(pairs: DataFrame, steps: int = 10) -> DataFrame:
     """``(id, community)``: connected groups of close friends, each named after its smallest id.
 
     All users start with a label of their own and, ``steps`` times, take the label with the most
-    votes among themselves and their friends, the smallest on a tie. If a hub's label floods the
-    network, the vote is repeated with users splitting their vote among their friends, and the
-    outcome with the higher modularity is kept. Nothing is random.
+    votes among themselves and their friends, the smallest on a tie. A hub's label can flood the
+    network, so the vote is held twice, with equal votes and with users splitting theirs among their
+    friends, and the outcome with the higher modularity is kept. Nothing is random.
     """
     links = materialize(with_self_links(both_directions(pairs)), "links")
     pairs = links.where("id < friend").toDF(*PAIR)
-    best = measure(pairs, _propagate(links, EQUAL_VOTE, steps))
-    if best.largest_share > FLOOD_SHARE:
-        best = max(best, measure(pairs, _propagate(links, SPLIT_VOTE, steps)), key=lambda option: option.modularity)
+    best = max((_propagate(links, vote, steps) for vote in VOTES), key=partial(modularity, pairs))
     # A label can end up on groups that do not touch. Parting them never lowers the modularity.
-    parts = connected_components(with_both_ends(pairs, best.labels).where("label_a = label_b").select(*PAIR))
-    return best.labels.join(parts, "id", "left").selectExpr("id", "nvl(component, id) AS community")
+    parts = connected_components(with_both_ends(pairs, best).where("label_a = label_b").select(*PAIR))
+    return best.join(parts, "id", "left").selectExpr("id", "nvl(component, id) AS community")
 
 
-def measure(pairs: DataFrame, labels: DataFrame) -> Grouping:
-    """Modularity is the share of friendships inside the groups, less the share that chance would put there."""
+def modularity(pairs: DataFrame, labels: DataFrame) -> float:
+    """The share of friendships inside the groups, less the share that chance would put there."""
     groups = (
         with_both_ends(pairs, labels)
         .withColumn("label", F.expr("explode(array(label_a, label_b))"))
         .groupBy("label")
         .agg(F.expr("double(count(*)) AS ends"), F.expr("count_if(label_a = label_b) AS inside"))
     )
-    modularity = "sum(inside) / sum(ends) - sum(ends * ends) / pow(sum(ends), 2)"
-    return Grouping(labels, *groups.selectExpr(f"nvl({modularity}, 0)", "nvl(max(ends) / sum(ends), 0)").first())
+    return groups.selectExpr("nvl(sum(inside) / sum(ends) - sum(ends * ends) / pow(sum(ends), 2), 0)").first()[0]
 
 
 def _propagate(links: DataFrame, vote: str, steps: int) -> DataFrame:
