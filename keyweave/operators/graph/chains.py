@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from keyweave.plans.scratch import LoopState
 from keyweave.plans.skew import lookup
 
-# Most networks have no long chains, so a loop looks for them only if it is still running after this many passes.
-PASSES_BEFORE_SHORTCUTS = 3
+# Most networks have no long chains, so a loop looks for them only if it is still running after this many steps.
+STEPS_BEFORE_SHORTCUTS = 12
 
 
 def chain_ends(arcs: DataFrame) -> DataFrame:

@@ -1,28 +1,29 @@
-"""The dense parts of a network: cores of users and trusses of friendships. Both run until nothing changes."""
+"""The dense parts of a network: cores of users and trusses of friendships.
 
-from itertools import count
+Both run until nothing changes, and each step works only on what the step before changed.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyweave.operators.graph.chains import PASSES_BEFORE_SHORTCUTS, chain_ends
-from keyweave.operators.graph.edges import PAIR, both_directions, degrees, with_self_links
+from keyweave.operators.graph.chains import STEPS_BEFORE_SHORTCUTS, chain_ends
+from keyweave.operators.graph.edges import PAIR, both_directions, degrees
 from keyweave.operators.graph.triangles import triangle_sides, triangles
-from keyweave.operators.keyed import count_by_key
-from keyweave.plans.scratch import LoopState, materialize
+from keyweave.plans.ledger import Ledger
+from keyweave.plans.scratch import materialize
 from keyweave.plans.skew import lookup
+from keyweave.sources.stored_table import counts_add_up
 
-STEPS_PER_PASS = 6
-# Spark can broadcast this many dropped friendships. Once there are more, the triangles are rewritten without them.
-MAX_DROPPED_PAIRS = 500_000
-
+# An entry at this level stands for no friend. It says that the user lies on a chain with a loose end.
+LOOSE = 0
 # The largest h such that at least h friends have a level of h or more, from a tally sorted downwards.
 _H_INDEX = """
     aggregate(
         tally,
         (0L AS seen, 0L AS h),
-        (so_far, entry) -> (so_far.seen + entry.n AS seen,
-                            greatest(so_far.h, least(entry.level, so_far.seen + entry.n)) AS h)
+        (so_far, entry) -> (so_far.seen + entry.{n} AS seen,
+                            if(entry.level = {loose} AND entry.{n} > 0, 1L,
+                               greatest(so_far.h, least(entry.level, so_far.seen + entry.{n}))) AS h)
     ).h
 """
 
@@ -31,68 +32,61 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
     """``(id, degree, core)``: the largest k for which a user is among users with k friends each in that set.
 
     Every user starts at their degree and keeps falling to the h-index of their friends' values
-    (Montresor et al., 2013). A user holds a tally of those values, not the friends themselves, and
-    hears only from friends whose value has just fallen.
+    (Montresor et al., 2013). A ledger tallies those values. A user who falls moves one count in the
+    tally of each friend, and only those friends are looked at next.
     """
-    links = materialize(with_self_links(both_directions(pairs)), "links")
-    users = degrees(links.where("id != friend"))
-    state = LoopState("cores")
-    cores = users.selectExpr("id", "degree AS core", "0L AS announced", "array((0L AS level, 0L AS n)) AS tally")
-    ends = None
-    for passes in count(1):
-        for _ in range(STEPS_PER_PASS):
-            cores = _lower_cores(links, cores)
-        cores = state.save(cores)
-        lowest_news = cores.where("core != announced").agg(F.min("core")).first()[0]
-        if lowest_news is None:
-            break
+    arcs = materialize(both_directions(pairs), "arcs")
+    users, add_up = degrees(arcs), counts_add_up(["id", "level"])
+    first = add_up(lookup(arcs, users, "id").selectExpr("friend AS id", "degree AS level", "1L AS n"))
+    tallies, ends = Ledger("core-tallies", ["id"], first, add_up), None
+    while (lowest_news := tallies.news.agg(F.min("level")).first()[0]) is not None:
+        fallen = _cores(tallies.open_entries()).where("core < announced")
+        moves = "inline(array((core AS level, 1L AS n), (announced AS level, -1L AS n)))"
+        entries = lookup(tallies.concerned(arcs), fallen, "id").selectExpr("friend AS id", moves)
         # Values that still fall to 1 by now are creeping along a chain. If either end has 1, all of it has.
-        if lowest_news == 1 and passes >= PASSES_BEFORE_SHORTCUTS:
-            ends = chain_ends(links.where("id != friend")) if ends is None else ends
-            loose = lookup(ends, cores.where("core = 1").selectExpr("id AS far"), "far", "left_semi")
-            capped = cores.join(loose.selectExpr("id", "1L AS cap").distinct(), "id", "left")
-            cores = capped.withColumn("core", F.least("core", "cap")).drop("cap")
+        if lowest_news == 1 and tallies.steps >= STEPS_BEFORE_SHORTCUTS:
+            ends = chain_ends(arcs) if ends is None else ends
+            entries = entries.union(_on_loose_chains(ends, tallies).selectExpr("id", f"{LOOSE}L", "1L"))
+        tallies.add(add_up(entries).where("n != 0"))
+    cores = _cores(tallies.balance().withColumn("is_news", F.lit(False)))
     return users.join(cores.selectExpr("id", "int(core) AS core"), "id")
 
 
-def _lower_cores(links: DataFrame, cores: DataFrame) -> DataFrame:
-    news = "array((core AS level, 1L AS n), (announced AS level, -1L AS n))"
-    entries = (
-        lookup(links, cores, "id")
-        .where("id = friend OR core != announced")
-        .selectExpr("friend", "if(id = friend, core, NULL) AS own", f"inline(if(id = friend, tally, {news}))")
-    )
-    # A user's value never rises, so all levels above it can share one entry of their tally.
-    levels = entries.groupBy("friend", F.expr("least(level, own) AS level"))
-    tallies = (
-        levels.agg(F.expr("sum(n) AS n"), F.expr("max(own) AS own"))
-        .where("n != 0 OR own IS NOT NULL")
-        .groupBy("friend")
-        .agg(F.expr("max(own) AS announced"), F.expr("sort_array(collect_list((level, n)), false) AS tally"))
+def _on_loose_chains(ends: DataFrame, tallies: Ledger) -> DataFrame:
+    at_ends = tallies.balance(lambda rows: lookup(rows, ends.selectExpr("far AS id").distinct(), "id", "left_semi"))
+    loose = _cores(at_ends.withColumn("is_news", F.lit(False))).where("core = 1")
+    return lookup(ends, loose.selectExpr("id AS far"), "far", "left_semi")
+
+
+def _cores(entries: DataFrame) -> DataFrame:
+    """``(id, core, announced)``: each user's value with the news, and the one that their friends have counted."""
+    levels = entries.groupBy("id", "level").agg(F.expr("sum(n) AS n"), F.expr("sum(if(is_news, 0, n)) AS earlier"))
+    tallies = levels.groupBy("id").agg(
+        F.expr("sort_array(collect_list((level, n, earlier)), false) AS tally"), F.expr("sum(n) AS counted")
     )
-    return tallies.selectExpr("friend AS id", f"{_H_INDEX} AS core", "announced", "tally")
+    now, before = (_H_INDEX.format(n=n, loose=LOOSE) for n in ("n", "earlier"))
+    values = tallies.selectExpr("id", "counted", f"{now} AS core", f"{before} AS before")
+    return values.selectExpr("id", "core", "if(before = 0, counted, before) AS announced")
 
 
 def close_knit_friendships(pairs: DataFrame, min_common: int = 2) -> DataFrame:
     """``(a, b, n)``: the largest set of friendships in which every pair has ``min_common`` common friends.
 
-    The triangles are listed once. Each pass then drops those that rest on a friendship with too few.
+    The triangles are listed once, as a ledger of each friendship's support. A friendship with too
+    little takes its last triangles with it, and only the friendships that lose one are looked at next.
     """
     if min_common < 1:
         raise ValueError(f"min_common must be at least 1, not {min_common}")
-    triangle_state, dropped_state = LoopState("triangles"), LoopState("dropped-pairs")
-    ordered = triangles(pairs).selectExpr("sort_array(array(x, y, z)) AS ids")
-    stored = standing = triangle_state.save(ordered.selectExpr("ids[0] AS x", "ids[1] AS y", "ids[2] AS z"))
-    dropped, known = None, 0
-    while True:
-        weak = count_by_key(triangle_sides(standing), PAIR).where(F.col("n") < min_common).select(*PAIR)
-        dropped = dropped_state.save(weak.union(dropped) if known else weak)
-        standing = stored
-        for side in (["x", "y"], ["x", "z"], ["y", "z"]):
-            standing = standing.join(dropped.toDF(*side), side, "left_anti")
-        before, known = known, dropped.count()
-        if known == before:
-            return count_by_key(triangle_sides(standing), PAIR)
-        if known > MAX_DROPPED_PAIRS:
-            stored = standing = triangle_state.save(standing)
-            known = 0
+    by_side, by_pair = counts_add_up([*PAIR, "via"]), counts_add_up(PAIR)
+
+    def standing(sides: DataFrame) -> DataFrame:
+        return by_side(sides).where("n > 0")
+
+    support = Ledger("support", PAIR, triangle_sides(triangles(pairs)).selectExpr("*", "1L AS n"), standing)
+    while not support.news.isEmpty():
+        sides = support.open_entries()
+        weak = by_pair(sides).where(F.col("n").between(1, min_common - 1))
+        broken = standing(lookup(sides, weak, PAIR, "left_semi")).selectExpr("sort_array(array(a, b, via)) AS ids")
+        corners = broken.distinct().selectExpr("ids[0] AS x", "ids[1] AS y", "ids[2] AS z")
+        support.add(triangle_sides(corners).selectExpr("*", "-1L AS n"))
+    return by_pair(support.balance())

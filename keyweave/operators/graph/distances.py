@@ -1,66 +1,51 @@
-"""Breadth-first search over the friend network."""
-
-from functools import reduce
+"""Breadth-first search over the friend network. Each step works on its frontier alone."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyweave.operators.graph.chains import PASSES_BEFORE_SHORTCUTS, chain_ends
-from keyweave.operators.graph.edges import both_directions, degrees, with_self_links
-from keyweave.plans.scratch import LoopState, materialize
+from keyweave.operators.graph.chains import STEPS_BEFORE_SHORTCUTS, chain_ends
+from keyweave.operators.graph.edges import ARC, both_directions, degrees
+from keyweave.plans.ledger import Ledger
+from keyweave.plans.scratch import materialize
 from keyweave.plans.skew import lookup
 
-STEPS_PER_PASS = 7
-
 
 def degrees_of_separation(pairs: DataFrame) -> DataFrame:
     """``(id, hops, via)``: each user's distance from the best-connected user, however far.
 
     ``via`` is the smallest friend who is one step closer. Both are null for users out of reach.
     """
-    links = materialize(with_self_links(both_directions(pairs)), "links")
-    source = degrees(links).orderBy(F.desc("degree"), "id").limit(1)
-    reached = _search(links.selectExpr("*", "int(id != friend) AS length", "id AS last"), source)
-    return links.where("id = friend").select("id").join(reached, "id", "left")
-
-
-def _search(links: DataFrame, source: DataFrame) -> DataFrame:
-    """``(id, hops, via)`` for all who can be reached over links that arrive from ``last`` after ``length`` steps.
-
-    After each pass the links of settled users are dropped, so the thin fringe of a network is
-    searched without its dense middle.
-    """
-    reached = source.selectExpr("id", "0 AS hops", "nullif(id, id) AS via", "true AS is_frontier")
-    state, settled = LoopState("open-links"), []
-    while True:
-        for _ in range(STEPS_PER_PASS):
-            reached = _advance(links, reached)
-        saved = materialize(reached, "reached")
-        horizon = saved.where("is_frontier").agg(F.min("hops")).first()[0]
-        if horizon is None:
-            return reduce(DataFrame.union, settled, saved).drop("is_frontier")
-        settled.append(saved.where(f"hops < {horizon}"))
-        reached = saved.where(f"hops >= {horizon}")
-        for end in ("friend", "id"):
-            links = lookup(links, settled[-1].selectExpr(f"id AS {end}"), end, "left_anti")
-        links = state.save(links)
-        if len(settled) == PASSES_BEFORE_SHORTCUTS:
-            links = links.unionByName(_shortcuts(links, reached))
-
-
-def _advance(links: DataFrame, reached: DataFrame) -> DataFrame:
-    """Let the frontier make its offers. Whoever gets closer than before is the next frontier."""
-    offers = lookup(links, reached, "id").where("id = friend OR is_frontier")
-    heard = offers.groupBy("friend").agg(
-        F.expr("min((hops + length AS hops, if(id = friend, via, last) AS via)) AS best"),
-        F.expr("max(if(id = friend, hops, NULL)) AS before"),
-    )
-    return heard.selectExpr("friend AS id", "best.*", "NOT best.hops <=> before AS is_frontier")
-
-
-def _shortcuts(links: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Links from both ends of each chain to all users on it."""
+    arcs = materialize(both_directions(pairs), "arcs")
+    users = degrees(arcs)
+    source = users.orderBy(F.desc("degree"), "id").limit(1).selectExpr("id", "0 AS hops", "nullif(id, id) AS via")
+    offers = Ledger("offers", ["id"], source, _best)
+    # A link arrives at ``friend`` from ``last`` after ``length`` steps.
+    links = arcs.selectExpr(*ARC, "1 AS length", "id AS last")
+    while not offers.news.isEmpty():
+        if offers.steps == STEPS_BEFORE_SHORTCUTS:
+            links = _open_links_and_shortcuts(links, offers)
+        onward = lookup(offers.concerned(links), _frontier(offers.open_entries()), "id")
+        offers.add(_best(onward.selectExpr("friend AS id", "hops + length AS hops", "last AS via")))
+    return users.select("id").join(offers.balance(), "id", "left")
+
+
+def _best(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("id").agg(F.min(F.struct("hops", "via")).alias("best")).select("id", "best.*")
+
+
+def _frontier(offers: DataFrame) -> DataFrame:
+    """``(id, hops)`` for those whom the newest offers bring closer than they were."""
+    nearest = offers.groupBy("id").agg(F.min("hops").alias("hops"), F.expr("min(if(is_news, NULL, hops)) AS before"))
+    return nearest.where("NOT hops <=> before").drop("before")
+
+
+def _open_links_and_shortcuts(links: DataFrame, offers: Ledger) -> DataFrame:
+    """The links among users who are not settled, and one from both ends of each chain to every user on it."""
+    settled = offers.balance().where(F.col("hops") < offers.steps - 1)
+    for end in ARC:
+        links = lookup(links, settled.selectExpr(f"id AS {end}"), end, "left_anti")
+    links = materialize(links, "open-links")
     # Three more links to themselves make sure that the users on the frontier count as ends.
-    loops = frontier.selectExpr("id", "explode(array(id, id, id)) AS friend")
-    ends = chain_ends(links.where("id != friend").select("id", "friend").union(loops))
-    return ends.selectExpr("far AS id", "id AS friend", "length", "toward AS last")
+    loops = offers.news.selectExpr("id", "explode(array(id, id, id)) AS friend")
+    ends = chain_ends(links.select(*ARC).union(loops))
+    return links.unionByName(ends.selectExpr("far AS id", "id AS friend", "length", "toward AS last"))

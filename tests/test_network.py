@@ -8,17 +8,18 @@ from unittest.mock import patch
 import pytest
 
 from keyweave.operators.centrality import page_rank
-from keyweave.operators.graph import cohesion, walks
 from keyweave.operators.graph.cohesion import close_knit_friendships, core_numbers
 from keyweave.operators.graph.communities import communities
 from keyweave.operators.graph.components import connected_components
 from keyweave.operators.graph.distances import degrees_of_separation
 from keyweave.operators.graph.walks import random_walk_suggestions
-from keyweave.plans.scratch import LoopState
+from keyweave.plans.ledger import Ledger
 from keyweave.queries import friends, network, text
 from keyweave.queries.inputs import friend_pairs
+from keyweave.sources import stored_table
 from tests import brute_force
 from tests.compare import assert_rows, rows_of, run_sql
+from tests.measure import shuffled_rows
 
 VARIED = brute_force.varied_pairs()
 
@@ -58,11 +59,37 @@ def stringy_pairs():
 @pytest.mark.parametrize(
     ("job", "plain"), [(degrees_of_separation, brute_force.separation), (core_numbers, brute_force.cores)]
 )
-def test_long_chains_are_crossed_in_few_passes(spark, job, plain):
+def test_long_chains_are_crossed_in_few_steps(spark, job, plain):
     pairs = stringy_pairs()
-    with patch.object(LoopState, "save", autospec=True, side_effect=LoopState.save) as save:
+    with patch.object(Ledger, "add", autospec=True, side_effect=Ledger.add) as step:
         assert_rows(job(pairs_frame(spark, pairs)), plain(brute_force.network_of(pairs)))
-    assert save.call_count < 25
+    assert step.call_count < 25
+
+
+@pytest.mark.parametrize(
+    ("job", "plain"),
+    [
+        (core_numbers, lambda pairs: brute_force.cores(brute_force.network_of(pairs))),
+        (degrees_of_separation, lambda pairs: brute_force.separation(brute_force.network_of(pairs))),
+        (close_knit_friendships, lambda pairs: brute_force.truss(pairs, 2)),
+    ],
+    ids=["cores", "separation", "close_knit"],
+)
+def test_later_steps_leave_the_settled_network_alone(spark, job, plain):
+    settled = [pair for first in range(100, 500, 40) for pair in combinations(range(first, first + 40), 2)]
+    # A strip of triangles unravels for cores, and a tube of them for friendships, a layer per step.
+    users, reaches = (60, (1, 4, 5)) if job is close_knit_friendships else (14, (1, 2))
+    pairs = [*settled, (0, 100), *[(user, user + reach) for reach in reaches for user in range(users - reach)]]
+    add, shuffled = Ledger.add, []
+
+    def measure_and_add(ledger, entries):
+        if ledger.steps in (4, 5):
+            shuffled.append(shuffled_rows(entries))
+        add(ledger, entries)
+
+    with patch.object(Ledger, "add", measure_and_add):
+        assert_rows(job(pairs_frame(spark, pairs)), plain(pairs))
+    assert 0 < max(shuffled) < len(settled) / 20
 
 
 def test_separation_of_odd_rows(spark, odd_tables, odd_pairs):
@@ -89,7 +116,7 @@ def test_close_knit_friendships_match_peeling(spark, min_common):
 
 
 def test_close_knit_friendships_with_triangles_rewritten_on_the_way(spark, monkeypatch):
-    monkeypatch.setattr(cohesion, "MAX_DROPPED_PAIRS", 10)
+    monkeypatch.setattr(stored_table, "COMPACT_AFTER", 1)
     assert_rows(close_knit_friendships(pairs_frame(spark, VARIED)), brute_force.truss(VARIED, 2))
 
 
@@ -150,8 +177,8 @@ def check_walk_suggestions(result, pairs):
         assert all(ends[user][other] < floor + 0.005 for other in omitted)
 
 
-def test_walk_suggestions_are_within_their_error_without_a_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(walks, "MAX_BROADCAST_ROUTES", 0)
+def test_walk_suggestions_are_within_their_error_without_a_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     check_walk_suggestions(random_walk_suggestions(pairs_frame(spark, VARIED)), VARIED)
 
 
