@@ -1,11 +1,7 @@
-"""Each user's best few suggestions, exact, without listing the paths through the largest hubs.
-
-Candidates who share an ordinary friend with a user are found by listing paths. For those who
-share nothing but hubs, consider a *circle*: everyone who is a friend of all hubs in some set. Every
-member of a user's circle scores at least what those hubs give, and ties go to the smaller id. So a
-candidate who shares just those hubs can make the top n only from the front of that circle, with
-fewer than n eligible members ahead. Only the fronts are looked at, and all who are found either
-way then get their full score.
+"""Each user's best few suggestions, exact, without listing the paths through hubs.
+
+Candidates who share an ordinary friend with a user are found by listing paths, and those who share
+nothing but hubs by the search in ``hubs``. All who are found either way then get their full score.
 """
 
 from collections.abc import Callable
@@ -16,22 +12,18 @@ from pyspark.sql import functions as F
 from keyweave.functions.ordering import descending
 from keyweave.functions.sets import collect_sorted
 from keyweave.operators.graph.edges import PAIR, both_directions, degrees, with_both_ends
+from keyweave.operators.graph.hubs import SCORE_DECIMALS, hub_candidates, hub_lists, shared_weight
 from keyweave.operators.graph.suggestions import SUGGESTION, between_strangers, paths
-from keyweave.operators.ranking import first_n, number_rows
+from keyweave.operators.ranking import first_n
 from keyweave.plans.scratch import materialize
 from keyweave.plans.settings import HUB_DEGREE
-from keyweave.plans.skew import lookup, tiled_join
-
-# A set of hubs is a bit mask. The paths through any further popular users are listed as usual.
-MAX_HUBS = 64
-# Scores that agree to this many decimals are tied, so the order of additions cannot change a ranking.
-SCORE_DECIMALS = 6
+from keyweave.plans.skew import lookup
 
 
 def top_suggestions(pairs: DataFrame, n: int = 5) -> DataFrame:
     """``(id, pos, candidate, n, mutual)``: the non-friends with whom each user shares the most friends."""
     best = _best_candidates(pairs, lambda degree: F.lit(1).cast("bigint"), n, names_mutual=True)
-    return best.selectExpr("id", "pos", "candidate", "score AS n", "mutual")
+    return best.selectExpr("id", "pos", "candidate", "bigint(score) AS n", "mutual")
 
 
 def weighted_suggestions(pairs: DataFrame, n: int = 5) -> DataFrame:
@@ -52,17 +44,16 @@ def _best_candidates(pairs: DataFrame, weigh: Callable[[Column], Column], n: int
     """Rank by the summed weight of the shared friends. ``weigh`` turns a degree into a positive weight."""
     pairs = materialize(pairs, "pairs")
     arcs = both_directions(pairs)
-    popular = degrees(arcs).where(F.col("degree") > HUB_DEGREE.get(pairs.sparkSession))
-    hubs = dict(popular.orderBy(F.desc("degree"), "id").take(MAX_HUBS))
+    hubs = materialize(degrees(arcs).where(F.col("degree") > HUB_DEGREE.get(pairs.sparkSession)), "hubs")
+    users = None if hubs.isEmpty() else materialize(hub_lists(arcs, hubs, weigh), "hub-lists")
 
-    found = paths(arcs.where(~F.col("id").isin(list(hubs)))).withColumn("weight", weigh(F.col("degree")))
-    if hubs:
-        masks = materialize(_hub_masks(arcs, list(hubs)), "hub-masks")
-        found = found.unionByName(_circle_fronts(masks, len(hubs), n), allowMissingColumns=True)
+    found = paths(lookup(arcs, hubs, "id", "left_anti")).withColumn("weight", weigh(F.col("degree")))
+    if users is not None:
+        found = found.unionByName(hub_candidates(users, n), allowMissingColumns=True)
     # Lists of mutual friends are made for strangers only. Bare scores are summed first, before the shuffle.
     scored = _tally(between_strangers(found, pairs)) if names_mutual else between_strangers(_tally(found), pairs)
-    if hubs:
-        scored = _add_shared_hubs(with_both_ends(scored, masks.select("id", "mask")), hubs, weigh)
+    if users is not None:
+        scored = _add_shared_hubs(with_both_ends(scored, users.select("id", "hubs", "weights")))
     candidates = both_directions(scored.withColumn("level", F.round("score", SCORE_DECIMALS)), *SUGGESTION)
     return first_n(candidates, ["id"], [descending("level"), "candidate"], n)
 
@@ -71,35 +62,7 @@ def _tally(found: DataFrame) -> DataFrame:
     return found.groupBy(*PAIR).agg(F.expr("nvl(sum(weight), 0) AS score"), collect_sorted("via").alias("mutual"))
 
 
-def _hub_masks(arcs: DataFrame, hubs: list) -> DataFrame:
-    """``(id, mask, degree)`` for each friend of a hub. Bit i stands for ``hubs[i]``."""
-    placed = arcs.withColumn("place", F.array_position(F.lit(hubs), F.col("friend")).cast("int"))
-    mask = F.expr("bit_or(if(place > 0, shiftleft(1L, place - 1), 0L)) AS mask")
-    return placed.groupBy("id").agg(mask, F.count("*").alias("degree")).where("mask != 0")
-
-
-def _circle_fronts(masks: DataFrame, hub_count: int, n: int) -> DataFrame:
-    """``(a, b)``: each user with the first members of each of their circles."""
-    # The only sets of hubs that matter are those that two users have in common.
-    kinds = masks.select("mask").distinct()
-    by_hub = kinds.selectExpr("mask", f"explode(sequence(0, {hub_count - 1})) AS hub").where("bit_get(mask, hub) = 1")
-    overlaps = tiled_join(by_hub, by_hub.withColumnRenamed("mask", "other"), "hub")
-    circles = overlaps.selectExpr("mask", "mask & other AS circle").distinct()
-    members = materialize(lookup(masks, circles, "mask"), "circles")
-
-    queues = number_rows(members.selectExpr("circle", "id AS candidate"), ["circle"], ["candidate"])
-    # The user and their friends may stand in front too, and are not eligible.
-    wanted = members.selectExpr("id", "circle", f"explode(sequence(1L, degree + {n + 1})) AS pos")
-    fronts = lookup(wanted, queues, ["circle", "pos"], "left").where("id != candidate")
-    return fronts.selectExpr("least(id, candidate) AS a", "greatest(id, candidate) AS b")
-
-
-def _add_shared_hubs(scored: DataFrame, hubs: dict, weigh: Callable[[Column], Column]) -> DataFrame:
-    described = [F.struct(F.lit(hub).alias("id"), weigh(F.lit(degree)).alias("weight")) for hub, degree in hubs.items()]
-    shared_mask = F.col("mask_a").bitwiseAND(F.col("mask_b"))
-    shared = F.filter(F.array(*described), lambda _, bit: F.bit_get(shared_mask, bit) == 1)
-    return scored.withColumn("hubs", shared).select(
-        *PAIR,
-        F.aggregate("hubs.weight", "score", lambda total, weight: total + weight).alias("score"),
-        F.sort_array(F.concat("mutual", "hubs.id")).alias("mutual"),
-    )
+def _add_shared_hubs(scored: DataFrame) -> DataFrame:
+    of_hubs = F.coalesce(shared_weight("hubs_a", "weights_a", "hubs_b"), F.lit(0))
+    mutual = F.concat("mutual", F.coalesce(F.array_intersect("hubs_a", "hubs_b"), F.array()))
+    return scored.select(*PAIR, (F.col("score") + of_hubs).alias("score"), F.sort_array(mutual).alias("mutual"))
