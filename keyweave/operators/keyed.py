@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from keyweave.functions.sets import collect_distinct, collect_sorted
+from keyweave.functions.sets import as_set, collect_distinct, collect_sorted
 from keyweave.plans.skew import lookup, with_group_total
 
 
@@ -50,11 +50,15 @@ def intersect_by_key(df: DataFrame, keys: Sequence[str], column: str) -> DataFra
 def merge_multimaps(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """``(*keys, column)``: the maps of sets under each key merged into one, sorted by map key.
 
-    Sets under the same map key are united, and entries with an empty set stay.
+    Sets under the same map key are united, and entries with an empty set stay. Only sets that have
+    company under their map key are taken apart; a lone one passes through whole.
     """
+    entries, place = _entries(df, keys, column), [*keys, "_key"]
+    crowded = count_by_key(entries, place).where("n > 1").select(*place)
+    united = union_by_key(lookup(entries, crowded, place, "left_semi"), place, "_set")
+    lone = lookup(entries, crowded, place, "left_anti").select(*place, as_set(F.coalesce("_set", F.array())))
     entry = F.when(F.col("_key").isNotNull(), F.struct("_key", "members"))
-    united = union_by_key(_entries(df, keys, column), [*keys, "_key"], "_set")
-    return united.groupBy(*keys).agg(F.map_from_entries(collect_sorted(entry)).alias(column))
+    return united.union(lone).groupBy(*keys).agg(F.map_from_entries(collect_sorted(entry)).alias(column))
 
 
 def invert_multimap(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

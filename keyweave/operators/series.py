@@ -172,17 +172,15 @@ def _ema_before_slices(groups: SlicedGroups, value: Column, alpha: float) -> Dat
         F.row_number().over(groups.window).alias("_place"),
         F.count("*").over(whole_slice).alias("_rows"),
     )
-    decay = F.lit(1 - alpha)
-    effect = F.struct(
-        F.min_by("_value", "_place").alias("first"),
-        F.pow(decay, F.max("_rows")).alias("fade"),
-        F.sum(alpha * F.col("_value") * F.pow(decay, F.col("_rows") - F.col("_place"))).alias("gain"),
-    )
-    earlier = Window.partitionBy(*groups.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    inherited = F.aggregate("_earlier", F.get("_earlier", 0)["first"], lambda ema, s: ema * s["fade"] + s["gain"])
-    return (
-        rows.groupBy(*groups.partition)
-        .agg(effect.alias("_effect"))
-        .withColumn("_earlier", F.collect_list("_effect").over(earlier))
-        .select(*groups.partition, inherited.alias("_ema_before"))
+    decay, in_turn = F.lit(1 - alpha), Window.partitionBy(*groups.keys).orderBy(SLICE)
+    effects = rows.groupBy(*groups.partition).agg(
+        F.min_by("_value", "_place").alias("_first"),
+        F.pow(decay, F.max("_rows")).alias("_fade"),
+        F.sum(alpha * F.col("_value") * F.pow(decay, F.col("_rows") - F.col("_place"))).alias("_gain"),
     )
+    # Each pass doubles the number of slices whose effects a row has combined, until it covers all through its own.
+    for offset in (2**level for level in range(groups.slices.bit_length())):
+        fade, gain = (F.lag(name, offset, start).over(in_turn) for name, start in (("_fade", 1.0), ("_gain", 0.0)))
+        effects = effects.withColumns({"_fade": fade * F.col("_fade"), "_gain": gain * F.col("_fade") + F.col("_gain")})
+    after = effects.withColumn("_ema", F.first("_first").over(in_turn) * F.col("_fade") + F.col("_gain"))
+    return after.select(*groups.partition, F.lag("_ema").over(in_turn).alias("_ema_before"))

@@ -10,12 +10,12 @@ consecutive stretches of its order, and the window runs per slice. The cuts come
 The sample only balances the load; every sample gives the same result.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from keyweave.functions.ordering import Order, comes_after_sql, sort_columns, sort_keys
 from keyweave.plans.settings import HOT_GROUP_ROWS, SHUFFLE_PARTITIONS
@@ -31,7 +31,8 @@ SAMPLES_PER_SLICE = 20
 OVERLAP_RATIO = 4
 # These bound the sample, the collected cuts and every per-slice table that is broadcast.
 MAX_SLICES = 32_000
-MAX_SAMPLE_ROWS = 20_000_000
+MAX_CUT_BYTES = 4 * 2**20
+MAX_SAMPLE_BYTES = 256 * 2**20
 # The JVM never compiles a method of over 8,000 bytes. This many generated comparisons fill about half of one.
 COMPARISONS_PER_METHOD = 20
 
@@ -40,18 +41,6 @@ _EXACT_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-Sampler = Callable[[DataFrame, float], DataFrame]
-
-
-def sample_rows(df: DataFrame, fraction: float) -> DataFrame:
-    """A sample that weighs every copy of a row, and so shows where copies pile up."""
-    return df.sample(fraction, seed=0)
-
-
-def sample_values(df: DataFrame, fraction: float) -> DataFrame:
-    """A sample of distinct rows that is the same however they are laid out."""
-    return df.where(F.shiftrightunsigned(F.xxhash64(*df.columns), 11) < fraction * 2**53)
-
 
 class SlicedGroups:
     """The rows of ``df``, grouped by ``keys`` and ordered by ``order``, ready for window functions.
@@ -59,34 +48,25 @@ class SlicedGroups:
     Take ``rows()``, add columns over ``window`` that look back ``history`` rows at most, and hand
     the result to ``finish``. Without keys, all rows form one group. Rows that tie in ``order`` stay
     in one slice, so end it with a column that tells rows apart. With ``distinct``, rows that still
-    tie are taken to be copies and count once. Slices are planned to hold at least ``least_rows``.
+    tie are taken to be copies and count once.
 
     Creating the object runs a small job that measures the groups, and one that samples them if
     any is too large. If none is, the plan is a plain window. ``df`` must give the same rows each
     time it is read.
     """
 
-    def __init__(
-        self,
-        df: DataFrame,
-        keys: Sequence[str],
-        order: Order,
-        distinct: bool = False,
-        history: int = 0,
-        least_rows: int = 0,
-        sampler: Sampler = sample_rows,
-    ):
+    def __init__(self, df: DataFrame, keys: Sequence[str], order: Order, distinct: bool = False, history: int = 0):
         self.keys = list(keys)
         self.order = order
         self._distinct = distinct
-        cuts = _sampled_cuts(df, self.keys, order, history, least_rows, sampler)
+        cuts = _sampled_cuts(df, self.keys, order, history)
         # Copies normally meet, and go, in the window's own shuffle. If those of one row alone would
         # fill a slice, they must go before they meet.
         if distinct and any(cut.is_crowded for cut in cuts):
             df = df.distinct()
         marks = [mark for cut in cuts if cut.has_room for mark in (cut.overlap_after, cut.last)]
         self.is_cut = bool(marks)
-        self._slices = len(marks) // 2 + 1
+        self.slices = len(marks) // 2 + 1
         self._rows = _in_slices(df, self.keys, order, marks) if marks else df.withColumn(BORROWED, F.lit(False))
         self.partition = [*self.keys, SLICE] if marks else self.keys
         self.window: WindowSpec = Window.partitionBy(*self.partition).orderBy(*sort_columns(order))
@@ -127,7 +107,7 @@ class SlicedGroups:
 
     def _gather(self, rows: DataFrame) -> DataFrame:
         if not self.keys:
-            rows = rows.repartitionById(self._slices, SLICE if self.is_cut else F.lit(0))
+            rows = rows.repartitionById(self.slices, SLICE if self.is_cut else F.lit(0))
         if not self._distinct:
             return rows
         is_first_copy = F.rank().over(self.window) == F.row_number().over(self.window)
@@ -146,26 +126,28 @@ def _slice_rows(spark: SparkSession, total: int, has_keys: bool) -> float:
     return max(total / min(partitions, MAX_SLICES), worth_splitting)
 
 
-def _sampled_cuts(
-    df: DataFrame, keys: list[str], order: Order, history: int, least_rows: int, sampler: Sampler
-) -> list[Row]:
+def _sampled_cuts(df: DataFrame, keys: list[str], order: Order, history: int) -> list[Row]:
     """The places at which to cut, in order: about ``MAX_SLICES`` at most, and often none.
 
     ``last`` marks a slice's last row and ``overlap_after`` the last one that is not lent on, both as
     JSON. A cut ``has_room`` unless it follows the one before too closely to lend enough rows.
     """
-    sizes = df.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    total, largest = sizes.selectExpr("nvl(sum(_rows), 0)", "nvl(max(_rows), 0)").first()
+    columns = [key.name for key in sort_keys([*keys, *order])]
+    texts = [name for name in columns if isinstance(df.schema[name].dataType, (StringType, BinaryType))]
+    width = " + ".join([f"{8 * len(columns)}L", *[f"nvl(octet_length(`{name}`), 0)" for name in texts]])
+    sizes = df.groupBy(*keys).agg(F.expr("count(*) AS _rows"), F.expr(f"sum({width}) AS _bytes"))
+    total, largest, size = sizes.selectExpr("nvl(sum(_rows), 0)", "nvl(max(_rows), 0)", "nvl(sum(_bytes), 0)").first()
     step = SAMPLES_PER_SLICE + OVERLAP_RATIO * history
-    slice_rows = max(_slice_rows(df.sparkSession, total, bool(keys)), step, total * step / MAX_SAMPLE_ROWS, least_rows)
+    # Each slice puts two marks among the cuts and ``step`` rows in the sample, so long sort keys make larger slices.
+    affordable = max(size * 2 / MAX_CUT_BYTES, size * step / MAX_SAMPLE_BYTES)
+    slice_rows = max(_slice_rows(df.sparkSession, total, bool(keys)), step, affordable)
     if largest <= slice_rows:
         return []
 
-    columns = [key.name for key in sort_keys([*keys, *order])]
-    sample, mark = sampler(df.select(*columns), step / slice_rows), F.struct(*columns)
+    sample, mark = df.select(*columns).sample(step / slice_rows, seed=0), F.struct(*columns)
     # The rare value that JSON cannot hold exactly, such as broken UTF-8, would not mark a real row.
     read_back = F.from_json(F.to_json(mark, _EXACT_JSON), sample.schema, _EXACT_JSON)
-    # One task orders the sample, which has about MAX_SAMPLE_ROWS rows at most.
+    # One task orders the sample, which has about MAX_SAMPLE_BYTES at most.
     points = sample.where(read_back == mark).repartition(1).groupBy(*columns).agg(F.expr("count(*) AS _copies"))
     group = Window.partitionBy(*keys).orderBy(*sort_columns(order))
     return (

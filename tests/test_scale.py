@@ -2,22 +2,25 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyweave.functions.ordering import descending
+from keyweave.operators import keyed, series
 from keyweave.operators.graph import ranked_suggestions
 from keyweave.operators.graph.edges import friendships
 from keyweave.operators.graph.similarity import similar_users
 from keyweave.operators.graph.triangles import common_friends, upward_lists
-from keyweave.plans import skew
+from keyweave.plans import skew, slicing
 from keyweave.plans.settings import HOT_GROUP_ROWS, HUB_DEGREE, TILE_ROWS
-from keyweave.plans.skew import lookup, tiled_join, with_group_total
+from keyweave.plans.skew import lookup, salted_lookup, tiled_join, with_group_total
 from keyweave.plans.slicing import SlicedGroups
 from keyweave.queries import files, people, prices
 from tests.compare import assert_rows, rows_of
+from tests.measure import plan_text, rows_through, shuffled_rows, written_frames
 
 
 def largest_task_share(df: DataFrame) -> float:
@@ -66,6 +69,32 @@ def test_a_hot_group_total_is_spread(half_on_one_key):
     assert largest_task_share(with_group_total(half_on_one_key, ["key"], "id", "total")) < 0.25
 
 
+def test_a_salted_lookup_spreads_hot_and_null_keys(half_on_one_key, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = half_on_one_key.selectExpr("if(id % 3 = 0, NULL, key) AS key", "id")
+    sizes = rows.groupBy("key").count()
+    assert largest_task_share(salted_lookup(rows, sizes, "key", "count")) < 0.2
+    assert_rows(salted_lookup(rows, sizes, "key", "count"), rows.join(sizes, "key", "left"))
+
+
+def test_long_sort_keys_make_fewer_cuts(spark, configure, monkeypatch):
+    configure({HOT_GROUP_ROWS.key: 1})
+    monkeypatch.setattr(slicing, "MAX_CUT_BYTES", 20_000)
+    rows = spark.range(4000).selectExpr("0 AS key", "id", "lpad(string(id), 2000, 'x') AS name")
+    assert SlicedGroups(rows, ["key"], ["id"]).slices > 25
+    assert 3 < SlicedGroups(rows, ["key"], ["name"]).slices < 8
+
+
+def test_the_carry_between_slices_builds_no_lists(half_on_one_key):
+    smoothed = series.exponential_moving_average(half_on_one_key, ["key"], ["id"], "id", 0.1)
+    assert "collect_list" not in plan_text(smoothed)
+
+
+def test_lone_sets_are_merged_without_being_taken_apart(spark):
+    maps = spark.range(100).selectExpr("id % 10 AS key", "map(if(id = 10, 0, id), sequence(id, id + 499)) AS entries")
+    assert rows_through(keyed.merge_multimaps(maps, ["key"], "entries"), "Generate") < 2000
+
+
 def test_the_product_of_a_hot_key_is_spread(spark, configure):
     configure({TILE_ROWS.key: 30})
     side = spark.range(300).selectExpr("id div 1000 AS key", "id")
@@ -137,6 +166,30 @@ def test_skipping_overlapping_hubs_changes_no_ranking(spark, configure, rank):
         assert_rows(rank(pairs), expected)
 
 
+def overlapping_hubs(spark, hubs: int, users: int, chance: float):
+    rng = random.Random(0)
+    links = [(hub, hubs + user) for hub in range(hubs) for user in range(users) if rng.random() < chance]
+    paths = sum(degree * (degree - 1) // 2 for degree in Counter(hub for hub, _ in links).values())
+    return spark.createDataFrame(links, "a bigint, b bigint"), paths
+
+
+def test_two_hundred_hubs_change_no_ranking(spark, configure):
+    pairs, _ = overlapping_hubs(spark, hubs=200, users=1000, chance=0.025)
+    expected = rows_of(ranked_suggestions.weighted_suggestions(pairs))
+    configure({HUB_DEGREE.key: 10})
+    assert_rows(ranked_suggestions.weighted_suggestions(pairs), expected)
+
+
+def test_heavily_overlapping_hubs_cost_far_less_than_their_paths(spark, configure):
+    pairs, paths = overlapping_hubs(spark, hubs=30, users=600, chance=0.4)
+    expected = rows_of(ranked_suggestions.top_suggestions(pairs))
+    configure({HUB_DEGREE.key: 100})
+    with written_frames() as steps:
+        result = ranked_suggestions.top_suggestions(pairs)
+    assert_rows(result, expected)
+    assert sum(map(shuffled_rows, [*steps, result])) < paths / 2
+
+
 def test_a_moving_window_takes_one_shuffle_and_reads_only_its_columns(spark, sample_tables):
     plan = final_plan(prices.moving_sum_count(spark, sample_tables))
     assert plan.count("Exchange") == 1
