@@ -36,6 +36,12 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--strict", action="store_true", help="fail on any malformed line")
         return command
 
+    def add_export(job: Callable[..., DataFrame], source: str) -> argparse.ArgumentParser:
+        command = add_job(job)
+        command.add_argument(source, help="a Parquet file, folder or glob")
+        command.add_argument("output", help="a new folder for the sorted files")
+        return command
+
     def add_store_job(job: Callable[..., DataFrame], kinds: Sequence[str]) -> argparse.ArgumentParser:
         command = add_job(job)
         command.add_argument("kind", choices=kinds)
@@ -52,13 +58,11 @@ def build_parser() -> argparse.ArgumentParser:
     add_file_job(text.relative_frequency, screened=False)
     for job in (friends.common_friends, friends.suggest_friends, friends.suggestions_by_user):
         add_file_job(job).add_argument("--directed", action="store_true", help="do not mirror one-sided listings")
+    add_file_job(friends.friend_circles)
 
-    command = add_job(exports.total_order_sort)
-    command.add_argument("people", help="a Parquet file, folder or glob")
-    command.add_argument("output", help="a new folder for the sorted files")
-    command = add_job(exports.series_sort)
-    command.add_argument("quotes", help="a Parquet file, folder or glob")
-    command.add_argument("output", help="a new folder for the sorted files")
+    add_export(exports.total_order_sort, "people")
+    add_export(exports.word_index, "lines")
+    command = add_export(exports.series_sort, "quotes")
     command.add_argument("--split-groups", action="store_true", help="let a large history run over consecutive files")
 
     command = add_file_job(loads.load)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyweave.operators import ranking
 from keyweave.operators.people import OLDEST_FIRST
 from keyweave.operators.prices import QUOTE_COLUMNS, TIME_ORDER
+from keyweave.operators.text import word_postings
 from keyweave.sources.filesystem import require_new
 from keyweave.sources.tables import SCHEMAS, write_in_order
 
@@ -29,3 +30,13 @@ def series_sort(spark: SparkSession, quotes: str, output: str, split_groups: boo
     rows = spark.read.schema(SCHEMAS["prices"]).parquet(quotes).select(*QUOTE_COLUMNS).where("company IS NOT NULL")
     laid_out = ranking.series_sort(rows, "company", TIME_ORDER, distinct=True, split_groups=split_groups)
     return write_in_order(laid_out, output)
+
+
+def word_index(spark: SparkSession, lines: str, output: str) -> DataFrame:
+    """Index Parquet text lines by word, in files that follow word and then line id when read by name.
+
+    A common word runs over consecutive files, so no writer gets all of it.
+    """
+    require_new(spark, output)
+    postings, order = word_postings(spark.read.schema(SCHEMAS["text_lines"]).parquet(lines)), ["word", "line_id"]
+    return write_in_order(postings.repartitionByRange(*order).sortWithinPartitions(*order), output)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyweave.operators.graph import suggestions, triangles
+from keyweave.operators.graph import circles, suggestions, triangles
 from keyweave.operators.graph.edges import friendships, listings, records_from_lists
 from keyweave.plans.scratch import materialize
 from keyweave.sources.formats import read_adjacency_int, read_adjacency_str
@@ -23,6 +23,15 @@ def common_friends(
     return triangles.common_friends(materialize(friendships(records), "pairs"))
 
 
+def friend_circles(spark: SparkSession, pattern: str, quarantine: str | None = None, strict: bool = False) -> DataFrame:
+    """Split each user's friends into the circles that their friendships tie together, from lines ``id,f1 f2 ...``.
+
+    Returns ``(id, friend, circle, n)``. A friend who shares nobody with the user is a circle of one.
+    """
+    records = records_from_lists(screen_to_scratch(read_adjacency_str(spark, pattern), quarantine, strict))
+    return circles.friend_circles(materialize(friendships(records), "pairs"))
+
+
 def suggest_friends(
     spark: SparkSession, pattern: str, directed: bool = False, quarantine: str | None = None, strict: bool = False
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keyweave.functions.ordering import descending
 from keyweave.operators.ranking import first_n
 from keyweave.operators.series import median_before
+from keyweave.plans.scratch import materialize
 
 QUOTE_COLUMNS = ["quote_id", "company", "trade_date", "price"]
 TIME_ORDER = ["trade_date", "quote_id"]
@@ -17,6 +18,8 @@ DAY = ["company", "trade_date"]
 
 # Two means of the same prices can differ in their last digits; that is not a crossing.
 CROSSING_MARGIN = 1.000000001
+# Market returns that span less than this are too flat to give a slope.
+MIN_MARKET_SPAN = 0.000001
 # A line is fitted only to this many samples or more, whose largest input exceeds the smallest by this factor.
 MIN_FORECAST_SAMPLES = 10
 MIN_FORECAST_SPREAD = 1.001
@@ -122,6 +125,30 @@ def fill_market_days(closes: DataFrame) -> DataFrame:
     )
 
 
+def company_risk(closes: DataFrame) -> DataFrame:
+    """``(company, n, volatility, beta, drawdown)`` from a company's ``n`` log returns between adjacent market days.
+
+    ``beta`` is their slope on the mean return of all companies, and ``drawdown`` the deepest fall from a peak.
+    """
+    history = _history()
+    is_next_day = F.col("day") - F.lag("day").over(history) == 1
+    days = closes.join(_market_days(closes), "trade_date").select(
+        *DAY,
+        F.when(is_next_day, F.ln(F.col("close_price") / F.lag("close_price").over(history))).alias("own"),
+        (1 - F.col("close_price") / F.max("close_price").over(history)).alias("fall"),
+    )
+    days = materialize(days, "returns")
+    # One row per market day.
+    market = F.broadcast(days.groupBy("trade_date").agg(F.avg("own").alias("market")))
+    paired = days.join(market, "trade_date").withColumn("market", F.expr("nvl2(own, market, NULL)"))
+    return paired.groupBy("company").agg(
+        F.count("own").alias("n"),
+        F.stddev_samp("own").alias("volatility"),
+        F.when(F.max("market") - F.min("market") >= MIN_MARKET_SPAN, F.regr_slope("own", "market")).alias("beta"),
+        F.max("fall").alias("drawdown"),
+    )
+
+
 def trading_gaps(closes: DataFrame, min_days: int = 5) -> DataFrame:
     """``(company, last_date, next_date, missed_days, ratio)`` wherever ``min_days`` market days lack a close.
 

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyweave.functions.ordering import descending
+from keyweave.functions.sets import collect_sorted
 from keyweave.functions.text import split_lines, split_words, word_runs
 from keyweave.operators.keyed import count_by_key, with_share
 from keyweave.operators.ranking import first_n
-from keyweave.plans.skew import lookup
+from keyweave.plans.scratch import materialize
+from keyweave.plans.skew import lookup, with_group_total
 
 PAIR = ["w1", "w2"]
 
@@ -34,6 +36,14 @@ def ngrams(lines: DataFrame, size: int, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def word_postings(lines: DataFrame) -> DataFrame:
+    """``(word, line_id, places, n_lines)``: where each word stands in each line, and how many lines hold it."""
+    words = lines.select("line_id", F.posexplode(split_words("line")).alias("index", "word"))
+    places = words.groupBy("word", "line_id").agg(collect_sorted(F.col("index") + 1).alias("places"))
+    postings = materialize(places, "postings").withColumn("lines", F.lit(1))
+    return with_group_total(postings, ["word"], "lines", "n_lines").drop("lines")
+
+
 def bigrams(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``(*keep, pos, w1, w2)``: every pair of adjacent words in ``line``."""
     return ngrams(lines, 2, keep)

@@ -183,6 +183,11 @@ def common_friends(spark: SparkSession, sf_dir: str) -> DataFrame:
 COMMON_FRIENDS_SQL = f"WITH {GRAPH_LINES_CTE}, {NETWORK_CTE} SELECT * FROM in_common"
 
 
+def friend_circles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each user's friends, split into the circles that common friends tie together, from the lists with text ids."""
+    return friends.friend_circles(spark, _restore(spark, sf_dir, "graph_lines"), quarantine=_quarantine(spark))
+
+
 def suggest_friends(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's non-friends two steps away and who connects them, from the lists with integer ids."""
     return friends.suggest_friends(spark, _restore(spark, sf_dir, "friend_lines"), quarantine=_quarantine(spark))

@@ -183,6 +183,22 @@ SELECT g.company, g.trade_date, c.trade_date AS close_date, close_price
 FROM grid g ASOF JOIN closes c ON c.company = g.company AND g.trade_date >= c.trade_date"""
 
 
+def company_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each company's daily returns vary, how strongly they follow the market, and its deepest fall."""
+    return prices.company_risk(_closes(spark, sf_dir))
+
+
+COMPANY_RISK_SQL = f"""WITH {QUOTES_CTE},
+days AS (
+    SELECT company, trade_date, 1 - close_price / max(close_price) OVER w AS fall,
+           if(day - lag(day) OVER w = 1, ln(close_price / lag(close_price) OVER w), NULL) AS own
+    FROM (SELECT *, dense_rank() OVER (ORDER BY trade_date) AS day FROM closes)
+    WINDOW w AS (PARTITION BY company ORDER BY trade_date))
+SELECT company, count(own) AS n, stddev_samp(own) AS volatility,
+       if(max(market) - min(market) >= 0.000001, regr_slope(own, market), NULL) AS beta, max(fall) AS drawdown
+FROM (SELECT *, if(own IS NULL, NULL, avg(own) OVER (PARTITION BY trade_date)) AS market FROM days) GROUP BY company"""
+
+
 def trading_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The runs of five market days or more without a close, across which a company's moving averages go stale."""
     return prices.trading_gaps(_closes(spark, sf_dir))

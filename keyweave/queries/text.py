@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from keyweave.incremental.batches import by_file
 from keyweave.incremental.text import BigramCounts
+from keyweave.jobs import exports
 from keyweave.models import embeddings
 from keyweave.models.next_word import NextWordModel
 from keyweave.operators import text, text_sketches
@@ -12,7 +13,7 @@ from keyweave.operators.centrality import page_rank
 from keyweave.operators.similar_vectors import nearest_neighbours
 from keyweave.plans.scratch import scratch_path
 from keyweave.queries.inputs import WORD_PAIRS_CTE, WORDS_OF_LINE
-from keyweave.sources.tables import read_table
+from keyweave.sources.tables import read_table, table_path
 
 # One line in this many is kept from whatever predicts next words, to be scored by it.
 HELD_OUT_EVERY = 10
@@ -51,6 +52,16 @@ def bigram_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 BIGRAM_COUNTS_SQL = f"WITH {WORD_PAIRS_CTE} SELECT * FROM counts"
 
 
+def word_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store a sorted index from every word to the lines and places where it occurs."""
+    return exports.word_index(spark, table_path(sf_dir, "text_lines"), scratch_path(spark, "word-index"))
+
+
+WORD_INDEX_SQL = f"""WITH {WORD_PAIRS_CTE}
+SELECT word, line_id, list(place ORDER BY place) AS places, count(*) OVER (PARTITION BY word) AS n_lines
+FROM (SELECT line_id, unnest(w) AS word, generate_subscripts(w, 1)::INT AS place FROM worded) GROUP BY word, line_id"""
+
+
 def marginal_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each word starts a pair: the denominator of its relative frequencies."""
     return text.marginal_counts(_lines(spark, sf_dir))

@@ -23,6 +23,8 @@ from tests.compare import assert_matches_sql, assert_rows, rows_of
         "suggestions-by-user in",
         "load in table --format series",
         "show table",
+        "friend-circles in --strict",
+        "word-index in out",
         "total-order-sort in out",
         "series-sort in out --split-groups",
         "count-files store in",
@@ -84,6 +86,13 @@ def test_each_kept_file_of_histories_is_in_order(spark, sample_tables, tmp_path,
     assert len(companies) == len(set(companies))
 
 
+def test_the_files_of_a_word_index_follow_each_other(spark, sample_tables, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    files = export(spark, "word-index", f"{sample_tables}/text_lines.parquet", tmp_path)
+    keys = [row for file in files for row in rows_of(file.select(["word", "line_id"]))]
+    assert keys == sorted(set(keys))
+
+
 def test_files_that_are_offered_twice_count_once(spark, odd_tables, tmp_path):
     command = ["count-files", str(tmp_path / "store"), f"{odd_tables}/text_lines.parquet"]
     assert main([*command, "--rows", "0"], spark) == main([*command, "--save", str(tmp_path / "out")], spark) == 0

@@ -14,7 +14,7 @@ from keyweave.operators.graph.components import connected_components
 from keyweave.operators.graph.distances import degrees_of_separation
 from keyweave.operators.graph.walks import random_walk_suggestions
 from keyweave.plans.ledger import Ledger
-from keyweave.queries import friends, network, text
+from keyweave.queries import files, friends, network, text
 from keyweave.queries.inputs import friend_pairs
 from keyweave.sources import stored_table
 from tests import brute_force
@@ -42,6 +42,13 @@ def test_components_of_odd_rows(spark, odd_tables, odd_pairs):
     assert_rows(network.friend_components(spark, odd_tables), brute_force.components(brute_force.network_of(odd_pairs)))
 
 
+def test_circles_are_the_components_among_each_users_friends(spark, odd_tables):
+    links = brute_force.network_of(row[:2] for row in rows_of(run_sql(odd_tables, files.COMMON_FRIENDS_SQL)))
+    among = {user: {friend: links[friend] & theirs for friend in theirs} for user, theirs in links.items()}
+    expected = [(user, *row) for user in links for row in brute_force.components(among[user])]
+    assert_rows(files.friend_circles(spark, odd_tables), expected)
+
+
 def test_separation_reaches_the_end_of_a_chain_and_keeps_islands(spark):
     expected = brute_force.separation(brute_force.network_of(VARIED))
     assert_rows(degrees_of_separation(pairs_frame(spark, VARIED)), expected)

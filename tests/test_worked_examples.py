@@ -110,11 +110,15 @@ FROM_SMALL = {
     "daily_close_upsert": [(company, day(d), n, price, noon(d)) for n, company, d, price in QUOTES if n not in (2, 6)],
     "daily_close_filled": [("A", day(0), day(0), 10.0), ("A", day(29), day(29), 40.0), ("A", day(30), day(30), 5.0)]
     + [*[("B", day(d), day(0), 8.0) for d in (0, 29, 30)], ("B", day(31), day(31), 4.0)],
+    "company_risk": [("A", 2, math.log(4 / 0.125) / math.sqrt(2), 1.0, 0.875), ("B", 0, None, None, 0.5)],
     "top_daily_movers": [(day(29), 1, "A", 40.0, 4.0), (day(30), 1, "A", 5.0, 0.125), (day(31), 1, "B", 4.0, 0.5)],
     "lowest_prices_per_company": [("A", 1, 5.0, day(30), 4), ("A", 2, 10.0, day(0), 1), ("A", 3, 20.0, day(29), 2)]
     + [("A", 4, 40.0, day(29), 3), ("B", 1, 4.0, day(31), 7), ("B", 2, 8.0, day(0), 5)],
     "bigrams": [(line, pos, *pair) for line in (1, 6) for pos, pair in enumerate(["ab", "ba", "ab"], 1)]
     + [(2, 1, "a", "c"), (3, 1, "a", "b"), (10, 1, "a", "c"), (10, 2, "c", "d")],
+    "word_index": [("a", 1, [1, 3], 5), ("a", 6, [1, 3], 5), *[("a", line, [1], 5) for line in (2, 3, 10)]]
+    + [("b", 1, [2, 4], 4), ("b", 6, [2, 4], 4), ("b", 3, [2], 4), ("b", 4, [1], 4)]
+    + [("c", 2, [2], 2), ("c", 10, [2], 2), ("d", 10, [3], 1)],
     "bigram_counts": [("a", "b", 5), ("a", "c", 2), ("b", "a", 2), ("c", "d", 1)],
     "stream_relative_frequency": [("a", "b", 5, 5 / 7), ("a", "c", 2, 2 / 7), ("b", "a", 2, 1.0), ("c", "d", 1, 1.0)],
     "marginal_counts": [("a", 7), ("b", 2), ("c", 1)],
