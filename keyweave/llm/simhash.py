@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
 
 from keyweave.llm.rows import doc_key
-from keyweave.llm.text import utf8, word_lists
+from keyweave.llm.text import stretches, utf8
 from keyweave.operators.graph.components import connected_components
 from keyweave.plans.scratch import materialize
 from keyweave.plans.skew import TILE, deal_into_tiles, salted_lookup
@@ -117,7 +117,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
     words, seen = [], 0
-    for more in word_lists(text):
+    for more in map(bytes.split, stretches(text)):
         words = words[max(len(words) - shingle_words + 1, 0) :] + more
         seen += len(more)
         yield map(b" ".join, zip(*[words[start:] for start in range(shingle_words)]))

@@ -29,11 +29,11 @@ def ascii_lower(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def word_lists(text: bytes, stretch_bytes: int = STRETCH_BYTES) -> Iterator[list[bytes]]:
-    """All runs between ASCII white space, a stretch at a time so that a long text needs little memory."""
+def stretches(text: bytes, stretch_bytes: int = STRETCH_BYTES) -> Iterator[bytes]:
+    """The whole text in parts that end at ASCII white space, so that a long one needs little memory."""
     start = 0
     while start < len(text):
         gap = _WHITE_SPACE.search(text, start + stretch_bytes)
         end = gap.end() if gap else len(text)
-        yield text[start:end].split()
+        yield text[start:end]
         start = end

@@ -1,23 +1,22 @@
 """Turning documents into pieces of token ids. Ids travel as bytes: unsigned, 32 bits, little-endian."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from keyweave.llm.batches import map_rows
-from keyweave.llm.text import utf8, word_lists
+from keyweave.llm.batches import ROWS_AT_ONCE, map_rows
+from keyweave.llm.text import utf8
+from keyweave.llm.word_memory import WordMemory
 
 ID_BYTES = 4
 PIECE_SCHEMA = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
-# A worker remembers the ids of this many words, which takes about 100 MB, and fewer if they are long.
-REMEMBERED_WORDS = 650_000
-REMEMBERED_BYTES = 2**25
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -42,53 +41,27 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, max_length: int,
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(shared.value["definition"])
-        encoder = shared.value["encoder"]
-        for doc_id, text in rows:
-            ids = (encoder.encode_by_word(text) if by_word else encoder.encode(text)) + end
-            total = len(ids) // ID_BYTES
-            for start in range(0, total, max_length):
-                piece = ids[start * ID_BYTES : (start + max_length) * ID_BYTES]
-                yield doc_id, start, len(piece) // ID_BYTES, total, piece
+            shared.value["encoder"] = _encoder(shared.value["definition"], by_word)
+        while some := list(islice(rows, ROWS_AT_ONCE)):
+            doc_ids, texts = zip(*some)
+            for doc_id, encoded in zip(doc_ids, shared.value["encoder"](texts)):
+                ids, total = encoded.tobytes() + end, len(encoded) + 1
+                for start in range(0, total, max_length):
+                    piece = ids[start * ID_BYTES : (start + max_length) * ID_BYTES]
+                    yield doc_id, start, len(piece) // ID_BYTES, total, piece
 
     return map_rows(docs.select("doc_id", utf8("text").alias("text")), cut, PIECE_SCHEMA)
 
 
-class _Encoder:
-    """A tokenizer with a bounded memory of words."""
-
-    # Put between new words, so that one call encodes many of them.
-    SEPARATOR = b" ~ "
-
-    def __init__(self, definition: str):
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._separator_ids = self.encode(self.SEPARATOR)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, text: bytes) -> bytes:
-        [encoding] = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoding.ids, "<u4").tobytes()
-
-    def encode_by_word(self, text: bytes) -> bytes:
-        stretches = []
-        for words in word_lists(text):
-            if len(self._known) > REMEMBERED_WORDS or self._known_bytes > REMEMBERED_BYTES:
-                self._known, self._known_bytes = {}, 0
-            if new := list(set(words).difference(self._known)):
-                self._known.update(zip(new, self._encode_each(new)))
-            stretches.append(b"".join(map(self._known.__getitem__, words)))
-        return b"".join(stretches)
-
-    def _encode_each(self, words: list[bytes]) -> list[bytes]:
-        together = self.encode(self.SEPARATOR.join(words))
-        self._known_bytes += len(together)
-        each = together.split(self._separator_ids) if self._separator_ids else []
-        # A word that holds the separator's ids itself leaves too many parts, or broken ones.
-        if len(each) == len(words) and not any(len(ids) % ID_BYTES for ids in each):
-            return each
-        return [self.encode(word) for word in words]
+def _encoder(definition: str, by_word: bool) -> Callable[[Sequence[bytes]], Iterable[np.ndarray]]:
+    # Spark gives a task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode(text: bytes) -> np.ndarray:
+        [encoding] = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
+    return WordMemory(encode).encode_all if by_word else partial(map, encode)

@@ -10,14 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from keyweave.llm import tokens
+from keyweave.llm import word_memory
 from keyweave.llm.packing import pack, plan_packs, sequences
 from keyweave.llm.tokens import token_pieces, tokenizer_file
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import frame, odd_documents, with_clashing_columns
 
 # Made up to trouble a tokenizer: special tokens, the separator, marks, other scripts and unusual white space.
-AWKWARD = ["a<|endoftext|>b <|ENDOFTEXT|>", "~ a~b ~~ x", "e \u0301 e\u0301 İ ΣΑΣ ǅ J\u030c", "it's 12 漢字 😀\u2003x\x85y\x1c"]
+AWKWARD = ["a<|endoftext|>b <|ENDOFTEXT|>", "~ a~b ~~ x", "e \u0301 e\u0301 İ ΣΑΣ ǅ J\u030c"]
+AWKWARD += ["it's 12 漢字 😀\u2003x\x85y\x1c"]
 
 
 def one_at_a_time(lengths, capacity):
@@ -54,7 +55,7 @@ def test_the_plan_for_a_trillion_pieces_is_small_and_tight():
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_pieces_hold_exactly_the_ids_of_the_tokenizer(spark, monkeypatch, name, by_word):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(word_memory, "REMEMBERED_IDS", 50)
     rows = odd_documents() + [(100 + number, text, None, None, None) for number, text in enumerate(AWKWARD)]
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(name)), []
     for doc_id, text, *_ in rows:
@@ -65,6 +66,19 @@ def test_pieces_hold_exactly_the_ids_of_the_tokenizer(spark, monkeypatch, name,
     assert_rows(token_pieces(docs, tokenizer_file(name), 1, 500, by_word), expected)
 
 
+@pytest.mark.parametrize("slot_bits", [2, 12])
+def test_words_that_share_a_slot_or_a_long_start_keep_their_own_ids(monkeypatch, slot_bits):
+    def encode(text):
+        return np.array(list(b"".join(text.split())), "<u4")
+
+    monkeypatch.setattr(word_memory, "SLOT_BITS", slot_bits)
+    rng, memory = random.Random(0), word_memory.WordMemory(encode)
+    bits = [b"a", b"b", b"\0", b"\xff", b"c" * 23, b"~", b" ", b" ", b"\r", b"\x0b"]
+    for _ in range(200):
+        texts = [b"".join(rng.choices(bits, k=rng.randrange(12))) for _ in range(rng.randint(1, 4))]
+        assert [ids.tolist() for ids in memory.encode_all(texts)] == [encode(text).tolist() for text in texts]
+
+
 def test_every_piece_can_be_read_back_from_its_sequence(spark):
     pieces = token_pieces(frame(spark, odd_documents()), tokenizer_file("word_bpe_49k.json"), 1, 384, by_word=True)
     packed = pack(with_clashing_columns(pieces), 384)

@@ -7,7 +7,7 @@ import pytest
 
 from keyweave.llm import simhash
 from keyweave.llm.simhash import bucket_masks, close_links, near_duplicates
-from keyweave.llm.text import word_lists
+from keyweave.llm.text import stretches
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import fingerprint, frame, odd_documents, with_clashing_columns
@@ -75,7 +75,7 @@ def test_buckets_get_finer_as_the_corpus_grows():
 
 def test_stretches_never_cut_a_word():
     text = b" one\ttwo  three\n" + b"x" * 30 + b" end"
-    assert all(sum(word_lists(text, size), []) == text.split() for size in range(1, 20))
+    assert all(sum(map(bytes.split, stretches(text, size)), []) == text.split() for size in range(1, 20))
 
 
 def test_no_documents(spark):
