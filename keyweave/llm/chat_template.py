@@ -94,7 +94,7 @@ def format_chats(records: DataFrame, template: ChatTemplate = ChatTemplate(), la
 
     The spans cover each text of the trained role, empty ones included, and nothing else. A record
     without turns gets nulls. Formatted texts can be joined end to end, so a conversation too long
-    for one record may come as several.
+    for one record may come as several. No text is cut short, and no records give no rows.
     """
     return canonical_turns(records, layouts).withColumn("chat", template.render(F.col("turns")))
 

@@ -54,7 +54,8 @@ class DigestIndex:
         A text from an earlier batch keeps its document. Of a new text, the row with the largest
         ``doc_id`` stays; null is the smallest id, and ``doc_key`` settles ties. ``group_size`` counts
         the batch's rows with the text. Rows that repeat both id and text get the same decision, and
-        ``keep_documents`` keeps one of them. Other columns are ignored.
+        ``keep_documents`` keeps one of them. Texts count whole, however long. Other columns are
+        ignored, and no documents give no rows.
 
         The batch is appended in ``steps`` ranges of ids, largest first, and a job that stops keeps
         the finished ones. Offering a batch again under its id adds only what is missing and gives

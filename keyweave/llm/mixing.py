@@ -76,7 +76,8 @@ def fit_mixture(docs: DataFrame, targets: Mapping[str, Target], budget: float, t
     No document is repeated, so a value that cannot supply its share gives all it has, and the others
     make up for it in proportion. A null value counts as the empty one, and a null or negative token
     count as none. A document without tokens weighs nothing in the fit and is sampled like the rest
-    of its cell. Repeated rows each count. Without any tokens, every probability is ``budget``.
+    of its cell. Repeated rows each count, values of equal size are pooled last by name, and other
+    columns are ignored. Without any tokens or rows, every probability is ``budget``.
     """
     if not targets or not 0 < budget <= 1:
         raise ValueError("a mixture needs a target, and a budget above 0 and at most 1")

@@ -41,6 +41,7 @@ class PostingIndex:
     A row takes no part if its id is null, or its vector is null, empty, zero or has a component that
     is null, not finite or beyond ``MAX_COMPONENT``. Nor does a vector of another length than the most
     common one. Of rows with the same id, the smallest vector counts. Other columns are ignored.
+    An index without rows finds nothing.
 
     There are about as many lists as the square root of the rows. A vector goes to up to ``replicas``
     of them, if they are at most ``boundary_ratio`` times as far as the nearest.

@@ -12,6 +12,7 @@ from keyweave.llm import recipe
 from keyweave.llm.exact_dedup import exact_duplicates
 from keyweave.llm.mixing import fit_mixture
 from keyweave.llm.neighbours import PostingIndex
+from keyweave.llm.packing import pack
 from keyweave.llm.quality import quality_score
 from keyweave.llm.recipe import read_corpus_table
 from keyweave.llm.sharding import assign_shards
@@ -81,8 +82,9 @@ def simhash_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Tokenize all documents and pack them into sequences of 2,048 tokens."""
-    return recipe.packed_pieces(read_corpus_table(spark, sf_dir, "documents"))
+    """Tokenize all documents and pack them into sequences of 2,048 tokens. A checksum stands for each piece's ids."""
+    pieces = recipe.document_pieces(read_corpus_table(spark, sf_dir, "documents"))
+    return pack(pieces.drop("ids"), recipe.SEQUENCE_TOKENS)
 
 
 WARC_ROUND_TRIP_SQL = """

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from keyweave.llm.byte_network import ByteNetwork
 from keyweave.llm.mixing import Target, keyword_topic, word_count
-from keyweave.llm.packing import pack
 from keyweave.llm.quality import fit_quality
 from keyweave.llm.rows import doc_key
 from keyweave.llm.tokens import token_pieces, tokenizer_file
@@ -63,8 +62,7 @@ def mixing_profile(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", "lang", topic().alias("topic"), tokens, doc_key())
 
 
-def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """``(doc_id, start, length, ids_crc32, doc_tokens, ids)``: the documents in pieces that fit a sequence."""
     pieces = token_pieces(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
-    described = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack(described, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")

@@ -41,7 +41,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     smallest ``doc_id`` that a row reaches through links, and that document is ``kept``. Texts that
     are null or have no word have the fingerprint zero, which links like any other. A null id comes
     after all others, and ``doc_key`` settles ties. Rows that repeat both id and text get the same
-    decision, and ``keep_documents`` keeps one of them. Other columns are ignored.
+    decision, and ``keep_documents`` keeps one of them. Texts count whole, however long. Other
+    columns are ignored, and no documents give no rows.
     """
     rows = materialize(docs.select("doc_id", doc_key(), simhash("text", shingle_words).alias("id")), "fingerprints")
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "doc_key")).alias("first")

@@ -31,7 +31,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, max_length: int,
     only once, which gives the same ids several times faster.
 
     A null or empty text is ``end_id`` alone, and broken UTF-8 is read as U+FFFD. Null ids and
-    repeated rows are documents like any other. Other columns are ignored.
+    repeated rows are documents like any other. A long text just gives more pieces. Other columns
+    are ignored, and no documents give no rows.
     """
     if max_length < 1:
         raise ValueError(f"a piece must hold at least one id, not {max_length}")

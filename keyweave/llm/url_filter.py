@@ -36,7 +36,8 @@ def judge_urls(pages: DataFrame, blocklist: DataFrame, rules: DataFrame, bits_pe
 
     A URL that is null or has no ``://`` has an empty host and path and is allowed. Null ids and
     repeated rows are judged like any other, and other columns are ignored. Entries without a host
-    and rules with an unknown verdict fit nothing; a rule without a path fits every path.
+    and rules with an unknown verdict fit nothing; a rule without a path fits every path. URLs may be
+    of any length, and any of the three tables may be empty.
     """
     entries = materialize(_entries(blocklist, rules), "url-entries")
     # Two short lists of numbers: neither can be longer than the longest rule.

@@ -59,7 +59,10 @@ class WebArchive:
         largest ``page_id``, and then ``url``, is a response and the others revisit it; null is the
         smallest. A row that repeats in all three columns is the same record written again. A null id
         has no header, a null URL is empty, and line breaks in a URL are percent-encoded. Other
-        columns are ignored. A file is closed once its records exceed ``file_bytes`` uncompressed.
+        columns are ignored. No payload is cut short, and no pages give an archive in which nothing is found.
+
+        A file is closed once its records exceed ``file_bytes`` uncompressed. A lost task may leave a
+        file behind, but the index names only those of tasks that finished.
         """
         if self._folder.exists():
             raise FileExistsError(f"{self._folder.uri()} exists already")

@@ -36,7 +36,7 @@ def odd_documents() -> list[tuple]:
     """Nulls in every column, empty and very long texts, copies, near copies, repeated rows and a repeated id."""
     rng = random.Random(0)
     common, article = prose(rng, 40), prose(rng, 900)
-    texts = [None, "", " \t\n", "one", "One", "Ünï É", "ünï É", "a\N{NO-BREAK SPACE}b\x0bc\x1cd e", prose(rng, 60_000)]
+    texts = [None, "", " \t\n", "one", "One", "Ünï É", "ünï É", "a\xa0b\x0bc\x1cd e", prose(rng, 60_000)]
     texts += [common] * 20 + [common.replace("e", "E"), article] + [f"{article} {word}" for word in ("x", "y", "z")]
     texts += [prose(rng, rng.randint(2, 200)) for _ in range(25)]
     rows = [

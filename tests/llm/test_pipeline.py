@@ -23,13 +23,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_tables):
     assert distinct.keys() == set({ascii_lower(text): doc_id for doc_id, text in sorted(good.items())}.values())
     assert len(dissimilar) > 0.9 * len(distinct)
     assert 0.5 < sum(map(len, mixed.values())) / sum(map(len, dissimilar.values())) < 0.7
-    assert_rows(corpus_pipeline.run(spark, sample_tables).where("start = 0").select("doc_id"), zip(mixed))
+    pieces = corpus_pipeline.run(spark, sample_tables)
+    assert_rows(pieces.where("start = 0").select("doc_id"), zip(mixed))
+    assert pieces.where("length(ids) != 4 * length OR crc32(ids) != ids_crc32").isEmpty()
 
 
 def test_every_stage_takes_odd_documents(spark, sample_tables):
     rows = odd_documents()
     docs = with_clashing_columns(frame(spark, rows))
-    good, distinct, dissimilar, mixed, pieces = (rows_of(f(spark, docs, sample_tables)) for _, f in corpus_pipeline.STAGES)
+    results = [rows_of(stage(spark, docs, sample_tables)) for _, stage in corpus_pipeline.STAGES]
+    good, distinct, dissimilar, mixed, pieces = results
     assert all(result and set(result) <= set(rows) for result in (good, distinct, dissimilar, mixed))
     assert sorted(ascii_lower(row[1]) for row in distinct) == sorted({ascii_lower(row[1]) for row in rows})
     assert len({fingerprint(row[1]) for row in dissimilar}) == len(dissimilar) < len(distinct)

@@ -81,7 +81,8 @@ def test_one_url_costs_one_block_and_a_hot_one_is_spread(spark, folder):
 
 
 def test_other_spellings_find_a_page_and_unknown_urls_nothing(spark, folder):
-    wanted = frame(spark, zip(["https://www.S3.example.org/45/#x", "http://s3.example.org/4", "http://b.com"]), "url string")
+    urls = ["https://www.S3.example.org/45/#x", "http://s3.example.org/4", "http://b.com"]
+    wanted = frame(spark, zip(urls), "url string")
     assert_rows(WebArchive(spark, str(folder)).fetch(wanted).select("page_id"), [(45,), (205,), (205,)])
 
 
