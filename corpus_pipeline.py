@@ -1,10 +1,10 @@
-"""From raw documents to a plan of packed training sequences: ``python corpus_pipeline.py TABLES OUTPUT``.
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py TABLES OUTPUT``.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but
 the last return documents ``(doc_id, text, lang, source, n_chars)`` unchanged, and drop any other
-column. A null text counts as empty, a null source or language is a value of its own, and a document
-without an id is still a document. Rows that repeat both id and text become one in either
-deduplication stage. No documents give no rows.
+column. Texts are read whole however long they are, and null counts as empty. A null source or
+language counts as the empty one, and a document without an id is still a document.
+Rows that repeat both id and text become one in either deduplication stage. No documents give no rows.
 """
 
 import argparse
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyweave.llm import recipe
 from keyweave.llm.exact_dedup import exact_duplicates
 from keyweave.llm.mixing import fit_mixture
+from keyweave.llm.packing import pack
 from keyweave.llm.quality import quality_score
 from keyweave.llm.rows import doc_key, keep_documents
 from keyweave.llm.simhash import near_duplicates
@@ -45,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a training sequence."""
-    return recipe.packed_pieces(docs)
+    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    return pack(recipe.document_pieces(docs), recipe.SEQUENCE_TOKENS)
 
 
 STAGES = [
