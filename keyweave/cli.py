@@ -24,7 +24,7 @@ def build_parser() -> argparse.ArgumentParser:
             job.__name__.replace("_", "-"), help=summary, description=summary, argument_default=argparse.SUPPRESS
         )
         command.set_defaults(job=job)
-        command.add_argument("--save", metavar="FOLDER", default=None, help="write the rows, unordered, to a new folder")
+        command.add_argument("--save", metavar="FOLDER", default=None, help="write the rows, in no order, as Parquet")
         command.add_argument("--rows", type=int, default=20, help="without --save, print this many rows (default 20)")
         return command
 

@@ -3,7 +3,6 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyweave.functions.dates import covers_days, utc_date
 from keyweave.incremental.batches import days_in

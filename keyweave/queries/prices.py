@@ -7,7 +7,7 @@ from keyweave.functions.dates import utc_date
 from keyweave.incremental.batches import by_arrival
 from keyweave.incremental.prices import DailyCloses, MovingMeans
 from keyweave.jobs import exports
-from keyweave.operators import keyed, prices, ranking, series
+from keyweave.operators import keyed, prices, series
 from keyweave.operators.prices import DAY, TIME_ORDER
 from keyweave.plans.scratch import scratch_path
 from keyweave.queries.inputs import QUOTES_CTE
