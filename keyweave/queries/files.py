@@ -1,6 +1,7 @@
 """The file jobs, run on archived lines: each query restores a table of lines to text files first."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyweave.jobs import friends, people, prices, text
 from keyweave.jobs.loads import load
@@ -48,7 +49,9 @@ records AS (SELECT id AS user_id, unnest(friends) AS friend_id FROM parsed)"""
 def _restore(spark: SparkSession, sf_dir: str, table: str) -> str:
     """Write a table's lines to text files, and return the pattern that matches them."""
     folder = scratch_path(spark, table)
-    lines.write_lines(read_table(spark, sf_dir, table, spread=True).where("line IS NOT NULL"), folder)
+    archived = read_table(spark, sf_dir, table, spread=True).where("line IS NOT NULL")
+    # A row is one line, so a stray line break in it can only have been white space.
+    lines.write_lines(archived.select(F.regexp_replace("line", r"[\r\n]", " ").alias("line")), folder)
     return f"{folder}/part-*"
 
 
