@@ -68,9 +68,10 @@ def quantise(df: DataFrame, dimensions: Sequence[str], bits: int) -> list[Column
         .agg(F.grouping_id().alias("dimension"), F.count("*").alias("n"))
     )
     counts = materialize(counts, "dimension-values")
-    total = (counts.select(F.sum("n")).first()[0] or 1) / len(names)
-    ranked = running_totals(counts, ["dimension"], names, {"through": F.col("n")})
-    cell = F.floor((F.col("through") - F.col("n") / 2) / total * 2**bits).alias("cell")
+    total = (counts.select(F.sum("n")).first()[0] or len(names)) // len(names)
+    # The dimensions are summed as one series, so that one with many values is spread over all tasks.
+    ranked = running_totals(counts, [], ["dimension", *names], {"through": F.col("n")})
+    cell = F.expr(f"floor(((through - n) % {total} + n / 2) / {total} * {2**bits}) AS cell")
     # One row for each cell of each dimension at most.
     lowest = ranked.groupBy(cell).agg(*[F.min(name).alias(name) for name in names]).collect()
     return [
