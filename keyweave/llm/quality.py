@@ -44,8 +44,11 @@ def fit_quality(
         return pa.array([spread(chunks_of(text.as_py())) for text in texts], pa.binary())
 
     usable = labels.select("doc_id", F.col(label).alias("label")).where("doc_id IS NOT NULL AND label IN (0, 1)")
-    chosen = usable.distinct().orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    chosen = usable.distinct().orderBy(F.xxhash64("doc_id"), "label").limit(max_examples).toArrow()
+    # As constants the ids reach the scan, which skips the row groups and pages that hold none of them.
+    ids = ", ".join(f"{doc_id:d}" for doc_id in chosen["doc_id"].to_pylist())
+    known = F.broadcast(docs.sparkSession.createDataFrame(chosen))
+    examples = docs.select("doc_id", "text").where(f"doc_id IN ({ids or 'NULL'})").join(known, "doc_id")
     examples = examples.select("label", spread_chunks(utf8("text")).alias("chunks"))
     # Ids may repeat among the documents, so the bound is applied again.
     sample = examples.orderBy(F.xxhash64("chunks"), "label").limit(max_examples).collect()
