@@ -98,10 +98,10 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
 def write_shards(assigned: DataFrame, path: str, dimensions: Sequence[str]) -> None:
     """Write assigned rows to a new folder: ``rows/shard=N`` in slot order, and each shard's box in ``manifest``.
 
-    A large shard is written by many tasks, as consecutive files.
+    ``assign_shards`` leaves a run of the curve in each partition, so the rows are not shuffled again,
+    and a large shard is written by many tasks, as consecutive files.
     """
-    runs = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    runs.write.partitionBy("shard").parquet(f"{path}/rows")
+    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(f"{path}/rows")
     assigned.limit(0).write.parquet(f"{path}/schema")
     written = assigned.sparkSession.read.schema(assigned.schema).parquet(f"{path}/rows")
     low, high = (F.struct(*[end(name).alias(name) for name in dimensions]) for end in (F.min, F.max))

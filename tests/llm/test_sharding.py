@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +60,9 @@ def test_a_filter_on_any_dimension_skips_most_shards(spark, tmp_path):
     boxes = [{"x": (3, 9)}, {"y": (0, 200)}, {"x": (3, 9), "y": (0, 200)}, {"x": (70, 80)}]
     assert [len(shards_in_box(spark, path, box)) for box in boxes] == [4, 4, 1, 0]
     assert_rows(read_box(spark, path, boxes[2]).select("x", "y"), rows.where("x BETWEEN 3 AND 9 AND y <= 200"))
+    for shard in tmp_path.glob("shards/rows/shard=*"):
+        slots = [slot for file in sorted(shard.glob("*.parquet")) for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(256))
 
 
 def test_no_rows(spark, tmp_path):
