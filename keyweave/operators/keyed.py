@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from keyweave.functions.sets import as_set, collect_distinct, collect_sorted
-from keyweave.plans.skew import lookup, with_group_total
+from keyweave.plans.skew import fence, lookup, with_group_total
 
 
 def count_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,11 +54,12 @@ def merge_multimaps(df: DataFrame, keys: Sequence[str], column: str) -> DataFram
     company under their map key are taken apart; a lone one passes through whole.
     """
     entries, place = _entries(df, keys, column), [*keys, "_key"]
-    crowded = count_by_key(entries, place).where("n > 1").select(*place)
-    united = union_by_key(lookup(entries, crowded, place, "left_semi"), place, "_set")
-    lone = lookup(entries, crowded, place, "left_anti").select(*place, as_set(F.coalesce("_set", F.array())))
+    marked = lookup(entries, count_by_key(entries, place).where("n > 1").toDF(*place, "_sets"), place, "left")
+    parts = F.expr("explode_outer(if(_sets IS NULL, array(_set), transform(_set, member -> array(member)))) AS _part")
+    members = as_set(F.flatten(F.collect_set("_part"))).alias("members")
+    united = fence(marked.select(*place, parts)).groupBy(*place).agg(members)
     entry = F.when(F.col("_key").isNotNull(), F.struct("_key", "members"))
-    return united.union(lone).groupBy(*keys).agg(F.map_from_entries(collect_sorted(entry)).alias(column))
+    return united.groupBy(*keys).agg(F.map_from_entries(collect_sorted(entry)).alias(column))
 
 
 def invert_multimap(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
