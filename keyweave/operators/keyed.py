@@ -57,7 +57,7 @@ def merge_multimaps(df: DataFrame, keys: Sequence[str], column: str) -> DataFram
     marked = lookup(entries, count_by_key(entries, place).where("n > 1").toDF(*place, "_sets"), place, "left")
     parts = F.expr("explode_outer(if(_sets IS NULL, array(_set), transform(_set, member -> array(member)))) AS _part")
     members = as_set(F.flatten(F.collect_set("_part"))).alias("members")
-    united = fence(marked.select(*place, parts)).groupBy(*place).agg(members)
+    united = fence(marked).select(*place, parts).groupBy(*place).agg(members)
     entry = F.when(F.col("_key").isNotNull(), F.struct("_key", "members"))
     return united.groupBy(*keys).agg(F.map_from_entries(collect_sorted(entry)).alias(column))
 
