@@ -13,14 +13,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from keyweave.llm.centroids import NUMBERS_AT_ONCE, CentroidGraph, squared_distances
 from keyweave.operators.ranking import distinct_by, first_n
-from keyweave.plans.scratch import materialize
+from keyweave.plans.scratch import materialize, scratch_path
 from keyweave.plans.skew import TILE, deal_sides_into_tiles
+from keyweave.sources.filesystem import require_new
 
 # Centroids are fitted on a sample of at most this many numbers, 64 MB, and take at most a quarter of that.
 MAX_SAMPLE_NUMBERS = 2**23
@@ -33,37 +34,57 @@ MAX_COMPONENT = 1e150
 RATIOS = [1.0, *(1 + 0.005 * 1.15**step for step in range(50)), math.inf]
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
+_LISTS = "list bigint, centroid array<double>, links array<bigint>, residents bigint"
 
 
 class PostingIndex:
-    """An index of all rows ``(vec_id, embedding)``, kept in scratch space.
-
-    A row takes no part if its id is null, or its vector is null, empty, zero or has a component that
-    is null, not finite or beyond ``MAX_COMPONENT``. Nor does a vector of another length than the most
-    common one. Of rows with the same id, the smallest vector counts. Other columns are ignored.
-    An index without rows finds nothing.
-
-    There are about as many lists as the square root of the rows. A vector goes to up to ``replicas``
-    of them, if they are at most ``boundary_ratio`` times as far as the nearest.
-    """
-
-    def __init__(self, embeddings: DataFrame, replicas: int = 4, boundary_ratio: float = 1.1, seed: int = 0):
+    """The index that ``build`` wrote to the folder ``path``. Any later session can open and search it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        # One row per list, and so at most a quarter of MAX_SAMPLE_NUMBERS.
+        lists = spark.read.schema(_LISTS).parquet(f"{path}/lists").toArrow().sort_by("list")
+        self._graph = CentroidGraph(_matrix(lists["centroid"]), _matrix(lists["links"]).astype(int))
+        self._residents = lists["residents"].to_numpy()
+        self.width = self._graph.centroids.shape[1]
+        self.members = spark.read.parquet(f"{path}/members")
+
+    @classmethod
+    def build(
+        cls,
+        embeddings: DataFrame,
+        path: str | None = None,
+        replicas: int = 4,
+        boundary_ratio: float = 1.1,
+        seed: int = 0,
+    ) -> "PostingIndex":
+        """Index all rows ``(vec_id, embedding)`` in the new folder ``path``, by default one in scratch space.
+
+        A row takes no part if its id is null, or its vector is null, empty, zero or has a component that
+        is null, not finite or beyond ``MAX_COMPONENT``. Nor does a vector of another length than the most
+        common one. Of rows with the same id, the smallest vector counts. Other columns are ignored.
+        An index without rows finds nothing.
+
+        There are about as many lists as the square root of the rows. A vector goes to up to ``replicas``
+        of them, if they are at most ``boundary_ratio`` times as far as the nearest. The centroids are
+        written last, so a build that stops leaves nothing that can be opened.
+        """
+        spark = embeddings.sparkSession
+        path = path or scratch_path(spark, "posting-index")
+        require_new(spark, path)
         vectors = materialize(_usable(embeddings), "vectors")
         commonest = vectors.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-        self.width, rows = commonest or (1, 0)
-        vectors = vectors.where(F.size("vector") == self.width)
+        width, rows = commonest or (1, 0)
+        vectors = vectors.where(F.size("vector") == width)
 
-        sample_rows = min(math.isqrt(rows) * SAMPLES_PER_LIST, MAX_SAMPLE_NUMBERS // self.width)
+        sample_rows = min(math.isqrt(rows) * SAMPLES_PER_LIST, MAX_SAMPLE_NUMBERS // width)
         sample = _sample(vectors, rows, sample_rows) if rows else np.zeros((1, 1))
         lists = max(min(math.isqrt(rows), len(sample) // LEAST_SAMPLES_PER_LIST), 1)
-        self._graph = CentroidGraph.fit(sample, lists, seed)
-        self._graph_arrays = embeddings.sparkSession.sparkContext.broadcast(vars(self._graph))
+        graph = CentroidGraph.fit(sample, lists, seed)
 
-        posted = self._lists_by(lambda graph, block: graph.assign(block, replicas, boundary_ratio))
-        self.members = materialize(vectors.withColumn("lists", posted), "posting-lists")
-        self._residents = np.zeros(lists, int)
-        for home, residents in self.members.groupBy(F.col("lists")[0]).count().collect():
-            self._residents[home] = residents
+        members = _with_lists(vectors, graph, lambda graph, block: graph.assign(block, replicas, boundary_ratio))
+        members.write.parquet(f"{path}/members")
+        _write_lists(graph, spark.read.schema(members.schema).parquet(f"{path}/members"), f"{path}/lists")
+        return cls(spark, path)
 
     def search(self, queries: DataFrame, k: int = 10, recall: float = 0.97, trial_queries: int = 200) -> DataFrame:
         """``(query_id, rank, vec_id, score, trial_recall)``: the ``k`` nearest found for each row of ``queries``.
@@ -81,23 +102,13 @@ class PostingIndex:
         ratio, reached = self._calibrate(queries, candidates, k, recall, trial_queries)
 
         residents = self._residents
-        probed = self._lists_by(lambda graph, block: graph.select(block, ratio, residents, k + 1))
-        routes = materialize(queries.withColumn("lists", probed), "routes")
+        probed = _with_lists(queries, self._graph, lambda graph, block: graph.select(block, ratio, residents, k + 1))
+        routes = materialize(probed, "routes")
         sides = [side.selectExpr("explode(lists) AS list", "vec_id", "vector") for side in (routes, candidates)]
         probes, postings = (side.groupBy("list", *TILE) for side in deal_sides_into_tiles(*sides, "list", TILE_ROWS))
         found = probes.cogroup(postings).applyInArrow(lambda asked, held: _nearest_in(asked, held, k), _FOUND)
         return _best(found, k).withColumn("trial_recall", F.lit(reached))
 
-    def _lists_by(self, choose: Callable[[CentroidGraph, np.ndarray], list[np.ndarray]]) -> Column:
-        arrays = self._graph_arrays
-
-        @F.arrow_udf(ArrayType(IntegerType()))
-        def lists(vectors: pa.Array) -> pa.Array:
-            chosen = choose(CentroidGraph(**arrays.value), _matrix(vectors))
-            return pa.array([row.astype(np.int32) for row in chosen], pa.list_(pa.int32()))
-
-        return lists("vector")
-
     def _calibrate(
         self, queries: DataFrame, candidates: DataFrame, k: int, recall: float, trials: int
     ) -> tuple[float, float]:
@@ -125,6 +136,30 @@ class PostingIndex:
         return ratio, recall_at(ratio)
 
 
+def _with_lists(
+    rows: DataFrame, graph: CentroidGraph, choose: Callable[[CentroidGraph, np.ndarray], list[np.ndarray]]
+) -> DataFrame:
+    """Add the ``lists`` that ``choose`` picks for each ``vector``."""
+    arrays = rows.sparkSession.sparkContext.broadcast(vars(graph))
+
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def lists(vectors: pa.Array) -> pa.Array:
+        chosen = choose(CentroidGraph(**arrays.value), _matrix(vectors))
+        return pa.array([row.astype(np.int32) for row in chosen], pa.list_(pa.int32()))
+
+    return rows.withColumn("lists", lists("vector"))
+
+
+def _write_lists(graph: CentroidGraph, members: DataFrame, path: str) -> None:
+    """One row per list. Its ``residents`` are the members whose nearest list it is."""
+    residents = np.zeros(len(graph.centroids), int)
+    for home, count in members.groupBy(F.col("lists")[0]).count().collect():
+        residents[home] = count
+    columns = [np.arange(len(residents)), list(graph.centroids), list(graph.links), residents]
+    lists = pa.table(columns, names=["list", "centroid", "links", "residents"])
+    members.sparkSession.createDataFrame(lists).coalesce(1).write.parquet(path)
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda x: F.abs(x) <= MAX_COMPONENT)
     rows = embeddings.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda x: x != 0))

@@ -38,7 +38,7 @@ def test_recall_holds_beyond_the_trial_queries(spark, monkeypatch, points):
     monkeypatch.setattr(neighbours, "TILE_ROWS", 150)
     vectors = dict(enumerate(points.tolist()))
     rows = frame(spark, vectors.items(), EMBEDDINGS)
-    index = PostingIndex(rows)
+    index = PostingIndex.build(rows)
     found = rows_of(index.search(rows.where("vec_id < 500"), trial_queries=60))
     assert len(found) == 5000
     assert recall(found, true_neighbours(vectors, range(500))) >= 0.93
@@ -67,7 +67,7 @@ def test_odd_rows_copies_and_ties(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 1.0, 1.0]]
     odd = [*enumerate(unusable, 100), (None, [1.0, 1.0]), (40, [0.0, 1.0]), (40, [5.0, 5.0])]
     rows = with_clashing_columns(frame(spark, [*vectors.items(), *odd], EMBEDDINGS))
-    found = PostingIndex(rows).search(rows, recall=1.0).drop("trial_recall")
+    found = PostingIndex.build(rows).search(rows, recall=1.0).drop("trial_recall")
     assert_rows(found, true_neighbours(vectors, vectors), rel=1e-14)
 
 
@@ -75,4 +75,17 @@ def test_odd_rows_copies_and_ties(spark):
 def test_with_few_rows_a_query_gets_all_others(spark, count):
     vectors = {number: [10.0**number] for number in range(count)}
     rows = frame(spark, vectors.items(), EMBEDDINGS)
-    assert_rows(PostingIndex(rows).search(rows, recall=0).drop("trial_recall"), true_neighbours(vectors, vectors))
+    found = PostingIndex.build(rows).search(rows, recall=0).drop("trial_recall")
+    assert_rows(found, true_neighbours(vectors, vectors))
+
+
+def test_a_written_index_is_searched_by_another_session_and_never_overwritten(spark, tmp_path):
+    vectors, path = dict(enumerate(clustered(200).tolist())), str(tmp_path / "index")
+    rows = frame(spark, vectors.items(), EMBEDDINGS)
+    PostingIndex.build(rows, path)
+    with pytest.raises(FileExistsError):
+        PostingIndex.build(rows, path)
+
+    later = spark.newSession()
+    found = PostingIndex(later, path).search(frame(later, [(3, vectors[3])], EMBEDDINGS), recall=1.0)
+    assert_rows(found.drop("trial_recall"), true_neighbours(vectors, [3]))
