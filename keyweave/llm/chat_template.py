@@ -99,21 +99,33 @@ def format_chats(records: DataFrame, template: ChatTemplate = ChatTemplate(), la
     return canonical_turns(records, layouts).withColumn("chat", template.render(F.col("turns")))
 
 
-def read_back_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def read_back_digests(
+    chats: DataFrame, template: ChatTemplate = ChatTemplate(), is_whole: str | None = None
+) -> DataFrame:
     """Counts and SHA-256 digests of what each conversation's formatted text says, to audit it against its source.
 
     ``chats`` has rows ``(conv_id, part, chat)``. A conversation's parts are hashed one at a time, in
     order with null last, so it need not fit in memory. ``turns_sha256`` covers each turn's role and
     text, each followed by a line feed. Null ids form one conversation, and a null chat adds nothing.
+
+    ``is_whole`` names a column that is true where a row is known to be its conversation's only part.
+    Such a row is hashed where it lies, and only its digests are shuffled. If its conversation has
+    another part after all, the job fails.
     """
+
+    def text_or_digest(text: Column | str) -> Column:
+        return F.when(F.col("is_whole"), F.unhex(F.sha2(utf8(text), 256))).otherwise(utf8(text))
+
     turns, loss = template.parse(F.col("chat.text")), template.loss_text(F.col("chat"))
-    read = chats.select("conv_id", "part", "chat", turns.alias("turns"), loss.alias("loss"))
+    whole = F.col(is_whole) if is_whole else F.lit(False)
+    read = chats.select("conv_id", "part", "chat", whole.alias("is_whole"), turns.alias("turns"), loss.alias("loss"))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     parts = read.select(
         F.col("conv_id").cast("bigint"),
         "part",
-        utf8(F.array_join(lines, "")).alias("lines"),
-        utf8("loss").alias("loss"),
+        "is_whole",
+        text_or_digest(F.array_join(lines, "")).alias("lines"),
+        text_or_digest("loss").alias("loss"),
         F.array_size("turns").alias("n_turns"),
         F.length("loss").alias("loss_chars"),
         F.length("chat.text").alias("formatted_chars"),
@@ -124,10 +136,14 @@ def read_back_digests(chats: DataFrame, template: ChatTemplate = ChatTemplate())
 
 def _digests(rows: Iterator[tuple]) -> Iterator[tuple]:
     for conv_id, parts in groupby(rows, itemgetter(0)):
-        of_turns, of_loss, totals = hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
-        for _, lines, loss, *counts in parts:
+        of_turns, of_loss, totals, ready = hashlib.sha256(), hashlib.sha256(), [0, 0, 0], None
+        for earlier, (_, is_whole, lines, loss, *counts) in enumerate(parts):
+            if earlier and (ready or is_whole):
+                raise ValueError(f"conversation {conv_id} has several parts, but one is marked as whole")
+            ready = (lines, loss) if is_whole else None
             of_turns.update(lines)
             of_loss.update(loss)
             totals = [total + (count or 0) for total, count in zip(totals, counts)]
         n_turns, loss_chars, formatted_chars = totals
-        yield conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
+        turns_digest, loss_digest = ready or (of_turns.digest(), of_loss.digest())
+        yield conv_id, n_turns, turns_digest.hex(), loss_chars, loss_digest.hex(), formatted_chars

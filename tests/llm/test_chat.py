@@ -5,6 +5,7 @@ import json
 import random
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from keyweave.llm.chat_layouts import Messages, Turn, canonical_turns, field_paths, layout_report
@@ -93,6 +94,15 @@ def test_digests_run_over_the_parts_of_a_conversation_in_order(spark):
     assert_rows(read_back_digests(chats.repartition(3)), [(None, 3, turns, 2, loss, 18 + 2 * 23)])
 
 
+def test_whole_conversations_get_the_same_digests_where_they_lie(spark):
+    parts = records(spark, [messages(EXCHANGE), None, messages([("assistant", "é\\</s>")]), *[messages(EXCHANGE)] * 2])
+    marked = parts.selectExpr("least(conv_id, 3) AS conv_id", "conv_id AS part", "nullif(conv_id < 3, false)", "record")
+    chats = format_chats(marked.toDF("conv_id", "part", "alone", "record"))
+    assert_rows(read_back_digests(chats, is_whole="alone"), read_back_digests(chats))
+    with pytest.raises(PythonException, match="conversation 3 has several parts"):
+        read_back_digests(chats.withColumn("alone", F.col("part") < 4), is_whole="alone").collect()
+
+
 def test_control_strings_that_could_be_forged_are_refused():
     with pytest.raises(ValueError, match="control string"):
         ChatTemplate(start="<<s>")
