@@ -53,7 +53,7 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Index all embeddings, and find the ten nearest for each one whose id is a multiple of 100."""
     embeddings = read_corpus_table(spark, sf_dir, "embeddings")
-    return PostingIndex(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10)
+    return PostingIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"), k=10)
 
 
 def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
