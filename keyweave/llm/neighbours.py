@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from keyweave.llm.centroids import NUMBERS_AT_ONCE, CentroidGraph, squared_distances
-from keyweave.operators.ranking import distinct_by, first_n
+from keyweave.operators.ranking import first_n
 from keyweave.plans.scratch import materialize, scratch_path
-from keyweave.plans.skew import TILE, deal_sides_into_tiles
+from keyweave.plans.skew import MAX_HOT_KEYS, TILE, deal_sides_into_tiles
 from keyweave.sources.filesystem import require_new
 
 # Centroids are fitted on a sample of at most this many numbers, 64 MB, and take at most a quarter of that.
@@ -66,12 +66,12 @@ class PostingIndex:
 
         There are about as many lists as the square root of the rows. A vector goes to up to ``replicas``
         of them, if they are at most ``boundary_ratio`` times as far as the nearest. The centroids are
-        written last, so a build that stops leaves nothing that can be opened.
+        written last, so a build that stops leaves nothing that can be opened. ``embeddings`` is read several times.
         """
         spark = embeddings.sparkSession
         path = path or scratch_path(spark, "posting-index")
         require_new(spark, path)
-        vectors = materialize(_usable(embeddings), "vectors")
+        vectors = _usable(embeddings)
         commonest = vectors.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
         width, rows = commonest or (1, 0)
         vectors = vectors.where(F.size("vector") == width)
@@ -98,7 +98,7 @@ class PostingIndex:
             raise ValueError("k must be at least 1, and the recall between 0 and 1")
         queries = materialize(_usable(queries).where(F.size("vector") == self.width), "queries")
         # Among copies of one vector only the smallest ids can ever rank, however many there are.
-        candidates = materialize(first_n(self.members, ["vector"], ["vec_id"], k + 1), "candidates")
+        candidates = _first_of_each(self.members, "vector", "vec_id", k + 1)
         ratio, reached = self._calibrate(queries, candidates, k, recall, trial_queries)
 
         residents = self._residents
@@ -163,7 +163,21 @@ def _write_lists(graph: CentroidGraph, members: DataFrame, path: str) -> None:
 def _usable(embeddings: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda x: F.abs(x) <= MAX_COMPONENT)
     rows = embeddings.where(F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda x: x != 0))
-    return distinct_by(rows.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector"), ["vec_id"], ["vector"])
+    return _first_of_each(rows.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector"), "vec_id", "vector", 1)
+
+
+def _first_of_each(rows: DataFrame, key: str, order: str, n: int) -> DataFrame:
+    """The first ``n`` rows of each key. Unless very many keys have more, only the rows of those keys are shuffled."""
+    crowd = F.xxhash64(key)
+    sizes = rows.groupBy(crowd.alias("crowd")).count()
+    crowds = sizes.where(F.col("count") > n).select("crowd").limit(MAX_HOT_KEYS + 1).toArrow()
+    if not len(crowds):
+        return rows
+    if len(crowds) > MAX_HOT_KEYS:
+        return materialize(first_n(rows, [key], [order], n).drop("pos"), "trimmed")
+    listed = F.broadcast(rows.sparkSession.createDataFrame(crowds))
+    crowded, others = (rows.join(listed, crowd == F.col("crowd"), how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(materialize(first_n(crowded, [key], [order], n).drop("pos"), "trimmed"))
 
 
 def _sample(vectors: DataFrame, rows: int, wanted: int) -> np.ndarray:

@@ -10,6 +10,7 @@ from keyweave.llm.centroids import CentroidGraph, squared_distances
 from keyweave.llm.neighbours import PostingIndex
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import frame, with_clashing_columns
+from tests.measure import shuffled_rows, written_frames
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>"
 
@@ -61,7 +62,9 @@ def test_lists_are_balanced_and_the_graph_prunes_most_of_them():
     assert len(graph.select(points[:1], math.inf, residents, needed=1)[0]) == 400
 
 
-def test_odd_rows_copies_and_ties(spark):
+@pytest.mark.parametrize("listed_keys", [0, neighbours.MAX_HOT_KEYS])
+def test_odd_rows_copies_and_ties(spark, monkeypatch, listed_keys):
+    monkeypatch.setattr(neighbours, "MAX_HOT_KEYS", listed_keys)
     vectors = {number: [1.0, 1.0] for number in range(30)}
     vectors |= {-5: [2.0, 1.0], 40: [0.0, 1.0], 41: [1.0, 1.0000001], 2**63 - 1: [3e38, -3e38]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 1.0, 1.0]]
@@ -71,6 +74,14 @@ def test_odd_rows_copies_and_ties(spark):
     assert_rows(found, true_neighbours(vectors, vectors), rel=1e-14)
 
 
+def test_a_build_shuffles_only_the_vectors_whose_id_repeats(spark):
+    vectors = list(enumerate(clustered(600).tolist()))
+    with written_frames() as steps:
+        index = PostingIndex.build(frame(spark, [*vectors, *vectors[:3]], EMBEDDINGS))
+    assert sum(map(shuffled_rows, steps)) <= 6
+    assert index.members.count() == 600
+
+
 @pytest.mark.parametrize("count", [0, 1, 9])
 def test_with_few_rows_a_query_gets_all_others(spark, count):
     vectors = {number: [10.0**number] for number in range(count)}
