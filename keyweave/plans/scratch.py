@@ -6,6 +6,8 @@ and the planner knows its real size when it chooses a join.
 
 import os
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # This run's own folder inside each shared folder that it has used.
 _run_folders: dict[str, str] = {}
+# The folders that the innermost ``condense`` of this thread will free.
+_interim_folders: ContextVar[list[OwnFolder]] = ContextVar("interim_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,11 +38,13 @@ def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
         run_folder = OwnFolder(spark, shared, "keyweave")
         run_folder.remove_at_exit()
         _run_folders[shared] = run_folder.path
-    return OwnFolder(spark, _run_folders[shared], label)
+    folder = OwnFolder(spark, _run_folders[shared], label)
+    _interim_folders.get([]).append(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder. What is written there lasts until the application ends."""
+    """A new path in the shared folder. It lasts until the application, or an enclosing ``condense``, ends."""
     return _new_folder(spark, label).path
 
 
@@ -57,6 +63,23 @@ def materialize_with_serial(df: DataFrame, label: str) -> DataFrame:
     return materialize(df.withColumn("serial", F.monotonically_increasing_id()), label)
 
 
+def condense(compute: Callable[[], DataFrame], save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``save`` what ``compute`` returns, and then free the scratch tables that ``compute`` made on the way.
+
+    ``save`` must write the rows and return them as read back, as ``materialize`` and ``LoopState.save`` do.
+    """
+    folders: list[OwnFolder] = []
+    outer = _interim_folders.set(folders)
+    try:
+        result = compute()
+    finally:
+        _interim_folders.reset(outer)
+    saved = save(result)
+    for folder in folders:
+        folder.remove()
+    return saved
+
+
 class LoopState:
     """The state of an iterative job. Only the newest version takes up space."""
 

@@ -1,5 +1,6 @@
 """Text files, stored tables and scratch space."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -7,7 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from keyweave.plans.scratch import CHECKPOINT_DIR, LoopState, materialize, shared_folder
+from keyweave.plans.scratch import CHECKPOINT_DIR, LoopState, condense, materialize, shared_folder
 from keyweave.sources import stored_table
 from keyweave.sources.filesystem import Folder
 from keyweave.sources.lines import read_lines, write_lines, write_text
@@ -138,6 +139,21 @@ def test_a_loop_keeps_only_its_newest_state(spark):
     assert len(list(Path(spark.conf.get(CHECKPOINT_DIR)).glob("*/counter-*"))) == 1
 
 
+def test_condensing_frees_only_the_tables_made_on_the_way(spark):
+    earlier = materialize(spark.range(3), "condensed-earlier")
+
+    def inner():
+        return materialize(earlier.selectExpr("2 * id AS id"), "condensed-inner")
+
+    def outer():
+        return condense(inner, partial(materialize, label="condensed-outer")).union(earlier)
+
+    result = condense(outer, partial(materialize, label="condensed-result"))
+    assert_rows(result, zip([0, 2, 4, 0, 1, 2]))
+    left = Path(spark.conf.get(CHECKPOINT_DIR)).glob("*/condensed-*")
+    assert sorted(folder.name.split("-")[1] for folder in left) == ["earlier", "result"]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://host:443"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
