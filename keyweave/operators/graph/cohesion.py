@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyweave.operators.graph.chains import STEPS_BEFORE_SHORTCUTS, chain_ends
-from keyweave.operators.graph.edges import PAIR, both_directions, degrees
+from keyweave.operators.graph.edges import ARC, PAIR, both_directions, degrees, with_both_ends
 from keyweave.operators.graph.triangles import triangle_sides, triangles
 from keyweave.plans.ledger import Ledger
 from keyweave.plans.scratch import materialize
@@ -33,19 +33,22 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
 
     Every user starts at their degree and keeps falling to the h-index of their friends' values
     (Montresor et al., 2013). A ledger tallies those values. A user who falls moves one count in the
-    tally of each friend, and only those friends are looked at next.
+    tally of each friend, and only those friends are looked at next. To a user, all values from their
+    own degree up are the same, so a hub that falls from one high value to another disturbs hardly anyone.
     """
-    arcs = materialize(both_directions(pairs), "arcs")
-    users, add_up = degrees(arcs), counts_add_up(["id", "level"])
-    first = add_up(lookup(arcs, users, "id").selectExpr("friend AS id", "degree AS level", "1L AS n"))
+    users, add_up = materialize(degrees(both_directions(pairs)), "degrees"), counts_add_up(["id", "level"])
+    # No value can exceed its user's degree, nor count for more than the friend's.
+    capped = with_both_ends(pairs, users).selectExpr(*PAIR, "least(degree_a, degree_b) AS cap")
+    arcs = materialize(both_directions(capped), "arcs")
+    first = add_up(arcs.selectExpr("friend AS id", "cap AS level", "1L AS n"))
     tallies, ends = Ledger("core-tallies", ["id"], first, add_up), None
-    while (lowest_news := tallies.news.agg(F.min("level")).first()[0]) is not None:
+    while (lowest_news := tallies.news.select("level").orderBy("level").first()) is not None:
         fallen = _cores(tallies.open_entries()).where("core < announced")
-        moves = "inline(array((core AS level, 1L AS n), (announced AS level, -1L AS n)))"
-        entries = lookup(tallies.concerned(arcs), fallen, "id").selectExpr("friend AS id", moves)
+        moves = "inline(array((core AS level, 1L AS n), (least(announced, cap) AS level, -1L AS n)))"
+        entries = lookup(tallies.concerned(arcs), fallen, "id").where("core < cap").selectExpr("friend AS id", moves)
         # Values that still fall to 1 by now are creeping along a chain. If either end has 1, all of it has.
-        if lowest_news == 1 and tallies.steps >= STEPS_BEFORE_SHORTCUTS:
-            ends = chain_ends(arcs) if ends is None else ends
+        if lowest_news.level == 1 and tallies.steps >= STEPS_BEFORE_SHORTCUTS:
+            ends = chain_ends(arcs.select(*ARC)) if ends is None else ends
             entries = entries.union(_on_loose_chains(ends, tallies).selectExpr("id", f"{LOOSE}L", "1L"))
         tallies.add(add_up(entries).where("n != 0"))
     cores = _cores(tallies.balance().withColumn("is_news", F.lit(False)))
@@ -60,7 +63,9 @@ def _on_loose_chains(ends: DataFrame, tallies: Ledger) -> DataFrame:
 
 def _cores(entries: DataFrame) -> DataFrame:
     """``(id, core, announced)``: each user's value with the news, and the one that their friends have counted."""
-    levels = entries.groupBy("id", "level").agg(F.expr("sum(n) AS n"), F.expr("sum(if(is_news, 0, n)) AS earlier"))
+    # Each step's entries are summed by level already, so even a hub has few, and one shuffle serves both groupings.
+    by_level = entries.repartition("id").groupBy("id", "level")
+    levels = by_level.agg(F.expr("sum(n) AS n"), F.expr("sum(if(is_news, 0, n)) AS earlier"))
     tallies = levels.groupBy("id").agg(
         F.expr("sort_array(collect_list((level, n, earlier)), false) AS tally"), F.expr("sum(n) AS counted")
     )

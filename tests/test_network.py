@@ -113,6 +113,19 @@ def test_cores_match_peeling(spark):
     assert_rows(core_numbers(pairs_frame(spark, VARIED)), brute_force.cores(brute_force.network_of(VARIED)))
 
 
+def test_a_hub_that_stays_above_its_friends_does_not_disturb_them(spark):
+    pairs = [*combinations(range(5), 2), *[(0, leaf) for leaf in range(10, 510)]]
+    add, entries_by_step = Ledger.add, []
+
+    def count_and_add(ledger, entries):
+        add(ledger, entries)
+        entries_by_step.append(ledger.news.count())
+
+    with patch.object(Ledger, "add", count_and_add):
+        assert_rows(core_numbers(pairs_frame(spark, pairs)), brute_force.cores(brute_force.network_of(pairs)))
+    assert entries_by_step[1:] == [0]
+
+
 def test_cores_of_odd_rows(spark, odd_tables, odd_pairs):
     assert_rows(network.friend_cores(spark, odd_tables), brute_force.cores(brute_force.network_of(odd_pairs)))
 
