@@ -11,9 +11,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyweave.plans.scratch import materialize
+
 WORDS_PER_BLOCK = 8
 # Bounds the broadcast at 64 MiB of bits. More keys than fit let more false positives through, and nothing else.
 MAX_BLOCKS = 2**20
+# With this many keys the largest filter has four bits for each, and a third of all strangers pass.
+MAX_USEFUL_KEYS = MAX_BLOCKS * WORDS_PER_BLOCK * 64 // 4
+
+_WORDS = [f"_word{number}" for number in range(WORDS_PER_BLOCK)]
 
 
 class BlockedBloomFilter:
@@ -21,16 +27,26 @@ class BlockedBloomFilter:
 
     def __init__(self, keys: DataFrame, key: str, bits_per_key: float = 16):
         wanted = math.ceil(keys.count() * bits_per_key / (64 * WORDS_PER_BLOCK))
-        self._block = F.pmod(F.xxhash64(key), F.lit(min(max(wanted, 1), MAX_BLOCKS)))
-        self._bits = {f"_word{word}": _bit(key, word) for word in range(WORDS_PER_BLOCK)}
-        words = [F.bit_or(bit).alias(word) for word, bit in self._bits.items()]
-        self._blocks = keys.groupBy(self._block.alias("_block")).agg(*words)
+        self._key, self._block_count = key, min(max(wanted, 1), MAX_BLOCKS)
+        words = [F.bit_or(_bit(key, number)).alias(word) for number, word in enumerate(_WORDS)]
+        blocks = keys.groupBy(self._block(key).alias("_block")).agg(*words)
+        self._blocks = F.broadcast(materialize(blocks, "bloom-blocks"))
 
     def possible_hits(self, df: DataFrame) -> DataFrame:
         """The rows whose key may be in the filter, without a shuffle. None that is in it is missed."""
-        bits_are_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in self._bits.items()]
-        passes = reduce(operator.and_, bits_are_set, self._block == F.col("_block"))
-        return df.join(F.broadcast(self._blocks), passes, "left_semi")
+        return df.join(self._blocks, (self._block(self._key) == F.col("_block")) & _bits_set(self._key), "left_semi")
+
+    def flag(self, df: DataFrame, key: str, name: str) -> DataFrame:
+        """All rows, with a column ``name`` that tells whether their ``key`` may be in the filter."""
+        probed = df.join(self._blocks, self._block(key) == F.col("_block"), "left")
+        return probed.withColumn(name, _bits_set(key).eqNullSafe(True)).drop("_block", *_WORDS)
+
+    def _block(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self._block_count))
+
+
+def _bits_set(key: str) -> Column:
+    return reduce(operator.and_, [F.col(word).bitwiseAND(_bit(key, number)) != 0 for number, word in enumerate(_WORDS)])
 
 
 def _bit(key: str, word: int) -> Column:

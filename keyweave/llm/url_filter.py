@@ -2,7 +2,7 @@
 
 Listed URLs and rules become entries under text keys. Each page tries the few keys that could fit
 it against a blocked Bloom filter of the entries. Only possible hits go on to the exact hash join,
-which removes the false positives.
+which removes the false positives. A page that can have no hit is never shuffled.
 """
 
 from collections.abc import Iterable
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keyweave.llm.bloom import BlockedBloomFilter
 from keyweave.llm.text import ascii_lower, or_empty
 from keyweave.llm.urls import canonical_url, host_of, path_of
-from keyweave.plans.scratch import materialize
+from keyweave.plans.scratch import materialize, materialize_with_serial
 from keyweave.plans.skew import fence, salted_lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -43,22 +43,37 @@ def judge_urls(pages: DataFrame, blocklist: DataFrame, rules: DataFrame, bits_pe
     # Two short lists of numbers: neither can be longer than the longest rule.
     label_counts, path_lengths = entries.select(F.collect_set("labels"), F.collect_set("path_length")).first()
 
-    page = F.struct("page_id", "url").alias("page")
-    urls = fence(pages.select(page, host_of("url").alias("host"), path_of("url").alias("path")))
-    keys = urls.where("host != ''").select("page", F.explode(_keys(label_counts, path_lengths)).alias("key"))
-    possible = materialize(BlockedBloomFilter(entries, "key", bits_per_key).possible_hits(keys), "possible-hits")
+    # Every host that a rule fits ends in the same labels as the rule's, so one probe tells if any rule can fit.
+    shared_labels = min(label_counts, default=1)
+    rule_hosts = entries.where("rule IS NOT NULL").select(F.substring_index("key", "/", 1).alias("host"))
+    known = entries.select("key").union(rule_hosts.select(_domain_key(shared_labels)))
+    bloom = BlockedBloomFilter(known, "key", bits_per_key)
+
+    urls = fence(pages.select("page_id", "url", host_of("url").alias("host"), path_of("url").alias("path")))
+    probes = fence(urls.withColumns({"canonical": _listed_key("url"), "domain": _domain_key(shared_labels)}))
+    probed = bloom.flag(bloom.flag(probes, "canonical", "may_be_listed"), "domain", "may_have_rule")
+    is_suspect = F.expr("host != '' AND (may_be_listed OR may_have_rule)")
+    suspects = materialize_with_serial(probed.where(is_suspect).select(*urls.columns), "suspect-urls")
+    cleared = probed.where(~is_suspect).select(*urls.columns)
+
+    keys = suspects.select("serial", F.explode(_keys(label_counts, path_lengths)).alias("key"))
+    matched = suspects.join(_matches(bloom.possible_hits(keys), entries), "serial", "left")
+    listed = F.coalesce("listed", F.lit(False))
+    verdict = F.coalesce("best.verdict", F.when(listed, BLOCK).otherwise(ALLOW))
+    return matched.unionByName(cleared, allowMissingColumns=True).select(
+        "page_id", "host", "path", "best.rule", verdict.alias("verdict"), listed.alias("listed"), "url"
+    )
 
+
+def _matches(possible: DataFrame, entries: DataFrame) -> DataFrame:
+    """``(serial, best, listed)`` for the pages with a true hit among ``possible``. ``best`` is the deciding rule."""
+    possible = materialize(possible, "possible-hits")
     # Each key is confirmed once, however many pages share it.
     exact = entries.select("key", "rule", F.isnull("rule").alias("listed"))
     confirmed = materialize(possible.groupBy("key").count().hint("shuffle_hash").join(exact, "key"), "url-hits")
     hits = salted_lookup(possible, confirmed, "key", "count").where("listed IS NOT NULL")
-    matches = hits.groupBy("page").agg(F.max("rule").alias("best"), F.max("listed").alias("listed"))
-
-    listed = F.coalesce("listed", F.lit(False))
-    verdict = F.coalesce("best.verdict", F.when(listed, BLOCK).otherwise(ALLOW))
-    return urls.join(materialize(matches, "url-matches"), "page", "left").select(
-        "page.page_id", "host", "path", "best.rule", verdict.alias("verdict"), listed.alias("listed"), "page.url"
-    )
+    matches = hits.groupBy("serial").agg(F.max("rule").alias("best"), F.max("listed").alias("listed"))
+    return materialize(matches, "url-matches")
 
 
 def _listed_key(url: str) -> Column:
@@ -66,6 +81,15 @@ def _listed_key(url: str) -> Column:
     return F.concat(F.lit("//"), canonical_url(url))
 
 
+def _domain_key(labels: int) -> Column:
+    """The end of the host, as a key that only the Bloom filter holds."""
+    return F.concat(F.lit("/"), _host_end(F.lit(labels)))
+
+
+def _host_end(labels: Column) -> Column:
+    return F.call_function("substring_index", F.col("host"), F.lit("."), -labels)
+
+
 def _entries(blocklist: DataFrame, rules: DataFrame) -> DataFrame:
     """``(key, rule, labels, path_length)``, one row per key. ``rule`` sorts by precedence; a listed URL has none."""
     usable = (
@@ -87,6 +111,6 @@ def _entries(blocklist: DataFrame, rules: DataFrame) -> DataFrame:
 def _keys(label_counts: list[int], path_lengths: list[int]) -> Column:
     """A page's canonical URL, and each end of its host with each start of its path in the sizes that rules have."""
     counts, lengths = (F.lit(sorted(numbers)).cast("array<int>") for numbers in (label_counts, path_lengths))
-    domains = F.transform(counts, lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count))
+    domains = F.transform(counts, _host_end)
     scopes = F.transform(domains, lambda domain: F.transform(lengths, lambda n: F.concat(domain, F.left("path", n))))
-    return F.array_append(F.array_distinct(F.flatten(scopes)), _listed_key("page.url"))
+    return F.array_append(F.array_distinct(F.flatten(scopes)), _listed_key("url"))

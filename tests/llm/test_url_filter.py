@@ -10,6 +10,7 @@ from keyweave.llm.url_filter import judge_urls, rule_table
 from keyweave.llm.urls import canonical_url, host_of, path_of, reversed_host_key
 from tests.compare import assert_rows
 from tests.llm.corpus import frame, plan_of, with_clashing_columns
+from tests.measure import shuffled_rows, written_frames
 
 PAGES = "page_id bigint, url string"
 RULES = [("allow", "com", "/"), ("block", "Example.com", "/en/"), ("allow", "www.example.com", "/en/")]
@@ -43,6 +44,25 @@ def test_the_bloom_filter_misses_nothing_and_stops_most_strangers_without_a_shuf
     assert "BroadcastHashJoin" in plan_of(passed) and "Python" not in plan_of(passed)
 
 
+def test_flags_agree_with_possible_hits_also_in_empty_blocks(spark):
+    keys = spark.range(5000).selectExpr("id", "string(id) AS key")
+    for bits_per_key in (2, 5000):
+        members = BlockedBloomFilter(keys.where("id < 500"), "key", bits_per_key)
+        flagged = members.flag(keys.toDF("id", "other"), "other", "hit")
+        assert_rows(flagged.where("hit").drop("hit"), members.possible_hits(keys))
+        assert flagged.where("hit IS NOT NULL").count() == 5000
+
+
+def test_pages_that_nothing_can_fit_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    pages = spark.range(5000).selectExpr("id AS page_id", "'http://a.b.site' || id || '.org/x' AS url")
+    rules = rule_table(spark, [("block", "site1.org", "/"), ("block", "b.site2.org", ""), ("block", "c.site3.org", "")])
+    with written_frames() as steps:
+        result = judge_urls(pages, pages.where("page_id = 4"), rules)
+    assert sum(map(shuffled_rows, [*steps, result])) < 100
+    assert_rows(result.selectExpr("page_id", "verdict = 'block'"), [(n, n in (1, 2, 4)) for n in range(5000)])
+
+
 def test_the_longest_rule_decides_and_else_the_list(spark, every_key_hot):
     long_url = "http://spam.org/" + "x" * 300_000
     expected = [
