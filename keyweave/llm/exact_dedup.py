@@ -17,7 +17,7 @@ from keyweave.llm.text import ascii_lower, or_empty
 from keyweave.plans.scratch import materialize, scratch_path
 from keyweave.plans.settings import SHUFFLE_PARTITIONS
 from keyweave.plans.skew import salted_lookup
-from keyweave.sources.filesystem import Folder
+from keyweave.sources.filesystem import Folder, require_new
 
 # An empty file of this name, followed by the number, records an index's bucket count. Readers skip it.
 _BUCKETS_MARK = "_buckets-"
@@ -82,6 +82,19 @@ class DigestIndex:
             "doc_key",
         )
 
+    def compact_into(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in the new folder ``path`` with one sorted file per bucket, where each append left another.
+
+        With ``buckets``, an index that has outgrown its bucket count gets a new one, which takes a
+        shuffle. This index stays as it is; go on with the copy only once the call has returned.
+        """
+        require_new(self._spark, path)
+        copy = DigestIndex(self._spark, path, buckets or self.buckets)
+        # Digests are distinct already, but asking for that makes Spark read each bucket in one task.
+        rows = self.read().dropDuplicates(["digest"])
+        copy._append(rows if copy.buckets == self.buckets else rows.repartition(copy.buckets, "digest"))
+        return copy
+
     def _append(self, rows: DataFrame) -> None:
         with self._registered() as table:
             rows.write.insertInto(table)
