@@ -5,6 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyweave.llm.bloom import MAX_USEFUL_KEYS, BlockedBloomFilter
+from keyweave.plans.scratch import materialize
+
 
 def doc_key() -> Column:
     """A hash of ``doc_id`` and ``text``. It tells documents apart whose ids are null or repeat."""
@@ -23,14 +26,24 @@ def whole_row(df: DataFrame, without: Collection[str] = ()) -> Column:
 
 
 def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents that ``decisions`` marks as ``kept``, with all their columns.
+    """The documents that are ``kept``, with all their columns. ``decisions`` must have one row for each of ``docs``.
 
     Of rows that agree in ``doc_id`` and ``text`` one stays: the one whose other columns come first
-    as JSON. Such repeats go before the only shuffle of the texts.
+    as JSON. A Bloom filter of the documents that go or repeat lets all others pass without a shuffle,
+    unless there are too many for it to help. ``docs`` is read twice.
     """
     identity = [F.coalesce("doc_id", F.lit(0)).alias("id"), "doc_key"]
+    fates = decisions.groupBy(*identity).agg(F.expr("any(kept <=> true) AS kept"), F.count("*").alias("rows"))
+    affected = materialize(fates.where("NOT kept OR rows > 1"), "affected-documents")
+
+    def sift(rows: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("id", "doc_key").orderBy("others"))
+        once = rows.withColumn("place", place).where("place = 1")
+        return once.join(affected.where("NOT kept"), ["id", "doc_key"], "left_anti").select("row.*")
+
     others = F.to_json(whole_row(docs, without=["text"])).alias("others")
     rows = docs.select("doc_id", doc_key(), others, whole_row(docs)).select(*identity, "others", "row")
-    place = F.row_number().over(Window.partitionBy("id", "doc_key").orderBy("others"))
-    once = rows.withColumn("place", place).where("place = 1")
-    return once.join(decisions.where("kept").select(*identity), ["id", "doc_key"], "left_semi").select("row.*")
+    if affected.count() > MAX_USEFUL_KEYS:
+        return sift(rows)
+    flagged = BlockedBloomFilter(affected, "doc_key").flag(rows, "doc_key", "may_be_affected")
+    return flagged.where("NOT may_be_affected").select("row.*").union(sift(flagged.where("may_be_affected")))
