@@ -8,6 +8,7 @@ Rows that repeat both id and text become one in either deduplication stage. No d
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from keyweave.llm.packing import pack
 from keyweave.llm.quality import quality_score
 from keyweave.llm.rows import doc_key, keep_documents
 from keyweave.llm.simhash import near_duplicates
-from keyweave.plans.scratch import LoopState
+from keyweave.plans.scratch import LoopState, condense
 from keyweave.session import build_session
 
 
@@ -60,10 +61,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet to the shared folder and read again. The result before it, and
+    the stage's own intermediate tables, are then freed.
+    """
     docs, results = recipe.read_corpus_table(spark, sf_dir, "documents"), LoopState("corpus")
     for _, stage in STAGES:
-        docs = results.save(stage(spark, docs, sf_dir))
+        docs = condense(partial(stage, spark, docs, sf_dir), results.save)
     return docs
 
 
