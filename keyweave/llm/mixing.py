@@ -2,25 +2,48 @@
 
 Each dimension, such as source, language or topic, has a factor per value. A document is sampled
 with the product of its factors as its probability, at most 1. The factors are raked, one dimension
-after the other, until the expected tokens meet all marginals at once. Fitting needs only the token
-totals of the cells, and sampling is a filter: no document is shuffled.
+after the other, until the expected tokens meet all marginals at once.
+
+The values of the first dimension are called sources. There may be any number of them, such as every
+host of a crawl, so their factors stay in a table. The other dimensions' values combine into strata.
+A pass rakes every source in Spark, and then the other dimensions on a summary of bounded size.
 """
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyweave.llm.rows import unit_hash
+from keyweave.llm.rows import unit_hash, whole_row
 from keyweave.llm.text import or_empty
 from keyweave.plans.scratch import materialize
-
-MAX_CELLS = 1_000_000
-MAX_SWEEPS = 500
-TOLERANCE = 1e-9
+from keyweave.plans.skew import salted_lookup
+
+# Bounds the strata. The summary has at most twice as many rows.
+MAX_CELLS = 50_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+# Raking a summary ends at this relative error, or after this many sweeps.
+TOLERANCE, MAX_SWEEPS = 1e-9, 500
+# The fit ends once the marginals are this close to their targets or to those of the pass before.
+PASS_TOLERANCE, MAX_PASSES = 1e-6, 100
+
+# The smallest factor with which a source yields its wanted tokens. Its cells come lightest first, and
+# each gives the factor that would be needed if all heavier ones were taken whole.
+_SOURCE_FACTOR = """
+    aggregate(
+        cells,
+        (wanted - supply AS missing, 0D AS mass, 0D AS factor),
+        (so_far, cell) -> (so_far.missing + cell.tokens AS missing,
+                           so_far.mass + cell.tokens * cell.weight AS mass,
+                           greatest(so_far.factor, try_divide(so_far.missing + cell.tokens,
+                                                              so_far.mass + cell.tokens * cell.weight)) AS factor)
+    ).factor
+"""
 
 
 @dataclass(frozen=True)
@@ -28,13 +51,11 @@ class Target:
     """The wanted shares of one dimension.
 
     The values in ``shares`` get those. The others divide the rest in proportion to their tokens to
-    the power ``exponent``: 1 keeps their balance, and 0 makes them equal. Beyond the ``separate``
-    largest, they are pooled and treated as one value.
+    the power ``exponent``: 1 keeps their balance, and 0 makes them equal.
     """
 
     shares: Mapping[str, float] = field(default_factory=dict)
     exponent: float = 1.0
-    separate: int = 64
 
     def __post_init__(self):
         if min(self.shares.values(), default=0) < 0 or sum(self.shares.values()) > 1 + TOLERANCE:
@@ -43,81 +64,116 @@ class Target:
 
 @dataclass(frozen=True)
 class Marginal:
-    """One fitted dimension. The arrays follow ``values``, with a last place for the pooled values."""
+    """One fitted dimension. The arrays follow ``values``."""
 
     values: list[str]
     wanted: np.ndarray
     expected: np.ndarray
     factors: np.ndarray
 
+    def factor_of(self, label: Column) -> Column:
+        """A value's factor, which is 1 if the fit has not seen it."""
+        place = F.array_position(_constants(self.values, "string"), label)
+        return _constants([1.0, *self.factors], "double")[place]
+
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted factors by dimension. Where targets contradict each other, ``expected`` tokens differ from ``wanted``."""
+    """Fitted factors: ``sources`` ``(value, rows, wanted, factor)`` for the first dimension, ``marginals`` for others.
 
-    marginals: dict[str, Marginal]
-
-    def probability(self, dimensions: Mapping[str, Column] | None = None) -> Column:
-        """A document's chance of being sampled. A dimension is the column of its name unless it is given here."""
-        factors = [
-            F.lit(marginal.factors.tolist())[_place((dimensions or {}).get(name, F.col(name)), marginal.values)]
-            for name, marginal in self.marginals.items()
-        ]
-        return F.least(math.prod(factors), F.lit(1.0))
+    Where targets contradict each other, the sources meet theirs, and ``expected`` tokens differ from ``wanted``.
+    """
 
-    def is_sampled(self, key: Column, dimensions: Mapping[str, Column] | None = None, seed: int = 0) -> Column:
-        """Whether the document with this key is in the sample. Repeated rows share their fate."""
-        return unit_hash(F.lit(seed), key) < self.probability(dimensions)
+    source_column: str
+    sources: DataFrame
+    marginals: dict[str, Marginal]
+    budget: float
+
+    def sample(
+        self, docs: DataFrame, key: Column, dimensions: Mapping[str, Column] | None = None, seed: int = 0
+    ) -> DataFrame:
+        """All documents, with their ``probability`` and whether the sample has ``kept`` them.
+
+        A dimension is the column of its name unless it is given here. The draw depends on ``key`` and
+        ``seed`` alone, so repeated rows share their fate. A source that gave the fit no tokens has the
+        budget as its factor. Columns named like the two results are replaced, and all others are kept.
+        Documents are shuffled only if the sources' factors exceed ``MAX_BROADCAST_BYTES``.
+        """
+
+        def label(name: str) -> Column:
+            return _label((dimensions or {}).get(name, F.col(name)))
+
+        weight = math.prod([fit.factor_of(label(name)) for name, fit in self.marginals.items()], start=F.lit(1.0))
+        rows = docs.select(
+            whole_row(docs, without=["probability", "kept"]),
+            label(self.source_column).alias("value"),
+            weight.alias("weight"),
+            unit_hash(F.lit(seed), key).alias("lot"),
+        )
+        factors = self.sources.select("value", "rows", "factor")
+        if factors.selectExpr("nvl(sum(octet_length(value) + 40), 0)").first()[0] <= MAX_BROADCAST_BYTES:
+            rows = rows.join(F.broadcast(factors), "value", "left")
+        else:
+            rows = salted_lookup(rows, factors, "value", "rows")
+        probability = F.least(F.coalesce("factor", F.lit(self.budget)) * F.col("weight"), F.lit(1.0))
+        return rows.select("row.*", probability.alias("probability"), (F.col("lot") < probability).alias("kept"))
 
 
 def fit_mixture(docs: DataFrame, targets: Mapping[str, Target], budget: float, tokens: str = "tokens") -> Mixture:
     """Calibrate a sample of about the share ``budget`` of all tokens. ``targets`` is keyed by column.
 
+    Every value has its own target and factor. The first column may have any number of values; the
+    others must not form more than ``MAX_CELLS`` combinations.
+
     No document is repeated, so a value that cannot supply its share gives all it has, and the others
     make up for it in proportion. A null value counts as the empty one, and a null or negative token
     count as none. A document without tokens weighs nothing in the fit and is sampled like the rest
-    of its cell. Repeated rows each count, values of equal size are pooled last by name, and other
-    columns are ignored. Without any tokens or rows, every probability is ``budget``.
+    of its cell. Repeated rows each count, values of equal size get equal targets, and other columns
+    are ignored. Without any tokens or rows, every probability is ``budget``.
     """
     if not targets or not 0 < budget <= 1:
         raise ValueError("a mixture needs a target, and a budget above 0 and at most 1")
-    if math.prod(len(target.shares) + target.separate + 1 for target in targets.values()) > MAX_CELLS:
-        raise ValueError(f"these targets allow more than {MAX_CELLS} cells; keep fewer values separate")
-
-    columns = [_label(F.col(name)).alias(f"d{number}") for number, name in enumerate(targets)]
-    total = F.sum(F.greatest(tokens, F.lit(0))).alias("tokens")
-    totals = materialize(docs.groupBy(*columns).agg(total), "token-totals")
-    values = [_own_values(totals, f"d{number}", target) for number, target in enumerate(targets.values())]
-    places = [_place(F.col(f"d{number}"), own).alias(f"p{number}") for number, own in enumerate(values)]
-    cells = np.array(sorted(totals.groupBy(*places).sum("tokens").collect()), float).reshape(-1, len(targets) + 1)
-    cell_places, cell_tokens = cells[:, :-1].T.astype(int), cells[:, -1]
-
-    wanted = [
-        _wanted_tokens(target, own, np.bincount(place, cell_tokens, len(own) + 1), budget)
-        for target, own, place in zip(targets.values(), values, cell_places)
+    spark, (first, *others) = docs.sparkSession, targets
+    labels = F.array(*[_label(F.col(name)) for name in others]).cast("array<string>")
+    cells = docs.groupBy(_label(F.col(first)).alias("value"), labels.alias("labels"))
+    cells = cells.agg(F.sum(F.greatest(tokens, F.lit(0))).cast("double").alias("tokens"), F.count("*").alias("rows"))
+    cells = materialize(cells.where("tokens > 0"), "token-totals")
+
+    strata = cells.groupBy("labels").sum("tokens").orderBy("labels").limit(MAX_CELLS + 1).collect()
+    if len(strata) > MAX_CELLS:
+        raise ValueError(f"{others} form over {MAX_CELLS} combinations; put the column with the most values first")
+    supply = [total for _, total in strata]
+    dimensions = [
+        _Dimension(spark, [stratum.labels[number] for stratum in strata], supply, targets[name], budget)
+        for number, name in enumerate(others)
     ]
-    factors, expected = rake(cell_places, cell_tokens, wanted, budget)
-    return Mixture(dict(zip(targets, map(Marginal, values, wanted, expected, factors))))
+    sources = _with_wanted(_by_source(cells, [stratum.labels for stratum in strata]), targets[first], budget)
+    raked, marginals = _rake_in_passes(sources, dimensions, len(strata))
+    factors = materialize(raked.select("value", "rows", "wanted", "factor"), "source-factors")
+    return Mixture(first, factors, dict(zip(others, marginals)), budget)
 
 
 def rake(
-    places: np.ndarray, tokens: np.ndarray, wanted: Sequence[np.ndarray], start: float
+    places: Sequence[np.ndarray], tokens: np.ndarray, wanted: Sequence[np.ndarray], start: np.ndarray | float
 ) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Each dimension's factors and the tokens that they yield. ``places[d]`` gives each cell's value in ``d``."""
-    factors = [np.full(len(marginal), start ** (1 / len(wanted))) for marginal in wanted]
+    """Each dimension's factors on the cells' ``start`` chances, and the tokens that they yield.
+
+    ``places[d]`` gives each cell's value in dimension ``d``.
+    """
+    factors = [np.ones(len(marginal)) for marginal in wanted]
 
     def expected(dimension: int) -> np.ndarray:
-        chance = np.minimum(math.prod(factor[place] for factor, place in zip(factors, places)), 1)
+        chance = np.minimum(start * math.prod(factor[place] for factor, place in zip(factors, places)), 1)
         return np.bincount(places[dimension], tokens * chance, len(wanted[dimension]))
 
     for _ in range(MAX_SWEEPS):
         worst = 0.0
         for dimension, marginal in enumerate(wanted):
             now = expected(dimension)
-            correction = np.divide(marginal, now, out=np.ones(len(now)), where=now > 0)
-            # Contradicting targets would drive factors to infinity.
-            factors[dimension] = np.minimum(factors[dimension] * correction, 1 / TOLERANCE)
-            worst = max(worst, np.abs(correction - 1).max())
+            correction = np.divide(marginal, now, out=np.sign(marginal), where=now > 0)
+            # Contradicting targets would drive factors to zero and infinity.
+            factors[dimension] = np.clip(factors[dimension] * correction, TOLERANCE * np.sign(marginal), 1 / TOLERANCE)
+            worst = max(worst, np.abs(correction - 1).max(initial=0, where=now > 0))
         if worst < TOLERANCE:
             break
     return factors, [expected(dimension) for dimension in range(len(wanted))]
@@ -134,34 +190,96 @@ def keyword_topic(text: Column | str, keywords: Mapping[str, Sequence[str]], oth
     return F.coalesce(*mentions, F.lit(otherwise))
 
 
-def _label(value: Column) -> Column:
-    return or_empty(value.cast("string"))
+class _Dimension:
+    """A dimension of the strata: its ``values``, their ``wanted`` tokens, and each stratum's place among them."""
 
+    def __init__(self, spark: SparkSession, labels: list[str], tokens: list[float], target: Target, budget: float):
+        values, self.places = np.unique(np.array(labels, object), return_inverse=True)
+        self.values = values.tolist()
+        table = spark.createDataFrame(pa.table({"value": pa.array(values, pa.string()), "supply": self.sums(tokens)}))
+        wanted = dict(_with_wanted(table.coalesce(1), target, budget).select("value", "wanted").collect())
+        self.wanted = np.array([wanted[value] for value in self.values], float)
 
-def _place(value: Column, values: list[str]) -> Column:
-    """The value's place in the list from 0, or the place after the last for a pooled value."""
-    return F.pmod(F.array_position(F.lit(values).cast("array<string>"), _label(value)) - 1, F.lit(len(values) + 1))
+    def sums(self, by_stratum: Sequence[float]) -> np.ndarray:
+        return np.bincount(self.places, by_stratum, len(self.values))
 
 
-def _own_values(totals: DataFrame, dimension: str, target: Target) -> list[str]:
-    """The values that have a factor of their own."""
-    others = totals.where(~F.col(dimension).isin(list(target.shares)))
-    sizes = others.groupBy(dimension).agg(F.sum("tokens").alias("n"))
-    largest = sizes.orderBy(F.desc("n"), dimension).limit(target.separate)
-    return [*target.shares, *(row[dimension] for row in largest.collect())]
+def _by_source(cells: DataFrame, strata: list[list[str]]) -> DataFrame:
+    """``(value, rows, supply, cells)``. A source has at most one cell ``(stratum, tokens)`` for each stratum."""
+    numbers = pa.table({"labels": pa.array(strata, pa.list_(pa.string())), "stratum": np.arange(len(strata))})
+    numbered = cells.join(F.broadcast(cells.sparkSession.createDataFrame(numbers)), "labels")
+    totals = ["sum(rows) AS rows", "sum(tokens) AS supply", "collect_list((stratum, tokens)) AS cells"]
+    return materialize(numbered.groupBy("value").agg(*map(F.expr, totals)), "source-cells")
 
 
-def _wanted_tokens(target: Target, values: list[str], supply: np.ndarray, budget: float) -> np.ndarray:
-    """The tokens to take of each value: its share of the budget, as far as its supply goes."""
-    listed = len(target.shares)
-    weights = np.where(supply[listed:] > 0, np.maximum(supply[listed:], TOLERANCE) ** target.exponent, 0.0)
-    rest = max(1 - sum(target.shares.values()), 0) / (weights.sum() or 1)
-    shares = np.concatenate([[target.shares[value] for value in values[:listed]], weights * rest])
+def _with_wanted(values: DataFrame, target: Target, budget: float) -> DataFrame:
+    """Add the tokens that are ``wanted`` of each ``value``: its share of the budget, as far as its ``supply`` goes."""
+    supply = F.col("supply")
+    listed = F.try_element_at(F.from_json(F.lit(json.dumps(dict(target.shares))), "map<string, double>"), "value")
+    weight = F.when(listed.isNull(), F.pow(supply, float(target.exponent)))
+    total, weights = values.select(F.sum(supply), F.sum(weight)).first()
+    share = F.coalesce(listed, weight * max(1 - sum(target.shares.values()), 0) / (weights or 1))
 
-    exhausted = supply == 0
+    # Shares are of this many tokens, which rise for as long as further values run out.
+    level = allowed = budget * (total or 0)
     while True:
-        left = budget * supply.sum() - supply[exhausted].sum()
-        wanted = np.where(exhausted, supply, shares * left / (shares[~exhausted].sum() or 1))
-        if (wanted <= supply).all():
-            return wanted
-        exhausted |= wanted > supply
+        runs_out = share * level >= supply
+        given, open_shares = values.select(F.sum(F.when(runs_out, supply)), F.sum(F.when(~runs_out, share))).first()
+        needed = (allowed - (given or 0)) / (open_shares or math.inf)
+        if needed <= level * (1 + TOLERANCE):
+            return values.withColumn("wanted", F.least(share * level, supply))
+        level = needed
+
+
+def _rake_in_passes(sources: DataFrame, dimensions: list[_Dimension], strata: int) -> tuple[DataFrame, list[Marginal]]:
+    """The sources with their ``factor``, and the other dimensions as fitted."""
+    factors = [np.ones(len(dimension.values)) for dimension in dimensions]
+    before = wanted = [dimension.wanted for dimension in dimensions]
+    for passes in range(1, MAX_PASSES + 1):
+        weights = math.prod([own[each.places] for own, each in zip(factors, dimensions)], start=np.ones(strata))
+        raked = _rake_sources(sources, weights)
+        group, stratum, tokens, factor, taken = _summary(raked, groups=MAX_CELLS // max(strata, 1))
+        expected = [dimension.sums(np.bincount(stratum, taken, strata)) for dimension in dimensions]
+        if _agree(expected, wanted) or _agree(expected, before) or passes == MAX_PASSES:
+            break
+        # The groups stand in for the sources, which the next pass rakes one by one again.
+        places = [group, *[dimension.places[stratum] for dimension in dimensions]]
+        (_, *factors), _ = rake(places, tokens, [np.bincount(group, taken), *wanted], factor)
+        before = expected
+    return raked, list(map(Marginal, [dimension.values for dimension in dimensions], wanted, expected, factors))
+
+
+def _rake_sources(sources: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Give each cell its stratum's ``weight``, and each source the ``factor`` that then meets its target."""
+    by_stratum = _constants(weights.tolist(), "double")
+
+    def weigh(cell: Column) -> Column:
+        own = [cell[name].alias(name) for name in ("stratum", "tokens")]
+        return F.struct(by_stratum[cell["stratum"]].alias("weight"), *own)
+
+    weighted = sources.withColumn("cells", F.sort_array(F.transform("cells", weigh)))
+    return weighted.withColumn("factor", F.expr(_SOURCE_FACTOR))
+
+
+def _summary(raked: DataFrame, groups: int) -> list[np.ndarray]:
+    """The columns group, stratum, tokens, mean factor and tokens taken, for sources hashed into ``groups``.
+
+    Cells that are taken whole are summed apart from the others, as a larger factor gets no more of them.
+    """
+    cells = raked.selectExpr(f"pmod(xxhash64(value), {groups}) AS group", "factor", "inline(cells)")
+    totals = ["sum(tokens)", "sum(tokens * factor) / sum(tokens)", "sum(tokens * least(factor * weight, 1))"]
+    summary = cells.groupBy("group", "stratum", F.expr("factor * weight >= 1 AS is_whole")).agg(*map(F.expr, totals))
+    return [column.to_numpy() for column in summary.drop("is_whole").coalesce(1).toArrow().columns]
+
+
+def _agree(these: list[np.ndarray], those: list[np.ndarray]) -> bool:
+    return all(np.allclose(this, that, rtol=PASS_TOLERANCE) for this, that in zip(these, those))
+
+
+def _label(value: Column) -> Column:
+    return or_empty(value.cast("string"))
+
+
+def _constants(values: list, element_type: str) -> Column:
+    """An array literal that is sent as one text, however long it is."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

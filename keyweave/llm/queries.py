@@ -31,8 +31,7 @@ def source_mixing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability in a mix of sources, languages and topics, and whether the sample keeps it."""
     profile = materialize(recipe.mixing_profile(read_corpus_table(spark, sf_dir, "documents")), "mixing-profile")
     mixture = fit_mixture(profile, recipe.MIX_TARGETS, recipe.MIX_BUDGET)
-    decisions = {"probability": mixture.probability(), "kept": mixture.is_sampled(F.col("doc_key"))}
-    return profile.withColumns(decisions).drop("doc_key")
+    return mixture.sample(profile, F.col("doc_key")).drop("doc_key")
 
 
 EXACT_DEDUP_SQL = """
