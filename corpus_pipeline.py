@@ -43,7 +43,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a sample whose tokens meet the targets for sources, languages and topics."""
     mixture = fit_mixture(recipe.mixing_profile(docs), recipe.MIX_TARGETS, recipe.MIX_BUDGET)
-    return docs.select(*recipe.DOCUMENT_COLUMNS).where(mixture.is_sampled(doc_key(), {"topic": recipe.topic()}))
+    drawn = mixture.sample(docs.select(*recipe.DOCUMENT_COLUMNS), doc_key(), {"topic": recipe.topic()})
+    return drawn.where("kept").select(*recipe.DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
