@@ -41,3 +41,16 @@ def written_frames() -> Iterator[list[DataFrame]]:
 
     with patch.object(DataFrameWriter, "__init__", note):
         yield frames
+
+
+@contextmanager
+def shuffles_of_writes() -> Iterator[list[int]]:
+    """The rows shuffled for each table that is written inside the block, counted while its inputs still exist."""
+    counts, start = [], DataFrameWriter.__init__
+
+    def note(writer: DataFrameWriter, df: DataFrame) -> None:
+        counts.append(shuffled_rows(df))
+        start(writer, df)
+
+    with patch.object(DataFrameWriter, "__init__", note):
+        yield counts
