@@ -5,21 +5,39 @@ damped move probabilities, and the scores are x divided by its sum. Repeating x
 converges, but the error inside closed groups of nodes fades only by the damping factor per step.
 The step x <- (1 + M x - r x) / (1 - r) has the same limit and cost, and wipes out the error that
 fades at the rate r. A few such steps per pass halve the work (after Kamvar et al., 2003).
+
+Nodes are numbered within blocks, once. In a step a block sends every other block one array of sums,
+in an order that both know, so neither ids nor links are shuffled for it.
 """
 
 import math
+import sys
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from keyweave.operators.keyed import with_share
+from keyweave.plans.blocks import block_count, block_of, both_by_block
 from keyweave.plans.scratch import LoopState, materialize
 from keyweave.plans.skew import lookup
 
+# Tasks carry this module's helpers, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STEPS_PER_PASS = 12
 # The slowest rates, as multiples of the damping factor. Negative ones belong to error that swings to and fro.
 SLOW_RATES = (1.0, -1.0, 0.85, -0.85)
 
+# The links from a block to a peer. Each has a source and a place among the peer's distinct targets.
+ROUTES = "block int, peer int, sources array<int>, places array<int>, chances array<double>, targets array<int>"
+# What a block gets from a peer. A row without a peer holds the block's own visits, and how they last changed.
+MAIL = "block int, peer int, amounts array<double>, change double, largest double"
+
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """``(id, score)`` for every node of ``links`` ``(id, target, n)`` with ``n`` above 0. The scores sum to 1.
@@ -30,29 +48,87 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError(f"need 0 <= damping < 1 and tolerance > 0, not {damping} and {tolerance}")
-    # As every branch below then needs ``n``, they all share the shuffle that produced the links.
-    links = links.where("n > 0")
-    moves = with_share(links, ["id"]).select("id", "target", (F.col("freq") * damping).alias("chance"))
-    nodes = links.selectExpr("explode(array(id, target)) AS id").distinct()
-    # A route without a chance leads from a node to itself and carries its own visits along.
-    routes = materialize(moves.union(nodes.selectExpr("id", "id", "double(NULL)")), "routes")
+    links = materialize(links.where("n > 0").select("id", "target", "n"), "links")
+    blocks = block_count(links.sparkSession, links.count())
+    nodes = links.selectExpr("explode(array(id, target)) AS id").distinct().withColumn("block", block_of("id", blocks))
+    slot = F.row_number().over(Window.partitionBy("block").orderBy("id")) - 1
+    nodes = materialize(nodes.withColumn("slot", slot), "nodes")
+    routes = _routes(links, nodes, blocks, damping)
 
     state = LoopState("visits")
-    visits = routes.where("chance IS NULL").selectExpr("id", "1D AS visits")
+    mail = nodes.groupBy("block").agg(F.expr("int(NULL) AS peer"), F.expr("array_repeat(1D, int(count(*))) AS amounts"))
+    mail = _step(routes, mail, blocks, rate=None)
     rates, earlier_change = [damping * rate for rate in SLOW_RATES], math.inf
     while True:
-        for rate in rates + [0.0] * (STEPS_PER_PASS - len(rates) - 1):
-            visits = _step(routes, visits, rate)
-        visits = state.save(_step(routes, visits, 0.0, F.expr("1 + sum(nvl(chance, -1D) * visits) AS change")))
-        change, largest = visits.selectExpr("sum(abs(change))", "max(abs(change) / greatest(visits, 1))").first()
+        for rate in rates + [0.0] * (STEPS_PER_PASS - len(rates)):
+            mail = _step(routes, mail, blocks, rate)
+        mail = state.save(mail)
+        change, largest = mail.selectExpr("sum(change)", "max(largest)").first()
         if (largest or 0) <= tolerance:
-            return visits.select("id", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))
+            visits = mail.where("peer IS NULL").selectExpr("block", "posexplode(amounts) AS (slot, visits)")
+            score = F.col("visits") / visits.agg(F.sum("visits")).scalar()
+            return nodes.join(visits, ["block", "slot"]).select("id", score.alias("score"))
         # On one-way rings the shortcut backfires. Give it up once it does worse than plain steps must.
         if change > earlier_change * damping**STEPS_PER_PASS:
             rates = []
         earlier_change = change
 
 
-def _step(routes: DataFrame, visits: DataFrame, rate: float, *further: Column) -> DataFrame:
-    arriving = lookup(routes, visits, "id").groupBy(F.expr("target AS id"))
-    return arriving.agg(F.expr(f"(1 + sum(nvl(chance, {-rate}D) * visits)) / {1 - rate}D AS visits"), *further)
+def _routes(links: DataFrame, nodes: DataFrame, blocks: int, damping: float) -> DataFrame:
+    """For each block, the ``ROUTES`` that leave it, and in further rows the ``targets`` of those that reach it."""
+
+    def pack(links, nodes):
+        sources = nodes["slot"].take(pc.index_in(links["id"], nodes["id"])).to_numpy()
+        peers, slots, counts = (links[name].to_numpy() for name in ("peer", "slot", "n"))
+        chances, order = counts / np.bincount(sources, counts)[sources] * damping, np.lexsort((sources, peers))
+        distinct, starts = np.unique(peers[order], return_index=True)
+        rows = []
+        for peer, chosen in zip(distinct, np.split(order, starts[1:])):
+            targets, places = np.unique(slots[chosen], return_inverse=True)
+            rows.append((nodes["block"][0].as_py(), peer, sources[chosen], np.int32(places), chances[chosen], targets))
+        return _table(rows, schema)
+
+    schema = _arrow_schema(ROUTES)
+    aimed = lookup(links, nodes.toDF("target", "peer", "slot"), "target")
+    aimed = aimed.withColumn("id", F.col("id").cast(nodes.schema["id"].dataType))
+    aimed = aimed.select(block_of("id", blocks).alias("block"), "id", "peer", "slot", F.col("n").cast("double"))
+    routes = materialize(both_by_block(aimed, nodes, blocks).applyInArrow(pack, ROUTES), "routes")
+    arriving = routes.selectExpr("peer AS block", "block AS peer", "targets")
+    return routes.drop("targets").unionByName(arriving, allowMissingColumns=True)
+
+
+def _step(routes: DataFrame, mail: DataFrame, blocks: int, rate: float | None) -> DataFrame:
+    """Turn each block's mail into its new visits, and send those on. Without a ``rate`` they are only sent."""
+
+    def step(routes, mail):
+        block, change, largest = mail["block"][0].as_py(), None, None
+        amounts = dict(_arrays(mail, "amounts"))
+        visits = amounts[None]
+        if rate is not None:
+            arrived = np.ones(len(visits))
+            for peer, targets in _arrays(routes, "targets"):
+                arrived[targets] += amounts[peer]
+            changes, visits = np.abs(arrived - visits), (arrived - rate * visits) / (1 - rate)
+            change, largest = changes.sum(), (changes / visits.clip(1)).max()
+        sent = [
+            (peer, block, np.bincount(places, chances * visits[sources]), None, None)
+            for peer, sources, places, chances in _arrays(routes, "sources", "places", "chances")
+        ]
+        return _table([(block, None, visits, change, largest), *sent], schema)
+
+    schema = _arrow_schema(MAIL)
+    return both_by_block(routes, mail, blocks).applyInArrow(step, MAIL)
+
+
+def _arrays(rows: pa.Table, *names: str) -> list[tuple]:
+    """The peer and the named arrays of each row that has them."""
+    cells = zip(rows["peer"].to_pylist(), *[rows[name] for name in names])
+    return [(peer, *[cell.values.to_numpy() for cell in row]) for peer, *row in cells if row[0].is_valid]
+
+
+def _arrow_schema(columns: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
