@@ -1,20 +1,65 @@
 """The separate circles among each user's friends, such as family and colleagues."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyweave.operators.graph.components import connected_components
-from keyweave.operators.graph.edges import ARC, both_directions
+from keyweave.operators.graph.edges import ARC, both_directions, degrees
 from keyweave.operators.graph.triangles import triangle_sides, triangles
+from keyweave.plans.blocks import block_count, block_of, by_block
+from keyweave.plans.scratch import materialize
+from keyweave.plans.settings import HUB_DEGREE
+from keyweave.plans.skew import lookup
 
 
 def friend_circles(pairs: DataFrame) -> DataFrame:
     """``(id, friend, circle, n)``: the first member and the size of each friend's circle among the friends of ``id``.
 
     Two friends share a circle if friendships among the user's other friends connect them. Each
-    triangle is such a link for each of its corners, so the circles of all users are the components
-    of one network whose nodes are arcs. No user's friends ever have to meet in one task.
+    triangle is such a link for each of its corners. An ordinary user's links are shuffled once, to the
+    task that finds that user's circles. A hub's friends never have to meet in one task.
     """
-    links = triangle_sides(triangles(pairs)).selectExpr(*[f"(via AS id, {end} AS friend) AS {end}" for end in "ab"])
-    circles = connected_components(links).selectExpr("id.*", "component.friend AS circle", "n")
-    everyone = both_directions(pairs).join(circles, ARC, "left")
+    spark, arcs = pairs.sparkSession, both_directions(pairs).select(*ARC)
+    found = materialize(triangles(pairs), "triangles")
+    links = triangle_sides(found).selectExpr("via AS id", "a", "b")
+    hubs = materialize(degrees(arcs).where(F.col("degree") > HUB_DEGREE.get(spark)).select("id"), "hubs")
+    # A link from each friend to themselves keeps those who share nobody.
+    ordinary = lookup(links.union(arcs.select("id", "friend", "friend")), hubs, "id", "left_anti")
+    circles = _circles_in_blocks(ordinary, block_count(spark, 3 * found.count() + 2 * pairs.count()))
+    if hubs.isEmpty():
+        return circles
+    return circles.union(_circles_of_hubs(*[lookup(rows, hubs, "id", "left_semi") for rows in (arcs, links)]))
+
+
+def _circles_of_hubs(arcs: DataFrame, links: DataFrame) -> DataFrame:
+    """The circles as the components of one network whose nodes are arcs."""
+    components = connected_components(links.selectExpr(*[f"(id, {end} AS friend) AS {end}" for end in "ab"]))
+    everyone = arcs.join(components.selectExpr("id.*", "component.friend AS circle", "n"), ARC, "left")
     return everyone.selectExpr(*ARC, "nvl(circle, friend) AS circle", "nvl(n, 1) AS n")
+
+
+def _circles_in_blocks(links: DataFrame, blocks: int) -> DataFrame:
+    """The circles of users whose ``links`` ``(id, a, b)`` fit one task."""
+
+    def find(block):
+        ends = pa.concat_arrays([block[end].combine_chunks() for end in "ab"]).dictionary_encode()
+        ranks = pc.rank(ends.dictionary).to_numpy().astype(np.int64)[ends.indices.to_numpy()]
+        users = np.tile(block["id"].combine_chunks().dictionary_encode().indices.to_numpy().astype(np.int64), 2)
+        _, rows, nodes = np.unique(users * (len(ends) + 1) + ranks, return_index=True, return_inverse=True)
+        first, joined = np.arange(len(rows)), nodes.reshape(2, -1)
+        # Each group joins the smallest group that it touches, until no link leads from one to another.
+        while (joined := joined[:, joined[0] != joined[1]]).size:
+            np.minimum.at(first, joined.max(axis=0), joined.min(axis=0))
+            while (first[first] != first).any():
+                first = first[first]
+            joined = first[joined]
+        friends = ends.take(rows).dictionary_decode()
+        columns = [block["id"].take(rows % len(block)), friends, friends.take(first), np.bincount(first)[first]]
+        return pa.table(columns, ["id", "friend", "circle", "n"])
+
+    kind = links.schema["id"].dataType.simpleString()
+    dealt = by_block(links.withColumn("block", block_of("id", blocks)), blocks)
+    return dealt.applyInArrow(find, f"id {kind}, friend {kind}, circle {kind}, n bigint")
