@@ -15,9 +15,10 @@ from keyweave.operators.graph.edges import PAIR, both_directions, degrees, with_
 from keyweave.operators.graph.hubs import SCORE_DECIMALS, hub_candidates, hub_lists, shared_weight
 from keyweave.operators.graph.suggestions import SUGGESTION, between_strangers, paths
 from keyweave.operators.ranking import first_n
+from keyweave.plans.blocks import block_count, spread
 from keyweave.plans.scratch import materialize
 from keyweave.plans.settings import HUB_DEGREE
-from keyweave.plans.skew import lookup
+from keyweave.plans.skew import MAX_HOT_KEYS, lookup
 
 
 def top_suggestions(pairs: DataFrame, n: int = 5) -> DataFrame:
@@ -44,18 +45,26 @@ def _best_candidates(pairs: DataFrame, weigh: Callable[[Column], Column], n: int
     """Rank by the summed weight of the shared friends. ``weigh`` turns a degree into a positive weight."""
     pairs = materialize(pairs, "pairs")
     arcs = both_directions(pairs)
-    hubs = materialize(degrees(arcs).where(F.col("degree") > HUB_DEGREE.get(pairs.sparkSession)), "hubs")
+    sizes, is_hub = materialize(degrees(arcs), "degrees"), F.col("degree") > HUB_DEGREE.get(pairs.sparkSession)
+    hubs = materialize(sizes.where(is_hub), "hubs")
     users = None if hubs.isEmpty() else materialize(hub_lists(arcs, hubs, weigh), "hub-lists")
+    # Paths far outnumber the friendships that they come from, so their own count sets the number of tasks.
+    [expected] = sizes.agg(F.sum(F.col("degree") * F.when(is_hub, 2 * n).otherwise(F.col("degree")))).first()
+    blocks = block_count(pairs.sparkSession, expected or 0)
 
     found = paths(lookup(arcs, hubs, "id", "left_anti")).withColumn("weight", weigh(F.col("degree")))
     if users is not None:
         found = found.unionByName(hub_candidates(users, n), allowMissingColumns=True)
-    # Lists of mutual friends are made for strangers only. Bare scores are summed first, before the shuffle.
-    scored = _tally(between_strangers(found, pairs)) if names_mutual else between_strangers(_tally(found), pairs)
+    scored = _tally(spread(found, blocks, *PAIR).join(spread(pairs, blocks, *PAIR), PAIR, "left_anti"))
     if users is not None:
-        scored = _add_shared_hubs(with_both_ends(scored, users.select("id", "hubs", "weights")))
-    candidates = both_directions(scored.withColumn("level", F.round("score", SCORE_DECIMALS)), *SUGGESTION)
-    return first_n(candidates, ["id"], [descending("level"), "candidate"], n)
+        # A hash join lets the scored pairs stream past, where a merge join would hold and sort them.
+        scored = _add_shared_hubs(with_both_ends(scored, users.select("id", "hubs", "weights").hint("shuffle_hash")))
+    candidates = both_directions(scored, *SUGGESTION)
+    # A hub's candidates are scattered, and each task passes on only its own best.
+    scattered = lookup(candidates, F.broadcast(hubs.orderBy(F.desc("degree"), "id").limit(MAX_HOT_KEYS)), "id", "left")
+    dealt = spread(scattered, blocks, "id", F.when(F.isnotnull("degree"), F.col("candidate"))).drop("degree")
+    levelled = dealt.withColumn("level", F.round("score", SCORE_DECIMALS))
+    return first_n(levelled, ["id"], [descending("level"), "candidate"], n)
 
 
 def _tally(found: DataFrame) -> DataFrame:
