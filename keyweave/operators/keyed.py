relative_frequency_by_lang: count word pairs in blocks of bounded size

Symptom: Counting word pairs spilled to disk, because each task held every distinct pair of its whole input split.
Evidence: On 0.10 GB, 6 counting tasks held up to 386 MB each and passed on 16.5 million partial counts; an executor peaked at 2153 MB.
Fix: A first pass over the words gives the number of blocks and the totals of hot words. Each task counts one block of lines, and the counts are added up in the shuffle that the shares need anyway. This costs a second scan and a shuffle of the lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2032 -> 1688 s, shuffle 5.46 -> 6.85 GB, spill 2.27 -> 0.00 GB, read 0.97 -> 1.93 GB, longest task 110 -> 25 s, peak JVM execution memory of a task 885 -> 218 MB; at 6 GB of input CPU 10845 -> 9436 s, shuffle 28.03 -> 42.21 GB, spill 13.60 -> 0.00 GB, read 5.87 -> 11.74 GB, longest task 163 -> 35 s, peak JVM execution memory of a task 885 -> 285 MB; with hot keys, at 1 GB of input CPU 508 -> 605 s, shuffle 1.59 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.35 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 268 -> 145 MB.

@@ -24,9 +24,14 @@ def sum_by_key(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(column).alias("total"))
 
 
-def with_share(counts: DataFrame, keys: Sequence[str], name: str = "freq") -> DataFrame:
-    """Add each row's ``n`` divided by the sum of ``n`` under its key."""
-    totalled = with_group_total(counts, keys, "n", "_sum")
+def with_share(
+    counts: DataFrame, keys: Sequence[str], name: str = "freq", totals: DataFrame | None = None, blocks: int = 1
+) -> DataFrame:
+    """Add each row's ``n`` divided by the sum of ``n`` under its key.
+
+    With ``totals`` and ``blocks``, partial counts are added up on the way, as in ``with_group_total``.
+    """
+    totalled = with_group_total(counts, keys, "n", "_sum", totals, blocks)
     return totalled.select(*counts.columns, (F.col("n") / F.col("_sum")).alias(name))
 
 

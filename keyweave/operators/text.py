@@ -15,8 +15,9 @@ from keyweave.functions.sets import collect_sorted
 from keyweave.functions.text import split_lines, split_words, word_runs
 from keyweave.operators.keyed import count_by_key, with_share
 from keyweave.operators.ranking import first_n
+from keyweave.plans.blocks import block_count, deal_into_blocks
 from keyweave.plans.scratch import materialize
-from keyweave.plans.skew import lookup, with_group_total
+from keyweave.plans.skew import hot_totals, lookup, with_group_total
 
 PAIR = ["w1", "w2"]
 
@@ -54,14 +55,26 @@ def bigram_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return count_by_key(bigrams(lines, by), [*by, *PAIR])
 
 
-def marginal_counts(lines: DataFrame) -> DataFrame:
-    """``(w1, n)``: how often each word starts a pair. The last word of a line starts none."""
-    return count_by_key(bigrams(lines), ["w1"])
+def marginal_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, w1, n)``: how often each word starts a pair. The last word of a line starts none."""
+    return count_by_key(bigrams(lines, by), [*by, "w1"])
 
 
 def relative_frequency(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, w1, w2, n, freq)``: the probability that ``w2`` is the word after ``w1``."""
-    return with_share(bigram_counts(lines, by), [*by, "w1"])
+    """``(*by, w1, w2, n, freq)``: the probability that ``w2`` is the word after ``w1``.
+
+    Most pairs are rare, so their counts take many times the space of the text. A task therefore counts
+    one block of lines, not a whole input split. A first pass over the words tells how many blocks that
+    takes and which words are hot. ``lines`` must give the same rows both times it is read.
+    """
+    first = [*by, "w1"]
+    totals = materialize(hot_totals(marginal_counts(lines, by), first), "first-words")
+    [pairs] = totals.agg(F.sum("n")).first()
+    # A task holds the partial and the final counts of its block at the same time.
+    blocks = block_count(lines.sparkSession, 2 * (pairs or 0))
+    dealt = deal_into_blocks(lines.select(*by, "line"), blocks, "_block")
+    counts = bigram_counts(dealt, ["_block", *by]).drop("_block")
+    return with_share(counts, first, totals=totals, blocks=blocks)
 
 
 def trigram_frequency(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyweave.plans.blocks import spread
 from keyweave.plans.settings import HOT_GROUP_ROWS, SHUFFLE_PARTITIONS, TILE_ROWS
 
 # The most keys that are ever split, and so the size bound of the broadcasts in this module. Any
@@ -65,16 +66,36 @@ def salted_lookup(df: DataFrame, table: DataFrame, key: str, rows: str) -> DataF
     return joined.withColumn("_found", F.coalesce("_hot", "_cold")).select(*df.columns, "_found.*")
 
 
-def with_group_total(df: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+def hot_totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The counts ``(*keys, n)`` of the hot groups. Those of all others add up in one row with null keys."""
+    is_hot = F.col("n") > HOT_GROUP_ROWS.get(counts.sparkSession)
+    return counts.groupBy(*[F.when(is_hot, F.col(key)).alias(key) for key in keys]).agg(F.sum("n").alias("n"))
+
+
+def with_group_total(
+    df: DataFrame, keys: Sequence[str], column: str, name: str, totals: DataFrame | None = None, blocks: int = 1
+) -> DataFrame:
     """Add the sum of ``column`` over each row's group. Keys must not be null.
 
     Ordinary groups are summed by a window. The totals of hot groups are aggregated beforehand and
     broadcast, which frees their rows to scatter over all tasks.
+
+    Given those ``totals`` from ``hot_totals``, ``column`` is taken to hold partial counts. Rows that
+    are otherwise equal are then added up in the window's own shuffle, by ``blocks`` or more tasks.
     """
     piece_rows = HOT_GROUP_ROWS.get(df.sparkSession)
-    groups = df.groupBy(*keys).agg(F.count("*").alias("_rows"), F.sum(column).alias("_total"))
-    marked = df.join(_hottest(groups, keys, F.col("_rows"), piece_rows), list(keys), "left")
-    piece = Window.partitionBy(*keys, _piece_of_row(df, _pieces("_rows", piece_rows)))
+    if totals is None:
+        groups = df.groupBy(*keys).agg(F.count("*").alias("_rows"), F.sum(column).alias("_total"))
+        marked = df.join(_hottest(groups, keys, F.col("_rows"), piece_rows), list(keys), "left")
+        piece = Window.partitionBy(*keys, _piece_of_row(df, _pieces("_rows", piece_rows)))
+    else:
+        hot = _hottest(totals.withColumnRenamed("n", "_total"), keys, F.col("_total"), piece_rows)
+        counted = df.drop(column)
+        own = _piece_of_row(counted, _pieces("_total", piece_rows)).alias("_piece")
+        dealt = spread(df.join(hot, list(keys), "left").select(*df.columns, own), blocks, *keys, "_piece")
+        added_up = dealt.groupBy(*counted.columns, "_piece").agg(F.sum(column).alias(column))
+        marked = added_up.join(hot, list(keys), "left")
+        piece = Window.partitionBy(*keys, "_piece")
     return marked.select(*df.columns, F.coalesce("_total", F.sum(column).over(piece)).alias(name))
 
 
