@@ -2,9 +2,10 @@
 
 Candidates who share an ordinary friend with a user are found by listing paths, and those who share
 nothing but hubs by the search in ``hubs``. All who are found either way then get their full score.
+Each path is sent once to either end, where one task tallies and ranks all candidates of that user.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +16,13 @@ from keyweave.operators.graph.edges import PAIR, both_directions, degrees, with_
 from keyweave.operators.graph.hubs import SCORE_DECIMALS, hub_candidates, hub_lists, shared_weight
 from keyweave.operators.graph.suggestions import SUGGESTION, between_strangers, paths
 from keyweave.operators.ranking import first_n
-from keyweave.plans.blocks import block_count, spread
+from keyweave.plans.blocks import block_count, block_of, spread
 from keyweave.plans.scratch import materialize
 from keyweave.plans.settings import HUB_DEGREE
 from keyweave.plans.skew import MAX_HOT_KEYS, lookup
 
+_BEST_FIRST = [descending("level"), "candidate"]
+
 
 def top_suggestions(pairs: DataFrame, n: int = 5) -> DataFrame:
     """``(id, pos, candidate, n, mutual)``: the non-friends with whom each user shares the most friends."""
@@ -50,28 +53,58 @@ def _best_candidates(pairs: DataFrame, weigh: Callable[[Column], Column], n: int
     users = None if hubs.isEmpty() else materialize(hub_lists(arcs, hubs, weigh), "hub-lists")
     # Paths far outnumber the friendships that they come from, so their own count sets the number of tasks.
     [expected] = sizes.agg(F.sum(F.col("degree") * F.when(is_hub, 2 * n).otherwise(F.col("degree")))).first()
-    blocks = block_count(pairs.sparkSession, expected or 0)
-
-    found = paths(lookup(arcs, hubs, "id", "left_anti")).withColumn("weight", weigh(F.col("degree")))
-    if users is not None:
-        found = found.unionByName(hub_candidates(users, n), allowMissingColumns=True)
-    scored = _tally(spread(found, blocks, *PAIR).join(spread(pairs, blocks, *PAIR), PAIR, "left_anti"))
-    if users is not None:
-        # A hash join lets the scored pairs stream past, where a merge join would hold and sort them.
-        scored = _add_shared_hubs(with_both_ends(scored, users.select("id", "hubs", "weights").hint("shuffle_hash")))
-    candidates = both_directions(scored, *SUGGESTION)
-    # A hub's candidates are scattered, and each task passes on only its own best.
-    scattered = lookup(candidates, F.broadcast(hubs.orderBy(F.desc("degree"), "id").limit(MAX_HOT_KEYS)), "id", "left")
-    dealt = spread(scattered, blocks, "id", F.when(F.isnotnull("degree"), F.col("candidate"))).drop("degree")
-    levelled = dealt.withColumn("level", F.round("score", SCORE_DECIMALS))
-    return first_n(levelled, ["id"], [descending("level"), "candidate"], n)
+    # A task holds its paths and their tallies at the same time.
+    blocks = block_count(pairs.sparkSession, 2 * (expected or 0))
+
+    ordinary = lookup(arcs, hubs, "id", "left_anti")
+    found = paths(ordinary, blocks) if users is None else _found_with_shared_hubs(ordinary, users, n, blocks)
+    weighed = found.withColumn("weight", F.when(F.isnotnull("via"), weigh(F.col("degree")))).drop("degree")
+    # Friendships travel along, to rule out their own paths. From here on ``a`` is the user and ``b`` the candidate.
+    friends = pairs.select(*PAIR, F.lit(True).alias("is_friend"))
+    links = both_directions(weighed.unionByName(friends, allowMissingColumns=True), *PAIR)
+    if users is None:
+        return _best_of(_tally(spread(links, blocks, "a"), ["a"]), ["id"], n)
+
+    # A hub's candidates are cut into pieces, and each piece passes on only its own best.
+    largest = F.broadcast(hubs.orderBy(F.desc("degree"), "id").limit(MAX_HOT_KEYS).withColumnRenamed("id", "a"))
+    cut = lookup(links, largest, "a", "left").withColumn("piece", F.when(F.isnotnull("degree"), block_of("b", blocks)))
+    scored = _tally(spread(cut, blocks, "a", "piece"), ["a", "piece"], keep=["shared_hubs", "hub_weight"])
+    finalists = _best_of(_add_shared_hubs(scored), ["id", "piece"], n).drop("pos")
+    return first_n(spread(finalists, blocks, "id"), ["id"], _BEST_FIRST, n)
+
+
+def _found_with_shared_hubs(arcs: DataFrame, users: DataFrame, n: int, blocks: int) -> DataFrame:
+    """The ``paths`` and the ``hub_candidates``, with the ``shared_hubs`` of their ends and their ``hub_weight``."""
+    # A hash join lets the rows stream past, where a merge join would hold and sort them.
+    lists = users.select("id", "hubs", "weights").hint("shuffle_hash")
+    # The lists are joined to the arcs, which are far fewer than their paths.
+    described = lookup(arcs, lists.withColumnRenamed("id", "friend"), "friend", "left")
+    listed = paths(described.selectExpr("id", "(friend AS id, hubs, weights) AS friend"), blocks).selectExpr(
+        "via", "degree", "a.hubs AS hubs_a", "a.weights AS weights_a", "b.hubs AS hubs_b", "a.id AS a", "b.id AS b"
+    )
+    found = listed.unionByName(with_both_ends(hub_candidates(users, n), lists), allowMissingColumns=True)
+    shared = F.array_intersect("hubs_a", "hubs_b").alias("shared_hubs")
+    weight = shared_weight("hubs_a", "weights_a", "hubs_b").alias("hub_weight")
+    return found.select("via", "degree", *PAIR, shared, weight)
+
+
+def _tally(links: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``(b, *keys, score, mutual, *keep)`` for the pairs of strangers. All paths of a pair agree in ``keep``."""
+    # Spark sorts to collect lists. Within a task the candidates differ far more often than the users, so they lead.
+    tallies = links.groupBy("b", *keys).agg(
+        F.expr("nvl(sum(weight), 0) AS score"),
+        collect_sorted("via").alias("mutual"),
+        F.max("is_friend").alias("is_friend"),
+        *[F.first(name).alias(name) for name in keep],
+    )
+    return tallies.where("is_friend IS NULL").drop("is_friend")
 
 
-def _tally(found: DataFrame) -> DataFrame:
-    return found.groupBy(*PAIR).agg(F.expr("nvl(sum(weight), 0) AS score"), collect_sorted("via").alias("mutual"))
+def _add_shared_hubs(scored: DataFrame) -> DataFrame:
+    mutual = F.concat("mutual", F.coalesce("shared_hubs", F.array()))
+    return scored.withColumns({"score": F.expr("score + nvl(hub_weight, 0)"), "mutual": F.sort_array(mutual)})
 
 
-def _add_shared_hubs(scored: DataFrame) -> DataFrame:
-    of_hubs = F.coalesce(shared_weight("hubs_a", "weights_a", "hubs_b"), F.lit(0))
-    mutual = F.concat("mutual", F.coalesce(F.array_intersect("hubs_a", "hubs_b"), F.array()))
-    return scored.select(*PAIR, (F.col("score") + of_hubs).alias("score"), F.sort_array(mutual).alias("mutual"))
+def _best_of(scored: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    candidates = scored.withColumnsRenamed(dict(zip(PAIR, SUGGESTION)))
+    return first_n(candidates.withColumn("level", F.round("score", SCORE_DECIMALS)), keys, _BEST_FIRST, n)

@@ -4,11 +4,12 @@ import re
 
 import pytest
 
+from keyweave.operators.graph.edges import friendships
 from keyweave.operators.graph.ranked_suggestions import top_suggestions, weighted_suggestions
 from keyweave.plans.settings import BLOCK_ROWS, HUB_DEGREE
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
-from tests.measure import plan_text
+from tests.measure import plan_text, shuffled_rows
 
 
 @pytest.mark.parametrize("rank", [top_suggestions, weighted_suggestions])
@@ -23,3 +24,32 @@ def test_the_number_of_tasks_follows_the_number_of_paths(spark, configure, rank)
         counts = re.findall(rf"hashpartitioning\({key}#.*, (\d+)\), [A-Z_]+,", plan_text(result))
         assert max(map(int, counts)) >= paths / 100 > 8
     assert_rows(result, expected)
+
+
+def best_five(links) -> list[tuple]:
+    network, rows = brute_force.network_of(links), []
+    for user, friends in network.items():
+        mutual = {other: sorted(friends & network[other]) for other in network.keys() - friends - {user}}
+        ranked = sorted((-len(shared), other) for other, shared in mutual.items() if shared)
+        rows += [(user, pos, other, -n, mutual[other]) for pos, (n, other) in enumerate(ranked[:5], 1)]
+    return rows
+
+
+@pytest.mark.parametrize("hub_friends", [0, 100])
+def test_a_path_is_shuffled_once_to_either_end_and_no_further(spark, configure, hub_friends):
+    configure({BLOCK_ROWS.key: 2000, HUB_DEGREE.key: 90})
+    links = [(star, 10 + 80 * star + leaf) for star in range(5) for leaf in range(80)]
+    links += [(9, 10 + 4 * leaf) for leaf in range(hub_friends)]
+    result = top_suggestions(spark.createDataFrame(links, "a bigint, b bigint"))
+    assert shuffled_rows(result) < 2.6 * 5 * (80 * 79 // 2)
+    assert_rows(result, best_five(links))
+
+
+@pytest.mark.parametrize("hub_degree", [1000, 3])
+def test_odd_records_and_befriended_hubs_are_never_suggested(spark, configure, hub_degree):
+    configure({BLOCK_ROWS.key: 50, HUB_DEGREE.key: hub_degree})
+    links = [(0, user) for user in range(1, 10)] + [(1, user) for user in range(6, 13)] + [(2, 3), (-4, 3), (20, 21)]
+    odd = [(None, 1), (2, None), (None, None), (5, 5), (3, 2), (0, 1)]
+    records = spark.createDataFrame(links + odd, "user_id bigint, friend_id bigint")
+    assert_rows(top_suggestions(friendships(records)), best_five(links))
+    assert_rows(top_suggestions(friendships(records.where("user_id IS NULL"))), [])
