@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from keyweave.functions.dates import covers_days
 from keyweave.incremental.batches import days_in
+from keyweave.operators.keyed import count_by_key
 from keyweave.operators.prices import DAY, QUOTE_COLUMNS, TIME_ORDER, finite_quotes, positive_quotes
 from keyweave.operators.series import moving_aggregates, moving_average, require_frame_size
 from keyweave.plans.scratch import LoopState
+from keyweave.plans.slicing import Gauge, Measured
 from keyweave.sources.formats import parse_series
 from keyweave.sources.quarantine import malformed_lines, quarantine_table, valid_lines
 from keyweave.sources.stored_table import StoredTable, newest_wins
@@ -94,18 +96,19 @@ class MovingMeans:
         schema = "quote_id bigint, company string, trade_date date, price double, mean double"
         self._means = StoredTable(spark, f"{path}/means", schema, newest_wins(QUOTE_COLUMNS), sort_by=["trade_date"])
         self._days = StoredTable(spark, f"{path}/days", "company string, trade_date date", _distinct_days)
-        self._near_days, self._stretches = LoopState("near-days"), LoopState("stretches")
+        self._near_days, self._near_quotes = LoopState("near-days"), LoopState("near-quotes")
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         """Insert the means of a batch's new quotes, and revise those of the quotes that follow them."""
         if self._means.has_batch(batch_id):
             return
-        arrived = finite_quotes(batch)
-        self._days.merge(_distinct_days(arrived), batch_id)
+        arrived = self._index_days(finite_quotes(batch), batch_id)
         if self._means.last_batch_id():
             means = self._affected_means(arrived, self._stored_near(batch_id))
         else:
-            means = moving_average(arrived, ["company"], TIME_ORDER, "price", self._size, distinct=True)
+            means = moving_average(
+                arrived.rows, ["company"], TIME_ORDER, "price", self._size, distinct=True, measured=arrived
+            )
         self._means.merge(means, batch_id)
 
     def read(self) -> DataFrame:
@@ -120,13 +123,24 @@ class MovingMeans:
         compared = written.join(earlier.selectExpr("quote_id", "mean AS old_mean"), "quote_id", "left")
         return compared.select("quote_id", "company", "old_mean", "new_mean")
 
-    def _affected_means(self, arrived: DataFrame, known: DataFrame) -> DataFrame:
-        quotes = known.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
-        stretches = self._stretches.save(quotes.groupBy(*QUOTE_COLUMNS).agg(F.every("is_new").alias("is_new")))
-        aggregates = {"mean": F.avg("price"), "is_affected": F.max("is_new")}
-        return moving_aggregates(stretches, ["company"], TIME_ORDER, aggregates, self._size).where("is_affected")
+    def _index_days(self, quotes: DataFrame, batch_id: str) -> Measured:
+        """Enter the days of a batch in the index, and measure its quotes in the same pass."""
+        gauge = Gauge(_distinct_days(quotes), ["company"], TIME_ORDER, weight="n")
+        if self._days.has_batch(batch_id):
+            # The batch was stopped after this step, so only the measuring is left to do.
+            gauge.watched.count()
+        else:
+            self._days.merge(gauge.watched, batch_id)
+        return gauge.measured(quotes)
+
+    def _affected_means(self, arrived: Measured, known: Measured) -> DataFrame:
+        old, new = known.rows.withColumn("is_new", F.lit(False)), arrived.rows.withColumn("is_new", F.lit(True))
+        stretches = old.unionByName(new).groupBy(*QUOTE_COLUMNS).agg(F.every("is_new").alias("is_new"))
+        aggregates, both = {"mean": F.avg("price"), "is_affected": F.max("is_new")}, known.union(arrived)
+        means = moving_aggregates(stretches, ["company"], TIME_ORDER, aggregates, self._size, measured=both)
+        return means.where("is_affected")
 
-    def _stored_near(self, batch_id: str) -> DataFrame:
+    def _stored_near(self, batch_id: str) -> Measured:
         """The stored quotes of the days with an arrival, and of enough days either side to fill a frame."""
         arrivals = self._days.read_batch(batch_id)
         earlier = self._days.read_uncombined(before=batch_id).join(arrivals, "company", "left_semi")
@@ -140,8 +154,9 @@ class MovingMeans:
             .select(*DAY)
         )
         stored = self._means.read_uncombined().where(covers_days("trade_date", days_in(near, "trade_date")))
-        return stored.join(near, DAY, "left_semi").select(*QUOTE_COLUMNS)
+        gauge = Gauge(stored.join(near, DAY, "left_semi").select(*QUOTE_COLUMNS), ["company"], TIME_ORDER)
+        return gauge.measured(self._near_quotes.save(gauge.watched))
 
 
 def _distinct_days(rows: DataFrame) -> DataFrame:
-    return rows.select(*DAY).distinct()
+    return count_by_key(rows, DAY)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyweave.functions.ordering import Order
-from keyweave.plans.slicing import SLICE, SlicedGroups
+from keyweave.plans.slicing import SLICE, Measured, SlicedGroups
 
 STATISTICS = {"n": F.count, "total": F.sum, "mean": F.avg, "low": F.min, "high": F.max}
 
@@ -39,13 +39,15 @@ def moving_aggregates(
     size: int,
     pos: str | None = None,
     distinct: bool = False,
+    measured: Measured | None = None,
 ) -> DataFrame:
     """Add named aggregates over each row and the ``size - 1`` before it.
 
-    ``pos`` names a further column for the row's place in its series.
+    ``pos`` names a further column for the row's place in its series. Rows that are ``measured``
+    already take one pass less (see ``SlicedGroups``).
     """
     require_frame_size(size)
-    groups = SlicedGroups(df, keys, order, distinct, history=size - 1)
+    groups = SlicedGroups(df, keys, order, distinct, history=size - 1, measured=measured)
     frame = groups.window.rowsBetween(1 - size, 0)
     rows = groups.rows().withColumns({name: value.over(frame) for name, value in aggregates.items()})
     return groups.finish(rows, pos)
@@ -60,6 +62,7 @@ def moving_statistics(
     size: int,
     pos: str | None = None,
     distinct: bool = False,
+    measured: Measured | None = None,
 ) -> DataFrame:
     """Add the named ``STATISTICS`` of the last ``size`` values, at a cost per row of about ``sqrt(size)``.
 
@@ -68,8 +71,8 @@ def moving_statistics(
     """
     if size <= _MAX_PLAIN_FRAME:
         aggregates = {name: STATISTICS[name](column) for name in names}
-        return moving_aggregates(df, keys, order, aggregates, size, pos, distinct)
-    groups = SlicedGroups(df, keys, order, distinct, history=size - 1)
+        return moving_aggregates(df, keys, order, aggregates, size, pos, distinct, measured)
+    groups = SlicedGroups(df, keys, order, distinct, history=size - 1, measured=measured)
 
     def summary(length: int) -> Column:
         frame = groups.window.rowsBetween(1 - length, 0)
@@ -101,9 +104,10 @@ def moving_average(
     size: int = 2,
     pos: str | None = None,
     distinct: bool = False,
+    measured: Measured | None = None,
 ) -> DataFrame:
     """Add ``mean``, the average of the last ``size`` values."""
-    return moving_statistics(df, keys, order, column, ["mean"], size, pos, distinct)
+    return moving_statistics(df, keys, order, column, ["mean"], size, pos, distinct, measured)
 
 
 def moving_sum_count(
